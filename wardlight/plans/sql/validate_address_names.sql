@@ -1,0 +1,6 @@
+-- The cells that are checked as address names, with the verdict of that one rule.
+-- uses: request_cells, rule_matches
+SELECT unique_key, column_name, value, semantic_type, is_valid
+FROM request_cells
+LEFT JOIN (SELECT * FROM rule_matches WHERE semantic_type = 'address_name') USING (value)
+WHERE column_name IN ('incident_address', 'street_name', 'school_address', 'bridge_highway_segment')
