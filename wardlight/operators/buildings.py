@@ -57,13 +57,23 @@ def link_to_buildings(complaints: DataFrame, buildings: DataFrame, how: str = "i
     return lookup_join(complaints, buildings.select(*SITE, "lot_id", "year_built"), SITE, how)
 
 
+def building_stock(buildings: DataFrame) -> DataFrame:
+    """The ``total`` of buildings per address and year built."""
+    return buildings.groupBy(*SITE, "year_built").agg(F.count("*").alias("total"))
+
+
+def year_totals(buildings: DataFrame) -> DataFrame:
+    """The ``total`` of buildings per year built."""
+    return buildings.groupBy("year_built").agg(F.count("*").alias("total"))
+
+
 def complaints_per_building(complaints: DataFrame, buildings: DataFrame) -> DataFrame:
     """``(borough, year_built, total, complaints)`` per address and year, 0 complaints included.
 
     ``total`` counts the buildings, and ``complaints`` counts each complaint once for each of them.
     """
     return (
-        _stock(buildings)
+        building_stock(buildings)
         .join(complaints.groupBy(*SITE).count(), list(SITE), "left")
         .selectExpr("borough", "year_built", "total", "total * coalesce(count, 0) AS complaints")
     )
@@ -79,27 +89,23 @@ def rates_by_year(complaints: DataFrame, buildings: DataFrame) -> DataFrame:
     return years.where("complaints > 0").select("*", _rate())
 
 
-def count_pairs(complaints: DataFrame, buildings: DataFrame, *by: str) -> DataFrame:
-    """``(year_built, *by, complaints)``: the pairs of a complaint and a building at its address."""
+def count_pairs(complaints: DataFrame, stock: DataFrame, *by: str) -> DataFrame:
+    """``(year_built, *by, complaints)``: the pairs of a complaint and a building of the stock."""
     return (
         complaints.groupBy(*SITE, *by)
         .count()
-        .join(_stock(buildings), list(SITE))
+        .join(stock, list(SITE))
         .groupBy("year_built", *by)
         .agg(F.expr("sum(count * total) AS complaints"))
     )
 
 
-def with_rates(pairs: DataFrame, buildings: DataFrame) -> DataFrame:
-    """Set the result of :func:`count_pairs` against the ``total`` of each year's buildings."""
-    # Years have at most four digits, which bounds the broadcast.
-    totals = buildings.groupBy("year_built").agg(F.count("*").alias("total"))
+def with_rates(pairs: DataFrame, totals: DataFrame) -> DataFrame:
+    """Set the result of :func:`count_pairs` against that of :func:`year_totals`."""
     keys = pairs.drop("complaints").columns
-    return pairs.join(F.broadcast(totals), "year_built").select(*keys, "total", "complaints", _rate())
-
-
-def _stock(buildings: DataFrame) -> DataFrame:
-    return buildings.groupBy(*SITE, "year_built").agg(F.count("*").alias("total"))
+    # Years have at most four digits, which bounds the broadcast.
+    joined = pairs.join(F.broadcast(totals), "year_built")
+    return joined.select(*keys, "total", "complaints", _rate())
 
 
 def _rate() -> Column:

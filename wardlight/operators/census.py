@@ -114,7 +114,7 @@ def wide_table(answers: DataFrame, table_id: str) -> DataFrame:
     if len(names) > MAX_WIDE_COLUMNS:
         raise ValueError(f"{table_id} has more than {MAX_WIDE_COLUMNS} columns; flatten it instead")
 
-    uses = Counter([*names.values(), "geoid", "zip_loc_code"])
+    uses = Counter([*names.values(), "geoid", "zip_loc_code", ""])
     headers = [name if uses[name] == 1 else f"{name}_{key}" for key, name in names.items()]
     keys = F.lit(list(names)).cast("array<string>")
     in_key_order = F.transform(keys, lambda key: F.try_element_at("estimate", key))

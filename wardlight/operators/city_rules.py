@@ -22,6 +22,7 @@ _REGION_ENDING = r"\s(?:[1-9]|10|75|Superintendency)\z"
 _SCHOOL_NUMBER = r"\A[BMQRX]?+\d{1,3}+(?:[A-Z]|(?![\p{L}\p{N}_]))"
 _SCHOOL_NUMBER_LENGTH = 8
 
+_LAST_ZIP = 99_999
 _PHONE_NUMBER = r"\A[1-9]\d{9}\z"
 _ADDRESS_START = r"\A[\p{L}\p{N}_,.-]"
 
@@ -32,8 +33,9 @@ def zip_rule(domain: DataFrame) -> Rule:
         "zip",
         base_type=BaseType.INT,
         read=integer_value,
-        domain=domain,
-        matches=[lambda cell: cell.listed | cell.value.between(1, 99_999)],
+        domain=domain.where(domain[0].between(0, _LAST_ZIP)),
+        small_domain=True,
+        matches=[lambda cell: cell.listed | cell.value.between(1, _LAST_ZIP)],
         valid_if=[lambda cell: cell.listed],
     )
 

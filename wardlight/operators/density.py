@@ -2,9 +2,9 @@
 
 The kernel is a product of one factor per axis. So a task gets its points' contribution to every
 node from one matrix product, and Spark adds up the tasks' grids. No point is ever paired with a
-node in a table, and what is shuffled per task is a grid, however many points the task had.
+node in a table, and what a task sends on is a grid, however many points it had.
 
-Each axis has the normal-reference bandwidth ``1.06 * min(sd, IQR / 1.34) * n ** -0.2`` (Venables
+Each axis has the rule-of-thumb bandwidth ``1.06 * min(sd, IQR / 1.34) * n ** -0.2`` (Venables
 and Ripley, "Modern Applied Statistics with S", 2002).
 """
 
@@ -12,17 +12,18 @@ import math
 from collections import defaultdict
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Row, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardlight.city import LATITUDE_RANGE, LONGITUDE_RANGE
 from wardlight.functions.evaluation import once
 from wardlight.functions.numbers import parse_number
 from wardlight.operators.partitioning import ship_with_tasks
-from wardlight.operators.quantiles import Bracket, exact_quantiles
+from wardlight.operators.quantiles import Summary, refine, summarize
 from wardlight.sources.scratch import freeze
 
 ship_with_tasks(__name__)
@@ -32,22 +33,23 @@ BANDS = 10
 LEAST_DENSITY = 1e-6
 AXES = ("longitude", "latitude")
 
-# The statistics of every surface are collected, and a task holds a grid for each.
-MAX_SURFACES = 1_000
-
-_NODE_SCHEMA = "surface int, ix int, iy int, longitude double, latitude double, density double"
 _QUARTILES = (0.25, 0.75)
 
+# The first pass places quartiles to within this many degrees, which is about three metres.
+_RESOLUTION = 2.0**-15
+
 # Beyond this many bandwidths a kernel is below 1e-146. Calling it 0 avoids slow subnormal numbers.
 _KERNEL_REACH = 26.0
 
-_SKETCH_ACCURACY = 10_000
+# The relative error that each of the two shortcuts of the binned density may cause on each axis.
+_SHORTCUT_ERROR = 0.01
 
 
 @dataclass(frozen=True)
 class Axis:
-    """Evenly spaced nodes from ``low`` to ``high``."""
+    """``size`` evenly spaced nodes from ``low`` to ``high`` in the column ``name``."""
 
+    name: str
     low: float
     high: float
     size: int
@@ -57,9 +59,29 @@ class Axis:
         """The distance between neighboring nodes."""
         return (self.high - self.low) / (self.size - 1)
 
-    def nodes(self) -> np.ndarray:
-        """The positions of the nodes."""
-        return np.linspace(self.low, self.high, self.size)
+    def position(self, index: Column) -> Column:
+        """The coordinate of a node."""
+        inner = self.low + index * self.step
+        return F.when(index == self.size - 1, self.high).otherwise(inner).alias(self.name)
+
+    def kernels(self, centers: np.ndarray, bandwidth: float) -> np.ndarray:
+        """The normal density around each center (columns) at each node (rows)."""
+        nodes = np.linspace(self.low, self.high, self.size)
+        squared = ((nodes[:, None] - centers) / bandwidth) ** 2
+        heights = np.exp(-0.5 * squared, where=squared < _KERNEL_REACH**2, out=np.zeros_like(squared))
+        return heights / (bandwidth * math.sqrt(math.tau))
+
+    def reach(self, bandwidth: float) -> float:
+        """Over how many bandwidths a point matters: to its nearest node, and three beyond."""
+        return math.hypot(self.step / 2 / bandwidth, 3)
+
+
+class Smoothing(NamedTuple):
+    """The number of points and the bandwidths of one surface."""
+
+    points: int
+    x_bandwidth: float
+    y_bandwidth: float
 
 
 def located(requests: DataFrame) -> DataFrame:
@@ -68,7 +90,8 @@ def located(requests: DataFrame) -> DataFrame:
     return (
         requests.withColumn("_point", once(point))
         .withColumns({axis: F.col(f"_point.{axis}") for axis in AXES})
-        .where(F.col("longitude").between(*LONGITUDE_RANGE) & F.col("latitude").between(*LATITUDE_RANGE))
+        .where(F.col("longitude").between(*LONGITUDE_RANGE))
+        .where(F.col("latitude").between(*LATITUDE_RANGE))
         .drop("_point")
     )
 
@@ -76,58 +99,37 @@ def located(requests: DataFrame) -> DataFrame:
 def kernel_density(points: DataFrame, size: int = GRID_SIZE) -> DataFrame:
     """The exact density ``(surface, ix, iy, longitude, latitude, density)`` of groups of points.
 
-    ``points`` has ``longitude``, ``latitude`` and a non-negative number, ``surface``. All surfaces
-    share one grid that spans all points, but each has its own bandwidths. A surface with fewer
-    than two points or a bandwidth of 0 has no rows.
+    ``points`` has ``longitude``, ``latitude`` and a whole number, ``surface``. All surfaces share
+    one grid that spans all points, but each has its own bandwidths. A surface with fewer than two
+    points or a bandwidth of 0 has no rows.
     """
     sites = freeze(points.groupBy("surface", *AXES).agg(F.count("*").alias("weight")))
     values = _series(sites)
-    extents = _describe(values, F.expr("sum(value * weight) / sum(weight) AS mean"))
-    if not extents:
-        return _no_nodes(points)
-    deviations = _standard_deviations(values, extents)
-    quartiles = exact_quantiles(values, [_bracket(each) for each in extents], _QUARTILES)
-    widths = {
-        each.series: _bandwidth(each.weight, deviations[each.series], *quartiles[each.series])
-        for each in extents
-    }
-    return _sum_kernels(sites, _grid(extents, size), extents, widths)
+    summaries = refine(values, summarize(values, _QUARTILES, _RESOLUTION))
+    return _sum_kernels(sites, _grid(summaries, size), _smoothings(summaries))
 
 
 def binned_kernel_density(points: DataFrame, size: int = GRID_SIZE) -> DataFrame:
-    """The density of all points as surface 0, within a few percent, from two scans.
+    """The density of all points as surface 0, to within a few percent, from two scans.
 
-    The first scan finds the bandwidths from a quantile sketch. The second merges the points of
-    each small cell into their centroid, so that only cells are shuffled. Where the sketch leaves a
-    bandwidth in doubt, as when a quartile falls into a gap, the quartiles are found exactly.
+    The first scan brackets the quartiles, and with them the bandwidths. The second merges the
+    points of each small cell into their centroid, so that only cells are shuffled. If the brackets
+    leave a bandwidth in doubt, further scans make the quartiles exact.
     """
     points = points.select(F.lit(0).alias("surface"), *AXES, F.lit(1).alias("weight"))
     values = _series(points)
-    slack = 2 / _SKETCH_ACCURACY
-    around_quartiles = [p + side for p in _QUARTILES for side in (-slack, slack)]
-    sketch = F.percentile_approx("value", around_quartiles, _SKETCH_ACCURACY)
-    extents = _describe(values, F.stddev("value").alias("sd"), sketch.alias("quartile_bounds"))
-    if not extents or any(each.low == each.high for each in extents):
-        return _no_nodes(points)
-    grid = _grid(extents, size)
-
-    widths = {each.series: _sketched_bandwidth(each, grid[each.series]) for each in extents}
-    doubtful = [each for each in extents if widths[each.series] is None]
-    quartiles = exact_quantiles(values, [_bracket(each) for each in doubtful], _QUARTILES)
-    for each in doubtful:
-        widths[each.series] = _bandwidth(each.weight, each.sd, *quartiles[each.series])
-    if 0 in widths.values():
-        return _no_nodes(points)
-
-    # Merging a cell of w bandwidths errs by (w * z) ** 2 / 8 at z bandwidths: here by 1 percent.
-    cells = [
-        F.floor((F.col(name) - axis.low) / (0.28 * widths[series] / _reach(axis, widths[series])))
-        for series, (name, axis) in enumerate(zip(AXES, grid, strict=True))
-    ]
-    centroids = points.groupBy("surface", *cells).agg(
-        *(F.avg(axis).alias(axis) for axis in AXES), F.count("*").alias("weight")
-    )
-    return _sum_kernels(centroids, grid, extents, widths)
+    summaries = summarize(values, _QUARTILES, _RESOLUTION)
+    grid = _grid(summaries, size)
+    if any(_is_in_doubt(summary, grid[series]) for series, summary in summaries.items()):
+        summaries = refine(values, summaries)
+
+    smoothings = _smoothings(summaries)
+    if smoothings:
+        _, *bandwidths = smoothings[0]
+        points = points.groupBy("surface", *map(_cell, grid, bandwidths)).agg(
+            *(F.avg(axis).alias(axis) for axis in AXES), F.count("*").alias("weight")
+        )
+    return _sum_kernels(points, grid, smoothings)
 
 
 def with_bands(nodes: DataFrame, bands: int = BANDS) -> DataFrame:
@@ -148,101 +150,71 @@ def _series(sites: DataFrame) -> DataFrame:
     return values.selectExpr("2 * surface + axis AS series", "value", "weight")
 
 
-def _describe(values: DataFrame, *extras: Column) -> list[Row]:
-    """One row per series, in order, with the fields of its whole bracket and further aggregates."""
-    extent = ("min(value) AS low", "max(value) AS high", "count(*) AS rows", "sum(weight) AS weight")
-    described = values.groupBy("series").agg(*map(F.expr, extent), *extras)
-    rows = described.orderBy("series").take(2 * MAX_SURFACES + 1)
-    if len(rows) > 2 * MAX_SURFACES:
-        raise ValueError(f"more than {MAX_SURFACES} surfaces; estimate them in several calls")
-    return rows
-
-
-def _bracket(extent: Row) -> Bracket:
-    return Bracket(extent.series, extent.low, extent.high, extent.rows, extent.weight)
+def _grid(summaries: Mapping[int, Summary], size: int) -> list[Axis]:
+    axes = []
+    for index, name in enumerate(AXES):
+        own = [summary for series, summary in summaries.items() if series % 2 == index]
+        ends = [end for summary in own for end in (summary.low, summary.high)] or [0.0]
+        axes.append(Axis(name, min(ends), max(ends), size))
+    return axes
 
 
-def _grid(extents: Sequence[Row], size: int) -> list[Axis]:
-    return [
-        Axis(min(each.low for each in on_axis), max(each.high for each in on_axis), size)
-        for on_axis in (extents[0::2], extents[1::2])
-    ]
-
-
-def _standard_deviations(values: DataFrame, extents: Sequence[Row]) -> dict[int, float]:
-    """Squares are taken around the known means; raw squares of degrees would cancel each other."""
-    means = F.map_from_arrays(*(F.lit([each[name] for each in extents]) for name in ("series", "mean")))
-    squares = F.sum(F.col("weight") * (F.col("value") - means[F.col("series")]) ** 2)
-    variance = squares / F.greatest(F.sum("weight") - 1, F.lit(1))
-    return dict(values.groupBy("series").agg(F.sqrt(variance)).collect())
+def _bandwidth_range(summary: Summary) -> tuple[float, float]:
+    (lower_min, lower_max), (upper_min, upper_max) = map(summary.quantile_range, _QUARTILES)
+    least, most = (
+        1.06 * min(summary.sd, quartile_gap / 1.34) * summary.weight**-0.2
+        for quartile_gap in (upper_min - lower_max, upper_max - lower_min)
+    )
+    return least, most
 
 
-def _bandwidth(points: int, sd: float, lower_quartile: float, upper_quartile: float) -> float:
-    return 1.06 * min(sd, (upper_quartile - lower_quartile) / 1.34) * points**-0.2
+def _smoothings(summaries: Mapping[int, Summary]) -> dict[int, Smoothing]:
+    """The smoothing of each surface that has a bandwidth on both axes."""
+    bandwidths = {series: sum(_bandwidth_range(each)) / 2 for series, each in summaries.items()}
+    return {
+        series // 2: Smoothing(summary.weight, bandwidths[series], bandwidths[series + 1])
+        for series, summary in summaries.items()
+        if series % 2 == 0 and bandwidths[series] > 0 and bandwidths[series + 1] > 0
+    }
 
 
-def _reach(axis: Axis, width: float) -> float:
-    """Within how many bandwidths a point can matter: to its nearest node, and three further."""
-    return math.hypot(axis.step / 2 / width, 3)
+def _is_in_doubt(summary: Summary, axis: Axis) -> bool:
+    """A bandwidth that is off by the fraction ``e`` errs by ``e * z ** 2`` at ``z`` bandwidths."""
+    least, most = _bandwidth_range(summary)
+    return least <= 0 or (most - least) / (most + least) * axis.reach(least) ** 2 > _SHORTCUT_ERROR
 
 
-def _sketched_bandwidth(extent: Row, axis: Axis) -> float | None:
-    """The bandwidth, if the sketch pins it closely enough to keep densities within 1 percent."""
-    lower_min, lower_max, upper_min, upper_max = extent.quartile_bounds
-    least = _bandwidth(extent.weight, extent.sd, lower_max, upper_min)
-    most = _bandwidth(extent.weight, extent.sd, lower_min, upper_max)
-    # With few points, the ranks that a quartile lies between are wider apart than the bounds.
-    if extent.weight < 2 * _SKETCH_ACCURACY or least <= 0:
-        return None
-    doubt = (most - least) / (most + least)
-    return (least + most) / 2 if doubt * _reach(axis, least) ** 2 <= 0.01 else None
+def _cell(axis: Axis, bandwidth: float) -> Column:
+    """Merging a cell that is ``w`` bandwidths wide errs by ``(w * z) ** 2 / 8`` at ``z`` of them."""
+    width = bandwidth * math.sqrt(8 * _SHORTCUT_ERROR) / axis.reach(bandwidth)
+    return F.rint((F.col(axis.name) - axis.low) / width)
 
 
 def _sum_kernels(
-    sites: DataFrame, grid: Sequence[Axis], extents: Sequence[Row], widths: Mapping[int, float]
+    sites: DataFrame, grid: Sequence[Axis], smoothings: Mapping[int, Smoothing]
 ) -> DataFrame:
-    xs, ys = (axis.nodes() for axis in grid)
-    shapes = {
-        each.series // 2: (each.weight, widths[each.series], widths[each.series + 1])
-        for each in extents[0::2]
-    }
-    drawable = [surface for surface, shape in shapes.items() if 0 not in shape]
+    x_axis, y_axis = grid
 
     def partial_grids(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums = defaultdict(float)
         for batch in batches:
             surfaces, x, y, weight = (column.to_numpy() for column in batch.columns)
             for surface in np.unique(surfaces):
-                points, x_width, y_width = shapes[surface]
-                own = surfaces == surface
-                shares = _kernels(xs, x[own], x_width) * (weight[own] / points)
-                sums[surface] += shares @ _kernels(ys, y[own], y_width).T
+                smoothing, own = smoothings[surface], surfaces == surface
+                across = x_axis.kernels(x[own], smoothing.x_bandwidth)
+                upward = y_axis.kernels(y[own], smoothing.y_bandwidth)
+                sums[surface] += (across * (weight[own] / smoothing.points)) @ upward.T
         for surface, densities in sums.items():
-            yield pa.record_batch({"surface": pa.array([surface], pa.int32()), "grid": [densities.ravel()]})
+            yield pa.record_batch({"surface": np.int32([surface]), "grid": [densities.ravel()]})
 
-    ix, iy = F.expr(f"int(node div {len(ys)})"), F.expr(f"node % {len(ys)}")
+    positions = x_axis.position(F.col("ix")), y_axis.position(F.col("iy"))
     return (
-        sites.where(F.col("surface").isin(drawable))
+        sites.where(F.col("surface").isin(list(smoothings)))
         .select("surface", *AXES, "weight")
         .mapInArrow(partial_grids, "surface int, grid array<double>")
         .selectExpr("surface", "posexplode(grid) AS (node, density)")
-        .groupBy("surface", ix.alias("ix"), iy.alias("iy"))
+        .groupBy("surface", "node")
         .agg(F.sum("density").alias("density"))
-        .select("surface", "ix", "iy", *map(_position, grid, ("ix", "iy"), AXES), "density")
+        .selectExpr("*", f"int(node div {y_axis.size}) AS ix", f"node % {y_axis.size} AS iy")
+        .select("surface", "ix", "iy", *positions, "density")
     )
-
-
-def _kernels(nodes: np.ndarray, centers: np.ndarray, width: float) -> np.ndarray:
-    """The normal density around each center (columns) at each node (rows)."""
-    squared = ((nodes[:, None] - centers) / width) ** 2
-    kernels = np.exp(-0.5 * squared, where=squared < _KERNEL_REACH**2, out=np.zeros_like(squared))
-    return kernels / (width * math.sqrt(math.tau))
-
-
-def _position(axis: Axis, index: str, name: str) -> Column:
-    inner = axis.low + F.col(index) * axis.step
-    return F.when(F.col(index) == axis.size - 1, axis.high).otherwise(inner).alias(name)
-
-
-def _no_nodes(points: DataFrame) -> DataFrame:
-    return points.sparkSession.createDataFrame([], _NODE_SCHEMA)

@@ -1,95 +1,157 @@
-"""Exact quantiles of series too large for one task.
+"""The spread and the exact quantiles of series that are too large for one task.
 
 Spark's ``percentile`` gathers every distinct value of a group in one buffer. Here each wanted rank
-is instead kept in a bracket of values. A pass cuts every open bracket into buckets, counts them,
-and narrows the bracket to the bucket that holds the rank. Only bucket counts are shuffled, only
-one bucket per rank is collected, and coordinates are settled within a few passes at any scale.
+is instead held in a bracket of values. A pass cuts every open bracket into buckets, counts them,
+and narrows the bracket to the bucket with the rank. Only bucket counts are shuffled, only one
+bucket per rank is collected, and coordinates are settled within a few passes at any scale.
+
+``values`` has ``series``, a finite ``value``, and the ``weight`` with which that value repeats.
 """
 
 import math
 from collections import defaultdict
-from collections.abc import Mapping, Sequence
-from dataclasses import asdict, dataclass
+from collections.abc import Iterable, Mapping, Sequence
+from dataclasses import asdict, dataclass, replace
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 BUCKETS = 1 << 16
 
+# Every series has its summary collected.
+MAX_SERIES = 2_000
+
+_BRACKET_FIELDS = ("series", "low", "high", "rows", "weight", "weight_below")
+_BUCKET_STATISTICS = (
+    "min(value) AS low",
+    "max(value) AS high",
+    "count(*) AS rows",
+    "sum(weight) AS weight",
+)
+
 
 @dataclass(frozen=True)
 class Bracket:
-    """The rows of a series with values from ``low`` to ``high``, and the weight in and below them."""
+    """The rows of a series from ``low`` to ``high``, with the weight in them and below them."""
 
     series: int
     low: float
     high: float
     rows: int
     weight: int
-    weight_below: int = 0
+    weight_below: int
+
+    def holds(self, rank: int) -> bool:
+        """Whether the value at this zero-based rank lies in the bracket."""
+        return 0 <= rank - self.weight_below < self.weight
+
+
+@dataclass(frozen=True)
+class Summary:
+    """A series' size, range and sample standard deviation, and a bracket for each wanted rank."""
+
+    weight: int
+    low: float
+    high: float
+    sd: float
+    brackets: Mapping[int, Bracket]
+
+    def quantile_range(self, probability: float) -> tuple[float, float]:
+        """Bounds on the quantile at position ``probability * (n - 1)``; equal after :func:`refine`."""
+        place = probability * (self.weight - 1)
+        below, above = self.brackets[math.floor(place)], self.brackets[math.ceil(place)]
+        return (
+            below.low + (above.low - below.low) * (place % 1),
+            below.high + (above.high - below.high) * (place % 1),
+        )
 
 
-def exact_quantiles(
-    values: DataFrame,
-    extents: Sequence[Bracket],
-    probabilities: Sequence[float],
-    buckets: int = BUCKETS,
-) -> dict[int, list[float]]:
-    """The quantiles of each series, interpolated linearly at the zero-based position ``p * (n - 1)``.
+def summarize(
+    values: DataFrame, probabilities: Sequence[float], resolution: float
+) -> dict[int, Summary]:
+    """Summarise each series in one pass, with the quantiles bracketed to within ``resolution``.
 
-    ``values`` has ``series``, a finite ``value``, and the ``weight`` with which that repeats.
-    ``extents`` has one bracket around the whole of each wanted series.
+    A series' buckets meet in one task, so its range should span a few million of them at most.
     """
-    positions = {each: [p * (each.weight - 1) for p in probabilities] for each in extents}
-    open_ranks = {
-        extent: sorted({near(place) for place in places for near in (math.floor, math.ceil)})
-        for extent, places in positions.items()
-    }
-    found = {}
-    while True:
-        for bracket in [each for each in open_ranks if each.low == each.high]:
-            found.update({(bracket.series, rank): bracket.low for rank in open_ranks.pop(bracket)})
-        if not open_ranks:
-            break
-        open_ranks = _narrow(values, open_ranks, buckets)
-
-    def interpolate(series: int, place: float) -> float:
-        below, above = found[series, math.floor(place)], found[series, math.ceil(place)]
-        return below + (above - below) * (place % 1)
-
-    return {
-        extent.series: [interpolate(extent.series, place) for place in places]
-        for extent, places in positions.items()
-    }
-
-
-def _narrow(
-    values: DataFrame, open_ranks: Mapping[Bracket, list[int]], buckets: int
-) -> dict[Bracket, list[int]]:
-    brackets = values.sparkSession.createDataFrame(
-        pa.Table.from_pylist([{**asdict(each), "ranks": ranks} for each, ranks in open_ranks.items()])
-    ).drop("weight")
+    start = F.floor(F.col("value") / resolution) * resolution
+    # Squares are taken of offsets within a bucket, as those of whole values would cancel.
+    moments = ("sum(weight * offset) AS offsets", "sum(weight * offset * offset) AS squares")
+    buckets = (
+        values.withColumn("start", start)
+        .withColumn("offset", F.expr("value - start"))
+        .groupBy("series", "start")
+        .agg(*map(F.expr, (*_BUCKET_STATISTICS, *moments)))
+    )
+    placed = buckets.selectExpr(
+        "*",
+        "sum(weight) OVER (PARTITION BY series ORDER BY start) - weight AS weight_below",
+        "sum(weight) OVER (PARTITION BY series) AS total",
+        "sum(weight * start + offsets) OVER (PARTITION BY series) AS total_value",
+    ).withColumn("shift", F.expr("start - total_value / total"))
+
+    def is_wanted(probability: Column) -> Column:
+        place = probability * (F.col("total") - 1) - F.col("weight_below")
+        return (place > -1) & (place < F.col("weight"))
+
+    wanted = F.when(F.exists(F.lit(list(probabilities)), is_wanted), F.struct(*_BRACKET_FIELDS))
+    summaries = placed.groupBy("series", "total").agg(
+        F.min("low").alias("low"),
+        F.max("high").alias("high"),
+        F.expr("sum(squares + shift * (2 * offsets + shift * weight)) AS squares"),
+        F.collect_list(wanted).alias("brackets"),
+    )
+    rows = summaries.orderBy("series").take(MAX_SERIES + 1)
+    if len(rows) > MAX_SERIES:
+        raise ValueError(f"more than {MAX_SERIES} series; summarise them in several calls")
+    return {row.series: _summary(row, probabilities) for row in rows}
+
+
+def refine(
+    values: DataFrame, summaries: Mapping[int, Summary], buckets: int = BUCKETS
+) -> dict[int, Summary]:
+    """The summaries with every bracket narrowed to one value, which makes their quantiles exact."""
+    refined = dict(summaries)
+    while open_ranks := _open_ranks(refined.values()):
+        for rank, *fields in _narrow(values, open_ranks, buckets).collect():
+            bracket = Bracket(*fields)
+            summary = refined[bracket.series]
+            refined[bracket.series] = replace(summary, brackets={**summary.brackets, rank: bracket})
+    return refined
+
+
+def _summary(row: Row, probabilities: Sequence[float]) -> Summary:
+    ranks = {near(p * (row.total - 1)) for p in probabilities for near in (math.floor, math.ceil)}
+    found = [Bracket(*fields) for fields in row.brackets]
+    brackets = {rank: bracket for rank in ranks for bracket in found if bracket.holds(rank)}
+    sd = math.sqrt(max(row.squares, 0) / max(row.total - 1, 1))
+    return Summary(row.total, row.low, row.high, sd, brackets)
+
+
+def _open_ranks(summaries: Iterable[Summary]) -> dict[Bracket, list[int]]:
+    ranks = defaultdict(list)
+    for summary in summaries:
+        for rank, bracket in summary.brackets.items():
+            if bracket.low < bracket.high:
+                ranks[bracket].append(rank)
+    return ranks
+
+
+def _narrow(values: DataFrame, open_ranks: Mapping[Bracket, list[int]], buckets: int) -> DataFrame:
+    """Each rank with the fields of the bucket, within its present bracket, that holds it."""
+    listed = [{**asdict(bracket), "ranks": ranks} for bracket, ranks in open_ranks.items()]
+    brackets = values.sparkSession.createDataFrame(pa.Table.from_pylist(listed)).drop("weight")
     # Once a bracket has few rows, each value gets a bucket of its own, which ends the search.
     bucket = f"if(rows <= {buckets}, value, floor((value - low) / (high - low) * {buckets}))"
     by_value = Window.partitionBy("series", "weight_below").orderBy("bucket")
     weight_below = F.col("weight_below") + F.sum("weight").over(by_value) - F.col("weight")
-    hits = (
+    return (
         values.join(F.broadcast(brackets), "series")
         .where("value BETWEEN low AND high")
         .groupBy("series", "weight_below", "ranks", F.expr(f"{bucket} AS bucket"))
-        .agg(
-            F.min("value").alias("low"),
-            F.max("value").alias("high"),
-            F.count("*").alias("rows"),
-            F.sum("weight").alias("weight"),
-        )
+        .agg(*map(F.expr, _BUCKET_STATISTICS))
         .withColumn("weight_below", weight_below)
         .withColumn("rank", F.explode("ranks"))
         .where("rank >= weight_below AND rank < weight_below + weight")
-        .select("rank", "series", "low", "high", "rows", "weight", "weight_below")
+        .select("rank", *_BRACKET_FIELDS)
     )
-    narrowed = defaultdict(list)
-    for rank, *bracket in hits.collect():
-        narrowed[Bracket(*bracket)].append(rank)
-    return narrowed

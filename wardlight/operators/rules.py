@@ -32,6 +32,10 @@ INVALID = "invalid"
 NOT_JUDGED = "n/a"
 UNDETERMINABLE = "undeterminable"
 
+# Verdicts come in pairs, of which the odd one is the failure. This is the first pair; each rule
+# adds one for valid and invalid.
+_MISSING, _UNMATCHED = 0, 1
+
 
 @dataclass(frozen=True)
 class Cell:
@@ -55,6 +59,7 @@ class Rule:
     :param base_type: the only base type to which the rule applies, if any
     :param read: turns text of that base type into ``cell.value``, once for all tests
     :param domain: a table of one column, of any size; ``cell.listed`` tells if it has ``cell.value``
+    :param small_domain: the domain has a known small bound, so it is broadcast without a size check
     """
 
     name: str
@@ -63,6 +68,23 @@ class Rule:
     base_type: BaseType | None = None
     read: Callable[[Column], Column] | None = None
     domain: DataFrame | None = None
+    small_domain: bool = False
+
+    def prepare(
+        self, rows: DataFrame, text: Column, applies: Column, reading: str, listed: str
+    ) -> tuple[DataFrame, Cell]:
+        """Add the helper columns of the given names that the tests need, and describe the cell."""
+        if self.read is None and self.domain is None:
+            return rows, Cell(text, text, None)
+        rows = rows.withColumn(reading, F.when(applies, self.read(text) if self.read else text))
+        if self.domain is None:
+            return rows, Cell(text, F.col(reading), None)
+        domain = self.domain.toDF(reading).distinct().withColumn(listed, F.lit(True))
+        if self.small_domain:
+            rows = rows.join(F.broadcast(domain), reading, "left")
+        else:
+            rows = lookup_join(rows, domain, [reading])
+        return rows, Cell(text, F.col(reading), F.col(listed).isNotNull())
 
 
 @dataclass(frozen=True)
@@ -79,41 +101,29 @@ class RuleSet:
     unmatched: tuple[str | None, str | None] = (UNDETERMINABLE, NOT_JUDGED)
     time_format: str = EXPORT_FORMAT
 
-    def is_missing(self, text: Column) -> Column:
-        """Whether the text is null or stands for a missing value."""
-        return text.isNull() | text.isin(*self.missing)
-
     def judge(self, rows: DataFrame, text: Column, type_no: Column | None = None) -> DataFrame:
         """Add ``verdict``, a number that :meth:`labels` spells out.
 
         Given the text's base type as ``type_no``, a typed rule applies to exactly its own type.
         Otherwise it applies to all text that can be read as its type.
         """
-        verdict = F.when(self.is_missing(text), 0)
+        verdict = F.when(text.isNull() | text.isin(*self.missing), _MISSING)
         helpers = []
-        for index, rule in enumerate(self.rules):
-            reading, listed = f"_reading_{index}", f"_listed_{index}"
+        for index, rule in enumerate(self.rules, start=1):
+            helpers += [f"_reading_{index}", f"_listed_{index}"]
             applies = self._applies(rule, text, type_no)
-            cell = Cell(text, text, None)
-            if rule.read or rule.domain is not None:
-                rows = rows.withColumn(reading, F.when(applies, rule.read(text) if rule.read else text))
-                cell = Cell(text, F.col(reading), None)
-                helpers += [reading, listed]
-            if rule.domain is not None:
-                domain = rule.domain.toDF(reading).distinct().withColumn(listed, F.lit(True))
-                rows = lookup_join(rows, domain, [reading])
-                cell = Cell(text, cell.value, F.col(listed).isNotNull())
+            rows, cell = rule.prepare(rows, text, applies, *helpers[-2:])
             is_valid = _all_hold(rule.valid_if, cell, F.lit(True))
             verdict = verdict.when(
                 _all_hold(rule.matches, cell, applies),
-                F.when(is_valid, 2 * index + 1).otherwise(2 * index + 2),
+                F.when(is_valid, 2 * index).otherwise(2 * index + 1),
             )
-        return rows.withColumn("verdict", verdict.otherwise(0)).drop(*helpers)
+        return rows.withColumn("verdict", verdict.otherwise(_UNMATCHED)).drop(*helpers)
 
     def labels(self) -> tuple[Column, Column]:
         """The ``semantic_type`` and ``is_valid`` that belong to a row's verdict."""
         outcomes = [(rule.name, validity) for rule in self.rules for validity in (VALID, INVALID)]
-        semantic_types, validities = zip(self.unmatched, *outcomes, strict=True)
+        semantic_types, validities = zip(self.unmatched, self.unmatched, *outcomes, strict=True)
         verdict = F.col("verdict")
         return (
             name_at(semantic_types, verdict).alias("semantic_type"),
@@ -147,12 +157,10 @@ def with_failures(table: DataFrame, checks: Mapping[str, RuleSet]) -> DataFrame:
     """
     marks = [f"_failure_{index}" for index in range(len(checks))]
     for mark, (name, rules) in zip(marks, checks.items(), strict=True):
-        text = F.col(quote(name))
-        _, validity = rules.labels()
-        fails = ~(rules.is_missing(text) | validity.eqNullSafe(VALID))
-        table = rules.judge(table, text).withColumn(mark, F.when(fails, name))
+        table = rules.judge(table, F.col(quote(name))).withColumn(mark, F.expr("verdict & 1"))
+    names = (F.when(F.col(mark) == 1, name) for mark, name in zip(marks, checks, strict=True))
     return (
-        table.withColumn("failed_columns", F.concat_ws(",", *marks))
-        .withColumn("failures", once(sum(F.col(mark).isNotNull().cast("int") for mark in marks)))
+        table.withColumn("failed_columns", F.concat_ws(",", *names))
+        .withColumn("failures", once(F.expr(" + ".join(marks))))
         .drop("verdict", *marks)
     )

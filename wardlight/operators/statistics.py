@@ -32,14 +32,18 @@ def histograms(table: DataFrame, columns: Sequence[str], bins: int) -> DataFrame
         (F.min("value") - margin).alias("low"), (F.max("value") + margin).alias("high")
     )
 
-    value, low, span = F.col("value"), F.col("low"), F.col("high") - F.col("low")
+    # Halving is exact, and keeps the distance between two extreme doubles finite.
+    value, half_low = F.col("value"), F.col("low") / 2
+    half_offset, half_span = value / 2 - half_low, F.col("high") / 2 - half_low
 
     def edge(index: Column) -> Column:
-        return low + index * (span / bins)
+        return 2 * (half_low + index * (half_span / bins))
 
-    index = F.floor(F.try_divide((value - low) * bins, span))
-    if not isinstance(values.schema["value"].dataType, IntegralType):
-        # The index is exact for whole numbers. Others are held to the edges as they are reported.
+    if isinstance(values.schema["value"].dataType, IntegralType):
+        index = F.floor(half_offset * bins / half_span)
+    else:
+        # Fractions are held to the edges as they are reported, from which a quotient may stray.
+        index = F.floor(F.try_divide(half_offset, half_span) * bins)
         index += F.when(value < edge(index), -1).when(value >= edge(index + 1), 1).otherwise(0)
     bin_no = F.col("bin_no")
     return (

@@ -7,6 +7,7 @@ from wardlight.functions.complaints import HEATING, has_heat_in_capitals, is_typ
 from wardlight.functions.places import normalize_address
 from wardlight.operators.buildings import (
     SITE,
+    building_stock,
     clean_complaints,
     clean_lots,
     complaints_per_building,
@@ -15,6 +16,7 @@ from wardlight.operators.buildings import (
     newest_per_address,
     rates_by_year,
     with_rates,
+    year_totals,
 )
 from wardlight.operators.column_stats import top_values
 from wardlight.operators.statistics import correlation_matrix, histograms, poisson_trends
@@ -86,10 +88,11 @@ def building_join_loss(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def store_building_age_rates(
-    requests: DataFrame, lots: DataFrame, neighborhood_lines: DataFrame, path: str
+    requests: DataFrame, lots: DataFrame, neighborhood_lines: DataFrame, folder: str
 ) -> DataFrame:
     """Write heat complaints per building for each year built as one CSV file, and return its rows."""
     complaints = clean_complaints(requests, gazetteer(neighborhood_lines), has_heat_in_capitals())
+    path = f"{folder}/complaints_vs_building_age.csv"
     return store_csv(rates_by_year(complaints, clean_lots(lots)), path, single_file=True)
 
 
@@ -101,8 +104,7 @@ def complaints_vs_building_age(
     A complaint counts once for every building at its address.
     """
     inputs = (table.read(spark, data_dir) for table in (REQUESTS, TAX_LOTS, NEIGHBORHOOD_LINES))
-    path = f"{output_folder(spark, output)}/complaints_vs_building_age.csv"
-    return store_building_age_rates(*inputs, path)
+    return store_building_age_rates(*inputs, output_folder(spark, output))
 
 
 def complaints_vs_newest_building(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -115,9 +117,10 @@ def building_age_by_complaint_type(
 ) -> DataFrame:
     """Split the rates per year built by the kind of heat complaint, since the main one was renamed."""
     buildings = clean_buildings(spark, data_dir)
-    pairs = count_pairs(clean_heat_complaints(spark, data_dir), buildings, "complaint_type")
+    complaints = clean_heat_complaints(spark, data_dir)
+    pairs = count_pairs(complaints, building_stock(buildings), "complaint_type")
     path = f"{output_folder(spark, output)}/building_age_by_complaint_type.csv"
-    return store_csv(with_rates(pairs, buildings), path, single_file=True)
+    return store_csv(with_rates(pairs, year_totals(buildings)), path, single_file=True)
 
 
 def building_year_histogram(spark: SparkSession, data_dir: str, *, bins: int = 136) -> DataFrame:

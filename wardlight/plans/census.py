@@ -7,7 +7,7 @@ from wardlight.functions.places import ZIP_GEOID_PREFIX
 from wardlight.operators import census
 from wardlight.operators.ordering import rank_rows
 from wardlight.operators.partitioning import lookup_join
-from wardlight.sources.census_json import may_mention, parse_responses
+from wardlight.sources.census_json import may_mention, parse_responses, with_outcome
 from wardlight.sources.csv_files import store_csv
 from wardlight.sources.scratch import output_folder
 from wardlight.sources.tables import CENSUS_RESPONSES
@@ -22,7 +22,7 @@ _COLUMN = ("table_id", "column_key")
 
 def scan_census_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell which saved calls succeeded, how much they hold, and which must be fetched again."""
-    return _answers(spark, data_dir).select(
+    return with_outcome(_answers(spark, data_dir)).select(
         "response_id",
         "table_ids",
         "outcome",

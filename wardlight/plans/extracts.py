@@ -16,9 +16,9 @@ from wardlight.operators.extracts import append_by_name, check_same_fields, one_
 from wardlight.operators.partitioning import spread
 from wardlight.operators.profiling import type_mix
 from wardlight.plans.lookups import load_gazetteer
-from wardlight.sources.csv_files import read_csv, store_csv, write_csv
+from wardlight.sources.csv_files import read_stored_csv, store_csv, write_csv
 from wardlight.sources.csv_lines import CsvLines
-from wardlight.sources.files import fingerprint
+from wardlight.sources.files import Location, fingerprint
 from wardlight.sources.scratch import output_folder
 from wardlight.sources.tables import ARCHIVE_LINES, REQUEST_COLUMNS, REQUESTS, declare, store_table
 from wardlight.sources.versions import Version, VersionedFolder
@@ -81,7 +81,9 @@ def combine_extracts(spark: SparkSession, data_dir: str, folder: str) -> Version
         combined = append_by_name(archive.records().drop("line_no"), later)
         written = Observation()
         write_csv(combined.observe(written, F.count("*").alias("rows")), f"{path}/rows")
-        _log.info("Wrote %d rows to %s", written.get["rows"], path)
+        row_count = written.get["rows"]
+        Location(spark, f"{path}/row_count.txt").make_file(f"{row_count}\n")
+        _log.info("Wrote %d rows to %s", row_count, path)
 
     inputs = fingerprint(spark, ARCHIVE_LINES.path(data_dir), REQUESTS.path(data_dir))
     return VersionedFolder(spark, f"{folder}/combined").ensure(inputs, write)
@@ -89,7 +91,7 @@ def combine_extracts(spark: SparkSession, data_dir: str, folder: str) -> Version
 
 def read_combined(spark: SparkSession, version: Version) -> DataFrame:
     """The rows that :func:`combine_extracts` stored."""
-    return read_csv(spark, f"{version.path}/rows", declare(REQUEST_COLUMNS))
+    return read_stored_csv(spark, f"{version.path}/rows", declare(REQUEST_COLUMNS))
 
 
 def upsert_request_extracts(

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardlight.operators.column_stats import cast_to_inferred_types
-from wardlight.sources.csv_files import read_csv, write_csv
+from wardlight.sources.csv_files import read_stored_csv, write_csv
 from wardlight.sources.listings import gazetteer, zip_domain
 from wardlight.sources.scratch import output_folder
 from wardlight.sources.tables import (
@@ -44,7 +44,8 @@ def load_building_files(spark: SparkSession, data_dir: str, *, output: str | Non
 
 def read_building_folders(spark: SparkSession, path: str) -> DataFrame:
     """The tax lots in the CSV subfolders ``source_file=<name>``. A differing header fails the read."""
-    return read_csv(spark, path, TAX_LOTS.schema).select("lot_id", "source_file", *LOT_FIELDS)
+    lots = read_stored_csv(spark, path, TAX_LOTS.schema, keep_empty=False)
+    return lots.select("lot_id", "source_file", *LOT_FIELDS)
 
 
 def load_typed_lots(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -20,7 +20,7 @@ from wardlight.operators.reports import (
 from wardlight.operators.rules import RuleSet
 from wardlight.plans.extracts import combine_extracts, read_combined
 from wardlight.plans.lookups import state_zips
-from wardlight.sources.csv_files import read_csv, store_csv, write_csv
+from wardlight.sources.csv_files import read_stored_csv, store_csv, write_csv
 from wardlight.sources.files import fingerprint
 from wardlight.sources.scratch import output_folder
 from wardlight.sources.tables import REQUESTS, STATE_ZIP_LINES
@@ -66,7 +66,7 @@ def store_profile(
 
 def read_profile(spark: SparkSession, path: str) -> DataFrame:
     """The cells that :func:`store_profile` wrote."""
-    return read_csv(spark, path, profiling.PROFILE_SCHEMA, keep_empty=True)
+    return read_stored_csv(spark, path, profiling.PROFILE_SCHEMA)
 
 
 def publish_reports(

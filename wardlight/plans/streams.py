@@ -2,23 +2,32 @@
 
 Each watches the folder ``arrivals`` for new Parquet files of requests or, without one, replays the
 request table in batches. It returns its result once it has caught up, or with an ``interval`` keeps
-running. Started again with the same ``output``, it goes on from where it stopped.
+running. Started again with the same ``output``, it goes on from where it stopped. The other
+tables are read once, when a run starts.
 """
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from wardlight.functions.complaints import has_heat_in_capitals
 from wardlight.operators.boroughs import REDUCED_COLUMNS, reduce_requests
-from wardlight.operators.buildings import clean_complaints, count_pairs, with_rates
+from wardlight.operators.buildings import (
+    SITE,
+    building_stock,
+    clean_complaints,
+    count_pairs,
+    with_rates,
+    year_totals,
+)
+from wardlight.operators.city_rules import city_rules
 from wardlight.operators.profiling import TALLY_KEYS, settle_tally, tally_verdicts
 from wardlight.operators.reports import validity_summary
 from wardlight.plans.buildings import clean_buildings
-from wardlight.plans.lookups import load_gazetteer
-from wardlight.plans.profiles import request_rules
+from wardlight.plans.lookups import load_gazetteer, state_zips
 from wardlight.plans.seasons import count_heat_by_month
-from wardlight.sources.scratch import output_folder
+from wardlight.sources.scratch import freeze, output_folder
 from wardlight.sources.tables import REQUEST_COLUMNS, REQUESTS
 from wardlight.streaming.arrivals import replay_table, watch_folder
 from wardlight.streaming.totals import RunningReport
@@ -36,7 +45,7 @@ def stream_reduced_requests(
     """Keep the reduced extract current, with repaired boroughs and each request stored once."""
     folder = output_folder(spark, output)
     requests = _requests(spark, data_dir, arrivals, folder, [*REDUCED_COLUMNS, "city"])
-    reduced = reduce_requests(requests, load_gazetteer(spark, data_dir))
+    reduced = reduce_requests(requests, _places(spark, data_dir))
     return append_stream(first_per_key(reduced, "unique_key"), folder, interval)
 
 
@@ -53,7 +62,7 @@ def stream_validity_counts(
     The totals count each cell under its own type. Dominant types are applied only in the report,
     so earlier cells move into or out of ``unknown`` without being read again.
     """
-    folder, rules = output_folder(spark, output), request_rules(spark, data_dir)
+    folder, rules = output_folder(spark, output), city_rules(freeze(state_zips(spark, data_dir)))
     return RunningReport(
         _requests(spark, data_dir, arrivals, folder, REQUEST_COLUMNS),
         folder,
@@ -72,7 +81,7 @@ def stream_heat_seasonality(
     output: str | None = None,
 ) -> DataFrame:
     """Keep the heat complaint counts per borough and month current."""
-    folder, places = output_folder(spark, output), load_gazetteer(spark, data_dir)
+    folder, places = output_folder(spark, output), _places(spark, data_dir)
     columns = ["complaint_type", "created_date", "city", "borough"]
     return RunningReport(
         _requests(spark, data_dir, arrivals, folder, columns),
@@ -92,19 +101,25 @@ def stream_complaints_vs_building_age(
 ) -> DataFrame:
     """Link heat complaints to buildings as they arrive, and keep the rate per year built current."""
     folder = output_folder(spark, output)
-    places, buildings = load_gazetteer(spark, data_dir), clean_buildings(spark, data_dir)
     columns = ["unique_key", "complaint_type", "incident_address", "city", "borough"]
+    requests = _requests(spark, data_dir, arrivals, folder, columns)
+    buildings = clean_buildings(spark, data_dir)
+    places, totals = _places(spark, data_dir), freeze(year_totals(buildings))
+    # Kept partitioned and sorted by address, the stock is not shuffled again for every batch.
+    stock = building_stock(buildings).repartition(*SITE).sortWithinPartitions(*SITE).persist()
 
     def count(batch: DataFrame) -> DataFrame:
-        return count_pairs(clean_complaints(batch, places, has_heat_in_capitals()), buildings)
+        return count_pairs(clean_complaints(batch, places, has_heat_in_capitals()), stock)
 
-    return RunningReport(
-        _requests(spark, data_dir, arrivals, folder, columns),
-        folder,
-        keys=["year_built"],
-        count=count,
-        report=lambda pairs: with_rates(pairs, buildings),
-    ).run(interval)
+    try:
+        report = partial(with_rates, totals=totals)
+        return RunningReport(requests, folder, ["year_built"], count, report).run(interval)
+    finally:
+        stock.unpersist()
+
+
+def _places(spark: SparkSession, data_dir: str) -> DataFrame:
+    return freeze(load_gazetteer(spark, data_dir))
 
 
 def _requests(

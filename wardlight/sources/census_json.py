@@ -1,13 +1,16 @@
 """Saved answers of a census service, read under a declared nested schema."""
 
+import uuid
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardlight.functions.evaluation import once
 
-_ANSWER_MEMBERS = """
+_FIGURES = "struct<estimate: map<string, double>, error: map<string, double>>"
+_ANSWER_MEMBERS = f"""
     tables: map<string, struct<columns: map<string, struct<name: string, indent: int>>>>,
-    data: map<string, map<string, struct<estimate: map<string, double>, error: map<string, double>>>>
+    data: map<string, map<string, {_FIGURES}>>
 """
 _REFUSAL_MEMBERS = "error: string"
 _STRICT_JSON = {
@@ -16,26 +19,33 @@ _STRICT_JSON = {
     "columnNameOfCorruptRecord": "damaged",
 }
 
+# A member name that no saved body can hold.
+_END_MARK = f"end_{uuid.uuid4().hex}"
+
 
 def parse_responses(responses: DataFrame) -> DataFrame:
-    """Replace ``body_text`` by an ``outcome`` and the members ``tables`` and ``data``.
+    """Add the members ``tables`` and ``data`` of each ``body_text``.
 
-    The outcome is ``ok`` for one complete answer of the declared shape, ``refused`` for any other
-    complete object that has an ``error``, and ``unreadable`` for the rest. Both members are null
-    unless it is ``ok``: nothing is salvaged from a damaged body, and no body fails the job.
+    Both are null unless the body is one complete answer of the declared shape. Nothing is salvaged
+    from a damaged body, and no body fails the job.
     """
-    body = F.col("body_text")
-    parsed = _with_object(responses, "answer", body, _ANSWER_MEMBERS)
-    is_ok = F.col("answer.tables").isNotNull() & F.col("answer.data").isNotNull()
-    parsed = _with_object(parsed, "refusal", F.when(~is_ok, body), _REFUSAL_MEMBERS)
+    parsed = _with_object(responses, "answer", F.col("body_text"), _ANSWER_MEMBERS)
+    members = {name: F.col(f"answer.{name}") for name in ("tables", "data")}
+    has_both = members["tables"].isNotNull() & members["data"].isNotNull()
+    usable = {name: F.when(has_both, member) for name, member in members.items()}
+    return parsed.withColumns(usable).drop("answer")
+
+
+def with_outcome(parsed: DataFrame) -> DataFrame:
+    """Add the ``outcome`` of each parsed response.
+
+    It is ``ok`` for a usable answer, ``refused`` for any other complete object with an ``error``,
+    and ``unreadable`` for the rest.
+    """
+    is_ok = F.col("data").isNotNull()
+    checked = _with_object(parsed, "refusal", F.when(~is_ok, F.col("body_text")), _REFUSAL_MEMBERS)
     outcome = F.when(is_ok, "ok").when(F.col("refusal.error").isNotNull(), "refused")
-    return parsed.withColumns(
-        {
-            "outcome": outcome.otherwise("unreadable"),
-            "tables": F.when(is_ok, F.col("answer.tables")),
-            "data": F.when(is_ok, F.col("answer.data")),
-        }
-    ).drop("body_text", "answer", "refusal")
+    return checked.withColumn("outcome", outcome.otherwise("unreadable")).drop("refusal")
 
 
 def may_mention(name: str) -> Column:
@@ -48,18 +58,12 @@ def _with_object(rows: DataFrame, name: str, text: Column, members: str) -> Data
     """Add the text as a struct, which is null unless the text is exactly one fitting JSON object.
 
     ``from_json`` stops after the first value and ignores what follows. So the text is read as the
-    first item of a list whose second item, the text's checksum, proves that nothing else followed.
+    first item of a list, and counts only if the second item is the end mark that was put there.
     """
-    checksum = F.xxhash64(text)
-    closing = F.concat(F.lit(',{"checksum":'), checksum.cast("string"), F.lit("}]}"))
-    wrapped = F.concat(F.lit('{"items":['), text, closing)
-    schema = f"items array<struct<{members}, checksum: bigint>>, damaged string"
+    wrapped = F.concat(F.lit('{"items": ['), text, F.lit(f', {{"{_END_MARK}": true}}]}}'))
+    schema = f"items array<struct<{members}, {_END_MARK}: boolean>>, damaged string"
     items = F.col("wrapper.items")
-    is_whole = (
-        F.col("wrapper.damaged").isNull()
-        & (F.size(items) == 2)
-        & (F.get(items, 1)["checksum"] == checksum)
-    )
+    is_whole = F.col("wrapper.damaged").isNull() & F.get(items, 1)[_END_MARK]
     return (
         rows.withColumn("wrapper", once(F.from_json(wrapped, schema, _STRICT_JSON)))
         .withColumn(name, F.when(is_whole, F.get(items, 0)))

@@ -8,8 +8,7 @@ import posixpath
 import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
 from wardlight.sources.files import Location, OwnFolder
@@ -17,55 +16,59 @@ from wardlight.sources.files import Location, OwnFolder
 _DIALECT = {
     "header": True,
     "escape": '"',
+    # Left to its default this is the NUL character, which would vanish from quoted values.
+    "charToEscapeQuoteEscaping": '"',
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
+_LINE_END = "\n"
 
+# A part is read back by a single task, so none may grow large.
+_ROWS_PER_PART = 2_000_000
 
-def read_csv(
-    spark: SparkSession,
-    paths: str | Sequence[str],
-    schema: StructType | str | None = None,
-    *,
-    line_breaks: bool = True,
-    keep_empty: bool = False,
-) -> DataFrame:
-    """Read CSV files or folders as one table, with every column as text unless a schema is given.
 
-    A file whose header differs from the schema, or from the other files, fails the read instead of
-    shifting its columns. Empty text is null, unless ``keep_empty`` tells ``""`` from no value.
+def read_csv(spark: SparkSession, paths: Sequence[str], *, line_breaks: bool = False) -> DataFrame:
+    """Read CSV files or folders as one table, with every column as text and empty text as null.
 
-    Files whose values may hold ``line_breaks`` can only be read whole, one per task. That suits
-    the folders written here; turn it off for one huge file with a record per line.
+    A file whose header differs from the others fails the read instead of shifting its columns.
+    Files whose values may hold ``line_breaks`` cannot be split, so each is read by one task.
     """
     reader = spark.read.options(**_DIALECT, enforceSchema=False, multiLine=line_breaks)
-    if keep_empty:
-        # An absent value is always null; "" is too, unless some other text is named to mean null.
-        reader = reader.option("nullValue", uuid.uuid4().hex)
-    return reader.csv(paths if isinstance(paths, str) else list(paths), schema=schema)
+    return reader.csv(list(paths))
 
 
-def read_csv_files(spark: SparkSession, paths: Sequence[str], source_column: str) -> DataFrame:
-    """Read files with the same header as one table of text, noting each row's file name."""
-    return read_csv(spark, paths).select(F.col("_metadata.file_name").alias(source_column), "*")
+def read_stored_csv(
+    spark: SparkSession, path: str, schema: StructType | str, *, keep_empty: bool = True
+) -> DataFrame:
+    """Read what this module wrote. A file whose header differs from the schema fails the read.
+
+    With ``keep_empty``, ``""`` is empty text and only an absent value is null.
+    """
+    reader = spark.read.options(**_DIALECT, enforceSchema=False, multiLine=True, lineSep=_LINE_END)
+    if keep_empty:
+        # Spark takes "" for null unless some other text is named to mean null.
+        reader = reader.option("nullValue", uuid.uuid4().hex)
+    return reader.csv(path, schema=schema)
 
 
 def write_csv(table: DataFrame, path: str, *, split_by: str | None = None) -> None:
     """Write a folder of CSV parts; ``split_by`` gives each value of that column a subfolder."""
-    writer = table.write.options(**_DIALECT)
+    writer = _writer(table, _ROWS_PER_PART)
     (writer.partitionBy(split_by) if split_by else writer).csv(path)
 
 
 def write_csv_file(table: DataFrame, path: str) -> None:
-    """Write one file with one header line, which appears only when it is complete.
+    """Write one file with one header line, in the order of the first column.
 
-    One task has to write it, so this is for results that a single machine is going to open.
+    The file appears only when it is complete. One task has to write it, so this is for results
+    that a single machine is going to open.
     """
     spark = table.sparkSession
     staging = OwnFolder(spark, posixpath.join(posixpath.dirname(path), f"_{uuid.uuid4().hex}"))
     try:
         parts = f"{staging.path}/parts"
-        write_csv(table.repartition(1).sortWithinPartitions(table[0]), parts)
+        in_order = table.repartition(1).sortWithinPartitions(table[0])
+        _writer(in_order, rows_per_part=0).csv(parts)
         (name,) = (name for name in Location(spark, parts).names() if name.startswith("part-"))
         Location(spark, f"{parts}/{name}").move_to(Location(spark, path))
     finally:
@@ -77,4 +80,8 @@ def store_csv(
 ) -> DataFrame:
     """Write a table as CSV and return it as stored, so that it is not computed a second time."""
     (write_csv_file if single_file else write_csv)(table, path)
-    return read_csv(table.sparkSession, path, table.schema, keep_empty=keep_empty)
+    return read_stored_csv(table.sparkSession, path, table.schema, keep_empty=keep_empty)
+
+
+def _writer(table: DataFrame, rows_per_part: int) -> DataFrameWriter:
+    return table.write.options(**_DIALECT, lineSep=_LINE_END, maxRecordsPerFile=rows_per_part)

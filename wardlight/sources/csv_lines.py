@@ -10,6 +10,7 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wardlight.functions.evaluation import once
 from wardlight.functions.text import quote, safe_name, strip
 
 _QUOTED = r'"(?:[^"]++|"")*+"'
@@ -43,10 +44,9 @@ class CsvLines:
         """The well-formed records: ``line_no`` and each field as text, null where it is empty."""
         closed = F.concat("line_text", F.lit(","))
         fields = F.transform(F.regexp_extract_all(closed, F.lit(rf"\G({_FIELD}),")), _unquote)
-        parsed = self._body().where(self._is_well_formed()).select("line_no", fields.alias("fields"))
-        return parsed.selectExpr(
-            "line_no", *(f"fields[{i}] AS {quote(name)}" for i, name in enumerate(self._columns))
-        )
+        parsed = self._body().where(self._is_well_formed()).withColumn("fields", once(fields))
+        named = (f"get(fields, {i}) AS {quote(name)}" for i, name in enumerate(self._columns))
+        return parsed.selectExpr("line_no", *named)
 
     def malformed(self) -> DataFrame:
         """The unchanged lines that have too few or too many fields, or broken quotes."""

@@ -1,5 +1,7 @@
 """Folder operations on whatever storage the session can reach, through Hadoop's file system API."""
 
+from contextlib import closing
+
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
@@ -27,9 +29,10 @@ class Location:
         if self.exists() or not self._store.mkdirs(self._path):
             raise FileExistsError(self.path)
 
-    def make_empty_file(self) -> None:
-        """Create this file, which must be new."""
-        self._store.create(self._path, False).close()
+    def make_file(self, note: str = "") -> None:
+        """Create this file, which must be new, with a short text in it."""
+        with closing(self._store.create(self._path, False)) as stream:
+            stream.write(note.encode())
 
     def move_to(self, target: "Location") -> None:
         """Rename this file to a target that must be new."""

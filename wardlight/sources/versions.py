@@ -52,7 +52,7 @@ class VersionedFolder:
         version = Version(number, label, f"{self._path}/{number:06d}-{label}")
         folder = OwnFolder(self._spark, version.path)
         write(version.path)
-        self._marker(version).make_empty_file()
+        self._marker(version).make_file()
         self._written.append(folder)
         if self._retain and len(self._written) > self._retain:
             self._written.popleft().remove()

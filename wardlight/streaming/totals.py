@@ -5,6 +5,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wardlight.sources.files import Location
 from wardlight.sources.tables import store_table
 from wardlight.sources.versions import VersionedFolder
 from wardlight.streaming.arrivals import run_stream
@@ -44,8 +45,10 @@ class RunningReport:
 
     def run(self, interval: str | None = None) -> DataFrame:
         """Take in what has arrived since the last run, and return the report."""
-        writer = self._stream.writeStream.foreachBatch(self.add_batch)
-        run_stream(writer, f"{self._folder}/progress", interval)
+        progress = Location(self._spark, f"{self._folder}/progress")
+        if self._versions.latest() and not progress.exists():
+            raise RuntimeError(f"{self._folder} has totals but has lost its progress; use a new folder")
+        run_stream(self._stream.writeStream.foreachBatch(self.add_batch), progress.path, interval)
         return self.current()
 
     def current(self) -> DataFrame:
