@@ -54,7 +54,8 @@ def test_each_located_request_without_a_borough_gets_one_prediction(spark, awkwa
 
 
 def test_copies_of_a_request_have_one_vote(spark, tmp_path):
-    examples = [located_request(1, "BRONX", "40.7")] * 50 + [located_request(k, "queens", "40.7") for k in (2, 3)]
+    examples = [located_request(1, "BRONX", "40.7")] * 50
+    examples += [located_request(key, "queens", "40.7") for key in (2, 3)]
     assert predictions(spark, tmp_path, *examples, located_request(9, None, "40.7")) == [(9, "QUEENS")]
 
 

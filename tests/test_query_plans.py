@@ -70,6 +70,8 @@ def test_a_census_body_is_parsed_once(spark, small_data, name):
     assert plan(spark, small_data, name).count("from_json") == 1
 
 
-@pytest.mark.parametrize("name", ["borough_crosstab", "borough_shares", "top_addresses", "coordinate_histograms"])
+@pytest.mark.parametrize(
+    "name", ["borough_crosstab", "borough_shares", "top_addresses", "coordinate_histograms"]
+)
 def test_totals_and_empty_combinations_need_no_cross_join(spark, small_data, name):
     assert not re.search("Cartesian|NestedLoop", plan(spark, small_data, name))

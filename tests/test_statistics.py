@@ -44,7 +44,11 @@ def test_correlations_use_the_rows_that_have_both_values(spark):
 
 
 def test_lines_need_two_different_x(spark):
-    points = {"rising": [(0, 1), (1, 3), (2, 5)], "flat": [(0, 2), (1, 2)], "upright": [(1, 0), (1, 1), (2, None)]}
+    points = {
+        "rising": [(0, 1), (1, 3), (2, 5)],
+        "flat": [(0, 2), (1, 2)],
+        "upright": [(1, 0), (1, 1), (2, None)],
+    }
     table = frame(spark, [(k, *p) for k in points for p in points[k]], "name string, x double, y double")
     assert rows_of(table.groupBy("name").agg(*line_fit(F.col("x"), F.col("y")))) == [
         ("flat", 2, 0.0, 2.0, None),
@@ -111,8 +115,8 @@ def check_sketches(counts, distinct, frequent):
 def test_sketches_of_the_requests(spark, data_dir):
     cells = expected("request_cells", data_dir)
     counts = Counter(zip(cells["column_name"].to_pylist(), cells["value"].to_pylist(), strict=True))
-    sketched = (job(spark, data_dir).collect() for job in (approx_distinct_per_column, approx_frequent_values))
-    check_sketches(counts, *sketched)
+    distinct = approx_distinct_per_column(spark, data_dir).collect()
+    check_sketches(counts, distinct, approx_frequent_values(spark, data_dir).collect())
 
 
 def test_sketches_find_borderline_values_among_many_rare_ones(spark):

@@ -1,3 +1 @@
 """Profile, clean, link and analyse a city's service requests with Spark."""
-
-__version__ = "0.1.0"

@@ -18,7 +18,7 @@ def jobs() -> dict[str, Job]:
     for entry in pkgutil.iter_modules(plans.__path__, f"{plans.__name__}."):
         module = importlib.import_module(entry.name)
         for name, function in inspect.getmembers(module, inspect.isfunction):
-            if _is_job(function):
+            if function.__module__ == entry.name and _is_job(function):
                 found[name] = function
     return dict(sorted(found.items()))
 

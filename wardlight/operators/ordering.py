@@ -5,6 +5,7 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from wardlight.operators.partitioning import task_count
 from wardlight.sources.scratch import freeze
 
 # ``monotonically_increasing_id`` keeps a row's position within its partition in the low 33 bits.
@@ -39,9 +40,13 @@ def _place_rows(table: DataFrame, order_by: Column | str | None) -> DataFrame:
     Only these sizes, one row per partition, are summed in one task and broadcast.
     """
     if order_by is not None:
-        # The source partition breaks ties, which lets a hot key span several ranges.
-        ranges = table.withColumn("_source", F.spark_partition_id())
-        table = ranges.repartitionByRange(order_by, "_source").sortWithinPartitions(order_by)
+        # The source partition breaks ties, which lets a hot key span several ranges. Their number
+        # is fixed because copies compress so well that Spark would otherwise merge those again.
+        table = (
+            table.withColumn("_source", F.spark_partition_id())
+            .repartitionByRange(task_count(table), order_by, "_source")
+            .sortWithinPartitions(order_by)
+        )
     position = F.monotonically_increasing_id().bitwiseAND(_POSITION_MASK)
     rows = freeze(
         table.drop("_source").withColumns({"_part": F.spark_partition_id(), "_index": position})

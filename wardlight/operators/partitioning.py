@@ -3,6 +3,7 @@
 import sys
 from collections.abc import Sequence
 
+from py4j.java_gateway import JavaObject
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,18 +14,24 @@ from wardlight.sources.scratch import freeze
 _SALTED_KEYS = 1000
 
 
-def estimated_bytes(table: DataFrame) -> int:
-    """The optimizer's estimate of the table's size, which is huge when it has none."""
-    return int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-
-
 def file_count(table: DataFrame) -> int:
     """The number of files that the table reads, without fetching their names."""
     return len(table._jdf.inputFiles())
 
 
-def _settings(table: DataFrame):
-    return table.sparkSession._jsparkSession.sessionState().conf()
+def split_count(table: DataFrame) -> int:
+    """About how many tasks can read the table's input side by side.
+
+    Spark cuts a small file into more splits than this, but a Parquet row group goes to one of them.
+    """
+    inputs = table._jdf.queryExecution().analyzed().collectLeaves()
+    size = sum(int(inputs.apply(n).stats().sizeInBytes()) for n in range(inputs.size()))
+    return max(file_count(table), size // _settings(table).filesMaxPartitionBytes())
+
+
+def task_count(table: DataFrame) -> int:
+    """A partition per input split, up to the session's shuffle partitions, but at least one per core."""
+    return max(_cores(table), min(split_count(table), _settings(table).numShufflePartitions()))
 
 
 def spread(table: DataFrame) -> DataFrame:
@@ -32,11 +39,8 @@ def spread(table: DataFrame) -> DataFrame:
 
     A large input already has splits enough and is returned as it is, without a shuffle.
     """
-    cores = table.sparkSession.sparkContext.defaultParallelism
-    is_small = estimated_bytes(table) < cores * _settings(table).filesMaxPartitionBytes()
-    if is_small and file_count(table) < cores / 2:
-        return table.repartition(cores)
-    return table
+    cores = _cores(table)
+    return table.repartition(cores) if split_count(table) < cores / 2 else table
 
 
 def lookup_join(
@@ -47,7 +51,8 @@ def lookup_join(
     The dimension is broadcast only if it is within ``spark.sql.autoBroadcastJoinThreshold``.
     Otherwise the join is salted, unless the facts are a stream, which cannot be examined ahead.
     """
-    if estimated_bytes(dimension) <= _settings(dimension).autoBroadcastJoinThreshold():
+    estimated_bytes = int(dimension._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+    if estimated_bytes <= _settings(dimension).autoBroadcastJoinThreshold():
         return facts.join(F.broadcast(dimension), list(keys), how)
     if facts.isStreaming:
         return facts.join(dimension, list(keys), how)
@@ -94,3 +99,12 @@ def salted_join(
 def ship_with_tasks(module_name: str) -> None:
     """Send a module's functions along with the tasks, so executors need not have this package."""
     cloudpickle.register_pickle_by_value(sys.modules[module_name])
+
+
+def _cores(table: DataFrame) -> int:
+    return table.sparkSession.sparkContext.defaultParallelism
+
+
+def _settings(table: DataFrame) -> JavaObject:
+    """The session's SQL settings, with sizes such as ``10m`` already turned into numbers."""
+    return table.sparkSession._jsparkSession.sessionState().conf()

@@ -5,20 +5,9 @@ from pyspark.sql import functions as F
 
 from wardlight.operators.column_stats import cast_to_inferred_types
 from wardlight.sources.csv_files import read_stored_csv, write_csv
-from wardlight.sources.listings import gazetteer, zip_domain
+from wardlight.sources.listings import gazetteer, state_zips
 from wardlight.sources.scratch import output_folder
-from wardlight.sources.tables import (
-    LOT_FIELDS,
-    NEIGHBORHOOD_LINES,
-    STATE_ZIP_LINES,
-    TAX_LOTS,
-    ZIP_COLUMNS,
-)
-
-
-def state_zips(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The state's ZIP codes as numbers, which is what validation accepts."""
-    return zip_domain(STATE_ZIP_LINES.read(spark, data_dir))
+from wardlight.sources.tables import LOT_FIELDS, NEIGHBORHOOD_LINES, TAX_LOTS, ZIP_COLUMNS
 
 
 def load_zip_domain(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:

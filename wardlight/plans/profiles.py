@@ -19,9 +19,9 @@ from wardlight.operators.reports import (
 )
 from wardlight.operators.rules import RuleSet
 from wardlight.plans.extracts import combine_extracts, read_combined
-from wardlight.plans.lookups import state_zips
 from wardlight.sources.csv_files import read_stored_csv, store_csv, write_csv
 from wardlight.sources.files import fingerprint
+from wardlight.sources.listings import state_zips
 from wardlight.sources.scratch import output_folder
 from wardlight.sources.tables import REQUESTS, STATE_ZIP_LINES
 from wardlight.sources.versions import VersionedFolder

@@ -25,8 +25,9 @@ from wardlight.operators.city_rules import city_rules
 from wardlight.operators.profiling import TALLY_KEYS, settle_tally, tally_verdicts
 from wardlight.operators.reports import validity_summary
 from wardlight.plans.buildings import clean_buildings
-from wardlight.plans.lookups import load_gazetteer, state_zips
+from wardlight.plans.lookups import load_gazetteer
 from wardlight.plans.seasons import count_heat_by_month
+from wardlight.sources.listings import state_zips
 from wardlight.sources.scratch import freeze, output_folder
 from wardlight.sources.tables import REQUEST_COLUMNS, REQUESTS
 from wardlight.streaming.arrivals import replay_table, watch_folder

@@ -14,7 +14,7 @@ from wardlight.city import BOROUGHS, PERIOD_END, PERIOD_START
 from wardlight.operators import city_rules
 from wardlight.operators.partitioning import spread
 from wardlight.operators.rules import Rule, RuleSet, label_columns, with_failures
-from wardlight.plans.lookups import state_zips
+from wardlight.sources.listings import state_zips
 from wardlight.sources.scratch import output_folder
 from wardlight.sources.tables import REQUESTS, store_table
 

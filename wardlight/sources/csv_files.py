@@ -1,6 +1,6 @@
 """CSV files with a header, in the usual dialect: quotes are doubled and backslashes are plain.
 
-Values survive a round trip with their padding, quotes, line breaks and leading zeros. No writer
+Values are read back with their padding, quotes, line breaks and leading zeros. No writer
 replaces what it finds; each fails if its path exists.
 """
 

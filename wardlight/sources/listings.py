@@ -1,10 +1,11 @@
 """Lookup tables built from text listings, each given as a table of ``(line_no, line_text)``."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardlight.city import BOROUGH_ALIASES, BOROUGH_CODES, BOROUGHS
 from wardlight.functions.text import name_at, strip
+from wardlight.sources.tables import STATE_ZIP_LINES
 
 
 def zip_domain(lines: DataFrame) -> DataFrame:
@@ -21,6 +22,11 @@ def zip_domain(lines: DataFrame) -> DataFrame:
     )
 
 
+def state_zips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The :func:`zip_domain` of a data folder, which is what validation accepts."""
+    return zip_domain(STATE_ZIP_LINES.read(spark, data_dir))
+
+
 def listed_places(lines: DataFrame) -> DataFrame:
     """``(place, priorities)`` from lines that give a borough and then its places.
 
