@@ -96,7 +96,7 @@ def _archive(draw: random.Random) -> list[str]:
     records = [",".join(map(field, _request(draw, key).values())) for key in keys]
     header = ",".join(column.replace("_", " ").title() + " " for column in REQUEST_COLUMNS)
     broken = ["1,2,3", records[0] + ",extra", "," * 51 + '"open', "," * 51 + '"closed"late']
-    return [header, *records, "", header, *broken, records[2], "," * 51]
+    return [header, *records, "", header, *broken, records[2], "," * 51, '"77"' + "," * 51]
 
 
 def _lot(draw: random.Random, lot_id: int) -> dict:

@@ -1,8 +1,8 @@
 """Helpers to build small tables and to compare results."""
 
 import math
-from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Iterable, Mapping, Sequence
+from contextlib import AbstractContextManager
 from pathlib import Path
 
 import duckdb
@@ -14,6 +14,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from wardlight.plans import sql
+from wardlight.session import temporary_settings
 from wardlight.sources.tables import TABLES
 
 
@@ -66,14 +67,8 @@ def plan_of(table: DataFrame) -> str:
     return table._jdf.queryExecution().executedPlan().toString()
 
 
-@contextmanager
-def configured(spark: SparkSession, name: str, value: str) -> Iterator[None]:
-    before = spark.conf.get(name)
-    spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        spark.conf.set(name, before)
+def configured(spark: SparkSession, name: str, value: str) -> AbstractContextManager:
+    return temporary_settings(spark, {name: value})
 
 
 def run_sql(statement: str, data_dir: str) -> pa.Table:

@@ -104,6 +104,12 @@ def test_job_parameters_become_options(run, small_data, tmp_path):
     assert "B01001001" in saved and "_moe" not in saved
 
 
+def test_a_result_can_be_sorted_into_one_file(run, awkward_data, tmp_path):
+    run("heat_vs_income", awkward_data, "--sort", "income:desc", "zip_code", "--save", tmp_path / "a.csv")
+    first_fields = [line.split(",")[0] for line in (tmp_path / "a.csv").read_text().splitlines()]
+    assert first_fields == ["zip_code", "00211", "10003", "10001", "10002"]
+
+
 def test_help_needs_no_spark(capsys):
     with pytest.raises(SystemExit):
         cli.main(["--help"])

@@ -66,7 +66,7 @@ def test_every_short_line_is_split_or_set_aside_as_a_plain_scan_says(spark):
     table = frame(spark, enumerate(["x,y,z", *body]), "line_no bigint, line_text string")
     export = CsvLines(table, ["x", "y", "z"])
     split = {number: split_record(line) or [] for number, line in enumerate(body, 1)}
-    assert rows_of(export.records()) == [(n, *fields) for n, fields in split.items() if len(fields) == 3]
+    assert rows_of(export.records("line_no")) == [(n, *split[n]) for n in split if len(split[n]) == 3]
     assert rows_of(export.malformed()) == [(n, body[n - 1]) for n in split if len(split[n]) != 3]
 
 
@@ -74,7 +74,7 @@ def test_headers_and_empty_lines_are_neither_records_nor_malformed(spark):
     long_text = 'say ""no"", ' * 50_000
     export = CsvLines(lines(spark, "A , b", "1,2", "", "A , b", "1,2", f'3,"{long_text}"'), ["a", "b"])
     wanted = [("1", "2"), ("1", "2"), ("3", long_text.replace('""', '"'))]
-    assert rows_of(export.records().drop("line_no")) == in_order(wanted)
+    assert rows_of(export.records()) == in_order(wanted)
     assert export.malformed().count() == 0
     assert rows_of(export.header_fields()) == [(1, "A", "A"), (2, "b", "b")]
 

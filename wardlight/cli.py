@@ -6,12 +6,14 @@ import logging
 from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from wardlight import own_files
 from wardlight.catalog import Job, jobs
+from wardlight.functions.text import quote
 from wardlight.session import build_session
-from wardlight.sources.csv_files import write_csv
+from wardlight.sources.csv_files import write_csv, write_csv_file
 
 _FILE_COMMANDS = (own_files.ingest, own_files.profile, own_files.report, own_files.building_age)
 
@@ -40,8 +42,10 @@ def build_parser() -> argparse.ArgumentParser:
             job.__name__, help=description.splitlines()[0], description=description
         )
         _add_parameters(command, job)
-        command.add_argument("--save", metavar="FOLDER", help="write the result there as CSV")
-        command.add_argument("--show", type=int, default=60, metavar="ROWS", help="rows to print")
+        result = command.add_argument_group("the result")
+        result.add_argument("--sort", nargs="+", default=[], metavar="COLUMN[:desc]", help="nulls come last")
+        result.add_argument("--save", metavar="PATH", help="as a CSV folder, or one file if it ends in .csv")
+        result.add_argument("--show", type=int, default=60, metavar="ROWS", help="how much to print")
         command.set_defaults(job=job)
     return parser
 
@@ -49,12 +53,17 @@ def build_parser() -> argparse.ArgumentParser:
 def run(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Run the chosen job, and save or print its result."""
     arguments = dict(vars(options))
-    job, save, show = (arguments.pop(name) for name in ("job", "save", "show"))
+    job, sort, save, show = (arguments.pop(name) for name in ("job", "sort", "save", "show"))
     result = job(spark, **arguments)
-    if save:
-        write_csv(result, save)
-    else:
+    order = [_sort_key(text) for text in sort]
+    if order:
+        result = result.orderBy(order)
+    if not save:
         result.show(show, truncate=60)
+    elif save.endswith(".csv"):
+        write_csv_file(result, save, order)
+    else:
+        write_csv(result, save)
     return result
 
 
@@ -67,6 +76,11 @@ def main(argv: Sequence[str] | None = None) -> None:
         run(spark, options)
 
 
+def _sort_key(text: str) -> Column:
+    name = text.removesuffix(":desc")
+    return (F.asc_nulls_last if name == text else F.desc_nulls_last)(quote(name))
+
+
 def _add_parameters(command: argparse.ArgumentParser, job: Job) -> None:
     for name, parameter in inspect.signature(job).parameters.items():
         reader = _READERS.get(parameter.annotation)

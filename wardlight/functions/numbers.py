@@ -18,22 +18,22 @@ _INTEGER = rf"\A\s*+[+-]?+{_DIGITS}\s*+\z"
 _FLOAT = rf"\A\s*+[+-]?+(?:{_DECIMAL}|(?i:infinity|inf|nan))\s*+\z"
 
 
-def _starts_like_number(text: Column) -> Column:
-    """A byte comparison that spares most words the patterns.
+def _may_be_numeral(text: Column) -> Column:
+    """Byte comparisons that spare most words and all dates the patterns.
 
     White space, signs, the point and the digits all sort before the colon.
     """
-    return text < ":"
+    return (text < ":") & ~text.contains("/")
 
 
 def is_integer(text: Column) -> Column:
     """Whether the text is a whole number of any size; null for null."""
-    return _starts_like_number(text) & text.rlike(_INTEGER)
+    return _may_be_numeral(text) & text.rlike(_INTEGER)
 
 
 def is_float(text: Column) -> Column:
     """Whether the text is a number, be it whole, ``nan`` or infinite; null for null."""
-    return (_starts_like_number(text) | starts_with_any(text, "iInN")) & text.rlike(_FLOAT)
+    return (_may_be_numeral(text) | starts_with_any(text, "iInN")) & text.rlike(_FLOAT)
 
 
 def integer_value(text: Column) -> Column:

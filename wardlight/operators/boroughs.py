@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from wardlight.city import UNRESOLVED
 from wardlight.functions.places import stated_borough
 from wardlight.operators.partitioning import lookup_join
+from wardlight.sources.scratch import freeze
 
 # The fields that the heat and noise analyses start from.
 REDUCED_COLUMNS = (
@@ -60,7 +61,8 @@ def fill_borough(requests: DataFrame, places: DataFrame) -> DataFrame:
 
 def repair_crosstab(resolved: DataFrame) -> DataFrame:
     """Count :func:`resolved_requests` by ``borough`` and non-null ``orig_borough``, zeros included."""
-    counts = resolved.where("orig_borough IS NOT NULL").groupBy("borough", "orig_borough").count()
+    stated = resolved.where("orig_borough IS NOT NULL")
+    counts = freeze(stated.groupBy("borough", "orig_borough").count())
     # Both collections hold at most the five boroughs, however many old spellings there are.
     boroughs = counts.agg(F.collect_set("borough")).scalar()
     found = F.map_from_entries(F.collect_list(F.struct("borough", "count")))

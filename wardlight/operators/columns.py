@@ -12,6 +12,9 @@ from wardlight.operators.partitioning import spread
 
 ALL_COLUMNS = ":all"
 
+# With fewer cells than this, moving a row to an idle core costs more than working on it in place.
+_COLUMNS_WORTH_SPREADING = 8
+
 _log = logging.getLogger(__name__)
 
 
@@ -76,7 +79,11 @@ def to_cells(
     """
     columns = table.columns if columns is None else columns
     rows = table.select(*keep, row_texts(columns).alias("_texts"))
-    return (spread(rows) if columns else rows.limit(0)).select(*keep, explode_texts("_texts"))
+    if not columns:
+        rows = rows.limit(0)
+    elif len(columns) >= _COLUMNS_WORTH_SPREADING:
+        rows = spread(rows)
+    return rows.select(*keep, explode_texts("_texts"))
 
 
 def column_name(columns: Sequence[str]) -> Column:

@@ -12,6 +12,7 @@ import math
 from collections import defaultdict
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -114,14 +115,13 @@ def binned_kernel_density(points: DataFrame, size: int = GRID_SIZE) -> DataFrame
 
     The first scan brackets the quartiles, and with them the bandwidths. The second merges the
     points of each small cell into their centroid, so that only cells are shuffled. If the brackets
-    leave a bandwidth in doubt, further scans make the quartiles exact.
+    leave a bandwidth in doubt, further scans narrow them.
     """
     points = points.select(F.lit(0).alias("surface"), *AXES, F.lit(1).alias("weight"))
     values = _series(points)
     summaries = summarize(values, _QUARTILES, _RESOLUTION)
     grid = _grid(summaries, size)
-    if any(_is_in_doubt(summary, grid[series]) for series, summary in summaries.items()):
-        summaries = refine(values, summaries)
+    summaries = refine(values, summaries, is_good_enough=partial(_pins_bandwidth, grid))
 
     smoothings = _smoothings(summaries)
     if smoothings:
@@ -178,10 +178,11 @@ def _smoothings(summaries: Mapping[int, Summary]) -> dict[int, Smoothing]:
     }
 
 
-def _is_in_doubt(summary: Summary, axis: Axis) -> bool:
+def _pins_bandwidth(grid: Sequence[Axis], summary: Summary) -> bool:
     """A bandwidth that is off by the fraction ``e`` errs by ``e * z ** 2`` at ``z`` bandwidths."""
     least, most = _bandwidth_range(summary)
-    return least <= 0 or (most - least) / (most + least) * axis.reach(least) ** 2 > _SHORTCUT_ERROR
+    axis = grid[summary.series % 2]
+    return least > 0 and (most - least) / (most + least) * axis.reach(least) ** 2 <= _SHORTCUT_ERROR
 
 
 def _cell(axis: Axis, bandwidth: float) -> Column:

@@ -10,8 +10,9 @@ bucket per rank is collected, and coordinates are settled within a few passes at
 
 import math
 from collections import defaultdict
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import asdict, dataclass, replace
+from itertools import filterfalse
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Row, Window
@@ -51,6 +52,7 @@ class Bracket:
 class Summary:
     """A series' size, range and sample standard deviation, and a bracket for each wanted rank."""
 
+    series: int
     weight: int
     low: float
     high: float
@@ -108,11 +110,14 @@ def summarize(
 
 
 def refine(
-    values: DataFrame, summaries: Mapping[int, Summary], buckets: int = BUCKETS
+    values: DataFrame,
+    summaries: Mapping[int, Summary],
+    buckets: int = BUCKETS,
+    is_good_enough: Callable[[Summary], bool] = lambda summary: False,
 ) -> dict[int, Summary]:
-    """The summaries with every bracket narrowed to one value, which makes their quantiles exact."""
+    """Narrow each summary's brackets until its quantiles are exact, or until it is good enough."""
     refined = dict(summaries)
-    while open_ranks := _open_ranks(refined.values()):
+    while open_ranks := _open_ranks(filterfalse(is_good_enough, refined.values())):
         for rank, *fields in _narrow(values, open_ranks, buckets).collect():
             bracket = Bracket(*fields)
             summary = refined[bracket.series]
@@ -125,7 +130,7 @@ def _summary(row: Row, probabilities: Sequence[float]) -> Summary:
     found = [Bracket(*fields) for fields in row.brackets]
     brackets = {rank: bracket for rank in ranks for bracket in found if bracket.holds(rank)}
     sd = math.sqrt(max(row.squares, 0) / max(row.total - 1, 1))
-    return Summary(row.total, row.low, row.high, sd, brackets)
+    return Summary(row.series, row.total, row.low, row.high, sd, brackets)
 
 
 def _open_ranks(summaries: Iterable[Summary]) -> dict[Bracket, list[int]]:

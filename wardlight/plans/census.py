@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from wardlight.functions.places import ZIP_GEOID_PREFIX
 from wardlight.operators import census
 from wardlight.operators.ordering import rank_rows
-from wardlight.operators.partitioning import lookup_join
 from wardlight.sources.census_json import may_mention, parse_responses, with_outcome
 from wardlight.sources.csv_files import store_csv
 from wardlight.sources.scratch import output_folder
@@ -63,8 +62,11 @@ def census_zip_sums(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the residents of each ZIP per age band, both sexes together."""
     zips = _figures_of(spark, data_dir, AGE_TABLE).where(F.length("zip_loc_code") == 5)
     labels = census.column_labels(_answers(spark, data_dir, about=AGE_TABLE))
+    # One table's outline comes from a single response, which bounds the broadcast.
+    outline = labels.where((F.col("table_id") == AGE_TABLE) & F.col("short_name").isNotNull())
     return (
-        lookup_join(census.flatten(zips), labels.where("short_name IS NOT NULL"), _COLUMN, "inner")
+        census.flatten(zips)
+        .join(F.broadcast(outline), "column_key")
         .groupBy(F.col("zip_loc_code").alias("zip_code"), "short_name")
         .agg(F.sum("amount").alias("residents"))
     )

@@ -34,7 +34,7 @@ def read_archive_csv(spark: SparkSession, data_dir: str, *, output: str | None =
     """Read the archive with every column as text, and write its broken lines to ``malformed``."""
     archive = _archive(spark, data_dir)
     archive.malformed().write.parquet(f"{output_folder(spark, output)}/malformed")
-    return archive.records().drop("line_no")
+    return archive.records()
 
 
 def list_csv_columns(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,7 +47,7 @@ def compare_extract_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
     ``type_shift`` is the share of cells that would have to change type for the mixes to agree.
     """
-    archive = type_mix(_archive(spark, data_dir).records().drop("line_no")).alias("archive")
+    archive = type_mix(_archive(spark, data_dir).records()).alias("archive")
     later = type_mix(as_text(REQUESTS.read(spark, data_dir))).alias("later")
     gaps = F.zip_with("archive.type_shares", "later.type_shares", lambda a, b: F.abs(a - b))
     return archive.join(later, "column_name").select(
@@ -78,7 +78,7 @@ def combine_extracts(spark: SparkSession, data_dir: str, folder: str) -> Version
     def write(path: str) -> None:
         archive.malformed().write.parquet(f"{path}/malformed")
         later = as_text(spread(REQUESTS.read(spark, data_dir)))
-        combined = append_by_name(archive.records().drop("line_no"), later)
+        combined = append_by_name(archive.records(), later)
         written = Observation()
         write_csv(combined.observe(written, F.count("*").alias("rows")), f"{path}/rows")
         row_count = written.get["rows"]
@@ -171,10 +171,11 @@ def _checked_archive(spark: SparkSession, data_dir: str) -> CsvLines:
 
 def _load_keyed(archive: CsvLines, path: str) -> None:
     """Store the last record of each key, and beside them the lines that could not be loaded."""
-    records = archive.records()
-    has_key = F.col("unique_key").rlike(r"\A\d{1,18}\z").eqNullSafe(True)
+    records = archive.records("line_no", "line_text")
+    # Testing the line, not the field, spares each write the splitting of the other's records.
+    has_key = F.col("line_text").rlike(r'\A("?)\d{1,18}\1,')
     archive.malformed().write.parquet(f"{path}/malformed")
     records.where(~has_key).write.parquet(f"{path}/without_key")
     keyed = records.where(has_key).withColumn("unique_key", F.col("unique_key").cast("bigint"))
-    last = one_row_per_key(keyed, "unique_key", F.desc("line_no")).drop("line_no")
+    last = one_row_per_key(keyed, "unique_key", F.desc("line_no")).drop("line_no", "line_text")
     last.withColumn("origin", F.lit(ARCHIVE_ORIGIN)).write.parquet(f"{path}/rows")

@@ -22,6 +22,7 @@ from wardlight.operators.buildings import (
     year_totals,
 )
 from wardlight.operators.city_rules import city_rules
+from wardlight.operators.partitioning import task_count
 from wardlight.operators.profiling import TALLY_KEYS, settle_tally, tally_verdicts
 from wardlight.operators.reports import validity_summary
 from wardlight.plans.buildings import clean_buildings
@@ -47,7 +48,9 @@ def stream_reduced_requests(
     folder = output_folder(spark, output)
     requests = _requests(spark, data_dir, arrivals, folder, [*REDUCED_COLUMNS, "city"])
     reduced = reduce_requests(requests, _places(spark, data_dir))
-    return append_stream(first_per_key(reduced, "unique_key"), folder, interval)
+    # Only for a replay is it known how large the state will grow.
+    state_partitions = None if arrivals else task_count(REQUESTS.read(spark, data_dir))
+    return append_stream(first_per_key(reduced, "unique_key"), folder, interval, state_partitions)
 
 
 def stream_validity_counts(

@@ -8,7 +8,7 @@ import posixpath
 import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
 from wardlight.sources.files import Location, OwnFolder
@@ -57,8 +57,8 @@ def write_csv(table: DataFrame, path: str, *, split_by: str | None = None) -> No
     (writer.partitionBy(split_by) if split_by else writer).csv(path)
 
 
-def write_csv_file(table: DataFrame, path: str) -> None:
-    """Write one file with one header line, in the order of the first column.
+def write_csv_file(table: DataFrame, path: str, order: Sequence[Column] = ()) -> None:
+    """Write one file with one header line, in the given order or else that of the first column.
 
     The file appears only when it is complete. One task has to write it, so this is for results
     that a single machine is going to open.
@@ -67,7 +67,7 @@ def write_csv_file(table: DataFrame, path: str) -> None:
     staging = OwnFolder(spark, posixpath.join(posixpath.dirname(path), f"_{uuid.uuid4().hex}"))
     try:
         parts = f"{staging.path}/parts"
-        in_order = table.repartition(1).sortWithinPartitions(table[0])
+        in_order = table.repartition(1).sortWithinPartitions(*(order or [table[0]]))
         _writer(in_order, rows_per_part=0).csv(parts)
         (name,) = (name for name in Location(spark, parts).names() if name.startswith("part-"))
         Location(spark, f"{parts}/{name}").move_to(Location(spark, path))

@@ -40,20 +40,20 @@ class CsvLines:
             safe_name(name).alias("safe_name"),
         )
 
-    def records(self) -> DataFrame:
-        """The well-formed records: ``line_no`` and each field as text, null where it is empty."""
+    def records(self, *keep: str) -> DataFrame:
+        """The fields of each well-formed line, null where empty, after the kept columns of the line."""
         closed = F.concat("line_text", F.lit(","))
         fields = F.transform(F.regexp_extract_all(closed, F.lit(rf"\G({_FIELD}),")), _unquote)
         parsed = self._body().where(self._is_well_formed()).withColumn("fields", once(fields))
         named = (f"get(fields, {i}) AS {quote(name)}" for i, name in enumerate(self._columns))
-        return parsed.selectExpr("line_no", *named)
+        return parsed.selectExpr(*keep, *named)
 
     def malformed(self) -> DataFrame:
         """The unchanged lines that have too few or too many fields, or broken quotes."""
         return self._body().where(~self._is_well_formed())
 
     def _header_line(self) -> DataFrame:
-        return self._lines.orderBy("line_no").limit(1)
+        return self._lines.where(F.col("line_no") == self._lines.agg(F.min("line_no")).scalar())
 
     def _body(self) -> DataFrame:
         """All lines but empty ones and the header, which recurs where files were concatenated."""

@@ -57,7 +57,7 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_responses(spark: SparkSession, path: str) -> DataFrame:
-    """A folder with one saved census answer per file. A later file gets a greater id."""
+    """A folder with one saved census answer per file. Later files get greater ids; empty ones none."""
     files = spark.read.text(path, wholetext=True).selectExpr(
         "_metadata.file_modification_time AS fetched_at", "_metadata.file_path", "value"
     )

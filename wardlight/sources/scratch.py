@@ -3,6 +3,7 @@
 Whatever is kept there survives the loss of any executor.
 """
 
+import logging
 import tempfile
 import uuid
 
@@ -12,6 +13,8 @@ from wardlight.sources.files import OwnFolder
 
 SETTING = "spark.checkpoint.dir"
 
+_log = logging.getLogger(__name__)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The session's checkpoint folder. Only a local session may go without naming one."""
@@ -33,6 +36,7 @@ def output_folder(spark: SparkSession, output: str | None) -> str:
         return output.rstrip("/")
     folder = OwnFolder(spark, f"{shared_folder(spark)}/wardlight-{uuid.uuid4().hex}")
     folder.remove_at_exit()
+    _log.info("No output folder was named; %s serves until the application ends", folder.path)
     return folder.path
 
 

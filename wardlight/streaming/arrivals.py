@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from wardlight.operators.partitioning import file_count
@@ -37,10 +37,14 @@ def replay_table(
     return watch_folder(spark, f"{copy.path}/rows", table.schema, files_per_batch=1)
 
 
-def run_stream(writer: DataStreamWriter, progress_folder: str, interval: str | None = None) -> None:
+def start_stream(writer: DataStreamWriter, progress_folder: str, interval: str | None) -> StreamingQuery:
     """Go on from the saved progress until caught up, or for good with an ``interval`` like ``5 minutes``."""
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    query = writer.option("checkpointLocation", progress_folder).trigger(**trigger).start()
+    return writer.option("checkpointLocation", progress_folder).trigger(**trigger).start()
+
+
+def wait_for(query: StreamingQuery) -> None:
+    """Wait until the stream ends, and stop it if the wait is interrupted."""
     try:
         query.awaitTermination()
     finally:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from wardlight.sources.files import Location
 from wardlight.sources.tables import store_table
 from wardlight.sources.versions import VersionedFolder
-from wardlight.streaming.arrivals import run_stream
+from wardlight.streaming.arrivals import start_stream, wait_for
 
 Transform = Callable[[DataFrame], DataFrame]
 
@@ -48,7 +48,8 @@ class RunningReport:
         progress = Location(self._spark, f"{self._folder}/progress")
         if self._versions.latest() and not progress.exists():
             raise RuntimeError(f"{self._folder} has totals but has lost its progress; use a new folder")
-        run_stream(self._stream.writeStream.foreachBatch(self.add_batch), progress.path, interval)
+        writer = self._stream.writeStream.foreachBatch(self.add_batch)
+        wait_for(start_stream(writer, progress.path, interval))
         return self.current()
 
     def current(self) -> DataFrame:

@@ -1,13 +1,13 @@
 """A table to which a stream appends each key once."""
 
-from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
-from wardlight.streaming.arrivals import run_stream
+from wardlight.session import temporary_settings
+from wardlight.streaming.arrivals import start_stream, wait_for
 
 # A copy may come at any time, so the keys are kept for good: on disk, and saved incrementally.
 _STATE_ON_DISK = {
@@ -33,23 +33,20 @@ def first_per_key(stream: DataFrame, key: str) -> DataFrame:
     return stream.mapInArrow(thin, stream.schema).dropDuplicates([key])
 
 
-def append_stream(stream: DataFrame, folder: str, interval: str | None = None) -> DataFrame:
-    """Append the stream to the table ``rows`` in the folder, exactly once, and return that table."""
+def append_stream(
+    stream: DataFrame, folder: str, interval: str | None = None, state_partitions: int | None = None
+) -> DataFrame:
+    """Append the stream to the table ``rows`` in the folder, exactly once, and return that table.
+
+    The first run fixes the number of ``state_partitions``, by default the session's shuffle partitions.
+    """
     spark, table = stream.sparkSession, f"{folder}/rows"
-    with _settings(spark, _STATE_ON_DISK):
-        writer = stream.writeStream.format("parquet").option("path", table)
-        run_stream(writer, f"{folder}/progress", interval)
+    settings = dict(_STATE_ON_DISK)
+    if state_partitions:
+        settings["spark.sql.shuffle.partitions"] = str(state_partitions)
+    writer = stream.writeStream.format("parquet").option("path", table)
+    # A stream copies the session's settings when it starts.
+    with temporary_settings(spark, settings):
+        query = start_stream(writer, f"{folder}/progress", interval)
+    wait_for(query)
     return spark.read.schema(stream.schema).parquet(table)
-
-
-@contextmanager
-def _settings(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
-    """Apply, for a while, those of the settings that the session has not chosen itself."""
-    unset = [name for name in defaults if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, defaults[name])
-    try:
-        yield
-    finally:
-        for name in unset:
-            spark.conf.unset(name)
