@@ -15,7 +15,9 @@ from pyspark.sql.types import StructType
 
 from wardlight.plans import sql
 from wardlight.session import temporary_settings
-from wardlight.sources.tables import TABLES
+from wardlight.sources import tables
+
+TABLES = [value for value in vars(tables).values() if isinstance(value, tables.Table)]
 
 
 def arrow_table(rows: Iterable[Sequence | Mapping], schema: str) -> pa.Table:

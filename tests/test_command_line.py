@@ -5,9 +5,9 @@ import os
 
 import pytest
 
-from tests.support import rows_of
+from tests.support import TABLES, rows_of
 from wardlight import cli
-from wardlight.sources.tables import REQUEST_COLUMNS, RESIDENT_COUNTS, TABLES
+from wardlight.sources.tables import REQUEST_COLUMNS, RESIDENT_COUNTS
 
 LOT_HEADER = "Borough,Block,ZipCode,Address,UnitsRes,NumFloors,YearBuilt,XCoord,YCoord\n"
 
@@ -37,6 +37,7 @@ def files(tmp_path):
         "BX.csv": LOT_HEADER + "BX,1,10451,2 OAK ST,1,2,1990,1,1\n",
         "places.csv": "Queens, Astoria,,\n",
         "zips.tsv": "zip\ttype\n00501\tUNIQUE\n",
+        "zips.txt": "00501\n10001\n",
         "income.csv": "ZIP/Loc Code,Median income\n00501,51000.0\n",
         "age.csv": f"ZIP,{','.join(RESIDENT_COUNTS)}\n00501{',8.0' * len(RESIDENT_COUNTS)}\n",
     }
@@ -57,8 +58,9 @@ def test_without_columns_the_profiler_lists_them(run, files):
     assert not (files / "out").exists()
 
 
-def test_profile_a_csv_and_report_on_it(run, files):
-    options = ("--zips", files / "zips.tsv", "--output", files / "out")
+@pytest.mark.parametrize("zips", ["zips.tsv", "zips.txt"])
+def test_profile_a_csv_and_report_on_it(run, files, zips):
+    options = ("--zips", files / zips, "--output", files / "out")
     cells = run("profile", files / "requests.csv", "Incident Zip", "Unique Key", "zip", *options)
     assert rows_of(cells) == [
         (0, "Incident Zip", "00501", "int", "zip", "valid"),
@@ -70,6 +72,11 @@ def test_profile_a_csv_and_report_on_it(run, files):
     assert ("column-statistics", "Incident Zip", "zip", "count_valid_semantic", 2) in rows_of(figures)
 
 
+@pytest.mark.parametrize(("options", "key"), [((), "5"), (("--order-by", "Unique Key"), "7")])
+def test_a_profile_id_leads_back_to_its_row(run, files, options, key):
+    assert [row[:2] for row in rows_of(run("trace", files / "requests.csv", 1, 9, *options))] == [(1, key)]
+
+
 def test_building_age_from_files(run, files):
     rates = run("building_age", *(files / n for n in ("requests.csv", "places.csv", "QN.csv", "BX.csv")))
     assert rows_of(rates) == [(1920, 2, 1, 0.5)]

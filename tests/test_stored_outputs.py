@@ -155,6 +155,14 @@ def test_a_new_zip_listing_renews_the_profile_but_not_the_combined_rows(spark, t
     assert [len(versions(output / stage)) for stage in ("combined", "profile", "reports")] == [1, 2, 2]
 
 
+@pytest.mark.parametrize(("compression", "suffix"), [(None, "csv"), ("gzip", "csv.gz"), ("lz4", "csv.lz4")])
+def test_the_stored_profile_holds_every_cell_unchanged(spark, awkward_data, tmp_path, compression, suffix):
+    profiles.profile_all_columns(spark, awkward_data, compression=compression, output=str(tmp_path))
+    assert any(tmp_path.glob(f"profile/part-*.{suffix}"))
+    stored = profiles.read_profile(spark, f"{tmp_path}/profile")
+    assert_same_rows(stored, expected("profile_all_columns", awkward_data))
+
+
 def test_accepted_and_quarantined_rows_make_up_the_table(spark, small_data, tmp_path):
     quarantine_invalid_requests(spark, small_data, output=str(tmp_path))
     accepted = rows_of(spark.read.parquet(f"{tmp_path}/accepted"))

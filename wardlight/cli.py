@@ -15,7 +15,13 @@ from wardlight.functions.text import quote
 from wardlight.session import build_session
 from wardlight.sources.csv_files import write_csv, write_csv_file
 
-_FILE_COMMANDS = (own_files.ingest, own_files.profile, own_files.report, own_files.building_age)
+_FILE_COMMANDS = (
+    own_files.ingest,
+    own_files.profile,
+    own_files.report,
+    own_files.trace,
+    own_files.building_age,
+)
 
 # How parameters are read, by their type. Those of other types can be given only from Python.
 _READERS = {

@@ -51,6 +51,11 @@ def parse_number(text: Column) -> Column:
     return float_value(F.when(text.rlike(_FLOAT), text))
 
 
+def is_finite(number: Column) -> Column:
+    """Whether the number is neither infinite nor NaN, which Spark sorts above infinity."""
+    return F.abs(number.cast("double")) < math.inf
+
+
 def finite(number: Column) -> Column:
     """The number, or null for NaN and the infinities."""
-    return F.when(F.abs(number) < math.inf, number)
+    return F.when(is_finite(number), number)

@@ -1 +1 @@
-"""Transformations from DataFrames to DataFrames, which know nothing of where data is kept."""
+"""Transformations from DataFrames to DataFrames. They are given their inputs and name no path."""

@@ -39,8 +39,8 @@ _QUARTILES = (0.25, 0.75)
 # The first pass places quartiles to within this many degrees, which is about three metres.
 _RESOLUTION = 2.0**-15
 
-# Beyond this many bandwidths a kernel is below 1e-146. Calling it 0 avoids slow subnormal numbers.
-_KERNEL_REACH = 26.0
+# A kernel below e to this power, about 1e-148, counts as 0, which avoids slow subnormal numbers.
+_LEAST_EXPONENT = -340.0
 
 # The relative error that each of the two shortcuts of the binned density may cause on each axis.
 _SHORTCUT_ERROR = 0.01
@@ -66,11 +66,14 @@ class Axis:
         return F.when(index == self.size - 1, self.high).otherwise(inner).alias(self.name)
 
     def kernels(self, centers: np.ndarray, bandwidth: float) -> np.ndarray:
-        """The normal density around each center (columns) at each node (rows)."""
-        nodes = np.linspace(self.low, self.high, self.size)
-        squared = ((nodes[:, None] - centers) / bandwidth) ** 2
-        heights = np.exp(-0.5 * squared, where=squared < _KERNEL_REACH**2, out=np.zeros_like(squared))
-        return heights / (bandwidth * math.sqrt(math.tau))
+        """The bell curve of height 1 around each center (columns) at each node (rows)."""
+        # These are the job's costliest lines. Working in place makes them three times as fast.
+        matrix = np.subtract.outer(np.linspace(self.low, self.high, self.size), centers)
+        matrix *= matrix
+        matrix *= -0.5 / bandwidth**2
+        np.exp(np.maximum(matrix, _LEAST_EXPONENT, out=matrix), out=matrix)
+        matrix -= np.exp(_LEAST_EXPONENT)
+        return matrix
 
     def reach(self, bandwidth: float) -> float:
         """Over how many bandwidths a point matters: to its nearest node, and three beyond."""
@@ -84,6 +87,11 @@ class Smoothing(NamedTuple):
     x_bandwidth: float
     y_bandwidth: float
 
+    @property
+    def volume(self) -> float:
+        """The volume under the sum of all points' kernels, by which a density is scaled to 1."""
+        return math.tau * self.points * self.x_bandwidth * self.y_bandwidth
+
 
 def located(requests: DataFrame) -> DataFrame:
     """The requests that lie within the state, with ``longitude`` and ``latitude`` as numbers."""
@@ -204,9 +212,10 @@ def _sum_kernels(
                 smoothing, own = smoothings[surface], surfaces == surface
                 across = x_axis.kernels(x[own], smoothing.x_bandwidth)
                 upward = y_axis.kernels(y[own], smoothing.y_bandwidth)
-                sums[surface] += (across * (weight[own] / smoothing.points)) @ upward.T
-        for surface, densities in sums.items():
-            yield pa.record_batch({"surface": np.int32([surface]), "grid": [densities.ravel()]})
+                sums[surface] += (across * weight[own]) @ upward.T
+        for surface, heights in sums.items():
+            densities = heights.ravel() / smoothings[surface].volume
+            yield pa.record_batch({"surface": np.int32([surface]), "grid": [densities]})
 
     positions = x_axis.position(F.col("ix")), y_axis.position(F.col("iy"))
     return (

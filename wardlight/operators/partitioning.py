@@ -13,6 +13,9 @@ from wardlight.sources.scratch import freeze
 # A key outside the most frequent thousand holds under a thousandth of the rows and needs no salt.
 _SALTED_KEYS = 1000
 
+# Slices are hashed to partitions. With this many for each, a key reaches nearly all of them.
+_SLICES_PER_PARTITION = 4
+
 
 def file_count(table: DataFrame) -> int:
     """The number of files that the table reads, without fetching their names."""
@@ -65,24 +68,28 @@ def salted_join(
     keys: Sequence[str],
     how: str = "left",
     *,
-    rows_per_slice: int = 1_000_000,
+    rows_per_slice: int = 10_000,
     probe_fraction: float = 0.001,
 ) -> DataFrame:
     """An inner or left shuffle join in which each hot key of the facts is cut into slices.
 
-    Only the dimension rows of hot keys are repeated, once per slice. Null is sliced like any other
-    key, though it matches nothing. Hot keys are found in a random probe, which decides where rows
-    are joined and never what comes out.
+    Only the dimension rows of hot keys are repeated, once per slice. Slices are small, because a
+    key with many dimension rows multiplies its facts. Null is sliced like any other key, though it
+    matches nothing. Hot keys are found in a random probe, which decides where rows are joined and
+    never what comes out.
     """
     key = F.struct(*keys)
+    wanted_slices = F.ceil(F.col("count") / (probe_fraction * rows_per_slice))
+    useful_slices = _SLICES_PER_PARTITION * _settings(facts).numShufflePartitions()
     hot = freeze(
         facts.select(key.alias("_hot_key"))
         .sample(probe_fraction, seed=0)
         .groupBy("_hot_key")
-        .agg(F.ceil(F.count("*") / (probe_fraction * rows_per_slice)).alias("_slices"))
-        .where("_slices > 1")
-        .orderBy(F.desc("_slices"))
+        .count()
+        .where(wanted_slices > 1)
+        .orderBy(F.desc("count"))
         .limit(_SALTED_KEYS)
+        .select("_hot_key", F.least(wanted_slices, F.lit(useful_slices)).alias("_slices"))
     )
 
     def with_slices(side: DataFrame) -> DataFrame:

@@ -19,6 +19,7 @@ from wardlight.operators.columns import column_name, explode_texts, row_texts, t
 from wardlight.operators.ordering import number_rows
 from wardlight.operators.partitioning import spread
 from wardlight.operators.rules import NOT_JUDGED, RuleSet
+from wardlight.sources.scratch import freeze
 
 UNKNOWN = "unknown"
 LABELS = ("column_name", "base_type", "semantic_type", "is_valid")
@@ -40,6 +41,8 @@ def profile(
     """One row of :data:`PROFILE_SCHEMA` per cell of the columns.
 
     ``id`` numbers the table's rows from 0 by the column ``order_by``, or else in stored order.
+    The numbered rows and the dominant types are checkpointed, so the result is the same each time
+    it is used, and needs no further shuffle of rows or cells.
     """
     texts = row_texts(columns).alias("texts")
     if order_by is None:
@@ -47,7 +50,7 @@ def profile(
     else:
         rows = number_rows(spread(table.select(F.col(quote(order_by)).alias("key"), texts)), "key")
     cells = _with_type(rows.select("id", explode_texts("texts")), rules.time_format)
-    judged = _with_dominant_type(_judged(cells, rules), cells, nulls_vote)
+    judged = _with_dominant_type(_judged(cells, rules), freeze(_winners(cells, nulls_vote)))
     return judged.select("id", column_name(columns), "value", *_settled_labels(rules))
 
 
@@ -118,7 +121,7 @@ def off_type_cells(table: DataFrame, keep: Sequence[str] = (), *, nulls_vote: bo
     cells = _with_type(to_cells(table, keep=keep))
     dominant_type = type_label(F.col("dominant_no")).alias("dominant_type")
     return (
-        _with_dominant_type(cells, cells, nulls_vote)
+        _with_dominant_type(cells, _winners(cells, nulls_vote))
         .where("type_no != dominant_no")
         .select(*keep, column_name(table.columns), "value", _base_type(), dominant_type)
     )
@@ -172,10 +175,14 @@ def _elect(votes: Column) -> Column:
     return F.max_by("type_no", votes * len(BaseType) - F.col("type_no"))
 
 
-def _with_dominant_type(rows: DataFrame, typed_cells: DataFrame, nulls_vote: bool) -> DataFrame:
-    """Add ``dominant_no``. What is broadcast has one row per column."""
+def _winners(typed_cells: DataFrame, nulls_vote: bool) -> DataFrame:
     winner = _elect(_votes(nulls_vote)).alias("dominant_no")
-    return rows.join(F.broadcast(_count_types(typed_cells).groupBy("position").agg(winner)), "position")
+    return _count_types(typed_cells).groupBy("position").agg(winner)
+
+
+def _with_dominant_type(cells: DataFrame, winners: DataFrame) -> DataFrame:
+    """Add ``dominant_no``. What is broadcast has one row per column."""
+    return cells.join(F.broadcast(winners), "position")
 
 
 def _base_type() -> Column:

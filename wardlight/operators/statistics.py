@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
 from wardlight.functions.aggregates import pearson, varies
+from wardlight.functions.numbers import is_finite
 from wardlight.operators.columns import column_name
 from wardlight.operators.partitioning import ship_with_tasks
 
@@ -21,12 +22,14 @@ _HALVINGS = 70
 
 
 def histograms(table: DataFrame, columns: Sequence[str], bins: int) -> DataFrame:
-    """``(column_name, bin_no, lower_edge, upper_edge, count)`` for columns of finite numbers.
+    """``(column_name, bin_no, lower_edge, upper_edge, count)`` for numeric columns.
 
     Each column has ``bins`` equal bins from its least to its greatest value, empty ones included,
-    and the last bin is closed. A single value is widened by 0.5 each way. Nulls are left out.
+    and the last bin is closed. A single value is widened by 0.5 each way. Nulls, NaN and the
+    infinities are left out.
     """
-    values = table.select(F.posexplode(F.array(*columns)).alias("position", "value")).dropna()
+    cells = table.select(F.posexplode(F.array(*columns)).alias("position", "value"))
+    values = cells.where(is_finite(F.col("value")))
     margin = F.when(varies(F.col("value")), 0.0).otherwise(0.5)
     ranges = values.groupBy("position").agg(
         (F.min("value") - margin).alias("low"), (F.max("value") + margin).alias("high")

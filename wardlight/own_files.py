@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from wardlight.functions.times import EXPORT_FORMAT
 from wardlight.operators.city_rules import city_rules
 from wardlight.operators.columns import describe_columns
+from wardlight.operators.ordering import number_rows
 from wardlight.plans.buildings import store_building_age_rates
 from wardlight.plans.profiles import publish_reports, store_profile
 from wardlight.sources import raw_files, tables
@@ -26,11 +27,12 @@ def profile(
     time_format: str = EXPORT_FORMAT,
     nulls_vote: bool = True,
     line_breaks: bool = False,
+    compression: str | None = None,
     output: str | None = None,
 ) -> DataFrame:
     """Profile columns, or ``:all``, of any header CSV or Parquet table; list them if none are named.
 
-    ``zips`` is the state's ZIP listing. Rows are numbered by the column ``order_by``, or else in
+    ``zips`` lists the valid ZIP codes. Rows are numbered by the column ``order_by``, or else in
     the order of the input. The cells are written to the CSV folder ``profile`` in ``output``.
     """
     table = raw_files.read_any(spark, path, line_breaks=line_breaks)
@@ -40,7 +42,9 @@ def profile(
         raise ValueError("profiling needs the ZIP listing, to tell valid ZIP codes from others")
     rules = city_rules(zip_domain(raw_files.read_lines(spark, zips)), time_format)
     target = f"{output_folder(spark, output)}/profile"
-    return store_profile(table, columns, rules, target, order_by=order_by, nulls_vote=nulls_vote)
+    return store_profile(
+        table, columns, rules, target, order_by=order_by, nulls_vote=nulls_vote, compression=compression
+    )
 
 
 def report(spark: SparkSession, profile_path: str, *, output: str | None = None) -> DataFrame:
@@ -48,6 +52,21 @@ def report(spark: SparkSession, profile_path: str, *, output: str | None = None)
     return publish_reports(spark, profile_path, output_folder(spark, output))
 
 
+def trace(
+    spark: SparkSession,
+    path: str,
+    ids: Sequence[int],
+    *,
+    order_by: str | None = None,
+    line_breaks: bool = False,
+) -> DataFrame:
+    """Look up the whole rows behind ids of a profile that was made with the same options."""
+    table = raw_files.read_any(spark, path, line_breaks=line_breaks)
+    order = F.col("row")[order_by] if order_by else None
+    numbered = number_rows(table.select(F.struct("*").alias("row")), order)
+    return numbered.where(F.col("id").isin(list(ids))).selectExpr("id AS profile_id", "row.*")
+
+
 def building_age(
     spark: SparkSession,
     requests: str,

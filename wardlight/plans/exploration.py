@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardlight.functions.complaints import HEATING, has_heat_in_capitals, is_type, mentions
-from wardlight.functions.numbers import finite, parse_number
+from wardlight.functions.numbers import parse_number
 from wardlight.functions.times import is_in_year
 from wardlight.operators import column_stats
 from wardlight.operators.ordering import first_rows, sample_rows
@@ -72,8 +72,14 @@ def distinct_complaint_types(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def heating_complaint_sites(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the distinct coordinates of heating complaints, as written and with null, with their counts."""
+    heating = REQUESTS.read(spark, data_dir).where(is_type(HEATING))
+    return heating.groupBy("latitude", "longitude").agg(F.count("*").alias("complaints"))
+
+
 def coordinate_histograms(spark: SparkSession, data_dir: str, *, bins: int = 10) -> DataFrame:
     """Bin latitude and longitude over their whole range, which exposes swapped and stray values."""
-    numbers = {name: finite(parse_number(F.col(name))) for name in ("latitude", "longitude")}
+    numbers = {name: parse_number(F.col(name)) for name in ("latitude", "longitude")}
     points = REQUESTS.read(spark, data_dir).withColumns(numbers)
     return histograms(points, list(numbers), bins).withColumnRenamed("count", "requests")

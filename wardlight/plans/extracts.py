@@ -4,8 +4,9 @@ The archive is the 2009 export, kept as unparsed CSV lines. The later export is
 """
 
 import logging
+from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from wardlight.functions.numbers import finite, parse_number
@@ -135,24 +136,29 @@ def load_typed_requests(spark: SparkSession, data_dir: str, *, output: str | Non
 
     A value that will not convert becomes null and counts among the row's ``failed_fields``.
     """
-    typed = {
-        "created_date": parse_time(F.col("created_date")),
-        "closed_date": parse_time(F.col("closed_date")),
-        "latitude": finite(parse_number(F.col("latitude"))),
-        "longitude": finite(parse_number(F.col("longitude"))),
-    }
-    failures = ((F.col(raw).isNotNull() & value.isNull()).cast("int") for raw, value in typed.items())
-    requests = REQUESTS.read(spark, data_dir).select(
-        "unique_key",
-        typed["created_date"].alias("created_at"),
-        typed["closed_date"].alias("closed_at"),
-        "complaint_type",
-        "incident_zip",
-        typed["latitude"].alias("latitude"),
-        typed["longitude"].alias("longitude"),
-        sum(failures).alias("failed_fields"),
+    sources = ("created_date", "closed_date", "latitude", "longitude")
+    results = ("created_at", "closed_at", "latitude", "longitude")
+    typed = (
+        REQUESTS.read(spark, data_dir)
+        .select(
+            "unique_key",
+            parse_time(F.col("created_date")).alias("created_at"),
+            parse_time(F.col("closed_date")).alias("closed_at"),
+            "complaint_type",
+            "incident_zip",
+            parse_number(F.col("latitude")).alias("latitude"),
+            parse_number(F.col("longitude")).alias("longitude"),
+            _count_filled(sources).alias("filled_before"),
+        )
+        .withColumns({name: finite(F.col(name)) for name in ("latitude", "longitude")})
+        .withColumn("failed_fields", F.col("filled_before") - _count_filled(results))
+        .drop("filled_before")
     )
-    return store_table(requests, f"{output_folder(spark, output)}/typed_requests")
+    return store_table(typed, f"{output_folder(spark, output)}/typed_requests")
+
+
+def _count_filled(columns: Iterable[str]) -> Column:
+    return sum(F.col(name).isNotNull().cast("int") for name in columns)
 
 
 def _archive(spark: SparkSession, data_dir: str) -> CsvLines:

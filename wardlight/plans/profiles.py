@@ -1,4 +1,8 @@
-"""Jobs that profile the cells of a table and report on its quality."""
+"""Jobs that profile the cells of a table and report on its quality.
+
+A stored profile has a line for every cell, so give a large one a ``compression``. The jobs that
+only report, such as :func:`validity_counts`, store no profile and read the table just once.
+"""
 
 from collections.abc import Mapping, Sequence
 
@@ -51,8 +55,9 @@ def store_profile(
     *,
     order_by: str | None = None,
     nulls_vote: bool = True,
+    compression: str | None = None,
 ) -> DataFrame:
-    """Profile the requested columns of any table, write the cells as CSV and return them as stored.
+    """Profile the requested columns of any table, write the cells as CSV and return them.
 
     An empty request profiles nothing, and lists the columns to choose from instead.
     """
@@ -60,8 +65,8 @@ def store_profile(
         return describe_columns(table)
     columns = resolve_request(table.columns, request)
     cells = profiling.profile(table, columns, rules, order_by=order_by, nulls_vote=nulls_vote)
-    write_csv(cells, path)
-    return read_profile(table.sparkSession, path)
+    write_csv(cells, path, compression=compression)
+    return cells
 
 
 def read_profile(spark: SparkSession, path: str) -> DataFrame:
@@ -76,9 +81,13 @@ def publish_reports(
     return list_figures(_store_reports(CellProfile(read_profile(spark, profile_path)), folder, reports))
 
 
-def profile_all_columns(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
+def profile_all_columns(
+    spark: SparkSession, data_dir: str, *, compression: str | None = None, output: str | None = None
+) -> DataFrame:
     """Label every cell of the requests, and store the labels as the CSV folder ``profile``."""
-    return profile_requested_columns(spark, data_dir, columns=[ALL_COLUMNS], output=output)
+    return profile_requested_columns(
+        spark, data_dir, columns=[ALL_COLUMNS], compression=compression, output=output
+    )
 
 
 def profile_requested_columns(
@@ -86,25 +95,26 @@ def profile_requested_columns(
     data_dir: str,
     *,
     columns: Sequence[str] = EXAMPLE_REQUEST,
+    compression: str | None = None,
     output: str | None = None,
 ) -> DataFrame:
     """Profile only the named columns of the requests, with a warning for each unknown name."""
     requests, rules = REQUESTS.read(spark, data_dir), request_rules(spark, data_dir)
     path = f"{output_folder(spark, output)}/profile"
-    return store_profile(requests, columns, rules, path, order_by="unique_key")
+    return store_profile(requests, columns, rules, path, order_by="unique_key", compression=compression)
 
 
 def publish_profile_reports(
-    spark: SparkSession, data_dir: str, *, output: str | None = None
+    spark: SparkSession, data_dir: str, *, compression: str | None = None, output: str | None = None
 ) -> DataFrame:
     """Store the profile of the requests, publish the standard reports on it and list their figures."""
     folder = output_folder(spark, output)
-    profile_all_columns(spark, data_dir, output=folder)
+    profile_all_columns(spark, data_dir, compression=compression, output=folder)
     return publish_reports(spark, f"{folder}/profile", f"{folder}/reports")
 
 
 def profile_and_report_extracts(
-    spark: SparkSession, data_dir: str, *, output: str | None = None
+    spark: SparkSession, data_dir: str, *, compression: str | None = None, output: str | None = None
 ) -> DataFrame:
     """The whole quality run: combine both exports, profile every cell and publish the reports.
 
@@ -116,8 +126,8 @@ def profile_and_report_extracts(
     combined = combine_extracts(spark, data_dir, folder)
 
     def write_profile(path: str) -> None:
-        rules = request_rules(spark, data_dir)
-        store_profile(read_combined(spark, combined), [ALL_COLUMNS], rules, f"{path}/cells")
+        rows, rules = read_combined(spark, combined), request_rules(spark, data_dir)
+        store_profile(rows, [ALL_COLUMNS], rules, f"{path}/cells", compression=compression)
 
     made_from = f"combined{combined.number}-{fingerprint(spark, STATE_ZIP_LINES.path(data_dir))}"
     profile = VersionedFolder(spark, f"{folder}/profile").ensure(made_from, write_profile)

@@ -51,10 +51,15 @@ def read_stored_csv(
     return reader.csv(path, schema=schema)
 
 
-def write_csv(table: DataFrame, path: str, *, split_by: str | None = None) -> None:
-    """Write a folder of CSV parts; ``split_by`` gives each value of that column a subfolder."""
+def write_csv(
+    table: DataFrame, path: str, *, split_by: str | None = None, compression: str | None = None
+) -> None:
+    """Write a folder of CSV parts, plain or with a ``compression`` such as ``gzip`` or ``lz4``.
+
+    ``split_by`` gives each value of that column a subfolder.
+    """
     writer = _writer(table, _ROWS_PER_PART)
-    (writer.partitionBy(split_by) if split_by else writer).csv(path)
+    (writer.partitionBy(split_by) if split_by else writer).csv(path, compression=compression)
 
 
 def write_csv_file(table: DataFrame, path: str, order: Sequence[Column] = ()) -> None:

@@ -9,25 +9,37 @@ from wardlight.sources.tables import STATE_ZIP_LINES
 
 
 def zip_domain(lines: DataFrame) -> DataFrame:
-    """The distinct ``zip_code`` numbers in the first field of a tab-separated listing.
+    """The distinct ``zip_code`` numbers in a plain list, or in the first field of a tab-separated one.
 
-    The header and lines that do not start with one to five digits, such as footers, are skipped.
+    Lines whose first field is not one to five digits, such as footers, are skipped.
     """
-    header_no = lines.agg(F.min("line_no")).scalar()
     code = strip(F.substring_index("line_text", "\t", 1))
-    return (
-        lines.where((F.col("line_no") > header_no) & code.rlike(r"\A\d{1,5}\z"))
-        .select(code.try_cast("int").alias("zip_code"))
-        .distinct()
-    )
+    return lines.where(code.rlike(r"\A\d{1,5}\z")).select(code.try_cast("int").alias("zip_code")).distinct()
 
 
 def state_zips(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The :func:`zip_domain` of a data folder, which is what validation accepts."""
-    return zip_domain(STATE_ZIP_LINES.read(spark, data_dir))
+    """The :func:`zip_domain` of a data folder's listing, without its header line."""
+    lines = STATE_ZIP_LINES.read(spark, data_dir)
+    return zip_domain(lines.where(F.col("line_no") > lines.agg(F.min("line_no")).scalar()))
+
+
+def gazetteer(lines: DataFrame) -> DataFrame:
+    """``(place, borough, borough_code, priority, preferred)`` for each place in each borough.
+
+    Every place has exactly one preferred row, so a join on those rows cannot multiply requests.
+    """
+    pairs = _listed_places(lines).withColumn("priority", F.explode("priorities"))
+    index = F.col("priority") - 1
+    return pairs.select(
+        "place",
+        name_at(BOROUGHS, index).alias("borough"),
+        name_at(tuple(BOROUGH_CODES.values()), index).alias("borough_code"),
+        "priority",
+        (F.col("priority") == F.array_min("priorities")).alias("preferred"),
+    )
 
 
-def listed_places(lines: DataFrame) -> DataFrame:
+def _listed_places(lines: DataFrame) -> DataFrame:
     """``(place, priorities)`` from lines that give a borough and then its places.
 
     Places are in capitals. A priority is a borough's position in :data:`wardlight.city.BOROUGHS`,
@@ -48,19 +60,3 @@ def listed_places(lines: DataFrame) -> DataFrame:
         .groupBy("place")
         .agg(F.collect_set("priority").alias("priorities"))
     )
-
-
-def gazetteer(lines: DataFrame) -> DataFrame:
-    """``(place, borough, borough_code, priority, preferred)`` for each place in each borough.
-
-    Every place has exactly one preferred row, so a join on those rows cannot multiply requests.
-    """
-    pairs = listed_places(lines).withColumn("priority", F.explode("priorities"))
-    index = F.col("priority") - 1
-    return pairs.select(
-        "place",
-        name_at(BOROUGHS, index).alias("borough"),
-        name_at(tuple(BOROUGH_CODES.values()), index).alias("borough_code"),
-        "priority",
-        (F.col("priority") == F.array_min("priorities")).alias("preferred"),
-    )

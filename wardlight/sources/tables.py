@@ -84,17 +84,6 @@ CENSUS_RESPONSES = Table(
 CENSUS_INCOME = Table("census_income", "zip_loc_code string, median_income double")
 CENSUS_AGE = Table("census_age", f"zip_loc_code string, {declare(RESIDENT_COUNTS, 'bigint')}")
 
-TABLES = (
-    REQUESTS,
-    ARCHIVE_LINES,
-    TAX_LOTS,
-    NEIGHBORHOOD_LINES,
-    STATE_ZIP_LINES,
-    CENSUS_RESPONSES,
-    CENSUS_INCOME,
-    CENSUS_AGE,
-)
-
 
 def store_table(table: DataFrame, path: str) -> DataFrame:
     """Write a new Parquet table and return it as stored."""
