@@ -75,6 +75,15 @@ def test_margins_of_error_come_only_on_request(spark, margins, extra):
     assert rows_of(flat) == [("k", 5.0), *extra]
 
 
+def test_null_and_repeated_members_fail_nothing(spark):
+    data = '{"a": null, "b": {"T": null}, "c": {"T": {"estimate": {"k": 5}, "error": {"k": 1, "k": 1}}}}'
+    answers = parse_responses(responses(spark, f'{{"tables": {{"T": null, "U": {{}}}}, "data": {data}}}'))
+    flat = census.flatten(census.newest_figures(answers), margins=True)
+    assert set(rows_of(flat)) == {("c", "c", "T", "k", 5), ("c", "c", "T", "k_moe", 1)}
+    assert rows_of(answers.select(census.count_estimates(answers.data))) == [(1,)]
+    assert census.column_labels(answers).isEmpty()
+
+
 def test_a_wide_table_takes_everything_from_the_newest_answer(spark):
     old = answer({"a": ("Old", 0)}, {"estimate": {"a": 1, "b": 1, "c": 1, "d": 1}})
     outline = {"d": ("Gas", 1), "a": ("All homes:", 0), "b": ("$1.50", 1), "c": ("Gas", 1)}

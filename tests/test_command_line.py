@@ -5,8 +5,9 @@ import os
 
 import pytest
 
-from tests.support import TABLES, rows_of
+from tests.support import TABLES, configured, rows_of
 from wardlight import cli
+from wardlight.sources.raw_files import read_lines
 from wardlight.sources.tables import REQUEST_COLUMNS, RESIDENT_COUNTS
 
 LOT_HEADER = "Borough,Block,ZipCode,Address,UnitsRes,NumFloors,YearBuilt,XCoord,YCoord\n"
@@ -77,6 +78,15 @@ def test_a_profile_id_leads_back_to_its_row(run, files, options, key):
     assert [row[:2] for row in rows_of(run("trace", files / "requests.csv", 1, 9, *options))] == [(1, key)]
 
 
+def test_a_file_read_in_many_splits_keeps_its_order(spark, run, files):
+    path = files / "long.csv"
+    path.write_text("n\n" + "".join(f"{n}\n" for n in range(5_000)))
+    with configured(spark, "spark.sql.files.maxPartitionBytes", "1k"):
+        cells = run("profile", path, "n", "--zips", files / "zips.txt")
+        assert rows_of(cells.select("id", "value")) == [(n, str(n)) for n in range(5_000)]
+        assert [text for _, text in rows_of(read_lines(spark, str(path)))] == path.read_text().split()
+
+
 def test_building_age_from_files(run, files):
     rates = run("building_age", *(files / n for n in ("requests.csv", "places.csv", "QN.csv", "BX.csv")))
     assert rows_of(rates) == [(1920, 2, 1, 0.5)]

@@ -75,10 +75,10 @@ def test_ties_for_the_dominant_type_go_to_the_narrower_one(spark):
 )
 def test_nulls_decide_a_sparse_column_unless_left_out(spark, rules, nulls_vote, zip_label, null_label):
     table = texts(spark, ["10001", None, None]).select("text")
-    cells = profiling.profile(table, ["text"], rules, nulls_vote=nulls_vote)
+    cells, own_counts = profiling.profile(table, ["text"], rules, nulls_vote=nulls_vote)
     assert rows_of(cells.select("id", "semantic_type")) == [(0, zip_label), (1, null_label), (2, null_label)]
     counts = profiling.count_labels(table, rules, nulls_vote=nulls_vote)
-    assert rows_of(counts) == rows_of(cells.groupBy(*profiling.LABELS).count())
+    assert rows_of(counts) == rows_of(own_counts) == rows_of(cells.groupBy(*profiling.LABELS).count())
 
 
 def test_columns_may_have_any_name(spark, rules, tmp_path):

@@ -7,6 +7,7 @@ that it means. All are null for a null type.
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# The complaint types that analyses select by their exact name.
 HEATING = "HEATING"
 GENERAL_NOISE = "Noise"
 RESIDENTIAL_NOISE = "Noise - Residential"

@@ -50,11 +50,11 @@ def newest_figures(answers: DataFrame) -> DataFrame:
 
 def flatten(figures: DataFrame, *, margins: bool = False) -> DataFrame:
     """One row per figure of :func:`newest_figures`; margins of error get the key ``<key>_moe``."""
-    kinds = [F.col("estimate")]
-    if margins:
-        kinds.append(F.transform_keys("error", lambda key, _: F.concat(key, F.lit(MARGIN_SUFFIX))))
-    return figures.withColumn("amounts", F.explode(F.array(*kinds))).selectExpr(
-        "geoid", "zip_loc_code", "table_id", "explode(amounts) AS (column_key, amount)"
+    kinds = f"stack(2, '', estimate, '{MARGIN_SUFFIX}', error)" if margins else "stack(1, '', estimate)"
+    return (
+        figures.selectExpr("*", f"{kinds} AS (suffix, amounts)")
+        .selectExpr("*", "explode(amounts) AS (key, amount)")
+        .selectExpr("geoid", "zip_loc_code", "table_id", "key || suffix AS column_key", "amount")
     )
 
 

@@ -22,8 +22,11 @@ _REGION_ENDING = r"\s(?:[1-9]|10|75|Superintendency)\z"
 _SCHOOL_NUMBER = r"\A[BMQRX]?+\d{1,3}+(?:[A-Z]|(?![\p{L}\p{N}_]))"
 _SCHOOL_NUMBER_LENGTH = 8
 
+# A ZIP code has up to five digits, and a phone number ten that do not start with 0.
 _LAST_ZIP = 99_999
 _PHONE_NUMBER = r"\A[1-9]\d{9}\z"
+
+# The characters with which an address or a name may start.
 _ADDRESS_START = r"\A[\p{L}\p{N}_,.-]"
 
 

@@ -4,10 +4,11 @@ A column's dominant type is its most frequent base type. Cells of that type are
 rules for it, and all others are ``unknown``. Null is a string, so the values of a mostly empty
 numeric column are ``unknown`` too, unless ``nulls_vote`` is turned off.
 
-Cells are never shuffled by column: only counts per column and label leave the tasks that read them.
+No column is ever gathered in one task. Cells are counted where they are read, and the counts shuffled.
 """
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -30,6 +31,18 @@ PROFILE_SCHEMA = (
 )
 
 
+class CellProfile(NamedTuple):
+    """The labelled ``cells`` of a table, and their ``counts`` by :data:`LABELS`."""
+
+    cells: DataFrame
+    counts: DataFrame
+
+    @classmethod
+    def of(cls, cells: DataFrame) -> "CellProfile":
+        """Count the cells of a stored profile, once however many reports use the counts."""
+        return cls(cells, freeze(cells.groupBy(*LABELS).agg(F.count("*").alias("cells"))))
+
+
 def profile(
     table: DataFrame,
     columns: Sequence[str],
@@ -37,21 +50,27 @@ def profile(
     *,
     order_by: str | None = None,
     nulls_vote: bool = True,
-) -> DataFrame:
-    """One row of :data:`PROFILE_SCHEMA` per cell of the columns.
+) -> CellProfile:
+    """Label the columns, which gives one row of :data:`PROFILE_SCHEMA` per cell.
 
     ``id`` numbers the table's rows from 0 by the column ``order_by``, or else in stored order.
     The numbered rows and the dominant types are checkpointed, so the result is the same each time
-    it is used, and needs no further shuffle of rows or cells.
+    it is used, and the table is not read again.
     """
+    if not columns:
+        table = table.limit(0)
     texts = row_texts(columns).alias("texts")
     if order_by is None:
         rows = spread(number_rows(table.select(texts)))
     else:
         rows = number_rows(spread(table.select(F.col(quote(order_by)).alias("key"), texts)), "key")
-    cells = _with_type(rows.select("id", explode_texts("texts")), rules.time_format)
-    judged = _with_dominant_type(_judged(cells, rules), freeze(_winners(cells, nulls_vote)))
-    return judged.select("id", column_name(columns), "value", *_settled_labels(rules))
+    typed = _with_type(rows.select("id", explode_texts("texts")), rules.time_format)
+    judged = _judged(typed, rules)
+    settled = _with_dominant_type(judged, freeze(_winners(typed, nulls_vote)))
+    return CellProfile(
+        cells=settled.select("id", column_name(columns), "value", *_settled_labels(rules)),
+        counts=settle_tally(_count(judged, *TALLY_KEYS), columns, rules, nulls_vote=nulls_vote),
+    )
 
 
 def tally_verdicts(table: DataFrame, rules: RuleSet) -> DataFrame:

@@ -5,7 +5,7 @@ same function serves a stored profile, a one-pass count of a table and the total
 """
 
 from collections.abc import Callable, Mapping
-from functools import cached_property, reduce
+from functools import reduce
 from types import MappingProxyType
 
 from pyspark.sql import Column, DataFrame, Window
@@ -13,9 +13,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
 from wardlight.functions.base_types import TYPE_LABELS
-from wardlight.operators.profiling import LABELS
+from wardlight.operators.profiling import CellProfile
 from wardlight.operators.rules import INVALID, NOT_JUDGED, VALID
-from wardlight.sources.scratch import freeze
 
 
 def type_distribution(counts: DataFrame) -> DataFrame:
@@ -59,18 +58,6 @@ def _column_total() -> Column:
     return F.sum("cells").over(Window.partitionBy("column_name"))
 
 
-class CellProfile:
-    """What a report is given: the labelled ``cells``, and their ``counts`` shared by all reports."""
-
-    def __init__(self, cells: DataFrame):
-        self.cells = cells
-
-    @cached_property
-    def counts(self) -> DataFrame:
-        """``cells`` per column and label, read from the profile once however many reports ask."""
-        return freeze(self.cells.groupBy(*LABELS).agg(F.count("*").alias("cells")))
-
-
 Report = Callable[[CellProfile], DataFrame]
 
 # The standard reports by folder name. To add one, pass ``{**REPORTS, "name": function}``.

@@ -11,9 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from wardlight.operators import ordering, profiling
 from wardlight.operators.city_rules import city_rules
 from wardlight.operators.columns import ALL_COLUMNS, describe_columns, resolve_request
+from wardlight.operators.profiling import CellProfile
 from wardlight.operators.reports import (
     REPORTS,
-    CellProfile,
     Report,
     label_shares,
     list_figures,
@@ -64,7 +64,7 @@ def store_profile(
     if not request:
         return describe_columns(table)
     columns = resolve_request(table.columns, request)
-    cells = profiling.profile(table, columns, rules, order_by=order_by, nulls_vote=nulls_vote)
+    cells = profiling.profile(table, columns, rules, order_by=order_by, nulls_vote=nulls_vote).cells
     write_csv(cells, path, compression=compression)
     return cells
 
@@ -78,7 +78,8 @@ def publish_reports(
     spark: SparkSession, profile_path: str, folder: str, reports: Mapping[str, Report] = REPORTS
 ) -> DataFrame:
     """Write each report on a stored profile to the folder of its name, and list the figures."""
-    return list_figures(_store_reports(CellProfile(read_profile(spark, profile_path)), folder, reports))
+    stored = CellProfile.of(read_profile(spark, profile_path))
+    return list_figures(_store_reports(stored, folder, reports))
 
 
 def profile_all_columns(
@@ -126,19 +127,21 @@ def profile_and_report_extracts(
     combined = combine_extracts(spark, data_dir, folder)
 
     def write_profile(path: str) -> None:
-        rows, rules = read_combined(spark, combined), request_rules(spark, data_dir)
-        store_profile(rows, [ALL_COLUMNS], rules, f"{path}/cells", compression=compression)
+        rows = read_combined(spark, combined)
+        labelled = profiling.profile(rows, rows.columns, request_rules(spark, data_dir))
+        write_csv(labelled.cells, f"{path}/cells", compression=compression)
+        # With these counts beside the cells, the reports need not read the far larger cells again.
+        labelled.counts.write.parquet(f"{path}/counts")
 
     made_from = f"combined{combined.number}-{fingerprint(spark, STATE_ZIP_LINES.path(data_dir))}"
     profile = VersionedFolder(spark, f"{folder}/profile").ensure(made_from, write_profile)
+    counts = spark.read.parquet(f"{profile.path}/counts")
 
     def write_reports(path: str) -> None:
-        cells = CellProfile(read_profile(spark, f"{profile.path}/cells"))
-        _store_reports(cells, path, REPORTS)
-        label_shares(cells.counts).write.parquet(f"{path}/label-shares")
+        _store_reports(CellProfile(read_profile(spark, f"{profile.path}/cells"), counts), path, REPORTS)
 
-    reports = VersionedFolder(spark, f"{folder}/reports").ensure(f"profile{profile.number}", write_reports)
-    return spark.read.parquet(f"{reports.path}/label-shares")
+    VersionedFolder(spark, f"{folder}/reports").ensure(f"profile{profile.number}", write_reports)
+    return label_shares(counts)
 
 
 def number_rows(spark: SparkSession, data_dir: str) -> DataFrame:
