@@ -4,7 +4,7 @@ import re
 
 import pytest
 
-from tests.support import plan_of
+from tests.support import configured, plan_of
 from wardlight.catalog import jobs
 
 
@@ -65,6 +65,17 @@ def test_filters_reach_the_scan(spark, small_data, name, pushed):
     assert pushed in plan(spark, small_data, name)
 
 
+@pytest.mark.parametrize("name", ["complaints_vs_newest_building", "building_join_loss"])
+def test_each_side_of_the_address_join_is_shuffled_once(spark, small_data, name):
+    with configured(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
+        shuffles = re.findall(r"Exchange hashpartitioning\((.*?)\)", plan(spark, small_data, name))
+    assert sum("address" in keys for keys in shuffles) == 2
+
+
+def test_tables_of_names_are_folded_into_constants(spark, small_data):
+    assert "from_json" not in plan(spark, small_data, "value_semantic_types")
+
+
 @pytest.mark.parametrize("name", ["census_flatten", "census_labels"])
 def test_a_census_body_is_parsed_once(spark, small_data, name):
     assert plan(spark, small_data, name).count("from_json") == 1

@@ -1,6 +1,8 @@
 """Streams reach the batch result whatever the batches, and across stops."""
 
+import os
 import shutil
+from datetime import datetime
 
 import pyarrow.parquet as pq
 import pytest
@@ -27,7 +29,9 @@ class Inbox:
         self.options = {"arrivals": str(self.arrivals), "output": str(self.output)}
 
     def deliver(self, rows):
-        pq.write_table(rows, self.arrivals / f"{len(list(self.arrivals.iterdir()))}.parquet")
+        path = self.arrivals / f"{len(list(self.arrivals.iterdir()))}.parquet"
+        pq.write_table(rows, path)
+        return path
 
     def forget_commit(self, batch_no):
         """Leave things as a stop would between a batch's output and Spark's note of it."""
@@ -55,6 +59,15 @@ def test_a_repeated_batch_counts_once(spark, awkward_data, inbox, requests, job)
     assert_same_rows(job(spark, awkward_data, **inbox.options), expected(job.__name__, awkward_data))
 
 
+def test_a_file_counts_however_old_it_is_on_arrival(spark, awkward_data, inbox, requests):
+    job = streams.stream_heat_seasonality
+    inbox.deliver(requests[:300])
+    job(spark, awkward_data, **inbox.options)
+    years_ago = datetime(2001, 1, 1).timestamp()
+    os.utime(inbox.deliver(requests[300:]), (years_ago, years_ago))
+    assert_same_rows(job(spark, awkward_data, **inbox.options), expected(job.__name__, awkward_data))
+
+
 def test_a_batch_that_stops_before_its_commit_is_done_again(
     spark, awkward_data, inbox, requests, monkeypatch
 ):

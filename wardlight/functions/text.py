@@ -1,5 +1,6 @@
 """Cleaning of text values and column names."""
 
+import json
 import operator
 from collections.abc import Iterable, Sequence
 from functools import reduce
@@ -25,9 +26,14 @@ def starts_with_any(text: Column, prefixes: Iterable[str]) -> Column:
     return reduce(operator.or_, (text.startswith(prefix) for prefix in prefixes))
 
 
+def text_array(texts: Iterable[str | None]) -> Column:
+    """A constant array of text. ``lit`` would call into the JVM several times for each item."""
+    return F.from_json(F.lit(json.dumps(list(texts))), "array<string>")
+
+
 def name_at(names: Sequence[str | None], index: Column) -> Column:
     """The name at a zero-based index. Large tables are grouped by index and named afterwards."""
-    return F.get(F.lit(list(names)).cast("array<string>"), index)
+    return F.get(text_array(names), index)
 
 
 def safe_name(name: Column) -> Column:

@@ -12,7 +12,8 @@ from wardlight.functions.places import decode_borough, normalize_address
 from wardlight.operators.boroughs import repair_borough
 from wardlight.operators.partitioning import lookup_join
 
-SITE = ("address", "borough")
+# The link key. Groupings and joins all list it in this order, which lets them share a shuffle.
+SITE = ("borough", "address")
 
 
 def clean_complaints(requests: DataFrame, places: DataFrame, selection: Column) -> DataFrame:
@@ -44,7 +45,7 @@ def newest_per_address(buildings: DataFrame) -> DataFrame:
     Of equally new lots the one with the greatest id is taken. Null is an address like any other.
     """
     newest = F.max(F.struct("year_built", "lot_id", "zip_code"))
-    return buildings.groupBy("borough", "address").agg(
+    return buildings.groupBy(*SITE).agg(
         F.max("year_built").alias("year_built"),
         F.count("*").alias("lots"),
         newest["lot_id"].alias("lot_id"),

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardlight.functions.places import geoid_code
-from wardlight.functions.text import quote
+from wardlight.functions.text import quote, text_array
 from wardlight.sources.tables import AGE_BANDS, SEXES
 
 MARGIN_SUFFIX = "_moe"
@@ -116,8 +116,7 @@ def wide_table(answers: DataFrame, table_id: str) -> DataFrame:
 
     uses = Counter([*names.values(), "geoid", "zip_loc_code", ""])
     headers = [name if uses[name] == 1 else f"{name}_{key}" for key, name in names.items()]
-    keys = F.lit(list(names)).cast("array<string>")
-    in_key_order = F.transform(keys, lambda key: F.try_element_at("estimate", key))
+    in_key_order = F.transform(text_array(names), lambda key: F.try_element_at("estimate", key))
     estimates = (f"amounts[{index}] AS {quote(header)}" for index, header in enumerate(headers))
     rows = newest_figures(answers).where(is_table).withColumn("amounts", in_key_order)
     return rows.selectExpr("geoid", "zip_loc_code", *estimates)

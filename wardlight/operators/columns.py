@@ -7,7 +7,7 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardlight.functions.text import name_at, quote, safe_name, strip
+from wardlight.functions.text import name_at, quote, safe_name, strip, text_array
 from wardlight.operators.partitioning import spread
 
 ALL_COLUMNS = ":all"
@@ -93,7 +93,7 @@ def column_name(columns: Sequence[str]) -> Column:
 
 def column_list(spark: SparkSession, columns: Sequence[str]) -> DataFrame:
     """``(position, column_name)``, to give each column a report row even if it has no cells."""
-    return spark.tvf.posexplode(F.lit(list(columns))).toDF("position", "column_name")
+    return spark.tvf.posexplode(text_array(columns)).toDF("position", "column_name")
 
 
 def describe_columns(table: DataFrame) -> DataFrame:

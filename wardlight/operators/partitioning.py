@@ -37,13 +37,14 @@ def task_count(table: DataFrame) -> int:
     return max(_cores(table), min(split_count(table), _settings(table).numShufflePartitions()))
 
 
-def spread(table: DataFrame) -> DataFrame:
+def spread(table: DataFrame, source: DataFrame | None = None) -> DataFrame:
     """Deal out the rows of a few small files to all cores, ahead of costly work on each row.
 
-    A large input already has splits enough and is returned as it is, without a shuffle.
+    A large input already has splits enough and is returned as it is, without a shuffle. A
+    checkpointed table no longer knows its files, so name the ``source`` whose partitions it has.
     """
-    cores = _cores(table)
-    return table.repartition(cores) if split_count(table) < cores / 2 else table
+    cores, splits = _cores(table), split_count(table if source is None else source)
+    return table.repartition(cores) if splits < cores / 2 else table
 
 
 def lookup_join(

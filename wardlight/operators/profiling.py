@@ -61,7 +61,7 @@ def profile(
         table = table.limit(0)
     texts = row_texts(columns).alias("texts")
     if order_by is None:
-        rows = spread(number_rows(table.select(texts)))
+        rows = spread(number_rows(table.select(texts)), source=table)
     else:
         rows = number_rows(spread(table.select(F.col(quote(order_by)).alias("key"), texts)), "key")
     typed = _with_type(rows.select("id", explode_texts("texts")), rules.time_format)

@@ -62,14 +62,14 @@ def top_addresses(spark: SparkSession, data_dir: str, *, count: int = 10) -> Dat
 def link_complaints_to_buildings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Link each heat complaint to every building at its address."""
     pairs = link_to_buildings(clean_heat_complaints(spark, data_dir), clean_buildings(spark, data_dir))
-    return pairs.select("unique_key", "complaint_type", *SITE, "lot_id", "year_built")
+    return pairs.select("unique_key", "complaint_type", "address", "borough", "lot_id", "year_built")
 
 
 def link_complaints_keep_unmatched(spark: SparkSession, data_dir: str) -> DataFrame:
     """Add the year of the newest building to each heating complaint, where there is a building."""
     newest = newest_building_per_address(spark, data_dir)
     return link_to_buildings(_heating(spark, data_dir), newest, "left").selectExpr(
-        "unique_key", *SITE, "year_built", "year_built IS NOT NULL AS is_matched"
+        "unique_key", "address", "borough", "year_built", "year_built IS NOT NULL AS is_matched"
     )
 
 

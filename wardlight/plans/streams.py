@@ -64,7 +64,8 @@ def stream_validity_counts(
     """Keep the validity report current, even when a column's dominant type changes.
 
     The totals count each cell under its own type. Dominant types are applied only in the report,
-    so earlier cells move into or out of ``unknown`` without being read again.
+    so earlier cells move into or out of ``unknown`` without being read again. Cells keep the
+    verdict that they got on arrival, so start a new ``output`` after changing rules or ZIP codes.
     """
     folder, rules = output_folder(spark, output), city_rules(freeze(state_zips(spark, data_dir)))
     return RunningReport(

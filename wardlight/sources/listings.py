@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardlight.city import BOROUGH_ALIASES, BOROUGH_CODES, BOROUGHS
-from wardlight.functions.text import name_at, strip
+from wardlight.functions.text import name_at, strip, text_array
 from wardlight.sources.tables import STATE_ZIP_LINES
 
 
@@ -48,11 +48,11 @@ def _listed_places(lines: DataFrame) -> DataFrame:
     """
     built_in = [f"{borough},{borough}" for borough in BOROUGHS]
     built_in += [f"{borough},{alias}" for alias, borough in BOROUGH_ALIASES.items()]
-    texts = lines.select("line_text").union(lines.sparkSession.tvf.explode(F.lit(built_in)))
+    texts = lines.select("line_text").union(lines.sparkSession.tvf.explode(text_array(built_in)))
 
     borough = F.upper(strip(F.substring_index("line_text", ",", 1)))
     fields = texts.select(
-        F.array_position(F.lit(list(BOROUGHS)), borough).cast("int").alias("priority"),
+        F.array_position(text_array(BOROUGHS), borough).cast("int").alias("priority"),
         F.posexplode(F.split("line_text", ",")),
     ).withColumn("place", F.upper(strip(F.col("col"))))
     return (

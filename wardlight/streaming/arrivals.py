@@ -1,29 +1,34 @@
 """Streams of rows that arrive as Parquet files, and the way in which such streams are run."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
-from wardlight.operators.partitioning import file_count
+from wardlight.operators.partitioning import file_count, task_count
 from wardlight.sources.versions import VersionedFolder
 
 # The most files in one batch, so that a backlog is worked off, and committed, in steps.
 FILES_PER_BATCH = 10_000
 
+# By default Spark silently skips a file that is a week older than the newest one it has seen.
+_ANY_AGE = "36500d"
+
 
 def watch_folder(
     spark: SparkSession, path: str, schema: StructType | str, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
     """The rows of the Parquet files that are in a folder or will be put there."""
-    return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(path)
+    reader = spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge=_ANY_AGE)
+    return reader.schema(schema).parquet(path)
 
 
 def replay_table(
     spark: SparkSession, path: str, schema: str, columns: Sequence[str], folder: str, batches: int = 3
 ) -> DataFrame:
-    """Columns of a finished table as a stream of at least ``batches`` batches, for a backfill.
+    """Columns of a finished table as a stream of about ``batches`` batches, for a backfill.
 
     A table with enough files is streamed where it lies. A smaller one is split once into
     ``folder``, and a restart finds that same copy.
@@ -33,8 +38,10 @@ def replay_table(
     files = file_count(table)
     if files >= batches and not copies.latest():
         return watch_folder(spark, path, table.schema, min(files // batches, FILES_PER_BATCH))
-    copy = copies.ensure("split", lambda to: table.repartition(batches).write.parquet(f"{to}/rows"))
-    return watch_folder(spark, f"{copy.path}/rows", table.schema, files_per_batch=1)
+    files_per_batch = math.ceil(task_count(table) / batches)
+    split = table.repartition(batches * files_per_batch)
+    copy = copies.ensure("split", lambda target: split.write.parquet(f"{target}/rows"))
+    return watch_folder(spark, f"{copy.path}/rows", table.schema, files_per_batch)
 
 
 def start_stream(writer: DataStreamWriter, progress_folder: str, interval: str | None) -> StreamingQuery:
