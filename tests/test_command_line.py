@@ -7,7 +7,7 @@ import pytest
 
 from tests.support import TABLES, configured, rows_of
 from wardlight import cli
-from wardlight.sources.raw_files import read_lines
+from wardlight.sources.raw_files import read_lines, read_lots
 from wardlight.sources.tables import REQUEST_COLUMNS, RESIDENT_COUNTS
 
 LOT_HEADER = "Borough,Block,ZipCode,Address,UnitsRes,NumFloors,YearBuilt,XCoord,YCoord\n"
@@ -92,6 +92,17 @@ def test_building_age_from_files(run, files):
     assert rows_of(rates) == [(1920, 2, 1, 0.5)]
 
 
+def test_lot_files_may_be_named_in_any_order_but_need_one_header(spark, files):
+    paths = [str(files / name) for name in ("QN.csv", "BX.csv")]
+    lots = rows_of(read_lots(spark, paths).drop("lot_id"))
+    assert [lot[:2] for lot in lots] == [("BX.csv", "BX"), ("QN.csv", "QN"), ("QN.csv", "QN")]
+    assert lots == rows_of(read_lots(spark, paths[::-1]).drop("lot_id"))
+
+    (files / "SI.csv").write_text(LOT_HEADER.replace("XCoord,YCoord", "YCoord,XCoord") + "SI,1,,,,,,1,2\n")
+    with pytest.raises(Exception, match="header does not conform"):
+        read_lots(spark, [*paths, str(files / "SI.csv")]).collect()
+
+
 def test_ingested_files_serve_the_jobs(spark, run, files):
     data = files / "data"
     sources = {

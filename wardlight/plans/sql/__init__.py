@@ -1,30 +1,32 @@
 """The results of the jobs, stated a second time in DuckDB's SQL so that tests can compare the two.
 
-Each file holds one query and is named for what it computes. It reads the tables as views, and
-other files by their names. Those it lists in a line ``-- uses: first, second``.
+There is a folder for each module of jobs, and ``shared`` for common steps. Each file holds one
+query and is named for what it computes. It reads the tables as views, and other queries by their
+names. Those it lists in a line ``-- uses: first, second``.
 """
 
 import re
-from graphlib import TopologicalSorter
-from importlib.resources import files
+from pathlib import Path
 
+_FILES = {path.stem: path for path in Path(__file__).parent.glob("*/*.sql")}
 _USES = re.compile(r"^-- uses: (.+)$", re.MULTILINE)
 
 
 def names() -> set[str]:
     """The names of all queries."""
-    entries = (entry.name for entry in files(__name__).iterdir())
-    return {entry.removesuffix(".sql") for entry in entries if entry.endswith(".sql")}
+    return set(_FILES)
 
 
 def statement(name: str) -> str:
     """One self-contained statement: the named query, preceded by all that it uses."""
-    texts, uses, pending = {}, {}, [name]
-    while pending:
-        current = pending.pop()
-        if current not in texts:
-            texts[current] = files(__name__).joinpath(f"{current}.sql").read_text()
-            uses[current] = ", ".join(_USES.findall(texts[current])).replace(",", " ").split()
-            pending += uses[current]
-    parts = (f"{each} AS (\n{texts[each]})" for each in TopologicalSorter(uses).static_order())
+    parts = (f"{step} AS (\n{text})" for step, text in _steps(name).items())
     return "WITH " + ",\n".join(parts) + f"\nSELECT * FROM {name}"
+
+
+def _steps(name: str) -> dict[str, str]:
+    """The texts of a query and of those that it builds on, each after the ones that it uses."""
+    text, steps = _FILES[name].read_text(encoding="utf-8"), {}
+    for line in _USES.findall(text):
+        for used in line.split(", "):
+            steps |= _steps(used)
+    return steps | {name: text}
