@@ -92,6 +92,7 @@ def assert_is_near_density_of(nodes, points):
         assert nodes.empty
     else:
         np.testing.assert_allclose(grid_of(nodes, "density"), wanted, 0.05, 0.001 * wanted.max())
+        assert (nodes["density"] >= 0).all()
 
 
 @pytest.mark.parametrize("buckets", [8, 1 << 16])

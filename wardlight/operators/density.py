@@ -214,7 +214,7 @@ def _sum_kernels(
                 upward = y_axis.kernels(y[own], smoothing.y_bandwidth)
                 sums[surface] += (across * weight[own]) @ upward.T
         for surface, heights in sums.items():
-            densities = heights.ravel() / smoothings[surface].volume
+            densities = heights.ravel().clip(min=0) / smoothings[surface].volume
             yield pa.record_batch({"surface": np.int32([surface]), "grid": [densities]})
 
     positions = x_axis.position(F.col("ix")), y_axis.position(F.col("iy"))
