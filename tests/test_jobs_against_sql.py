@@ -1,33 +1,39 @@
 """Every job that SQL can state gives the same rows as that SQL."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from tests.support import assert_same_rows, expected
 from wardlight.catalog import jobs
 from wardlight.plans import sql
 
-STATED = sorted(jobs().keys() & sql.names())
-
-# This job takes its columns from the data, while its SQL has those of the real census table.
-FIXED_COLUMNS = [name for name in STATED if name != "census_age_table"]
+# This job takes its columns from the data, while its SQL has those of the full census table.
+WIDE_CENSUS = "census_age_table"
+STATED = sorted((jobs().keys() & sql.names()) - {WIDE_CENSUS})
 
 
-@pytest.mark.parametrize("name", STATED)
-def test_on_typical_data(spark, medium_data, name):
-    assert_same_rows(jobs()[name](spark, medium_data), expected(name, medium_data))
+def compare(spark, name, data_dir):
+    assert_same_rows(jobs()[name](spark, data_dir), expected(name, data_dir))
 
 
-@pytest.mark.parametrize("name", FIXED_COLUMNS)
-def test_on_awkward_data(spark, awkward_data, name):
-    assert_same_rows(jobs()[name](spark, awkward_data), expected(name, awkward_data))
+@pytest.mark.parametrize("name", STATED)
+def test_on_typical_awkward_and_empty_tables(spark, medium_data, awkward_data, empty_data, name):
+    # Jobs this small spend most of their time being planned, so the three run side by side.
+    with ThreadPoolExecutor() as pool:
+        typical = pool.submit(compare, spark, name, medium_data)
+        awkward = pool.submit(compare, spark, name, awkward_data)
+        empty = pool.submit(compare, spark, name, empty_data)
+    typical.result()
+    awkward.result()
+    empty.result()
 
 
-@pytest.mark.parametrize("name", FIXED_COLUMNS)
-def test_on_empty_tables(spark, empty_data, name):
-    assert_same_rows(jobs()[name](spark, empty_data), expected(name, empty_data))
+def test_the_wide_census_table(spark, medium_data):
+    compare(spark, WIDE_CENSUS, medium_data)
 
 
-@pytest.mark.parametrize("name", sorted(jobs().keys() - set(FIXED_COLUMNS)))
+@pytest.mark.parametrize("name", sorted(jobs().keys() - set(STATED)))
 def test_other_jobs_on_empty_tables(spark, empty_data, name):
     per_column = name == "approx_distinct_per_column"
     assert jobs()[name](spark, empty_data).count() == (52 if per_column else 0)

@@ -1,5 +1,6 @@
 """A Spark session with the settings that suit these jobs. Any other session works too."""
 
+import threading
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
@@ -17,6 +18,9 @@ SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
 }
 
+# Without it, one thread could take another's temporary value for the one to restore.
+_settings_lock = threading.RLock()
+
 
 def build_session(name: str = "wardlight", settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session. Master, memory and partition counts are left to the deployment."""
@@ -26,14 +30,15 @@ def build_session(name: str = "wardlight", settings: Mapping[str, str] | None =
 @contextmanager
 def temporary_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply SQL settings for the length of a block, and then restore what the session had."""
-    before = {name: spark.conf.get(name, None) for name in settings}
-    try:
-        for name, value in settings.items():
-            spark.conf.set(name, value)
-        yield
-    finally:
-        for name, value in before.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
+    with _settings_lock:
+        before = {name: spark.conf.get(name, None) for name in settings}
+        try:
+            for name, value in settings.items():
                 spark.conf.set(name, value)
+            yield
+        finally:
+            for name, value in before.items():
+                if value is None:
+                    spark.conf.unset(name)
+                else:
+                    spark.conf.set(name, value)
