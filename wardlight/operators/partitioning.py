@@ -63,6 +63,17 @@ def lookup_join(
     return salted_join(facts, dimension, keys, how)
 
 
+def measured_join(
+    facts: DataFrame, dimension: DataFrame, keys: Sequence[str], how: str = "left"
+) -> DataFrame:
+    """A :func:`lookup_join` to a computed dimension, which is measured since Spark can only guess its size."""
+    dimension = freeze(dimension)
+    size = dimension.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
+    if size <= _settings(dimension).autoBroadcastJoinThreshold():
+        return facts.join(F.broadcast(dimension), list(keys), how)
+    return salted_join(facts, dimension, keys, how)
+
+
 def salted_join(
     facts: DataFrame,
     dimension: DataFrame,

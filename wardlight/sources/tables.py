@@ -4,6 +4,7 @@ from collections.abc import Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from wardlight.functions.text import quote
 
@@ -61,6 +62,11 @@ class Table:
     name: str
     schema: str
 
+    @property
+    def columns(self) -> list[str]:
+        """The names of the declared columns."""
+        return StructType.fromDDL(self.schema).names
+
     def path(self, data_dir: str) -> str:
         """Where the table lies."""
         return f"{data_dir}/{self.name}.parquet"
