@@ -3,8 +3,7 @@
 Nothing else in the library depends on this package.
 """
 
-from wardlight.functions import text
+import wardlight
 from wardlight.operators.partitioning import ship_with_tasks
 
-ship_with_tasks(__name__)
-ship_with_tasks(text.__name__)
+ship_with_tasks(wardlight.__name__)

@@ -24,10 +24,9 @@ from pyspark.sql.types import StructType
 
 from wardlight.llm.arrays import equal_pairs, lists_of, owners, ranges, runs, structs_of
 from wardlight.llm.columns import column
-from wardlight.llm.shards import SHARD_BYTES, Columns, KeyCounter, Shards, pack, table_builder, unpack
+from wardlight.llm.shards import NO_ID, SHARD_BYTES, Columns, KeyTotals, Shards, ids_of, pack, table_builder, unpack
 from wardlight.llm.texts import Texts
 
-_NO_ID = np.iinfo(np.int64).max
 _BYTES_PER_ANCHOR = 12
 _BUCKETS_PER_SHARD = 2
 _SENT = """
@@ -88,7 +87,7 @@ class WindowSearch:
         The matches have ``start``, in units from the start of the shard, and the ``match_types``.
         """
         shards = Shards(rows, self.sizes.shard_bytes)
-        counter = KeyCounter.for_keys(shards.total_bytes / _BYTES_PER_ANCHOR)
+        counter = KeyTotals(shards.total_bytes / _BYTES_PER_ANCHOR)
         buckets = _BUCKETS_PER_SHARD * shards.count
 
         def send(shard: int, rows: pa.Table, totals: pa.Table) -> Columns:
@@ -97,8 +96,10 @@ class WindowSearch:
         def receive(shard: int, rows: pa.Table, totals: pa.Table, matches: pa.Table) -> Columns:
             return finish(rows, _Pieces(self, counter, rows, totals).located(unpack(matches)))
 
-        totals = counter.totals(
-            shards, lambda rows: self.anchor(Texts.of(rows["text"])).occurrences, lambda _, total: total > 1
+        totals = counter.compute(
+            shards,
+            entries_of=lambda rows: (self.anchor(Texts.of(rows["text"])).occurrences, 1),
+            answer=lambda _, counts: np.where(counts > 1, counts, 0),
         )
         matches = self._compare(shards.apply(send, _SENT, totals=totals))
         return shards.apply(receive, schema, totals=totals, matches=matches)
@@ -138,7 +139,7 @@ class WindowSearch:
             entries = unpack(packed)
             encoded = entries["content"].combine_chunks().dictionary_encode()
             which, size = encoded.indices.to_numpy(), len(encoded.dictionary)
-            anchors, first_ids = np.zeros(size, np.int32), np.full(size, _NO_ID)
+            anchors, first_ids = np.zeros(size, np.int32), np.full(size, NO_ID)
             anchors[which] = entries["anchor"].to_numpy()
             np.minimum.at(first_ids, which, entries["first_id"].to_numpy())
             copies = np.bincount(which, entries["copies"].to_numpy()).astype(np.int64)
@@ -155,7 +156,7 @@ class WindowSearch:
 class _Pieces:
     """What a shard has to have compared: fragments with a shared anchor, or windows with a hot one."""
 
-    def __init__(self, search: WindowSearch, counter: KeyCounter, rows: pa.Table, totals: pa.Table):
+    def __init__(self, search: WindowSearch, counter: KeyTotals, rows: pa.Table, totals: pa.Table):
         shard = search.anchor(Texts.of(rows["text"]))
         total = counter.look_up(totals, shard.anchors)
         hot = total > search.sizes.hot_anchor
@@ -192,11 +193,6 @@ class _Pieces:
         return found | {"start": self._starts[copy] + found["offset"]}
 
 
-def ids_of(rows: pa.Table) -> np.ndarray:
-    """The rows' ids, in which null ranks after every number."""
-    return rows["id"].fill_null(_NO_ID).to_numpy()
-
-
 def stretches(breaks: np.ndarray, row_bounds: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
     """Group the windows that lie within a row, starting anew at each flag: first windows and counts."""
     sizes = np.diff(row_bounds)

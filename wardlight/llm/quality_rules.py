@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from wardlight.llm.arrays import codes_of, count_between, covered, row_codes, structs_of, window_starts, windows_at
 from wardlight.llm.columns import column, text_function, unused_name
 from wardlight.llm.texts import WORD, Texts, Words
-from wardlight.operators.partitioning import lookup_join, spread
+from wardlight.operators.partitioning import measured_join, spread
 from wardlight.sources.scratch import freeze
 
 SYMBOLS = b"#*$%&|<>"
@@ -101,8 +101,8 @@ def judge_documents(
     measure = text_function(_measure, ", ".join(f"{name} bigint" for name in COUNTS), 1 << 18)
     measured = freeze(spread(rows).withColumn("text", measure("text")).select("doc_id", "lang", "source", "text.*"))
 
-    limits = freeze(group_fences(measured, fences).select(_group().alias("group"), "fences"))
-    joined = lookup_join(measured.withColumn("group", _group()), limits, ["group"])
+    limits = group_fences(measured, fences).select(_group().alias("group"), "fences")
+    joined = measured_join(measured.withColumn("group", _group()), limits, ["group"])
     beyond = [
         F.when((signal.value() < fence["low"]) | (signal.value() > fence["high"]), signal.name)
         for signal in fences.signals
@@ -142,7 +142,7 @@ def group_fences(measured: DataFrame, fences: Fences = Fences()) -> DataFrame:
     groups = quartiles.where("level = 0").select("lang", "source", "language", trusted.alias("own"))
     languages = quartiles.where("level = 1").select("language", trusted.alias("of_language"))
     corpus = quartiles.where("level = 3").select("quartiles").scalar()
-    chosen = lookup_join(groups, languages, ["language"]).withColumn("own", F.coalesce("own", "of_language", corpus))
+    chosen = measured_join(groups, languages, ["language"]).withColumn("own", F.coalesce("own", "of_language", corpus))
     limits = [_fence(signal, F.col("own")[signal.name], fences.reach) for signal in fences.signals]
     return chosen.select("lang", "source", F.struct(*limits).alias("fences"))
 

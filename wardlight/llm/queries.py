@@ -3,17 +3,39 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wardlight.llm.chat_formatting import render_perspectives, with_token_masks
+from wardlight.llm.embedding_dedup import SubspaceJoin
+from wardlight.llm.html_extraction import extract_main_text
+from wardlight.llm.jaccard_join import JaccardJoin
+from wardlight.llm.mixing import BALANCED_MIXTURE, with_mixing_columns
+from wardlight.llm.quality_classifier import fit_classifier, score_documents
 from wardlight.llm.quality_rules import judge_documents
+from wardlight.llm.sentencepiece_coding import PieceCoder
 from wardlight.llm.substring_dedup import remove_repeated_passages
 from wardlight.llm.suffix_dedup import remove_repeated_bytes
-from wardlight.sources.tables import Table
+from wardlight.llm.tables import CONVERSATIONS, DOCUMENTS, EMBEDDINGS, LABELS, PAGES
 
-DOCUMENTS = Table("documents", "doc_id bigint, text string, lang string, source string, n_chars bigint")
+
+def html_extraction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per page, the text of its article."""
+    pages = extract_main_text(PAGES.read(spark, data_dir))
+    return pages.select("page_id", "url", "text", F.length("text").cast("bigint").alias("n_chars"))
+
+
+def embedding_near_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per vector, its links at a cosine of 0.9, its component, and whether it is the one to keep."""
+    return SubspaceJoin(threshold=0.9).components(EMBEDDINGS.read(spark, data_dir))
+
+
+def sentencepiece_nbest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, its four best segmentations, and whether the best decodes to the text."""
+    encoded = PieceCoder().encode(DOCUMENTS.read(spark, data_dir), n_best=4)
+    return encoded.select("doc_id", F.size("ids").alias("n_tokens"), "ids", "score", "alternatives", "round_trip")
 
 
 def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, the words lost to repeated 35-word passages, and a digest of the rest."""
-    return remove_repeated_passages(DOCUMENTS.read(spark, data_dir), window=35).select(
+    return remove_repeated_passages(_texts(spark, data_dir), window=35).select(
         "doc_id",
         "n_words",
         _total_length("removed").alias("n_removed"),
@@ -22,9 +44,24 @@ def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def ngram_jaccard_join(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, the component that three-word shingles link it to at a similarity of 0.9."""
+    return JaccardJoin(shingle_words=3, threshold=0.9).components(_texts(spark, data_dir))
+
+
+def chat_perspectives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per conversation and participant, the dialogue with that participant as assistant, and its masks."""
+    return with_token_masks(render_perspectives(CONVERSATIONS.read(spark, data_dir))).drop("messages")
+
+
+def source_mixing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The documents drawn for half of the tokens, with sources, languages and topics evened out."""
+    return BALANCED_MIXTURE.sample(with_mixing_columns(DOCUMENTS.read(spark, data_dir)))
+
+
 def suffix_array_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, the bytes lost to 50-byte strings of earlier documents, and a digest of the rest."""
-    return remove_repeated_bytes(DOCUMENTS.read(spark, data_dir), min_length=50).select(
+    return remove_repeated_bytes(_texts(spark, data_dir), min_length=50).select(
         "doc_id",
         "n_bytes",
         _total_length("removed").alias("n_removed"),
@@ -34,12 +71,25 @@ def suffix_array_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def quality_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, its quality score from a network that never saw the labels of a held-out third."""
+    documents, held_out = _texts(spark, data_dir), F.crc32(F.col("doc_id").cast("string")) % 3 == 1
+    network = fit_classifier(documents, LABELS.read(spark, data_dir).where(~held_out))
+    return score_documents(documents, network).select(
+        "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted")
+    )
+
+
 def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, its counts and its verdict under the thresholds of its language and source."""
     return judge_documents(DOCUMENTS.read(spark, data_dir)).select(
-        *"doc_id n_words word_chars n_symbols n_dup_lines n_repeat_words base_failed kept outliers".split()
+        "doc_id n_words word_chars n_symbols n_dup_lines n_repeat_words base_failed kept outliers".split()
     )
 
 
+def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return DOCUMENTS.read(spark, data_dir).select("doc_id", "text")
+
+
 def _total_length(spans: str) -> Column:
     return F.aggregate(spans, F.lit(0).cast("bigint"), lambda total, span: total + span["end"] - span["start"])

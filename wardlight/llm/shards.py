@@ -1,4 +1,4 @@
-"""Work on a corpus shard by shard, and count keys across all shards.
+"""Work on a corpus shard by shard, and aggregate keys across all shards.
 
 The texts are shuffled once, into shards of bounded size. Every pass of one query reads that same
 shuffle, and only keys and findings travel between the passes. A shard reports each key once,
@@ -21,11 +21,12 @@ from pyspark.sql.types import StructType
 from wardlight.llm.arrays import changes, lists_of
 
 SHARD_BYTES = 4 << 20
+NO_ID = np.iinfo(np.int64).max
 
 # What a row weighs besides its text, so that a shard of empty texts is bounded too.
 _ROW_BYTES = 64
 _KEYS_PER_BUCKET = 1 << 20
-_KEY_COUNTS = "shard int, bucket int, key array<int>, count array<bigint>"
+_KEYED_VALUES = "shard int, bucket int, key array<int>, value array<bigint>"
 
 Columns = dict[str, pa.Array | pa.ChunkedArray | np.ndarray]
 
@@ -36,6 +37,11 @@ def table_builder(schema: str | StructType) -> Callable[[Columns], pa.Table]:
     return lambda columns: pa.table({name: columns[name] for name in wanted.names}).cast(wanted)
 
 
+def ids_of(rows: pa.Table) -> np.ndarray:
+    """The ids of a shard's rows, in which null ranks after every number."""
+    return rows["id"].fill_null(NO_ID).to_numpy()
+
+
 def pack(address: dict[str, np.ndarray | int], **values: pa.Array | np.ndarray) -> Columns:
     """Gather entries into one row of lists for each address, which is far cheaper to shuffle."""
     parts = dict(zip(address, np.broadcast_arrays(*address.values())))
@@ -96,55 +102,60 @@ class Shards:
 
 
 @dataclass(frozen=True)
-class KeyCounter:
-    """Counts 64-bit keys over all shards, and tells each shard the totals of its own keys.
+class KeyTotals:
+    """Aggregates values by 64-bit key over all shards, and tells each shard the totals of its own keys.
 
-    A key travels as its bucket and its low 32 bits. Two keys can thus be taken for one, about one
-    time in four thousand, so a total may be too high but is never too low.
+    ``combine`` is the aggregate and ``nothing`` its neutral value. A key travels as its bucket and
+    its low 32 bits, so about one key in four thousand is pooled with another. Use the totals to
+    choose candidates, never as the last word.
     """
 
-    buckets: int
+    expected_keys: float
+    combine: np.ufunc = np.add
+    nothing: int = 0
 
-    @classmethod
-    def for_keys(cls, expected: float) -> "KeyCounter":
-        """A counter with buckets enough for about this many keys."""
-        return cls(max(8, math.ceil(expected / _KEYS_PER_BUCKET)))
-
-    def totals(
+    def compute(
         self,
         shards: Shards,
-        keys_of: Callable[..., np.ndarray],
-        wanted: Callable[[np.ndarray, np.ndarray], np.ndarray],
+        entries_of: Callable[..., tuple[np.ndarray, np.ndarray | int]],
+        answer: Callable[[np.ndarray, np.ndarray], np.ndarray] = lambda keys, totals: totals,
         **notes: DataFrame,
     ) -> DataFrame:
-        """Count ``keys_of(rows, **notes)``, and address the totals to the shards that hold the keys.
+        """Total the keys and values of ``entries_of(rows, **notes)``, as notes to the shards with each key.
 
-        ``wanted`` gets a bucket's ascending 32-bit keys and their totals, and flags those to answer.
+        ``answer`` maps a bucket's ascending 32-bit keys and their totals to what the shards are
+        told. An answer of ``nothing`` is not sent.
         """
-        build = table_builder(_KEY_COUNTS)
+        build = table_builder(_KEYED_VALUES)
 
         def report(shard: int, rows: pa.Table, **own: pa.Table) -> Columns:
-            slots, counts = np.unique(self._slots(keys_of(rows, **own)), return_counts=True)
-            return pack({"shard": shard, "bucket": slots >> 32}, key=slots.astype(np.int32), count=counts)
-
-        def add_up(reports: pa.Table) -> pa.Table:
-            keys = pc.list_flatten(reports["key"]).to_numpy()
-            distinct, which = np.unique(keys, return_inverse=True)
-            totals = np.bincount(which, pc.list_flatten(reports["count"]).to_numpy()).astype(np.int64)
-            answered = np.flatnonzero(wanted(distinct, totals)[which])
-            senders = reports["shard"].take(pc.list_parent_indices(reports["key"]).take(answered))
-            address = {"shard": senders.to_numpy(), "bucket": reports["bucket"][0].as_py()}
-            return build(pack(address, key=keys[answered], count=totals[which[answered]]))
-
-        return shards.apply(report, _KEY_COUNTS, **notes).groupBy("bucket").applyInArrow(add_up, _KEY_COUNTS)
-
-    def look_up(self, totals: pa.Table, keys: np.ndarray) -> np.ndarray:
-        """The total of each key among a shard's answers, or zero if it was not answered."""
-        entries = unpack(totals)
+            keys, values = entries_of(rows, **own)
+            slots, totals, _ = self._aggregate(self._slots(keys), values)
+            return pack({"shard": shard, "bucket": slots >> 32}, key=slots.astype(np.int32), value=totals)
+
+        def reply(reports: pa.Table) -> pa.Table:
+            entries = {name: values.to_numpy() for name, values in zip(reports.column_names, unpack(reports))}
+            keys, totals, which = self._aggregate(entries["key"], entries["value"])
+            answers = answer(keys, totals)[which]
+            sent = np.flatnonzero(answers != self.nothing)
+            address = {"shard": entries["shard"][sent], "bucket": entries["bucket"][sent]}
+            return build(pack(address, key=entries["key"][sent], value=answers[sent]))
+
+        return shards.apply(report, _KEYED_VALUES, **notes).groupBy("bucket").applyInArrow(reply, _KEYED_VALUES)
+
+    def look_up(self, answers: pa.Table, keys: np.ndarray) -> np.ndarray:
+        """What a shard was told about each of the keys, or else ``nothing``."""
+        entries = unpack(answers)
         slots = entries["bucket"].to_numpy().astype(np.int64) << 32 | entries["key"].to_numpy().view(np.uint32)
         found = pc.index_in(self._slots(keys), pa.array(slots)).fill_null(len(slots))
-        return np.append(entries["count"].to_numpy(), 0)[found.to_numpy()]
+        return np.append(entries["value"].to_numpy(), self.nothing)[found.to_numpy()]
+
+    def _aggregate(self, keys: np.ndarray, values: np.ndarray | int) -> tuple[np.ndarray, ...]:
+        distinct, which = np.unique(keys, return_inverse=True)
+        totals = np.full(len(distinct), self.nothing, np.int64)
+        self.combine.at(totals, which, values)
+        return distinct, totals, which
 
     def _slots(self, keys: np.ndarray) -> np.ndarray:
-        low = np.uint64(0xFFFFFFFF)
-        return ((keys >> np.uint64(32)) * np.uint64(self.buckets) & ~low | keys & low).view(np.int64)
+        low, buckets = np.uint64(0xFFFFFFFF), max(8, math.ceil(self.expected_keys / _KEYS_PER_BUCKET))
+        return ((keys >> np.uint64(32)) * np.uint64(buckets) & ~low | keys & low).view(np.int64)

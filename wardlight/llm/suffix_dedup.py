@@ -22,8 +22,8 @@ from pyspark.sql import DataFrame
 
 from wardlight.llm.arrays import changes, covered, owners, portions, ranges, windows_at
 from wardlight.llm.columns import column
-from wardlight.llm.fragments import Anchored, Bucket, TaskSizes, WindowSearch, ids_of, spans_by_row, stretches
-from wardlight.llm.shards import Columns
+from wardlight.llm.fragments import Anchored, Bucket, TaskSizes, WindowSearch, spans_by_row, stretches
+from wardlight.llm.shards import Columns, ids_of
 from wardlight.llm.texts import Texts, eight_bytes, hash_slices
 
 _WINDOWS_AT_ONCE = 1 << 15
