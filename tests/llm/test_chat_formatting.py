@@ -62,7 +62,7 @@ def test_a_long_conversation_is_cut_into_parts_and_loses_nothing(spark):
     flood = [(9, n // 50 * 1000, "ab"[n // 25 % 2], f"{n:03d}") for n in range(250)]
     examples = render_perspectives(frame(spark, flood[::-1] + flood[:9] + MEETING, TURNS), max_turns=100)
     parts = rows_of(examples.where("perspective IN ('a', 'bob')").select("conv_id", "part", "messages.content"))
-    assert [(conv_id, part, len(texts)) for conv_id, part, texts in parts] == [(1, 0, 5), (9, 0, 100), (9, 1, 100), (9, 2, 50)]
+    assert [(*place, len(texts)) for *place, texts in parts] == [(1, 0, 5), (9, 0, 100), (9, 1, 100), (9, 2, 50)]
     assert [text for *_, texts in parts[1:] for text in texts] == [text for *_, text in flood]
 
 

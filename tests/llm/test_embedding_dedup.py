@@ -20,7 +20,8 @@ def clusters(length):
     centres = random.standard_normal((40, length))
     around = np.repeat(centres, 8, axis=0) + 0.33 * random.standard_normal((320, length))
     flood = centres[0] + 0.05 * random.standard_normal((200, length))
-    vectors = np.vstack([around * random.uniform(0.01, 50, (320, 1)), flood, flood[:3], flood[:30], random.standard_normal((100, length))])
+    scaled = around * random.uniform(0.01, 50, (320, 1))
+    vectors = np.vstack([scaled, flood, flood[:3], flood[:30], random.standard_normal((100, length))])
     return dict(zip(random.permutation(len(vectors)).tolist(), vectors.astype(np.float32).tolist()))
 
 
@@ -35,7 +36,7 @@ def test_against_all_pairs(spark, length, join):
 
 def test_odd_vectors_ties_repeated_rows_and_clashing_columns(spark):
     alone = [None, [], [0.0, -0.0], [0.0, 0.0], [1.0, None], [1.0, float("nan")], [float("inf"), 1.0], [1.0, 0.0, 0.0]]
-    rows = [*enumerate(alone), (10, [1e300, 0.0]), (11, [3.0, 4.0]), (12, [-1e-300, 0.0]), (12, [-1e-300, 0.0]), (None, [3.0, 4.0])]
+    rows = [*enumerate(alone), (10, [1e300, 0.0]), (11, [3.0, 4.0]), *[(12, [-1e-300, 0.0])] * 2, (None, [3.0, 4.0])]
     table = with_clashing_columns(frame(spark, rows, "vec_id bigint, embedding array<double>"))
     assert rows_of(SubspaceJoin(threshold=0.6).components(table)) == [
         (None, 0, None, True),

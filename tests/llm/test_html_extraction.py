@@ -11,9 +11,13 @@ from wardlight.llm.html_extraction import extract_main_text, main_text, smooth,
 
 FIRST = "The harbour wall was rebuilt over three summers, stone by stone, by the families who fish there."
 SECOND = "Nobody had kept the drawings, so the masons worked from old postcards and from what they remembered."
-MENU = "<ul>" + "".join(f'<li><a href="/{name}">{name}</a></li>' for name in ("Home", "News", "Sport", "About")) + "</ul>"
+MENU = "<ul>" + "".join(f'<li><a href="/{name}">{name}</a></li>' for name in "Home News Sport About".split()) + "</ul>"
 STORY = f"<h1>The wall</h1><p>{FIRST}</p><h2>Later</h2><p>{SECOND}</p><p>The end.</p>"
 STORY_TEXT = f"The wall\n{FIRST}\nLater\n{SECOND}\nThe end."
+SOUP = """
+    <p> </p> <div> </div> <a> </a> <li> <td> <tr> <h1> <nav> <article> </article> <x-y> </x-y> <svg> </svg>
+    <br/> <script> <![x <!-- < > &# &amp text
+""".split()
 REMARK = "I walked along this wall last year and have to say that it really did not look finished to me at all."
 
 
@@ -22,14 +26,17 @@ REMARK = "I walked along this wall last year and have to say that it really did
     [
         f"<header><h1>Gazette</h1></header><nav>{MENU}</nav><article>{STORY}</article><footer>{REMARK}</footer>",
         f'<div class="cookie-bar">{REMARK}</div><main>{STORY}<aside>{REMARK}</aside><form>{REMARK}</form></main>',
-        f'<article>{STORY}<div class="ad">{REMARK}</div><section id="comments">{f"<p>{REMARK}" * 9}</section></article>',
+        f'<article>{STORY}<div class=ad>{REMARK}</div><section id=comments>{f"<p>{REMARK}" * 9}</section></article>',
         f"<div>{MENU}</div><div>{STORY}</div><div>{MENU}<p>All rights reserved by the Gazette.</p></div>",
         f'<div class="x1">{STORY}</div><div class="x2">' + f"<div><a href=u>Ann</a><p>{REMARK}</p></div>" * 6,
         f"<table><tr><td>{MENU}<td>{STORY}<td>Weather: <b>fair</b></table>",
         f'<form id="page"><div class="has-sidebar"><div>{MENU}</div><div>{STORY}</div></div></form>',
         f'<title>x</title><script>var p = "</p>{REMARK}";</script><style>p {{}}</style><!-- {REMARK} -->{STORY}',
-        f"<div><h1>The wall</h1></div><section><p>{FIRST}</section><section><h2>Later</h2><p>{SECOND}<p>The end.</section>",
+        f"<div><h1>The wall</h1></div><section><p>{FIRST}</section>"
+        f"<section><h2>Later</h2><p>{SECOND}<p>The end.</section>",
         f'<article>{STORY}<p hidden>{REMARK}</p><p style="display: none">{REMARK}</p>{MENU}<button>Share</button>',
+        f'<article>{STORY.replace("<h2>", "<div><a href=shop>Buy a boat today</a></div><h2>")}</article>',
+        f'{MENU}<div><div class="post-header"><h1><a href=self>The wall</a></h1></div>{STORY[17:]}</div>',
     ],
 )
 def test_the_article_is_kept_whole_and_nothing_else(page):
@@ -42,7 +49,8 @@ def test_ratios_alone_tell_prose_from_markup():
 
 
 def test_references_white_space_and_inline_markup():
-    page = "<p> Fish &amp;\n\tchips, &#163;5 &lt;b&gt;: un<b>believ</b>able <a href=x>value</a> <p><b>Caf&eacute;<br>open"
+    page = "<p> Fish &amp;\n\tchips, &#163;5 &lt;b&gt;: un<b>believ</b>able <a href=x>value</a> "
+    page += "<p><b>Caf&eacute;<br>open"
     assert main_text(page) == "Fish & chips, £5 <b>: unbelievable value\nCafé\nopen"
 
 
@@ -53,7 +61,7 @@ def test_smoothing_and_clustering():
 
 
 @settings(deadline=None, max_examples=500)
-@given(st.lists(st.sampled_from("<p> </p> <div> </div> <a> </a> <li> <td> <tr> <h1> <nav> <article> </article> <x-y> </x-y> <svg> </svg> <br/> <script> <![x <!-- < > &# &amp text".split())))
+@given(st.lists(st.sampled_from(SOUP)))
 def test_no_tag_soup_fails(tokens):
     text = main_text("".join(tokens))
     assert text == text.strip()

@@ -43,7 +43,8 @@ def test_against_all_pairs(spark, join):
 @pytest.mark.parametrize(("width", "threshold"), [(1, "0.3"), (1, "0.9"), (2, "0.5"), (3, "0.9"), (5, "0.8"), (2, "1")])
 def test_every_similar_pair_meets_under_a_probed_key_and_few_others_do(width, threshold):
     texts = [text for _, text in families(width + 10)]
-    signatures = Signatures(ShingleSets.hashed(Texts.of(pa.array(texts)), width), np.ones(len(texts), bool), Fraction(threshold))
+    sets = ShingleSets.hashed(Texts.of(pa.array(texts)), width)
+    signatures = Signatures(sets, np.ones(len(texts), bool), Fraction(threshold))
     keys, which, counts = np.unique(signatures.keys.view(np.int64), return_inverse=True, return_counts=True)
     sides = defaultdict(lambda: ([], []))
     for row, key, probing in zip(*signatures.postings(paired_counts(keys, counts)[which])):
@@ -59,7 +60,7 @@ def test_a_similarity_on_the_threshold_links(spark):
 
 
 def test_null_ids_repeated_rows_and_clashing_columns(spark):
-    rows = [(None, "a b"), (1, "a b"), (1, "a b"), (2, "a b"), (2, "a b"), (3, "c"), (4, "c"), (4, "d"), (5, "d"), (6, None)]
+    rows = [(None, "a b"), *[(1, "a b"), (2, "a b")] * 2, (3, "c"), (4, "c"), (4, "d"), (5, "d"), (6, None)]
     table = with_clashing_columns(frame(spark, rows, TEXTS))
     found = rows_of(JaccardJoin().components(table).select("doc_id", "component_id"))
     assert found == [(None, None), (1, 1), (1, 1), (2, 1), (2, 1), (3, 3), (4, 3), (4, 3), (5, 3), (6, 6)]

@@ -21,11 +21,13 @@ def test_rates_equal_those_of_raking_a_dense_array(spark):
     cells = list(product(["a", "b", None], ["en", "fr"], [0, 1]))
     tempered = np.sqrt(tokens.sum(axis=(0, 1)))
     fitted = tokens.astype(float)
-    for axis, shares in [(0, np.array([0.5, 0.3, 0.2])), (1, np.array([0.5, 0.5])), (2, tempered / tempered.sum())] * 100:
+    targets = [np.array([0.5, 0.3, 0.2]), np.array([0.5, 0.5]), tempered / tempered.sum()]
+    for axis, shares in list(enumerate(targets)) * 100:
         others = tuple({0, 1, 2} - {axis})
         fitted *= np.expand_dims(0.2 * tokens.sum() * shares / fitted.sum(axis=others), others)
 
-    mixture = Mixture({"source": {"a": 5, "b": 3, None: 2, "absent": 9}, "lang": Tempered(0), "topic": Tempered(0.5)}, 0.2)
+    sources = {"a": 5, "b": 3, None: 2, "absent": 9}
+    mixture = Mixture({"source": sources, "lang": Tempered(0), "topic": Tempered(0.5)}, 0.2)
     rates = mixture.rates(frame(spark, [(*cell, int(count)) for cell, count in zip(cells, tokens.flat)], CELLS))
     found = {tuple(row.cell): row.rate for row in rates.collect()}
     assert found == pytest.approx(dict(zip(cells, (fitted / tokens).flat)), rel=1e-4)
@@ -62,7 +64,8 @@ def test_nulls_long_texts_repeated_rows_and_clashing_columns(spark):
     everything = Mixture({name: Tempered(1) for name in ("source", "lang", "topic")}, token_share=1)
     sample = everything.sample(with_mixing_columns(table))
     assert rows_of(sample.select("doc_id", "n_tokens", F.isnull("topic"), "copy", "cell", "`a.b`")) == [
-        (doc_id, tokens, doc_id is None, 0, "mine", "mine") for doc_id, tokens in [(None, 2), (3, 2), (3, 2), (4, 50_000)]
+        (doc_id, tokens, doc_id is None, 0, "mine", "mine")
+        for doc_id, tokens in [(None, 2), (3, 2), (3, 2), (4, 50_000)]
     ]
 
 

@@ -53,7 +53,8 @@ def test_accuracy_on_held_out_documents(spark, medium_data):
 
 def test_the_sample_is_bounded_and_holds_whole_texts_with_agreed_labels(spark, monkeypatch):
     monkeypatch.setattr(ByteNetwork, "fit", lambda self, texts, labels, training: sorted(zip(texts.sizes, labels)))
-    documents = frame(spark, [(1, "x" * 900), (2, "xx"), (2, "xx"), (3, None), (4, "4"), (5, "5"), (6, "6"), (None, "n")], TEXTS)
+    rows = [(1, "x" * 900), (2, "xx"), (2, "xx"), (3, None), (4, "4"), (5, "5"), (6, "6"), (None, "n")]
+    documents = frame(spark, rows, TEXTS)
     labels = frame(spark, [(1, 1), (2, 1), (2, 1), (3, 0), (4, 0), (4, 1), (5, None), (6, 7), (None, 1)], LABELS.schema)
     documents, labels = with_clashing_columns(documents), with_clashing_columns(labels)
     assert fit_classifier(documents, labels, Training(max_bytes=100)) == [(0, 0), (2, 1)]

@@ -39,11 +39,13 @@ def test_one_text_is_usual_in_one_source_and_an_outlier_in_another(spark):
     probe = text_with_symbols(draw, 40)
     rows = [(probe, "en", "news"), (probe, "en", "tiny"), (probe, None, "tiny"), (probe, "en", None), *rows]
     judged = judge_documents(frame(spark, [(n, *row) for n, row in enumerate(rows)], DOCUMENTS))
-    assert rows_of(judged.where("NOT kept").select("doc_id", "outliers")) == [(n, ["symbols_per_word"]) for n in range(3)]
+    rejected = rows_of(judged.where("NOT kept").select("doc_id", "outliers"))
+    assert rejected == [(n, ["symbols_per_word"]) for n in range(3)]
 
     signal = Signal("symbols", "n_symbols", "n_words", least_spread=0, low_is_bad=True)
     (fence,) = group_fences(judged.repartition(5), Fences([signal], reach=2)).where("source IS NULL").first().fences
-    first, third = np.quantile([text.count("#") / 100 for text, _, source in rows if source is None], [0.25, 0.75], method="inverted_cdf")
+    ratios = [text.count("#") / 100 for text, _, source in rows if source is None]
+    first, third = np.quantile(ratios, [0.25, 0.75], method="inverted_cdf")
     assert tuple(fence) == pytest.approx((first - 2 * (third - first), third + 2 * (third - first)))
 
 
@@ -55,7 +57,7 @@ def test_labelled_junk_goes_and_clean_documents_stay(spark, medium_data):
 
 def test_filtering_nulls_repeated_rows_and_clashing_columns(spark):
     good = text_with_symbols(random.Random(0), 0)
-    rows = [(None, good, "en", "s"), (1, good, None, None), (1, good, None, None), (2, None, "en", "s"), (3, "", "en", "s")]
+    rows = [(None, good, "en", "s"), *[(1, good, None, None)] * 2, (2, None, "en", "s"), (3, "", "en", "s")]
     table = with_clashing_columns(frame(spark, rows, DOCUMENTS))
     assert rows_of(filter_documents(table)) == rows_of(table.where("doc_id = 1"))
 

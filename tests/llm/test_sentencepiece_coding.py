@@ -87,7 +87,8 @@ def test_odd_long_and_repeated_texts_with_clashing_columns(spark, coder):
     texts = [None, "", " ", "  two  spaces ", "▁ marks ▁", "<s> \0\r\n", "same text", "same text", "a" * 5000, long]
     encoded = coder.encode(with_clashing_columns(frame(spark, enumerate(texts), TEXTS)))
     last = apply_edits(F.col("ids"), F.try_element_at("alternatives", F.lit(-1))["edits"])
-    rows = sorted(encoded.select("doc_id", "ids", "alternatives", "round_trip", "fields", coder.decode("ids"), coder.decode(last)).collect())
+    decoded = (coder.decode("ids"), coder.decode(last))
+    rows = rows_of(encoded.select("doc_id", "ids", "alternatives", "round_trip", "fields", *decoded))
     assert [row[-2] for row in rows] == [text or "" for text in texts]
     assert [row[-1] for row in rows] == [None, None, *texts[2:]]
     assert rows[0][1:5] == ([], [], True, "mine") and rows[6][1:] == rows[7][1:]

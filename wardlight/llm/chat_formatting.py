@@ -10,6 +10,7 @@ import os
 import re
 from collections.abc import Iterator
 from functools import cache
+from itertools import chain
 from pathlib import Path
 
 import numpy as np
@@ -68,7 +69,8 @@ def render_perspectives(
         column(speaker_column).cast("string").alias("speaker"),
         F.coalesce(column(text_column), F.lit("")).alias("content"),
     )
-    messages = turns.select(F.struct(column(id_column).alias("conv_id")).alias("conversation"), message.alias("message"))
+    conversation = F.struct(column(id_column).alias("conv_id"))
+    messages = turns.select(conversation.alias("conversation"), message.alias("message"))
     dialogues = _with_parts(messages, max_turns).groupBy("conversation", "part").agg(
         F.sort_array(F.collect_set("message")).alias("dialogue")
     )
@@ -97,7 +99,7 @@ def with_token_masks(examples: DataFrame, ranks_path: str | None = None) -> Data
             yield _tokenize(batch, encoding)
 
     def as_turn(message: Column) -> Column:
-        return F.struct(_header(message).alias("header"), message["content"].alias("content"), (message["role"] == ASSISTANT).alias("learned"))
+        return message.withField("header", _header(message)).withField("learned", message["role"] == ASSISTANT)
 
     tokens = F.arrow_udf(tokenize, "input_ids array<int>, loss_mask array<tinyint>")(F.transform("messages", as_turn))
     return with_fields(examples, tokens, ["input_ids", "loss_mask"])
@@ -113,7 +115,8 @@ def _with_parts(messages: DataFrame, max_turns: int) -> DataFrame:
     distinct = marked.where("count IS NOT NULL").select("conversation", "message").distinct()
     numbered = number_rows(distinct, F.struct("conversation", "message"))
     firsts = numbered.groupBy("conversation").agg(F.min("id").alias("first_id"))
-    cut = measured_join(numbered, firsts, ["conversation"]).withColumn("part", F.expr(f"(id - first_id) DIV {max_turns:d}"))
+    part = F.floor((F.col("id") - F.col("first_id")) / max_turns)
+    cut = measured_join(numbered, firsts, ["conversation"]).withColumn("part", part)
     return marked.where("count IS NULL").select(whole.columns).union(cut.select(whole.columns))
 
 
@@ -141,8 +144,8 @@ def _mask_spans(messages: Column) -> Column:
         spans = F.when(message["role"] == ASSISTANT, with_own).otherwise(state["spans"])
         return F.struct((end + 1).alias("length"), spans.alias("spans"))
 
-    nothing = F.struct(F.lit(0), F.array()).cast("struct<length: bigint, spans: array<struct<start: bigint, end: bigint>>>")
-    return F.aggregate(messages, nothing, advance)["spans"]
+    state_type = "struct<length: bigint, spans: array<struct<start: bigint, end: bigint>>>"
+    return F.aggregate(messages, F.struct(F.lit(0), F.array()).cast(state_type), advance)["spans"]
 
 
 def _tokenize(dialogues: pa.ListArray, encoding: tiktoken.Encoding) -> pa.StructArray:
@@ -150,7 +153,7 @@ def _tokenize(dialogues: pa.ListArray, encoding: tiktoken.Encoding) -> pa.Struct
 
     @cache
     def encode(text: str) -> np.ndarray:
-        return np.array([token for part in _ENDLESS_RUN.split(text) for token in encoding.encode_ordinary(part)], np.int32)
+        return np.fromiter(chain.from_iterable(map(encoding.encode_ordinary, _ENDLESS_RUN.split(text))), np.int32)
 
     start, end = np.array([[encoding.n_vocab], [encoding.n_vocab + 1]], np.int32)
     stretches, learned = [], []

@@ -66,7 +66,7 @@ class SubspaceJoin:
         those of their own length. Repeated rows link with each other, and a cosine equal to the
         threshold links. Other columns are ignored.
         """
-        rows = embeddings.select(column(id_column).cast("bigint").alias("vec_id"), column(vector_column).alias("vector"))
+        rows = embeddings.select(column(id_column).cast("bigint"), column(vector_column)).toDF("vec_id", "vector")
         usable = F.coalesce(F.col("vec_id").isNotNull() & _has_direction(F.col("vector")), F.lit(False))
         points = self._points(rows.where(usable))
         found = freeze(self._range_join(points))

@@ -6,10 +6,12 @@
    one amid markup is lowered.
 3. Two-means clustering sets the page's own threshold. The lines above it are its dense lines.
 4. The content region is the element with the most dense text, along with its like-made siblings.
-   Taking whole elements keeps an article's headings and short first and last paragraphs.
+   Its dense lines are kept, and its sparse ones if they are running text, as headings and short
+   paragraphs are.
 """
 
 from collections import Counter
+from itertools import compress
 
 import numpy as np
 import pyarrow as pa
@@ -52,14 +54,19 @@ def extract_main_text(
 def main_text(html: str, smoothing: float = 1.0) -> str:
     """The article of one page."""
     lines, blocks = read_lines(html)
-    usable = ~(_furniture(lines, blocks) | _menus(lines))
+    furniture = _furniture(lines, blocks)
+    usable = ~(furniture | _menus(lines, furniture))
     if not usable.any():
         return ""
-    ratios = usable * np.array([(len(line.text) - line.link_chars) / max(line.tags, 1) for line in lines])
+    ratios = usable * np.array([max(len(line.text) - line.link_chars, 0) / max(line.tags, 1) for line in lines])
     smoothed = np.log1p(smooth(ratios, smoothing))
-    dense = usable & (smoothed >= min(two_means_threshold(smoothed), smoothed[usable].max()))
-    chosen = usable & _content_region(lines, blocks, dense, usable)
-    return "\n".join(lines[number].text for number in np.flatnonzero(chosen))
+    threshold = min(two_means_threshold(smoothed), smoothed[usable].max())
+    dense = list(compress(lines, usable & (smoothed >= threshold)))
+
+    headlines = {number for number, line in enumerate(lines) if line.block.tag == "h1" and usable[number]}
+    inside = compress(lines, usable & _content_region(lines, blocks, dense, headlines))
+    prose = {line.block.kind for line in dense}
+    return "\n".join(line.text for line in inside if line.block.tag != "div" or line.block.kind in prose)
 
 
 def smooth(values: np.ndarray, deviation: float) -> np.ndarray:
@@ -82,50 +89,61 @@ def two_means_threshold(values: np.ndarray) -> float:
 
 
 def _furniture(lines: list[Line], blocks: list[Element]) -> np.ndarray:
-    """Which lines lie in furniture. A marked element around the headline and most of the text is none."""
+    """Which lines lie in furniture. A marked element that wraps the headline and most of the text is none."""
     flags = np.zeros(len(lines), bool)
     before = np.cumsum([0, *(len(line.text) for line in lines)])
-    landmarks = np.array([block.first_line for block in blocks if block.tag in ("h1", "main")], int)
+    landmarks = [block.first_line for block in blocks if block.tag in ("h1", "main")]
+    landmarks = landmarks or [block.first_line for block in blocks if block.tag in ("article", "h2")][:1]
+
+    def wraps_page(block: Element) -> bool:
+        return (
+            block.tag not in ("aside", "footer", "header", "nav")
+            and 2 * (before[block.end_line] - before[block.first_line]) > before[-1]
+            and any(block.first_line <= line < block.end_line for line in landmarks)
+        )
+
     for block in blocks:
-        if block.furniture:
-            first, end = block.first_line, block.end_line
-            wraps = block.tag not in ("aside", "footer", "header", "nav") and 2 * (before[end] - before[first]) > before[-1]
-            if not (wraps and ((first <= landmarks) & (landmarks < end)).any()):
-                flags[first:end] = True
+        if block.furniture and not wraps_page(block):
+            flags[block.first_line : block.end_line] = True
     return flags
 
 
-def _menus(lines: list[Line]) -> np.ndarray:
-    """Which lines are rows or lists of links. A single link that stands alone is none."""
-    linked = np.array([False, *(line.link_chars > _LINK_SHARE * len(line.text) for line in lines), False])
-    return linked[1:-1] & (linked[:-2] | linked[2:] | np.array([line.links > 1 for line in lines], bool))
+def _menus(lines: list[Line], furniture: np.ndarray) -> np.ndarray:
+    """Which lines are rows, lists or boxes of links. A headline, or a paragraph of one link amid prose, is none."""
+    mostly_links = [line.block.tag != "h1" and line.link_chars > _LINK_SHARE * len(line.text) for line in lines]
+    boxed = np.array([line.links > 1 or line.block.tag not in TEXT_BLOCKS for line in lines], bool)
+    linked = np.concatenate([[False], np.array(mostly_links, bool) & ~furniture, [False]])
+    return linked[1:-1] & (linked[:-2] | linked[2:] | boxed)
 
 
-def _content_region(lines: list[Line], blocks: list[Element], dense: np.ndarray, usable: np.ndarray) -> np.ndarray:
-    """Which lines lie in the element with the most dense text, in its like, or in the headline above it."""
-    weights: Counter[Element] = Counter()
+def _containers(lines: list[Line], blocks: list[Element]) -> dict[Element, Element]:
+    """For each block, its article, or else the nearest block that is more than a paragraph or a list."""
     containers: dict[Element, Element] = {}
     for block in blocks:
-        holds_one_line = block.end_line - block.first_line == 1 and block.tag not in ("main", "section")
-        is_text = block.parent and (block.tag in TEXT_BLOCKS or holds_one_line and lines[block.first_line].block is block)
+        is_one_line = block.end_line - block.first_line == 1 and lines[block.first_line].block is block
+        is_text = block.tag in TEXT_BLOCKS or (is_one_line and block.tag not in ("", "main", "section"))
         containers[block] = block.article or (containers[block.parent.block] if is_text else block)
-    for number in np.flatnonzero(dense):
-        weights[containers[lines[number].block]] += len(lines[number].text)
+    return containers
+
 
-    headlines = {int(number) for number in np.flatnonzero(usable) if lines[number].block.tag == "h1"}
+def _content_region(lines: list[Line], blocks: list[Element], dense: list[Line], headlines: set[int]) -> np.ndarray:
+    """Which lines lie in the container with the most dense text, in its like, or in the headline above it."""
+    containers, weights = _containers(lines, blocks), Counter()
+    for line in dense:
+        weights[containers[line.block]] += len(line.text)
 
-    def headline_of(region: Element) -> set[int]:
-        return headlines.intersection(range(region.first_line - _HEADLINE_REACH, min(region.first_line + 2, region.end_line)))
+    def headline_of(region: Element) -> list[int]:
+        near_top = range(region.first_line - _HEADLINE_REACH, min(region.first_line + 2, region.end_line))
+        return list(headlines.intersection(near_top))
 
     def standing(region: Element) -> int:
         return weights[region] * _MARKED_WEIGHT ** ((region.tag == "article") + bool(headline_of(region)))
 
     main = max(weights, key=standing)
-    named = bool(main.classes) or main.tag == "section"
+    least_weight = 0 if main.classes or main.tag == "section" else _SIBLING_SHARE * weights[main]
     flags = np.zeros(len(lines), bool)
     for block in blocks:
-        alike = (block.parent, block.tag, block.classes) == (main.parent, main.tag, main.classes)
-        if alike and (named or weights[block] >= _SIBLING_SHARE * weights[main]):
+        if block.parent is main.parent and block.kind == main.kind and weights[block] >= least_weight:
             flags[block.first_line : block.end_line] = True
-            flags[list(headline_of(block))] = True
+            flags[headline_of(block)] = True
     return flags

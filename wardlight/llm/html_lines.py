@@ -40,6 +40,9 @@ _FURNITURE_WORDS = frozenset(
     "pager pagination popup promo related replies reply share sharing sidebar signup social sponsor "
     "sponsored subscribe toolbar widget".split()
 )
+
+# Words by which a header is known to be an article's own.
+_ARTICLE_WORDS = frozenset("article content entry post story".split())
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
@@ -59,6 +62,11 @@ class Element:
     block: "Element | None" = None
     article: "Element | None" = None
 
+    @property
+    def kind(self) -> tuple[str, str]:
+        """What the elements that a template made alike have in common."""
+        return self.tag, self.classes
+
 
 @dataclass(slots=True)
 class Line:
@@ -164,8 +172,8 @@ class _LineReader(HTMLParser):
         # A heading's id is usually made from its own words, and says nothing about its place.
         names = f"{attributes.get('class') or ''} {'' if tag[1:].isdigit() else attributes.get('id') or ''}"
         words = {tag, *map(str.lower, _NAME_WORD.findall(names))}
-        site_header = "header" in words and not (self._open["article"] or self._open["main"])
-        return site_header or not words.isdisjoint(_FURNITURE_WORDS)
+        in_article = self._open["article"] or self._open["main"] or words & _ARTICLE_WORDS
+        return ("header" in words and not in_article) or not words.isdisjoint(_FURNITURE_WORDS)
 
 
 def _is_hidden(attributes: dict[str, str | None]) -> bool:

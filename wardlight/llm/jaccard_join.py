@@ -17,7 +17,7 @@ from fractions import Fraction
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardlight.llm.arrays import changes, lists_of, owners, structs_of
@@ -100,6 +100,10 @@ class JaccardJoin:
             original = pc.equal(first_ids, rows["id"]).fill_null(False).to_numpy()
             return sets, first_ids, Signatures(sets, original, self._ratio)
 
+        def announce(rows: pa.Table, copies: pa.Table) -> tuple[np.ndarray, int]:
+            *_, signatures = sign(rows, copies)
+            return signatures.keys, 1
+
         def post(rows: pa.Table, copies: pa.Table, counts: pa.Table) -> tuple[np.ndarray, np.ndarray]:
             *_, signatures = sign(rows, copies)
             row, keys, probing = signatures.postings(counter.look_up(counts, signatures.keys))
@@ -113,7 +117,7 @@ class JaccardJoin:
             return {"id": rows["id"], "n_shingles": sets.sizes, "first_id": first_ids, "text": text, "roles": roles}
 
         copies = freeze(_later_copies(rows).withColumn("shard", shards.shard_of(F.col("id"))))
-        counts = counter.compute(shards, lambda rows, copies: (sign(rows, copies)[2].keys, 1), paired_counts, copies=copies)
+        counts = counter.compute(shards, announce, paired_counts, copies=copies)
         pivots = least_prober.compute(shards, post, copies=copies, counts=counts)
         return shards.apply(enrol, _PROBED, copies=copies, counts=counts, pivots=pivots)
 
@@ -181,7 +185,8 @@ def _roles(row: np.ndarray, pivot: np.ndarray, probing: np.ndarray, rows: int) -
 
 def _neighbourhoods(probed: DataFrame) -> DataFrame:
     """The members of each neighbourhood. One whose pivot probes under a lesser pivot is merged into that."""
-    roles = freeze(probed.select("id", F.greatest("n_shingles", F.lit(_LEAST_WEIGHT)).alias("weight"), F.inline("roles")))
+    weight = F.greatest("n_shingles", F.lit(_LEAST_WEIGHT))
+    roles = freeze(probed.select("id", weight.alias("weight"), F.inline("roles")))
     leaders = freeze(roles.where("left").groupBy("id").agg(F.min("pivot")).toDF("pivot", "group"))
     merged = roles.join(leaders, "pivot").groupBy("group", "id")
     return freeze(merged.agg(*(F.max(name).alias(name) for name in ("weight", "left", "right"))))
@@ -189,16 +194,18 @@ def _neighbourhoods(probed: DataFrame) -> DataFrame:
 
 def _open_pairs(members: DataFrame, known: DataFrame) -> DataFrame:
     """Regroup members so that each pair is still covered, unless both are in their group's main component."""
-    labelled = freeze(members.join(known, "id", "left").withColumn("component_id", F.coalesce("component_id", "id")))
+    component = F.coalesce("component_id", "id")
+    labelled = freeze(members.join(known, "id", "left").withColumn("component_id", component))
     sizes = labelled.groupBy("group", "component_id").count()
-    mains = sizes.groupBy("group").agg(F.max(F.struct("count", "component_id"))["component_id"].alias("main"))
-    stray, left, right = F.col("component_id") != F.col("main"), F.col("left"), F.col("right")
-    halves = [(left & stray, right), (left & ~stray, right & stray)]
-    regrouped = [
-        F.struct(F.struct("group", F.lit(half).alias("half")).alias("group"), probes.alias("left"), answers.alias("right"))
-        for half, (probes, answers) in enumerate(halves)
-    ]
-    return labelled.join(freeze(mains), "group").select("id", "weight", F.inline(F.array(*regrouped))).where(left | right)
+    mains = freeze(sizes.groupBy("group").agg(F.max_by("component_id", "count").alias("main")))
+
+    def half(number: int, left: Column, right: Column) -> Column:
+        group = F.struct("group", F.lit(number).alias("half"))
+        return F.struct(group.alias("group"), left.alias("left"), right.alias("right"))
+
+    stray, probes, indexed = F.col("component_id") != F.col("main"), F.col("left"), F.col("right")
+    halves = F.array(half(0, probes & stray, indexed), half(1, probes & ~stray, indexed & stray))
+    return labelled.join(mains, "group").select("id", "weight", F.inline(halves)).where("left OR right")
 
 
 def _intersection_sizes(sets: ShingleSets, left: np.ndarray, right: np.ndarray) -> np.ndarray:

@@ -52,7 +52,8 @@ class Mixture:
     max_sweeps: int = 60
 
     def __post_init__(self):
-        weights = [weight for target in self.targets.values() if isinstance(target, Mapping) for weight in target.values()]
+        listed = [target for target in self.targets.values() if isinstance(target, Mapping)]
+        weights = [weight for target in listed for weight in target.values()]
         if not self.targets or min(self.token_share, self.max_epochs, *weights) < 0:
             raise ValueError("a mixture needs a target, and no weight, share or rate may be negative")
 
@@ -99,7 +100,7 @@ class Mixture:
         """Add ``goals``: for each dimension, the tokens wanted of the cell's value in it."""
         tokens = F.col("tokens")
         present = [_marginal(name, tokens) for name in self.targets]
-        weights = [_weight(F.col("cell")[name], total, target) for (name, target), total in zip(self.targets.items(), present)]
+        weights = [_weight(name, target) for name, target in self.targets.items()]
         weighted = cells.withColumns({"goals": F.array(*weights), "present": F.array(*present)})
 
         # Each cell adds its part of a value's weight, so that the value counts once.
@@ -139,11 +140,9 @@ def with_mixing_columns(documents: DataFrame, topics: int = 8, *, text_column: s
     """
     words = unused_name(documents, "words")
     hashes = F.transform(words, lambda word: F.when(F.octet_length(word) >= _TOPIC_WORD_BYTES, F.xxhash64(word)))
-    return (
-        documents.withColumn(words, F.regexp_extract_all(F.coalesce(column(text_column), F.lit("")), F.lit(WORD), 0))
-        .withColumns({"n_tokens": F.size(words).cast("bigint"), "topic": F.pmod(F.array_min(hashes), F.lit(topics)).cast("int")})
-        .drop(words)
-    )
+    listed = documents.withColumn(words, F.regexp_extract_all(F.nvl(column(text_column), F.lit("")), F.lit(WORD), 0))
+    topic = F.pmod(F.array_min(hashes), F.lit(topics)).cast("int")
+    return listed.withColumns({"n_tokens": F.size(words).cast("bigint"), "topic": topic}).drop(words)
 
 
 def _marginal(name: str, amount: Column) -> Column:
@@ -151,9 +150,11 @@ def _marginal(name: str, amount: Column) -> Column:
     return F.sum(amount).over(Window.partitionBy(F.col("cell")[name]))
 
 
-def _weight(value: Column, present: Column, target: Tempered | Mapping[object, float]) -> Column:
+def _weight(name: str, target: Tempered | Mapping[object, float]) -> Column:
+    """The weight of the cell's value in a dimension, before the weights are scaled to sum to one."""
     if isinstance(target, Tempered):
-        return F.pow(present, F.lit(float(target.exponent)))
+        return F.pow(_marginal(name, F.col("tokens")), F.lit(float(target.exponent)))
+    value = F.col("cell")[name]
     pairs = [F.lit(part) for key, weight in target.items() if key is not None for part in (key, float(weight))]
     listed = F.try_element_at(F.create_map(*pairs), value) if pairs else F.lit(None)
     return F.when(value.isNull(), float(target.get(None, 0))).otherwise(F.coalesce(listed, F.lit(0.0)))

@@ -7,6 +7,7 @@ probability. The maximum tells whether a pattern occurs at all, and the mean how
 The network is fitted on a bounded sample. Scoring is one pass over the corpus, without a shuffle.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -131,7 +132,7 @@ class ByteNetwork:
         chunks[short] = np.where(np.arange(size) < texts.sizes[text[short], None], chunks[short], _PADDING)
         return chunks, counts
 
-    def _responses(self, chunks: np.ndarray):
+    def _responses(self, chunks: np.ndarray) -> Iterator[np.ndarray]:
         """For a few chunks at a time, each filter's response by chunk and position."""
         filters = self.weights["filters"]
         for first in range(0, len(chunks), _CHUNKS_AT_ONCE):

@@ -15,7 +15,17 @@ from fractions import Fraction
 
 import numpy as np
 
-from wardlight.llm.arrays import bounds_of, changes, count_between, mix, owners, ranges, row_codes, window_starts, windows_at
+from wardlight.llm.arrays import (
+    bounds_of,
+    changes,
+    count_between,
+    mix,
+    owners,
+    ranges,
+    row_codes,
+    window_starts,
+    windows_at,
+)
 from wardlight.llm.texts import Texts, Words
 
 # The lowest bit of a key tells a one-deletion neighbour from a whole subset.
