@@ -1,8 +1,9 @@
 """Helpers to build small tables and to compare results."""
 
 import math
-from collections.abc import Callable, Iterable, Mapping, Sequence
-from contextlib import AbstractContextManager
+import re
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from contextlib import AbstractContextManager, contextmanager
 from pathlib import Path
 
 import duckdb
@@ -69,6 +70,29 @@ def plan_of(table: DataFrame) -> str:
     return table._jdf.queryExecution().executedPlan().toString()
 
 
+@contextmanager
+def recorded_plans(spark: SparkSession) -> Iterator[list[str]]:
+    """Gives a list that, after the block, holds the physical plan of each query that ran in it."""
+    store, plans = spark._jsparkSession.sharedState().statusStore(), []
+
+    def latest(count: int) -> list:
+        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+        found = store.executionsList(max(0, store.executionsCount() - count), count)
+        return [found.apply(n) for n in range(found.size())]
+
+    before = max((query.executionId() for query in latest(1)), default=-1)
+    # Without adaptive execution, a description holds each step only once.
+    with configured(spark, "spark.sql.adaptive.enabled", "false"):
+        yield plans
+    plans += [query.physicalPlanDescription() for query in latest(100) if query.executionId() > before]
+
+
+def scanned_columns(plans: Iterable[str], table: str) -> list[list[str]]:
+    """The columns that each scan of a table reads in recorded plans."""
+    scans = re.findall(r"Location: (.*)\n(?:.+\n)*?ReadSchema: struct<(.*)>", "\n".join(plans))
+    return [re.findall(r"(\w+):", schema) for location, schema in scans if f"/{table}.parquet" in location]
+
+
 def configured(spark: SparkSession, name: str, value: str) -> AbstractContextManager:
     return temporary_settings(spark, {name: value})
 

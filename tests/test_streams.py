@@ -1,13 +1,16 @@
 """Streams reach the batch result whatever the batches, and across stops."""
 
 import os
+import re
 import shutil
+import time
+from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime
 
 import pyarrow.parquet as pq
 import pytest
 
-from tests.support import arrow_table, assert_same_rows, expected, rows_of
+from tests.support import arrow_table, assert_same_rows, expected, recorded_plans, rows_of
 from wardlight.plans import streams
 from wardlight.sources.files import Location
 from wardlight.sources.tables import REQUESTS
@@ -103,20 +106,68 @@ def test_earlier_cells_follow_a_change_of_the_dominant_type(spark, awkward_data,
     assert report_after("BRONX", "QUEENS") == [("borough", 3, 0, 0), ("unknown", 0, 0, 2)]
 
 
-@pytest.mark.parametrize("files", [1, 4])
-def test_a_table_is_replayed_in_several_batches(spark, awkward_data, requests, tmp_path, files):
-    data = tmp_path / "data"
-    shutil.copytree(awkward_data, data, ignore=shutil.ignore_patterns("service_requests*"))
-    spark.createDataFrame(requests).repartition(files).write.parquet(REQUESTS.path(str(data)))
-    for _ in range(2):
-        counts = streams.stream_heat_seasonality(spark, str(data), output=f"{tmp_path}/out")
-        assert_same_rows(counts, expected("heat_seasonality", awkward_data))
-    assert len(list(tmp_path.glob("out/results/*"))) == max(3, files)
-    assert (tmp_path / "out/replay").exists() == (files == 1)
-
+@pytest.fixture
+def table(awkward_data, tmp_path):
+    """The empty request folder of a data folder that has all other tables."""
+    shutil.copytree(awkward_data, tmp_path / "data", ignore=shutil.ignore_patterns("service_requests*"))
+    (tmp_path / "data/service_requests.parquet").mkdir()
+    return tmp_path / "data/service_requests.parquet"
+
+
+@pytest.mark.parametrize(("files", "batches"), [(1, 3), (2, 4), (4, 4)])
+def test_a_table_arrives_in_batches_and_may_grow(spark, awkward_data, requests, table, tmp_path, files, batches):
+    def run(job):
+        return job(spark, str(table.parent), output=f"{tmp_path}/{job.__name__}")
+
+    for part in range(files):
+        pq.write_table(requests[100 * part : 100 * (part + 1)], table / f"part [{part}].parquet")
+    with ThreadPoolExecutor() as pool:
+        list(pool.map(run, STREAMS))
+        assert len(list(tmp_path.glob("*/progress/commits/[0-9]"))) == batches * len(STREAMS)
+        pq.write_table(requests[100 * files :], table / "added.parquet")
+        results = list(pool.map(run, STREAMS))
+    for job, result in zip(STREAMS, results, strict=True):
+        assert_same_rows(result, expected(job.__name__, awkward_data))
+
+
+def test_a_file_that_changes_after_it_was_taken_in_is_an_error(spark, requests, table, tmp_path):
+    pq.write_table(requests[:5], table / "only.parquet")
+    streams.stream_reduced_requests(spark, str(table.parent), output=f"{tmp_path}/out")
+    pq.write_table(requests[:9], table / "only.parquet")
+    with pytest.raises(RuntimeError, match="only.parquet has changed"):
+        streams.stream_reduced_requests(spark, str(table.parent), output=f"{tmp_path}/out")
+
+
+def test_a_running_stream_picks_up_new_files_of_its_table(spark, awkward_data, requests, table, tmp_path):
+    def wait_for_batch(number):
+        deadline = time.monotonic() + 120
+        while not (tmp_path / f"out/progress/commits/{number}").exists() and time.monotonic() < deadline:
+            time.sleep(0.2)
 
-def test_keys_are_kept_on_disk_and_the_session_is_left_as_it_was(spark, awkward_data, tmp_path):
-    before = spark.conf.getAll
-    streams.stream_reduced_requests(spark, awkward_data, output=str(tmp_path))
-    assert "RocksDBStateStoreProvider" in (tmp_path / "progress/offsets/0").read_text()
-    assert spark.conf.getAll == before
+    job = streams.stream_heat_seasonality
+    pq.write_table(requests[:300], table / "first.parquet")
+    pq.write_table(requests[300:], table / "_hidden")
+    with ThreadPoolExecutor() as pool:
+        running = pool.submit(job, spark, str(table.parent), interval="1 second", output=f"{tmp_path}/out")
+        wait_for_batch(2)
+        (table / "_hidden").rename(table / "second.parquet")
+        wait_for_batch(5)
+        for query in spark.streams.active:
+            query.stop()
+    assert_same_rows(running.result(), expected(job.__name__, awkward_data))
+
+
+def test_copies_are_thinned_before_the_shuffle_and_old_keys_are_skipped_by_range(spark, awkward_data, inbox):
+    def plan_after(*keys):
+        inbox.deliver(arrow_table([{"unique_key": key} for key in keys], REQUESTS.schema))
+        with recorded_plans(spark) as plans:
+            stored = streams.stream_reduced_requests(spark, awkward_data, **inbox.options)
+        (write,) = (text for text in plans if "InsertIntoHadoopFsRelation" in text)
+        return write, [key for key, *_ in rows_of(stored)]
+
+    plan_after(1, 2)
+    plan_after(10, 12)
+    plan, keys = plan_after(*[11, 12] * 1000)
+    assert keys == [1, 2, 10, 11, 12]
+    assert re.search(r"Exchange.*\n.*WindowGroupLimit", plan) and not re.search("Python|Arrow|Pandas", plan)
+    assert "1_10_12/rows" in plan and "0_1_2/rows" not in plan

@@ -53,13 +53,11 @@ def lookup_join(
     """Inner- or left-join facts, of which any share may have one key, to a dimension.
 
     The dimension is broadcast only if it is within ``spark.sql.autoBroadcastJoinThreshold``.
-    Otherwise the join is salted, unless the facts are a stream, which cannot be examined ahead.
+    Otherwise the join is salted.
     """
     estimated_bytes = int(dimension._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
     if estimated_bytes <= _settings(dimension).autoBroadcastJoinThreshold():
         return facts.join(F.broadcast(dimension), list(keys), how)
-    if facts.isStreaming:
-        return facts.join(dimension, list(keys), how)
     return salted_join(facts, dimension, keys, how)
 
 

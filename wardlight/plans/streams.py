@@ -1,15 +1,16 @@
 """Jobs that keep results current as requests arrive.
 
-Each watches the folder ``arrivals`` for new Parquet files of requests or, without one, replays the
-request table in batches. It returns its result once it has caught up, or with an ``interval`` keeps
-running. Started again with the same ``output``, it goes on from where it stopped. The other
-tables are read once, when a run starts.
+Each watches the folder ``arrivals`` for new Parquet files of requests or, without one, takes in the
+request table and any files that it gains. It returns its result once it has caught up, or with an
+``interval`` keeps running. Started again with the same ``output``, it goes on from where it
+stopped. The other tables are read once, when a run starts.
 """
 
 from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from wardlight.functions.complaints import has_heat_in_capitals
 from wardlight.operators.boroughs import REDUCED_COLUMNS, reduce_requests
@@ -22,7 +23,6 @@ from wardlight.operators.buildings import (
     year_totals,
 )
 from wardlight.operators.city_rules import city_rules
-from wardlight.operators.partitioning import task_count
 from wardlight.operators.profiling import TALLY_KEYS, settle_tally, tally_verdicts
 from wardlight.operators.reports import validity_summary
 from wardlight.plans.buildings import clean_buildings
@@ -31,9 +31,9 @@ from wardlight.plans.seasons import count_heat_by_month
 from wardlight.sources.listings import state_zips
 from wardlight.sources.scratch import freeze, output_folder
 from wardlight.sources.tables import REQUEST_COLUMNS, REQUESTS
-from wardlight.streaming.arrivals import replay_table, watch_folder
+from wardlight.streaming.arrivals import Arrivals, FolderArrivals, TableArrivals
 from wardlight.streaming.totals import RunningReport
-from wardlight.streaming.unique_rows import append_stream, first_per_key
+from wardlight.streaming.unique_rows import UniqueRows
 
 
 def stream_reduced_requests(
@@ -45,12 +45,9 @@ def stream_reduced_requests(
     output: str | None = None,
 ) -> DataFrame:
     """Keep the reduced extract current, with repaired boroughs and each request stored once."""
-    folder = output_folder(spark, output)
+    folder, places = output_folder(spark, output), _places(spark, data_dir)
     requests = _requests(spark, data_dir, arrivals, folder, [*REDUCED_COLUMNS, "city"])
-    reduced = reduce_requests(requests, _places(spark, data_dir))
-    # Only for a replay is it known how large the state will grow.
-    state_partitions = None if arrivals else task_count(REQUESTS.read(spark, data_dir))
-    return append_stream(first_per_key(reduced, "unique_key"), folder, interval, state_partitions)
+    return UniqueRows(requests, folder, "unique_key", partial(reduce_requests, places=places)).run(interval)
 
 
 def stream_validity_counts(
@@ -129,8 +126,10 @@ def _places(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _requests(
     spark: SparkSession, data_dir: str, arrivals: str | None, folder: str, columns: Sequence[str]
-) -> DataFrame:
+) -> Arrivals:
     """The stream of requests. Spark cannot prune a batch's columns later, so they are named here."""
     if arrivals:
-        return watch_folder(spark, arrivals, REQUESTS.schema).select(*columns)
-    return replay_table(spark, REQUESTS.path(data_dir), REQUESTS.schema, columns, f"{folder}/replay")
+        declared = StructType.fromDDL(REQUESTS.schema)
+        return FolderArrivals(spark, arrivals, StructType([declared[name] for name in columns]))
+    schema = REQUESTS.read(spark, data_dir).select(*columns).schema
+    return TableArrivals(spark, REQUESTS.path(data_dir), schema, f"{folder}/ledger")

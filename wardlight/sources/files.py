@@ -1,8 +1,9 @@
 """Folder operations on whatever storage the session can reach, through Hadoop's file system API."""
 
+import re
 from contextlib import closing
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -18,6 +19,15 @@ class Location:
         """Whether there is a file or folder here."""
         return self._store.exists(self._path)
 
+    def is_folder(self) -> bool:
+        """Whether there is a folder here."""
+        return self.exists() and self._store.getFileStatus(self._path).isDirectory()
+
+    def first_bytes(self, count: int) -> bytes:
+        """The start of this file."""
+        with closing(self._store.open(self._path)) as stream:
+            return bytes(stream.readNBytes(count))
+
     def names(self) -> list[str]:
         """The sorted names in this folder; none if it does not exist."""
         if not self.exists():
@@ -58,8 +68,17 @@ class OwnFolder(Location):
         self._store.deleteOnExit(self._path)
 
 
+def list_files(spark: SparkSession, *paths: str) -> DataFrame:
+    """``(path, length, modificationTime)`` of all files under the paths that are neither hidden nor empty."""
+    return spark.read.load(list(paths), format="binaryFile", recursiveFileLookup=True).drop("content")
+
+
+def literal_path(path: str) -> str:
+    """Spell a path so that Spark's readers do not take it for a pattern."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
 def fingerprint(spark: SparkSession, *paths: str) -> str:
     """A short digest of the names, sizes and change times of all files under the paths."""
-    files = spark.read.load(list(paths), format="binaryFile", recursiveFileLookup=True)
     digest = F.bit_xor(F.xxhash64("path", "length", "modificationTime"))
-    return files.agg(F.lower(F.hex(F.coalesce(digest, F.lit(0))))).first()[0]
+    return list_files(spark, *paths).agg(F.lower(F.hex(F.coalesce(digest, F.lit(0))))).first()[0]

@@ -46,6 +46,10 @@ class VersionedFolder:
         committed = (each for each in reversed(self._versions()) if self._marker(each).exists())
         return next(committed, None)
 
+    def committed(self, wanted: Callable[[Version], bool] = lambda version: True) -> list[Version]:
+        """The committed versions, or only the wanted ones among them, oldest first."""
+        return [each for each in self._versions() if wanted(each) and self._marker(each).exists()]
+
     def commit(self, label: str, write: Callable[[str], object]) -> Version:
         """Let ``write`` fill a new, empty folder, and put that in force if it succeeds."""
         number = max((version.number for version in self._versions()), default=0) + 1

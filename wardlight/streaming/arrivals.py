@@ -1,58 +1,138 @@
 """Streams of rows that arrive as Parquet files, and the way in which such streams are run."""
 
+import json
 import math
-from collections.abc import Sequence
+import uuid
+from abc import ABC, abstractmethod
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
-from wardlight.operators.partitioning import file_count, task_count
-from wardlight.sources.versions import VersionedFolder
+from wardlight.sources.files import Location, list_files, literal_path
+from wardlight.sources.versions import Version, VersionedFolder
 
 # The most files in one batch, so that a backlog is worked off, and committed, in steps.
 FILES_PER_BATCH = 10_000
 
+# The fewest batches in which a table's new files arrive.
+LEAST_BATCHES = 3
+
 # By default Spark silently skips a file that is a week older than the newest one it has seen.
 _ANY_AGE = "36500d"
 
+_LEDGER = "path string, length bigint, modificationTime timestamp, slice int, slices int, batch bigint"
+
+
+class Arrivals(ABC):
+    """A stream of rows with a declared schema, which is handed on batch by batch."""
+
+    def __init__(self, spark: SparkSession, path: str, schema: StructType):
+        self.spark, self.path, self.schema = spark, path, schema
+
+    def run(self, take: Callable[[DataFrame, int], None], progress_folder: str, interval: str | None) -> None:
+        """Go on from the saved progress until caught up, or for good with an ``interval`` like ``5 minutes``."""
+        self._look_for_more()
+        trigger = {"processingTime": interval} if interval else {"availableNow": True}
+        writer = self._stream().writeStream.foreachBatch(lambda batch, number: take(self._rows(batch), number))
+        query = writer.option("checkpointLocation", progress_folder).trigger(**trigger).start()
+        try:
+            pause = interval and self._seconds(interval)
+            while pause and not query.awaitTermination(pause):
+                self._look_for_more()
+            query.awaitTermination()
+        finally:
+            query.stop()
+
+    @abstractmethod
+    def _stream(self) -> DataFrame:
+        """The streaming table whose progress Spark tracks."""
+
+    def _rows(self, batch: DataFrame) -> DataFrame:
+        """The rows that a batch of that table stands for."""
+        return batch
+
+    def _look_for_more(self) -> None:
+        """Make new input known to that table, if Spark does not find it by itself."""
+
+    def _reader(self, files_per_batch: int) -> DataStreamReader:
+        return self.spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge=_ANY_AGE)
+
+    def _seconds(self, interval: str) -> int:
+        later = self.spark.sql("SELECT unix_seconds(timestamp_seconds(0) + CAST(? AS INTERVAL))", [interval])
+        return max(1, later.first()[0])
 
-def watch_folder(
-    spark: SparkSession, path: str, schema: StructType | str, files_per_batch: int = FILES_PER_BATCH
-) -> DataFrame:
+
+class FolderArrivals(Arrivals):
     """The rows of the Parquet files that are in a folder or will be put there."""
-    reader = spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge=_ANY_AGE)
-    return reader.schema(schema).parquet(path)
+
+    def _stream(self) -> DataFrame:
+        return self._reader(FILES_PER_BATCH).schema(self.schema).parquet(self.path)
 
 
-def replay_table(
-    spark: SparkSession, path: str, schema: str, columns: Sequence[str], folder: str, batches: int = 3
-) -> DataFrame:
-    """Columns of a finished table as a stream of about ``batches`` batches, for a backfill.
+class TableArrivals(Arrivals):
+    """A Parquet table of one file or many, read where it lies, with the files that it gains later.
 
-    A table with enough files is streamed where it lies. A smaller one is split once into
-    ``folder``, and a restart finds that same copy.
+    New files are entered in the ``ledger`` at each start and once per interval, and shared out among
+    several batches; a few files are sliced by row number for that. Each batch gets a small ticket
+    file, and the tickets are what Spark streams. A file that changes or goes after its entry is an
+    error, since its rows cannot be taken back.
     """
-    table = spark.read.schema(schema).parquet(path).select(*columns)
-    copies = VersionedFolder(spark, folder)
-    files = file_count(table)
-    if files >= batches and not copies.latest():
-        return watch_folder(spark, path, table.schema, min(files // batches, FILES_PER_BATCH))
-    files_per_batch = math.ceil(task_count(table) / batches)
-    split = table.repartition(batches * files_per_batch)
-    copy = copies.ensure("split", lambda target: split.write.parquet(f"{target}/rows"))
-    return watch_folder(spark, f"{copy.path}/rows", table.schema, files_per_batch)
-
-
-def start_stream(writer: DataStreamWriter, progress_folder: str, interval: str | None) -> StreamingQuery:
-    """Go on from the saved progress until caught up, or for good with an ``interval`` like ``5 minutes``."""
-    trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    return writer.option("checkpointLocation", progress_folder).trigger(**trigger).start()
-
-
-def wait_for(query: StreamingQuery) -> None:
-    """Wait until the stream ends, and stop it if the wait is interrupted."""
-    try:
-        query.awaitTermination()
-    finally:
-        query.stop()
+
+    def __init__(self, spark: SparkSession, path: str, schema: StructType, ledger: str):
+        super().__init__(spark, path, schema)
+        self._entries = VersionedFolder(spark, f"{ledger}/files")
+        self._tickets = Location(spark, f"{ledger}/tickets")
+        self._entry_by_number: dict[int, Version] = {}
+
+    def _stream(self) -> DataFrame:
+        return self._reader(1).schema("entry int, batch bigint").json(self._tickets.path)
+
+    def _rows(self, batch: DataFrame) -> DataFrame:
+        (ticket,) = batch.collect()
+        entry = self._read([self._entry_by_number[ticket.entry]])
+        files = entry.where(F.col("batch") == ticket.batch).collect()
+        reader = self.spark.read.schema(self.schema)
+        if Location(self.spark, self.path).is_folder():
+            reader = reader.option("basePath", self.path)
+        rows = reader.parquet(*(literal_path(file.path) for file in files))
+        return rows.where(F.col("_metadata.row_index") % files[0].slices == files[0].slice)
+
+    def _look_for_more(self) -> None:
+        entries, new = self._entries.committed(), list_files(self.spark, self.path)
+        if entries:
+            known = self._read(entries)
+            if changed := known.join(new, new.columns, "left_anti").first():
+                raise RuntimeError(f"{changed.path} has changed or gone since it was taken in; use a new output")
+            new = new.join(known, "path", "left_anti")
+        if count := new.count():
+            entries.append(self._enter(new, count))
+        self._entry_by_number = {entry.number: entry for entry in entries}
+        self._issue_tickets(entries)
+
+    def _enter(self, files: DataFrame, count: int) -> Version:
+        """Commit the files with their batches, under the number of batches as the label."""
+        slices = math.ceil(LEAST_BATCHES / count)
+        per_batch = min(max(count // LEAST_BATCHES, 1), FILES_PER_BATCH)
+        place = F.row_number().over(Window.orderBy("path", "slice")) - 1
+        sliced = files.withColumn("slice", F.explode(F.lit(list(range(slices)))))
+        entry = sliced.withColumns({"slices": F.lit(slices), "batch": F.floor(place / per_batch)})
+        batches = math.ceil(count * slices / per_batch)
+        return self._entries.commit(str(batches), lambda path: entry.write.parquet(f"{path}/rows"))
+
+    def _issue_tickets(self, entries: Sequence[Version]) -> None:
+        """Write the tickets that are missing, each under a hidden name until it is complete."""
+        if not self._tickets.exists():
+            self._tickets.make_folder()
+        issued = set(self._tickets.names())
+        for entry in entries:
+            for batch in range(int(entry.label)):
+                if (name := f"{entry.number:06d}-{batch:06d}.json") not in issued:
+                    draft = Location(self.spark, f"{self._tickets.path}/_{uuid.uuid4().hex}")
+                    draft.make_file(json.dumps({"entry": entry.number, "batch": batch}))
+                    draft.move_to(Location(self.spark, f"{self._tickets.path}/{name}"))
+
+    def _read(self, entries: Sequence[Version]) -> DataFrame:
+        return self.spark.read.schema(_LEDGER).parquet(*(f"{entry.path}/rows" for entry in entries))

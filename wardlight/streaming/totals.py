@@ -5,10 +5,9 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardlight.sources.files import Location
 from wardlight.sources.tables import store_table
-from wardlight.sources.versions import VersionedFolder
-from wardlight.streaming.arrivals import start_stream, wait_for
+from wardlight.streaming.arrivals import Arrivals
+from wardlight.streaming.commits import StreamedResult
 
 Transform = Callable[[DataFrame], DataFrame]
 
@@ -16,60 +15,39 @@ Transform = Callable[[DataFrame], DataFrame]
 _RETAINED_VERSIONS = 20
 
 
-class RunningReport:
+class RunningReport(StreamedResult):
     """Count each batch of a stream, add the counts to stored totals, and report on the totals.
 
     ``count`` is any batch transformation that gives the ``keys`` and further columns that add up
     over batches. ``report`` turns the totals into the result; without it they are the result.
 
-    Totals and report are committed together under the batch's number. A batch that Spark repeats
-    after a stop is recognised by it, so every row counts exactly once. No row is ever too late,
-    and all that is kept between batches is one row per key.
+    Totals and report are committed together, so every row counts exactly once. No row is ever too
+    late, and all that is kept between batches is one row per key.
     """
 
     def __init__(
         self,
-        stream: DataFrame,
+        arrivals: Arrivals,
         folder: str,
         keys: Sequence[str],
         count: Transform,
         report: Transform | None = None,
     ):
-        self._spark = stream.sparkSession
-        self._stream = stream
-        self._folder = folder
+        super().__init__(arrivals, folder, _RETAINED_VERSIONS)
         self._keys = keys
         self._count = count
         self._report = report
-        self._versions = VersionedFolder(self._spark, f"{folder}/results", _RETAINED_VERSIONS)
-
-    def run(self, interval: str | None = None) -> DataFrame:
-        """Take in what has arrived since the last run, and return the report."""
-        progress = Location(self._spark, f"{self._folder}/progress")
-        if self._versions.latest() and not progress.exists():
-            raise RuntimeError(f"{self._folder} has totals but has lost its progress; use a new folder")
-        writer = self._stream.writeStream.foreachBatch(self.add_batch)
-        wait_for(start_stream(writer, progress.path, interval))
-        return self.current()
 
     def current(self) -> DataFrame:
         """The report as of the last committed batch."""
         latest = self._versions.latest()
         if latest:
             return self._spark.read.parquet(f"{latest.path}/{'report' if self._report else 'totals'}")
-        nothing = self._count(self._spark.createDataFrame([], self._stream.schema))
+        nothing = self._count(self._no_rows())
         return self._report(nothing) if self._report else nothing
 
-    def add_batch(self, batch: DataFrame, batch_no: int) -> None:
-        """Commit the totals and the report that include this batch, unless they already do."""
-        latest = self._versions.latest()
-        expected = int(latest.label) + 1 if latest else 0
-        if batch_no == expected - 1:
-            return
-        if batch_no != expected:
-            raise RuntimeError(f"{self._folder} expects batch {expected}, but its progress is at {batch_no}")
-
-        totals = self._count(batch)
+    def _commit(self, batch: DataFrame, batch_no: int) -> None:
+        totals, latest = self._count(batch), self._versions.latest()
         if latest:
             before = batch.sparkSession.read.schema(totals.schema).parquet(f"{latest.path}/totals")
             sums = [F.sum(name).alias(name) for name in totals.columns if name not in self._keys]

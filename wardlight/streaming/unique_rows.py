@@ -1,54 +1,52 @@
 """A table to which a stream appends each key once."""
 
-from collections.abc import Iterator
+from collections.abc import Sequence
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from wardlight.session import temporary_settings
-from wardlight.streaming.arrivals import start_stream, wait_for
+from wardlight.operators.extracts import one_row_per_key
+from wardlight.sources.versions import Version
+from wardlight.streaming.arrivals import Arrivals
+from wardlight.streaming.commits import StreamedResult
+from wardlight.streaming.totals import Transform
 
-# A copy may come at any time, so the keys are kept for good: on disk, and saved incrementally.
-_STATE_ON_DISK = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    # Keeping a count of the keys, which serves only as a metric, would cost a second lookup per row.
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-}
 
+class UniqueRows(StreamedResult):
+    """Append the rows, after ``prepare``, whose whole-number ``key`` has not come before, however long ago.
 
-def first_per_key(stream: DataFrame, key: str) -> DataFrame:
-    """Drop every row whose non-null key has come before, however long ago. Only keys are kept.
-
-    Spark sends all rows of a key to one task for this. Copies are therefore thinned out where they
-    are read, so that a flood of copies of one row cannot swamp that task.
+    The table is all its committed versions together, and is itself the only state. Each version's
+    label gives its range of keys. A batch is checked against the versions that overlap its own
+    range, and reads only their keys. So where keys mostly ascend, a batch's cost does not grow with
+    the table. Copies are thinned where they are read, so a flood of them cannot swamp a task.
     """
 
-    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            _, firsts = np.unique(batch[key].to_numpy(zero_copy_only=False), return_index=True)
-            yield batch.take(firsts)
+    def __init__(self, arrivals: Arrivals, folder: str, key: str, prepare: Transform):
+        super().__init__(arrivals, folder)
+        self._key = key
+        self._prepare = prepare
 
-    return stream.mapInArrow(thin, stream.schema).dropDuplicates([key])
+    def current(self) -> DataFrame:
+        """The rows of all committed batches."""
+        versions = self._versions.committed()
+        return self._read(versions) if versions else self._prepare(self._no_rows())
 
+    def new_rows(self, batch: DataFrame, low: int, high: int) -> DataFrame:
+        """One prepared row for each key of the batch, from ``low`` to ``high``, that the table lacks."""
 
-def append_stream(
-    stream: DataFrame, folder: str, interval: str | None = None, state_partitions: int | None = None
-) -> DataFrame:
-    """Append the stream to the table ``rows`` in the folder, exactly once, and return that table.
+        def overlaps(version: Version) -> bool:
+            _, first, last = map(int, version.label.split("_"))
+            return first <= high and low <= last
 
-    The first run fixes the number of ``state_partitions``, by default the session's shuffle partitions.
-    """
-    spark, table = stream.sparkSession, f"{folder}/rows"
-    settings = dict(_STATE_ON_DISK)
-    if state_partitions:
-        settings["spark.sql.shuffle.partitions"] = str(state_partitions)
-    writer = stream.writeStream.format("parquet").option("path", table)
-    # A stream copies the session's settings when it starts.
-    with temporary_settings(spark, settings):
-        query = start_stream(writer, f"{folder}/progress", interval)
-    wait_for(query)
-    return spark.read.schema(stream.schema).parquet(table)
+        rows = one_row_per_key(self._prepare(batch), self._key, F.col(self._key))
+        if versions := self._versions.committed(overlaps):
+            rows = rows.join(self._read(versions).where(F.col(self._key).between(low, high)), self._key, "left_anti")
+        return rows
+
+    def _commit(self, batch: DataFrame, batch_no: int) -> None:
+        low, high = (key or 0 for key in batch.agg(F.min(self._key), F.max(self._key)).first())
+        rows = self.new_rows(batch, low, high)
+        self._versions.commit(f"{batch_no}_{low}_{high}", lambda path: rows.write.parquet(f"{path}/rows"))
+
+    def _read(self, versions: Sequence[Version]) -> DataFrame:
+        return self._spark.read.parquet(*(f"{version.path}/rows" for version in versions))
