@@ -84,11 +84,19 @@ def test_null_and_repeated_members_fail_nothing(spark):
     assert census.column_labels(answers).isEmpty()
 
 
+def test_the_search_for_an_outline_goes_past_newer_broken_answers(spark):
+    oldest, usable, newest = (answer({"a": (name, 0)}) for name in ("Oldest", "Usable", "Newest"))
+    bodies = [(-(2**63), oldest), (5, usable), (70_000, newest[:-1]), (2**63 - 1, EMPTY)]
+    saved = frame(spark, bodies, "response_id bigint, body_text string")
+    assert rows_of(census.labels_of_tables(saved, ["T", "absent"])) == [("T", "a", 0, "Usable", "Usable")]
+
+
 def test_a_wide_table_takes_everything_from_the_newest_answer(spark):
     old = answer({"a": ("Old", 0)}, {"estimate": {"a": 1, "b": 1, "c": 1, "d": 1}})
     outline = {"d": ("Gas", 1), "a": ("All homes:", 0), "b": ("$1.50", 1), "c": ("Gas", 1)}
     new = answer(outline, {"estimate": {"a": 9, "b": None, "d": 4}})
-    table = census.wide_table(parse_responses(responses(spark, old, new)), "T")
+    answers = parse_responses(responses(spark, old, new))
+    table = census.wide_table(census.newest_figures(answers), census.column_labels(answers))
     assert list(table.first().asDict().items()) == [
         ("geoid", "1US02"),
         ("zip_loc_code", "02"),

@@ -1,7 +1,9 @@
 """The command line on a user's own files. The files here are made up for the tests."""
 
 import json
+import math
 import os
+from datetime import datetime
 
 import pytest
 
@@ -82,13 +84,61 @@ def test_a_file_read_in_many_splits_keeps_its_order(spark, run, files):
     path = files / "long.csv"
     path.write_text("n\n" + "".join(f"{n}\n" for n in range(5_000)))
     with configured(spark, "spark.sql.files.maxPartitionBytes", "1k"):
-        cells = run("profile", path, "n", "--zips", files / "zips.txt")
+        cells = run("profile", path, "n", "--zips", files / "zips.txt", "--output", files / "out")
         assert rows_of(cells.select("id", "value")) == [(n, str(n)) for n in range(5_000)]
         assert [text for _, text in rows_of(read_lines(spark, str(path)))] == path.read_text().split()
 
 
+@pytest.mark.parametrize("order", [(), ("--order-by", "same")])
+def test_profile_and_trace_agree_on_unequal_files_whatever_the_splits(spark, run, files, order):
+    (files / "parts").mkdir()
+    for name, numbers in (("a", range(700)), ("b", range(700, 3000))):
+        (files / f"parts/{name}.csv").write_text("n,same\n" + "".join(f"{n},x\n" for n in numbers))
+    for size in ("3k", "128m"):
+        with configured(spark, "spark.sql.files.maxPartitionBytes", size):
+            cells = run("profile", files / "parts", "n", *order, "--output", files / size)
+            assert rows_of(cells.select("id", "value")) == [(n, str(n)) for n in range(3000)]
+            assert rows_of(run("trace", files / "parts", 5, 2900, *order)) == [(5, "5", "x"), (2900, "2900", "x")]
+
+
+def test_a_typed_table_is_stored_and_can_be_profiled_without_a_zip_list(run, files, caplog):
+    (files / "raw.csv").write_text("Incident Zip,n,x.y,at\n00501, 1_0,-nan,1/2/2010 3:04:05 PM\n10001,N/A,2,\n")
+    typed = run("load_typed", files / "raw.csv", "--output", files / "typed")
+    assert [kind for _, kind in typed.dtypes] == ["string", "bigint", "double", "timestamp_ntz"]
+    nan = pytest.approx(math.nan, nan_ok=True)
+    assert rows_of(typed) == [("00501", 10, nan, datetime(2010, 1, 2, 15, 4, 5)), ("10001", None, 2.0, None)]
+    cells = run("profile", files / "typed/inferred", "Incident Zip", "--output", files / "out")
+    assert [row[2:] for row in rows_of(cells)] == [("00501", "int", "zip", "n/a"), ("10001", "int", "zip", "n/a")]
+    assert "not judged" in caplog.text
+
+
+def test_a_file_of_an_unknown_format_is_refused(spark, run, files):
+    spark.range(3).write.orc(f"{files}/other")
+    with pytest.raises(ValueError, match="name the file format"):
+        run("profile", files / "other")
+
+
+@pytest.mark.parametrize(("options", "kept", "rejected"), [((), 2, 6), (("--line-breaks",), 3, 4)])
+def test_ingest_counts_broken_lines_and_keys_and_sets_them_aside(spark, run, files, options, kept, rejected):
+    broken = ["8,cut short", "9" + "," * 52, "x10" + "," * 51, "," * 51, '11,"two\nlines"' + "," * 50]
+    (files / "dirty.csv").write_text("\n".join([(files / "requests.csv").read_text(), *broken]))
+    counts = run("ingest", files / "data", "--requests", files / "dirty.csv", *options)
+    assert rows_of(counts) == [("rejected/service_requests", rejected), ("service_requests", kept)]
+    aside = spark.read.parquet(f"{files}/data/rejected/service_requests").where("source_file LIKE '%dirty.csv'")
+    assert {row.line_text for row in aside.collect()} >= set(broken[:4])
+
+
+def test_a_command_that_stores_needs_an_output_folder(run, files, capsys):
+    with pytest.raises(SystemExit):
+        run("load_typed_requests", files)
+    assert "--output" in capsys.readouterr().err
+    with pytest.raises(ValueError, match="output"):
+        run("profile", files / "requests.csv", ":all")
+
+
 def test_building_age_from_files(run, files):
-    rates = run("building_age", *(files / n for n in ("requests.csv", "places.csv", "QN.csv", "BX.csv")))
+    inputs = (files / name for name in ("requests.csv", "places.csv", "QN.csv", "BX.csv"))
+    rates = run("building_age", *inputs, "--output", files / "out")
     assert rows_of(rates) == [(1920, 2, 1, 0.5)]
 
 
@@ -120,8 +170,9 @@ def test_ingested_files_serve_the_jobs(spark, run, files):
     for table in TABLES:
         assert spark.read.parquet(table.path(data)).dtypes == table.read(spark, data).dtypes
     assert rows_of(run("heat_vs_income", data)) == [("00501", 51000.0, 8, 2, 0.25)]
-    assert rows_of(run("census_income_table", data)) == [("86000US00501", "00501", 2.0, 1)]
-    assert run("append_request_extracts", data).count() == 4
+    output = ("--output", files / "out")
+    assert rows_of(run("census_income_table", data, *output)) == [("86000US00501", "00501", 2.0, 1)]
+    assert run("append_request_extracts", data, *output).count() == 4
 
 
 def test_job_parameters_become_options(run, small_data, tmp_path):

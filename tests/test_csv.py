@@ -6,8 +6,9 @@ from itertools import product
 import pytest
 from pyspark.errors import AnalysisException
 
-from tests.support import frame, in_order, lines, rows_of, texts
+from tests.support import frame, in_order, lines, rows_of, texts, write_data
 from wardlight.plans.lookups import load_building_files, read_building_folders
+from wardlight.plans.profiles import profile_standalone_csv
 from wardlight.sources.csv_files import store_csv, write_csv, write_csv_file
 from wardlight.sources.csv_lines import CsvLines
 
@@ -46,7 +47,7 @@ def test_empty_text_can_be_read_as_null(spark, tmp_path):
 
 @pytest.mark.parametrize("values", [[], VALUES])
 def test_a_single_file_has_one_header_and_suits_other_tools(spark, tmp_path, values):
-    write_csv_file(texts(spark, values).repartition(5), f"{tmp_path}/one.csv")
+    write_csv_file(texts(spark, values).repartition(5), f"{tmp_path}/one.csv", ["n"])
     with open(tmp_path / "one.csv", newline="", encoding="utf-8") as file:
         assert list(csv.reader(file)) == [["n", "text"], *([str(n), v or ""] for n, v in enumerate(values))]
     assert [path.name for path in tmp_path.glob("[!.]*")] == ["one.csv"]
@@ -79,6 +80,21 @@ def test_headers_and_empty_lines_are_neither_records_nor_malformed(spark):
     assert rows_of(export.header_fields()) == [(1, "A", "A"), (2, "b", "b")]
 
 
+def test_a_csv_is_profiled_on_its_own_under_its_header_names(spark, tmp_path, caplog):
+    archive = [(9, '0,"a,b"'), (1, " Zip ,Zip"), (4, "00501,"), (5, "1,2,3"), (6, " Zip ,Zip"), (7, "x,bronx")]
+    cells = profile_standalone_csv(spark, write_data(tmp_path, archive_lines=archive), output=f"{tmp_path}/out")
+    assert rows_of(cells) == [
+        (0, 1, "Zip", "00501", "int", "zip", "n/a"),
+        (0, 2, "Zip", None, "string", "undeterminable", "n/a"),
+        (1, 1, "Zip", "x", "string", "unknown", "n/a"),
+        (1, 2, "Zip", "bronx", "string", "borough", "valid"),
+        (2, 1, "Zip", "0", "int", "undeterminable", "n/a"),
+        (2, 2, "Zip", "a,b", "string", "address_name", "valid"),
+    ]
+    assert rows_of(spark.read.parquet(f"{tmp_path}/out/malformed")) == [(5, "1,2,3")]
+    assert "Set 1 lines aside" in caplog.text and "not judged" in caplog.text
+
+
 def test_a_lot_file_with_another_header_is_refused(spark, small_data, tmp_path):
     load_building_files(spark, small_data, output=str(tmp_path))
     part = next(tmp_path.glob("tax_lots/*/*.csv"))

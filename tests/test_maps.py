@@ -136,7 +136,7 @@ def test_monthly_maps(spark, data_dir, topic):
 
 def test_surfaces_without_a_bandwidth_have_no_rows_but_stretch_the_grid(spark):
     points = np.array([[1, 1], [2, 3], [4, 2], [9, 9], [0, 1], [0, 2]], dtype=float)
-    nodes = kernel_density(point_frame(spark, points, [0, 0, 0, 1, 2, 2])).toPandas()
+    nodes = kernel_density(point_frame(spark, points, [0, 0, 0, 1, 2, 2]), range(3)).toPandas()
     assert set(nodes["surface"]) == {0}
     np.testing.assert_allclose(grid_of(nodes, "density"), direct_density(points[:3], points), 1e-9)
 

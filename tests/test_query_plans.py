@@ -4,7 +4,7 @@ import re
 
 import pytest
 
-from tests.support import configured, plan_of
+from tests.support import configured, plan_of, recorded_plans, scanned_columns
 from wardlight.catalog import jobs
 
 
@@ -31,6 +31,10 @@ def request_scans(text):
         "approx_distinct_per_column",
         "approx_frequent_values",
         "requests_by_hour",
+        "validate_date_order",
+        "validate_street_in_address",
+        "validate_state_plane",
+        "repair_zips",
     ],
 )
 def test_reports_on_all_columns_scan_once_and_stay_in_the_jvm(spark, small_data, name):
@@ -58,6 +62,7 @@ def test_only_the_needed_columns_are_read(spark, small_data, name, columns):
     [
         ("clean_heat_complaints", "StringContains(complaint_type,HEAT)"),
         ("heating_by_day_of_year", "EqualTo(complaint_type,HEATING)"),
+        ("lookup_requests", "In(unique_key"),
         ("preview_requests_of_year", "LessThanOrEqual(unique_key"),
     ],
 )
@@ -72,6 +77,30 @@ def test_each_side_of_the_address_join_is_shuffled_once(spark, small_data, name)
     assert sum("address" in keys for keys in shuffles) == 2
 
 
+def run(spark, data_dir, name):
+    with recorded_plans(spark) as plans:
+        jobs()[name](spark, data_dir)
+    return plans
+
+
+def test_the_profile_takes_its_range_bounds_from_the_key_alone(spark, small_data):
+    keys, everything = scanned_columns(run(spark, small_data, "profile_all_columns"), "service_requests")
+    assert keys == ["unique_key"] and len(everything) == 52
+
+
+def test_the_quality_run_types_each_cell_twice(spark, small_data):
+    assert sum("infinity|inf|nan" in text for text in run(spark, small_data, "profile_and_report_extracts")) == 2
+
+
+@pytest.mark.parametrize("name", ["quarantine_invalid_requests", "validate_category_nesting", "complaint_trends"])
+def test_jobs_with_several_uses_of_the_requests_scan_them_once(spark, small_data, name):
+    assert len(scanned_columns(run(spark, small_data, name), "service_requests")) == 1
+
+
+def test_an_upsert_checks_each_archive_line_once(spark, small_data):
+    assert sum(text.count("{51}") for text in run(spark, small_data, "upsert_request_extracts")) == 1
+
+
 def test_tables_of_names_are_folded_into_constants(spark, small_data):
     assert "from_json" not in plan(spark, small_data, "value_semantic_types")
 

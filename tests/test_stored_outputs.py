@@ -7,12 +7,12 @@ from unittest.mock import Mock
 
 import pytest
 
-from tests.support import assert_same_rows, expected, frame, rows_of, write_data
+from tests.support import assert_same_rows, configured, expected, frame, rows_of, write_data
 from wardlight.operators.extracts import FieldMismatch, append_by_name
 from wardlight.plans import extracts, profiles
 from wardlight.plans.buildings import complaints_vs_building_age
 from wardlight.plans.lookups import load_zip_domain
-from wardlight.plans.validation import quarantine_invalid_requests
+from wardlight.plans.validation import quarantine_invalid_requests, read_checked
 from wardlight.sources.scratch import output_folder, shared_folder
 from wardlight.sources.tables import REQUEST_COLUMNS, REQUESTS
 from wardlight.sources.versions import VersionedFolder
@@ -106,7 +106,8 @@ def test_a_stopped_merge_leaves_the_table_and_can_be_run_again(spark, tmp_path,
     merged = [(1, "old", "archive"), (2, None, "replaced"), (3, "new", "inserted")]
     assert brief(extracts.upsert_request_extracts(spark, data, output=output)) == merged
 
-    exports(tmp_path / "data", (2, "newer"), (3, "new"), (4, "newer"))
+    newer = exports(tmp_path / "newer", (2, "newer"), (3, "new"), (4, "newer"))
+    shutil.copyfile(REQUESTS.path(newer), REQUESTS.path(data))
     with monkeypatch.context() as patch, pytest.raises(Stopped):
         patch.setattr(extracts, "upsert", stop_after(extracts.upsert))
         extracts.upsert_request_extracts(spark, data, output=output)
@@ -119,6 +120,26 @@ def test_a_stopped_merge_leaves_the_table_and_can_be_run_again(spark, tmp_path,
     assert versions(tmp_path / "out/requests") == [True, True, False, True]
 
 
+def test_a_changed_archive_is_merged_beneath_the_later_exports(spark, tmp_path):
+    data, output = exports(tmp_path / "data", (2, "new"), (3, "new")), f"{tmp_path}/out"
+    extracts.upsert_request_extracts(spark, data, output=output)
+    archive = [HEADER, *((key, f"{key},revised" + "," * 50) for key in (3, 5))]
+    write_data(tmp_path / "data", archive_lines=archive, service_requests=[{"unique_key": 4}])
+    merged = extracts.upsert_request_extracts(spark, data, output=output)
+    assert rows_of(merged.select("unique_key", "created_date", "origin")) == [
+        (2, "new", "inserted"),
+        (3, "new", "replaced"),
+        (4, None, "inserted"),
+        (5, "revised", "archive"),
+    ]
+
+
+def test_a_table_without_a_declared_column_is_refused(spark, small_data, tmp_path):
+    REQUESTS.read(spark, small_data).drop("city").write.parquet(REQUESTS.path(str(tmp_path)))
+    with pytest.raises(ValueError, match="lacks the columns city"):
+        REQUESTS.read(spark, str(tmp_path))
+
+
 def test_no_archive_line_goes_missing(spark, awkward_data, tmp_path):
     extracts.upsert_request_extracts(spark, awkward_data, output=str(tmp_path))
     extracts.read_archive_csv(spark, awkward_data, output=str(tmp_path))
@@ -130,21 +151,34 @@ def test_no_archive_line_goes_missing(spark, awkward_data, tmp_path):
     assert malformed == rows_of(spark.read.parquet(f"{load}/malformed"))
 
 
+def stored_cells(spark, folder):
+    return profiles.read_profile(spark, f"{VersionedFolder(spark, f'{folder}/profile').latest().path}/cells")
+
+
+@pytest.fixture(scope="module")
+def undisturbed_cells(spark, small_data, tmp_path_factory):
+    folder = tmp_path_factory.mktemp("undisturbed")
+    profiles.profile_and_report_extracts(spark, small_data, output=str(folder))
+    return stored_cells(spark, folder).toArrow()
+
+
 @pytest.mark.parametrize(
-    ("step", "profile", "reports"),
-    [("write_csv", [False, True], [True]), ("store_csv", [True], [False, True])],
+    ("module", "step", "stopped_in"),
+    [(extracts, "write_csv", "combined"), (profiles, "write_csv", "profile"), (profiles, "store_csv", "reports")],
 )
-def test_a_stopped_quality_run_redoes_only_what_is_unfinished(
-    spark, small_data, tmp_path, monkeypatch, step, profile, reports
+def test_a_stopped_quality_run_redoes_only_what_is_unfinished_and_stores_the_same(
+    spark, small_data, undisturbed_cells, tmp_path, monkeypatch, module, step, stopped_in
 ):
     with monkeypatch.context() as patch, pytest.raises(Stopped):
-        patch.setattr(profiles, step, stop_after(getattr(profiles, step)))
+        patch.setattr(module, step, stop_after(getattr(module, step)))
         profiles.profile_and_report_extracts(spark, small_data, output=str(tmp_path))
     for _ in range(2):
-        shares = profiles.profile_and_report_extracts(spark, small_data, output=str(tmp_path))
+        with configured(spark, "spark.sql.files.maxPartitionBytes", "16k"):
+            shares = profiles.profile_and_report_extracts(spark, small_data, output=str(tmp_path))
         assert_same_rows(shares, expected("profile_and_report_extracts", small_data))
-    stages = [versions(tmp_path / stage) for stage in ("combined", "profile", "reports")]
-    assert stages == [[True], profile, reports]
+    for stage in ("combined", "profile", "reports"):
+        assert versions(tmp_path / stage) == ([False, True] if stage == stopped_in else [True])
+    assert_same_rows(stored_cells(spark, tmp_path), undisturbed_cells)
 
 
 def test_a_new_zip_listing_renews_the_profile_but_not_the_combined_rows(spark, tmp_path, small_data):
@@ -165,8 +199,8 @@ def test_the_stored_profile_holds_every_cell_unchanged(spark, awkward_data, tmp_
 
 def test_accepted_and_quarantined_rows_make_up_the_table(spark, small_data, tmp_path):
     quarantine_invalid_requests(spark, small_data, output=str(tmp_path))
-    accepted = rows_of(spark.read.parquet(f"{tmp_path}/accepted"))
-    failing = rows_of(spark.read.parquet(f"{tmp_path}/quarantine").drop("failed_columns", "failures"))
+    checked = read_checked(spark, str(tmp_path))
+    accepted, failing = rows_of(checked.accepted), rows_of(checked.quarantined.drop("failed_columns", "failures"))
     assert accepted and failing
     assert Counter(accepted + failing) == Counter(rows_of(REQUESTS.read(spark, small_data)))
 

@@ -20,6 +20,7 @@ _FILE_COMMANDS = (
     own_files.profile,
     own_files.report,
     own_files.trace,
+    own_files.load_typed,
     own_files.building_age,
 )
 
@@ -92,7 +93,10 @@ def _add_parameters(command: argparse.ArgumentParser, job: Job) -> None:
         reader = _READERS.get(parameter.annotation)
         if reader is None:
             continue
-        if parameter.kind is parameter.KEYWORD_ONLY:
+        if name == "output":
+            # Scratch space would be gone when the command ends. A profile of no columns stores nothing.
+            command.add_argument("--output", required=job is not own_files.profile, metavar="FOLDER")
+        elif parameter.kind is parameter.KEYWORD_ONLY:
             flag = f"--{name.replace('_', '-')}"
             command.add_argument(flag, default=parameter.default, help="default: %(default)s", **reader)
         elif parameter.default is parameter.empty:

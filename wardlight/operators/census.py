@@ -6,19 +6,19 @@ so each task sends on only its own newest answer for a geography, however often
 """
 
 from collections import Counter
+from collections.abc import Iterable
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardlight.functions.places import geoid_code
 from wardlight.functions.text import quote, text_array
+from wardlight.sources.census_json import may_mention, parse_responses
 from wardlight.sources.tables import AGE_BANDS, SEXES
 
 MARGIN_SUFFIX = "_moe"
 
-# A table with more columns than this has to stay in the long form of ``flatten``.
-MAX_WIDE_COLUMNS = 5_000
-
 # The first and the last age band of each adult cohort.
 COHORTS = {
     "millennials": ("18_19", "25_29"),
@@ -26,6 +26,9 @@ COHORTS = {
     "boomers": ("55_59", "85_up"),
 }
 
+# The search for outlines starts with this many response ids, and widens by as much at each step.
+_SEARCH_WIDTH = 32
+
 _OUTLINE_ENTRY = "struct<column_key: string, indent: int, short_name: string>"
 
 
@@ -63,12 +66,8 @@ def column_labels(answers: DataFrame) -> DataFrame:
 
     The full label puts the names of a column's ancestors first: ``Total Female 15 to 17 years``.
     """
-    descriptions = (
-        answers.selectExpr("response_id", "explode(tables) AS (table_id, description)")
-        .where("description IS NOT NULL")
-        .groupBy("table_id")
-        .agg(F.max_by("description.columns", "response_id").alias("columns"))
-    )
+    newest = F.max_by("description.columns", "response_id").alias("columns")
+    descriptions = _descriptions(answers).groupBy("table_id").agg(newest)
     outline = F.sort_array(F.transform(F.map_entries("columns"), _outline_entry))
     return (
         descriptions.withColumn("entry", outline)
@@ -78,6 +77,29 @@ def column_labels(answers: DataFrame) -> DataFrame:
     )
 
 
+def labels_of_tables(responses: DataFrame, table_ids: Iterable[str]) -> DataFrame:
+    """The :func:`column_labels` of some tables, from unparsed responses, of which few are parsed.
+
+    The search goes down from the greatest ``response_id`` in widening ranges, which reach the scan.
+    It ends when each table has an outline or no responses remain.
+    """
+    wanted, newest, response_id = set(table_ids), {}, F.col("response_id")
+    (first, last), width = responses.agg(F.min(response_id), F.max(response_id)).first(), _SEARCH_WIDTH
+    while (missing := wanted - newest.keys()) and last is not None and last >= first:
+        in_range = response_id.between(max(first, last - width + 1), last)
+        likely = responses.where(in_range & reduce(lambda one, other: one | other, map(may_mention, missing)))
+        found = _descriptions(parse_responses(likely)).where(F.col("table_id").isin(missing))
+        newest |= dict(found.groupBy("table_id").agg(F.max(response_id)).collect())
+        last, width = last - width, width * _SEARCH_WIDTH
+    answers = parse_responses(responses.where(response_id.isin(set(newest.values()))))
+    return column_labels(answers).where(F.col("table_id").isin(wanted))
+
+
+def _descriptions(answers: DataFrame) -> DataFrame:
+    described = answers.selectExpr("response_id", "explode(tables) AS (table_id, description)")
+    return described.where("description IS NOT NULL")
+
+
 def _outline_entry(column: Column) -> Column:
     return F.struct(
         column["key"].alias("column_key"),
@@ -102,23 +124,19 @@ def _full_labels(outline: Column) -> Column:
     return F.aggregate(outline, F.struct(F.array(), F.array()).cast(state), visit)["labels"]
 
 
-def wide_table(answers: DataFrame, table_id: str) -> DataFrame:
-    """One row per geography with a column per estimate, in key order and named by its full label.
+def wide_table(figures: DataFrame, labels: DataFrame) -> DataFrame:
+    """One census table's :func:`newest_figures` with a column per estimate, in key order and named by its label.
 
-    Columns whose labels would give the same name have their key appended.
+    Columns whose labels would give the same name have their key appended. The labels are collected;
+    they come from a single response, which bounds them.
     """
-    is_table = F.col("table_id") == table_id
     name = F.replace(F.lower("full_label"), F.lit(" "), F.lit("_"))
-    labels = column_labels(answers).where(is_table).select("column_key", name)
-    names = dict(labels.orderBy("column_key").take(MAX_WIDE_COLUMNS + 1))
-    if len(names) > MAX_WIDE_COLUMNS:
-        raise ValueError(f"{table_id} has more than {MAX_WIDE_COLUMNS} columns; flatten it instead")
-
+    names = dict(sorted(labels.select("column_key", name).collect()))
     uses = Counter([*names.values(), "geoid", "zip_loc_code", ""])
     headers = [name if uses[name] == 1 else f"{name}_{key}" for key, name in names.items()]
     in_key_order = F.transform(text_array(names), lambda key: F.try_element_at("estimate", key))
     estimates = (f"amounts[{index}] AS {quote(header)}" for index, header in enumerate(headers))
-    rows = newest_figures(answers).where(is_table).withColumn("amounts", in_key_order)
+    rows = figures.withColumn("amounts", in_key_order)
     return rows.selectExpr("geoid", "zip_loc_code", *estimates)
 
 

@@ -1,5 +1,6 @@
 """The built-in rules for the fields of a service request."""
 
+import logging
 from collections.abc import Sequence
 from datetime import datetime
 
@@ -29,9 +30,15 @@ _PHONE_NUMBER = r"\A[1-9]\d{9}\z"
 # The characters with which an address or a name may start.
 _ADDRESS_START = r"\A[\p{L}\p{N}_,.-]"
 
+_log = logging.getLogger(__name__)
 
-def zip_rule(domain: DataFrame) -> Rule:
-    """Whole numbers of up to five digits, valid if the domain lists them."""
+
+def zip_rule(domain: DataFrame | None) -> Rule:
+    """Whole numbers of up to five digits, valid if the domain lists them and not judged without one."""
+    if domain is None:
+        _log.warning("There is no list of ZIP codes, so their validity is not judged")
+        in_range = [lambda cell: cell.value.between(1, _LAST_ZIP)]
+        return Rule("zip", base_type=BaseType.INT, read=integer_value, matches=in_range, judges=False)
     return Rule(
         "zip",
         base_type=BaseType.INT,
@@ -117,7 +124,7 @@ def _starts_like_address(cell: Cell) -> Column:
     return ((cell.text >= "A") & (cell.text < "[")) | cell.text.rlike(_ADDRESS_START)
 
 
-def city_rules(zip_domain: DataFrame, time_format: str = EXPORT_FORMAT) -> RuleSet:
+def city_rules(zip_domain: DataFrame | None, time_format: str = EXPORT_FORMAT) -> RuleSet:
     """All built-in rules.
 
     School numbers come before addresses, so ``123 MAIN STREET`` is an invalid school number.

@@ -2,6 +2,7 @@
 
 import math
 from collections.abc import Collection
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -15,7 +16,13 @@ from wardlight.operators.columns import column_list, column_name, to_cells
 # Texts that loaders of typed tables take for null.
 NULL_TOKENS = ("", "N/A")
 
-_READERS = {"bigint": integer_value, "double": float_value, "timestamp": time_value}
+# Of all that passes for a number, the cast to double refuses only a signed "nan".
+_READERS = {
+    "bigint": integer_value,
+    "double": lambda text: F.when(text.isNotNull(), F.coalesce(float_value(text), F.lit(math.nan))),
+    "timestamp": time_value,
+}
+_STORED_TYPES = {"bigint": "bigint", "double": "double", "timestamp": "timestamp_ntz", "string": "string"}
 
 # Sketches are merged in this many groups first, so that no task merges those of all input splits.
 _MERGE_GROUPS = 256
@@ -160,6 +167,22 @@ def cast_to_inferred_types(table: DataFrame, keep_as_text: Collection[str] = ())
     return table.select(*(converted(name).alias(name) for name in table.columns))
 
 
+def typed_cells(table: DataFrame, key: str) -> DataFrame:
+    """The cells of a table with inferred types: ``key``, ``column_name``, ``stored_type`` and a value per type."""
+
+    def cells_of(kind: str) -> DataFrame:
+        names = [name for name, stored in table.dtypes if stored == _STORED_TYPES[kind]]
+        values = F.array(*map(quote, names)).cast(f"array<{_STORED_TYPES[kind]}>")
+        cells = table.select(F.col(key).cast("bigint"), F.posexplode_outer(values).alias("position", "value"))
+        slots = (
+            (F.col("value") if other == kind else F.lit(None).cast(stored)).alias(f"{other}_value")
+            for other, stored in _STORED_TYPES.items()
+        )
+        return cells.where(F.lit(bool(names))).select(key, column_name(names), F.lit(kind).alias("stored_type"), *slots)
+
+    return reduce(DataFrame.union, map(cells_of, _STORED_TYPES))
+
+
 def _merge_group() -> Column:
     return F.spark_partition_id() % _MERGE_GROUPS
 

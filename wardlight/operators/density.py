@@ -105,13 +105,14 @@ def located(requests: DataFrame) -> DataFrame:
     )
 
 
-def kernel_density(points: DataFrame, size: int = GRID_SIZE) -> DataFrame:
+def kernel_density(points: DataFrame, surfaces: Sequence[int], size: int = GRID_SIZE) -> DataFrame:
     """The exact density ``(surface, ix, iy, longitude, latitude, density)`` of groups of points.
 
-    ``points`` has ``longitude``, ``latitude`` and a whole number, ``surface``. All surfaces share
-    one grid that spans all points, but each has its own bandwidths. A surface with fewer than two
-    points or a bandwidth of 0 has no rows.
+    ``points`` has ``longitude``, ``latitude`` and a whole number, ``surface``. The wanted
+    ``surfaces`` share one grid that spans all their points, but each has its own bandwidths. A
+    surface with fewer than two points or a bandwidth of 0 has no rows.
     """
+    points = points.where(F.col("surface").isin(list(surfaces)))
     sites = freeze(points.groupBy("surface", *AXES).agg(F.count("*").alias("weight")))
     values = _series(sites)
     summaries = refine(values, summarize(values, _QUARTILES, _RESOLUTION))

@@ -1,29 +1,60 @@
 """Number, rank, preview and sample rows without bringing the table into one task."""
 
 import math
+from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from wardlight.operators.partitioning import task_count
 from wardlight.sources.scratch import freeze
 
-# ``monotonically_increasing_id`` keeps a row's position within its partition in the low 33 bits.
-_POSITION_MASK = (1 << 33) - 1
+# The share of the keys from which the bounds of the sorted ranges are taken.
+_BOUNDS_SAMPLE = 0.01
 
 # A sample's first draw falls short with a probability below e to the minus this.
 _SHORTFALL_EXPONENT = 60
 
 
-def number_rows(table: DataFrame, order_by: Column | str | None = None) -> DataFrame:
-    """Put a dense ``id``, counted from 0, before the columns; in stored order without ``order_by``."""
-    return _place_rows(table, order_by).selectExpr("_index AS id", "*").drop("_index", "_part")
+def number_rows(table: DataFrame, order_by: Column | str | None = None, *, by_file: bool = False) -> DataFrame:
+    """Put a dense ``id``, counted from 0, before the columns; in stored order where ``order_by`` leaves it open.
+
+    The stored order is that of the table's partitions, which for files depends on how Spark splits
+    them. For rows that come straight from files, ``by_file`` goes by file name and place instead.
+    """
+    if by_file:
+        split = F.struct("_metadata.file_path", "_metadata.file_block_start")
+    else:
+        split = F.spark_partition_id()
+    if order_by is not None:
+        key = F.col(order_by) if isinstance(order_by, str) else order_by
+        table = _sort_in_ranges(table, F.struct(key.alias("key"), split.alias("split")))
+        split = F.spark_partition_id()
+    return _count_off(table, split).selectExpr("_index AS id", "*").drop("_index", "_part")
+
+
+def rows_with_ids(
+    table: DataFrame, ids: Iterable[int], order_by: Column | None = None, *, by_file: bool = False
+) -> DataFrame:
+    """The rows of a stored table that :func:`number_rows` gives these ids. Only keys are sorted and kept."""
+    rows = table.withColumn("_row", F.monotonically_increasing_id())
+    if order_by is None:
+        numbered = number_rows(rows.select("_row"), by_file=by_file)
+    else:
+        numbered = number_rows(rows.select("_row", order_by.alias("key")), "key", by_file=by_file)
+    wanted = numbered.where(F.col("id").isin(list(ids))).select("id", "_row")
+    return F.broadcast(wanted).join(rows, "_row").drop("_row")
 
 
 def rank_rows(table: DataFrame, by: str, name: str, *, descending: bool = False) -> DataFrame:
     """Add 1 plus the number of rows that come before each. Ties share a rank; nulls come last."""
     order = F.desc_nulls_last(by) if descending else F.asc_nulls_last(by)
-    placed = _place_rows(table, order).withColumn("_tie", F.struct(by))
+    # The source partition breaks ties, which lets a hot value span several ranges. Their number
+    # is fixed because copies compress so well that Spark would otherwise merge those again.
+    ranges = table.withColumn("_source", F.spark_partition_id()).repartitionByRange(task_count(table), order, "_source")
+    placed = _count_off(ranges.sortWithinPartitions(order).drop("_source"), F.spark_partition_id())
+    placed = placed.withColumn("_tie", F.struct(by))
     # A large tie spans several partitions, so the partition serves as the salt of the join.
     ranks = (
         placed.groupBy("_tie", "_part")
@@ -33,30 +64,45 @@ def rank_rows(table: DataFrame, by: str, name: str, *, descending: bool = False)
     return placed.drop("_index").join(ranks, ["_tie", "_part"]).drop("_tie", "_part")
 
 
-def _place_rows(table: DataFrame, order_by: Column | str | None) -> DataFrame:
-    """Add each row's sorted partition, ``_part``, and its position in the whole table, ``_index``.
+def _sort_in_ranges(table: DataFrame, place: Column) -> DataFrame:
+    """Sort by a key and the split that a row comes from, so that a hot key can span several ranges.
 
-    The sorted rows are checkpointed, so that the partition sizes stay true if an executor is lost.
-    Only these sizes, one row per partition, are summed in one task and broadcast.
+    Spark's own range shuffle would read every column once more to find its bounds. Here only the
+    places are sampled, one bound per range is collected, and each row finds its range by bisection.
     """
-    if order_by is not None:
-        # The source partition breaks ties, which lets a hot key span several ranges. Their number
-        # is fixed because copies compress so well that Spark would otherwise merge those again.
-        table = (
-            table.withColumn("_source", F.spark_partition_id())
-            .repartitionByRange(task_count(table), order_by, "_source")
-            .sortWithinPartitions(order_by)
-        )
-    position = F.monotonically_increasing_id().bitwiseAND(_POSITION_MASK)
-    rows = freeze(
-        table.drop("_source").withColumns({"_part": F.spark_partition_id(), "_index": position})
+    sample = freeze(table.select(place.alias("place")).sample(_BOUNDS_SAMPLE, seed=0))
+    ranges = sample.repartitionByRange(task_count(table), "place").groupBy(F.spark_partition_id())
+    firsts = [first for _, first in sorted(ranges.agg(F.to_json(F.min("place"))).collect())]
+    bounds = F.sort_array(F.from_json(F.lit(f"[{','.join(firsts[1:])}]"), ArrayType(sample.schema[0].dataType)))
+
+    def advance(passed: Column, step: Column) -> Column:
+        return F.when(F.get(bounds, passed + step - 1) <= F.col("_place"), passed + step).otherwise(passed)
+
+    count = max(len(firsts), 1)
+    steps = F.lit([1 << bit for bit in reversed(range(count.bit_length()))])
+    return (
+        table.withColumns({"_place": place, "_position": F.monotonically_increasing_id()})
+        .repartitionById(count, F.aggregate(steps, F.lit(0), advance))
+        .sortWithinPartitions("_place.key", "_place.split", "_position")
+        .drop("_place", "_position")
     )
-    rows_before = F.sum("count").over(Window.orderBy("_part")) - F.col("count")
-    offsets = rows.groupBy("_part").count().select("_part", rows_before.alias("_offset"))
+
+
+def _count_off(table: DataFrame, split: Column) -> DataFrame:
+    """Add ``_index``, a row's position when the splits are put in order, and its split's hash, ``_part``.
+
+    The rows are checkpointed, so that the sizes of the splits stay true if an executor is lost.
+    Only these sizes, one row per split, are summed in one task and broadcast.
+    """
+    rows = freeze(table.withColumns({"_split": split, "_index": F.monotonically_increasing_id()}))
+    sizes = rows.groupBy("_split").agg(F.count("*").alias("size"), F.min("_index").alias("first"))
+    shift = F.sum("size").over(Window.orderBy("_split")) - F.col("size") - F.col("first")
+    shifts = sizes.select(F.xxhash64("_split").alias("_part"), shift.alias("_shift"))
     return (
-        rows.join(F.broadcast(offsets), "_part", "left")
-        .withColumn("_index", F.col("_offset") + F.col("_index"))
-        .drop("_offset")
+        rows.withColumn("_part", F.xxhash64("_split"))
+        .join(F.broadcast(shifts), "_part", "left")
+        .withColumn("_index", F.col("_index") + F.col("_shift"))
+        .drop("_split", "_shift")
     )
 
 
@@ -75,15 +121,17 @@ def first_rows(table: DataFrame, key: str, count: int) -> DataFrame:
 
 
 def sample_rows(table: DataFrame, size: int, seed: int = 0) -> DataFrame:
-    """A uniform sample of exactly ``size`` rows without replacement, or all if there are no more.
+    """A uniform sample of exactly ``size`` rows of a stored table, or all if there are no more.
 
     Each row draws a random number and the lowest draws win. Draws too high to have a chance are
     dropped in the scan (Meng, "Scalable Simple Random Sampling and Stratified Sampling", 2013),
-    so hardly more than ``size`` rows are ever moved or sorted.
+    so hardly more than ``size`` numbers are sorted. A second scan draws the same numbers again, and
+    keeps the winning rows where they are.
     """
     rows = table.count()
     if rows <= size:
         return table
     margin = _SHORTFALL_EXPONENT + math.sqrt(_SHORTFALL_EXPONENT * (_SHORTFALL_EXPONENT + 2 * size))
     drawn = table.withColumn("_draw", F.rand(seed)).where(F.col("_draw") < (size + margin) / rows)
-    return drawn.orderBy("_draw").limit(size).drop("_draw")
+    (last_winner,) = drawn.select("_draw").orderBy("_draw").limit(size).agg(F.max("_draw")).first()
+    return drawn.where(F.col("_draw") <= F.lit(last_winner)).drop("_draw")

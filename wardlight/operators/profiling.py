@@ -48,28 +48,31 @@ def profile(
     columns: Sequence[str],
     rules: RuleSet,
     *,
-    order_by: str | None = None,
+    order_by: Column | str | None = None,
+    by_file: bool = False,
     nulls_vote: bool = True,
 ) -> CellProfile:
     """Label the columns, which gives one row of :data:`PROFILE_SCHEMA` per cell.
 
-    ``id`` numbers the table's rows from 0 by the column ``order_by``, or else in stored order.
-    The numbered rows and the dominant types are checkpointed, so the result is the same each time
-    it is used, and the table is not read again.
+    ``id`` numbers the table's rows from 0, as :func:`number_rows` does. The numbered rows are
+    checkpointed, so the result is the same each time it is used. One pass tallies their cells, which
+    settles both the dominant types and the counts. Using the cells takes one more.
     """
     if not columns:
-        table = table.limit(0)
+        table, by_file = table.limit(0), False
     texts = row_texts(columns).alias("texts")
     if order_by is None:
-        rows = spread(number_rows(table.select(texts)), source=table)
+        rows = spread(number_rows(table.select(texts), by_file=by_file), source=table)
     else:
-        rows = number_rows(spread(table.select(F.col(quote(order_by)).alias("key"), texts)), "key")
-    typed = _with_type(rows.select("id", explode_texts("texts")), rules.time_format)
-    judged = _judged(typed, rules)
-    settled = _with_dominant_type(judged, freeze(_winners(typed, nulls_vote)))
+        key = F.col(quote(order_by)) if isinstance(order_by, str) else order_by
+        rows = number_rows(table.select(key.alias("key"), texts), "key", by_file=by_file)
+    judged = _judged(_with_type(rows.select("id", explode_texts("texts")), rules.time_format), rules)
+    tally = freeze(_count(judged, *TALLY_KEYS))
+    type_counts = tally.groupBy("position", "type_no").agg(*(F.sum(name).alias(name) for name in ("cells", "filled")))
+    settled = _with_dominant_type(judged, _winners(type_counts, nulls_vote))
     return CellProfile(
         cells=settled.select("id", column_name(columns), "value", *_settled_labels(rules)),
-        counts=settle_tally(_count(judged, *TALLY_KEYS), columns, rules, nulls_vote=nulls_vote),
+        counts=settle_tally(tally, columns, rules, nulls_vote=nulls_vote),
     )
 
 
@@ -140,7 +143,7 @@ def off_type_cells(table: DataFrame, keep: Sequence[str] = (), *, nulls_vote: bo
     cells = _with_type(to_cells(table, keep=keep))
     dominant_type = type_label(F.col("dominant_no")).alias("dominant_type")
     return (
-        _with_dominant_type(cells, _winners(cells, nulls_vote))
+        _with_dominant_type(cells, _winners(_count_types(cells), nulls_vote))
         .where("type_no != dominant_no")
         .select(*keep, column_name(table.columns), "value", _base_type(), dominant_type)
     )
@@ -194,9 +197,9 @@ def _elect(votes: Column) -> Column:
     return F.max_by("type_no", votes * len(BaseType) - F.col("type_no"))
 
 
-def _winners(typed_cells: DataFrame, nulls_vote: bool) -> DataFrame:
+def _winners(type_counts: DataFrame, nulls_vote: bool) -> DataFrame:
     winner = _elect(_votes(nulls_vote)).alias("dominant_no")
-    return _count_types(typed_cells).groupBy("position").agg(winner)
+    return type_counts.groupBy("position").agg(winner)
 
 
 def _with_dominant_type(cells: DataFrame, winners: DataFrame) -> DataFrame:

@@ -20,9 +20,6 @@ from pyspark.sql import functions as F
 
 BUCKETS = 1 << 16
 
-# Every series has its summary collected.
-MAX_SERIES = 2_000
-
 _BRACKET_FIELDS = ("series", "low", "high", "rows", "weight", "weight_below")
 _BUCKET_STATISTICS = (
     "min(value) AS low",
@@ -75,6 +72,7 @@ def summarize(
     """Summarise each series in one pass, with the quantiles bracketed to within ``resolution``.
 
     A series' buckets meet in one task, so its range should span a few million of them at most.
+    One summary is collected for each series, so the caller must number them from a fixed set.
     """
     start = F.floor(F.col("value") / resolution) * resolution
     # Squares are taken of offsets within a bucket, as those of whole values would cancel.
@@ -103,10 +101,7 @@ def summarize(
         F.expr("sum(squares + shift * (2 * offsets + shift * weight)) AS squares"),
         F.collect_list(wanted).alias("brackets"),
     )
-    rows = summaries.orderBy("series").take(MAX_SERIES + 1)
-    if len(rows) > MAX_SERIES:
-        raise ValueError(f"more than {MAX_SERIES} series; summarise them in several calls")
-    return {row.series: _summary(row, probabilities) for row in rows}
+    return {row.series: _summary(row, probabilities) for row in summaries.orderBy("series").collect()}
 
 
 def refine(

@@ -60,6 +60,7 @@ class Rule:
     :param read: turns text of that base type into ``cell.value``, once for all tests
     :param domain: a table of one column, of any size; ``cell.listed`` tells if it has ``cell.value``
     :param small_domain: the domain has a known small bound, so it is broadcast without a size check
+    :param judges: whether the rule says anything about validity; if not, its matches are ``n/a``
     """
 
     name: str
@@ -69,6 +70,7 @@ class Rule:
     read: Callable[[Column], Column] | None = None
     domain: DataFrame | None = None
     small_domain: bool = False
+    judges: bool = True
 
     def prepare(
         self, rows: DataFrame, text: Column, applies: Column, reading: str, listed: str
@@ -122,7 +124,11 @@ class RuleSet:
 
     def labels(self) -> tuple[Column, Column]:
         """The ``semantic_type`` and ``is_valid`` that belong to a row's verdict."""
-        outcomes = [(rule.name, validity) for rule in self.rules for validity in (VALID, INVALID)]
+        outcomes = [
+            (rule.name, validity if rule.judges else NOT_JUDGED)
+            for rule in self.rules
+            for validity in (VALID, INVALID)
+        ]
         semantic_types, validities = zip(self.unmatched, self.unmatched, *outcomes, strict=True)
         verdict = F.col("verdict")
         return (

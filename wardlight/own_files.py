@@ -1,7 +1,10 @@
-"""Entry points that work on a user's own files rather than on a data folder."""
+"""Entry points that work on a user's own files rather than on a data folder.
+
+Each takes header CSV or Parquet, and tells them apart unless ``file_format`` says which. Pass
+``line_breaks`` if quoted values may span lines. Broken lines are counted and set aside in ``rejected``.
+"""
 
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,12 +12,13 @@ from pyspark.sql import functions as F
 from wardlight.functions.times import EXPORT_FORMAT
 from wardlight.operators.city_rules import city_rules
 from wardlight.operators.columns import describe_columns
-from wardlight.operators.ordering import number_rows
+from wardlight.operators.ordering import rows_with_ids
 from wardlight.plans.buildings import store_building_age_rates
+from wardlight.plans.extracts import store_inferred
 from wardlight.plans.profiles import publish_reports, store_profile
 from wardlight.sources import raw_files, tables
 from wardlight.sources.listings import zip_domain
-from wardlight.sources.scratch import output_folder
+from wardlight.sources.raw_files import Reading, SetAside
 
 
 def profile(
@@ -26,30 +30,30 @@ def profile(
     order_by: str | None = None,
     time_format: str = EXPORT_FORMAT,
     nulls_vote: bool = True,
+    file_format: str | None = None,
     line_breaks: bool = False,
     compression: str | None = None,
     output: str | None = None,
 ) -> DataFrame:
     """Profile columns, or ``:all``, of any header CSV or Parquet table; list them if none are named.
 
-    ``zips`` lists the valid ZIP codes. Rows are numbered by the column ``order_by``, or else in
-    the order of the input. The cells are written to the CSV folder ``profile`` in ``output``.
+    ``zips`` lists the valid ZIP codes, which are not judged without it. Rows are numbered by the
+    column ``order_by``, and otherwise by file name and place in the file. The cells are written to
+    the CSV folder ``profile`` in ``output``.
     """
-    table = raw_files.read_any(spark, path, line_breaks=line_breaks)
     if not columns:
-        return describe_columns(table)
-    if zips is None:
-        raise ValueError("profiling needs the ZIP listing, to tell valid ZIP codes from others")
-    rules = city_rules(zip_domain(raw_files.read_lines(spark, zips)), time_format)
-    target = f"{output_folder(spark, output)}/profile"
-    return store_profile(
-        table, columns, rules, target, order_by=order_by, nulls_vote=nulls_vote, compression=compression
-    )
+        return describe_columns(raw_files.read_any(spark, path, reading=Reading(file_format, line_breaks, _ignore)))
+    if not output:
+        raise ValueError("name an output folder for the profile")
+    table = raw_files.read_any(spark, path, reading=Reading(file_format, line_breaks, SetAside(f"{output}/rejected")))
+    rules = city_rules(zip_domain(raw_files.read_lines(spark, zips)) if zips else None, time_format)
+    options = {"order_by": order_by, "by_file": True, "nulls_vote": nulls_vote, "compression": compression}
+    return store_profile(table, columns, rules, f"{output}/profile", **options)
 
 
-def report(spark: SparkSession, profile_path: str, *, output: str | None = None) -> DataFrame:
+def report(spark: SparkSession, profile_path: str, *, output: str) -> DataFrame:
     """Write the standard reports on a stored profile, each to its own folder in ``output``."""
-    return publish_reports(spark, profile_path, output_folder(spark, output))
+    return publish_reports(spark, profile_path, output)
 
 
 def trace(
@@ -58,13 +62,22 @@ def trace(
     ids: Sequence[int],
     *,
     order_by: str | None = None,
+    file_format: str | None = None,
     line_breaks: bool = False,
 ) -> DataFrame:
     """Look up the whole rows behind ids of a profile that was made with the same options."""
-    table = raw_files.read_any(spark, path, line_breaks=line_breaks)
+    table = raw_files.read_any(spark, path, reading=Reading(file_format, line_breaks, _ignore))
     order = F.col("row")[order_by] if order_by else None
-    numbered = number_rows(table.select(F.struct("*").alias("row")), order)
-    return numbered.where(F.col("id").isin(list(ids))).selectExpr("id AS profile_id", "row.*")
+    found = rows_with_ids(table.select(F.struct("*").alias("row")), ids, order, by_file=True)
+    return found.selectExpr("id AS profile_id", "row.*")
+
+
+def load_typed(
+    spark: SparkSession, path: str, *, file_format: str | None = None, line_breaks: bool = False, output: str
+) -> DataFrame:
+    """Store any header CSV or Parquet table as ``inferred`` in ``output``, under the types that all its values fit."""
+    table = raw_files.read_any(spark, path, reading=Reading(file_format, line_breaks, SetAside(f"{output}/rejected")))
+    return store_inferred(table, f"{output}/inferred")
 
 
 def building_age(
@@ -73,14 +86,16 @@ def building_age(
     neighborhoods: str,
     lots: Sequence[str],
     *,
-    output: str | None = None,
+    line_breaks: bool = False,
+    output: str,
 ) -> DataFrame:
     """Count heat complaints per building and year built, from an export, a listing and lot files."""
+    reading = Reading(line_breaks=line_breaks, reject=SetAside(f"{output}/rejected"))
     return store_building_age_rates(
-        raw_files.read_requests(spark, requests),
-        raw_files.read_lots(spark, lots),
+        raw_files.read_requests(spark, requests, reading=reading),
+        raw_files.read_lots(spark, lots, reading),
         raw_files.read_lines(spark, neighborhoods),
-        output_folder(spark, output),
+        output,
     )
 
 
@@ -98,13 +113,23 @@ def ingest(
     census_age: str | None = None,
     line_breaks: bool = False,
 ) -> DataFrame:
-    """Store downloaded files as the tables of a data folder, and count the rows of each."""
+    """Store downloaded files as the tables of a data folder, and count the rows of each.
+
+    Broken lines, and records without a numeric key, go to ``rejected/<table>`` and are counted too.
+    """
+    rejects: dict[str, SetAside] = {}
+
+    def reading(table: tables.Table) -> Reading:
+        name = f"rejected/{table.name}"
+        rejects[name] = SetAside(f"{data_dir}/{name}")
+        return Reading(line_breaks=line_breaks, reject=rejects[name])
+
     loaded = {}
     if requests:
-        export = raw_files.read_requests(spark, *requests, line_breaks=line_breaks)
+        export = raw_files.read_requests(spark, *requests, reading=reading(tables.REQUESTS))
         loaded[tables.REQUESTS] = export.select(*tables.REQUEST_COLUMNS)
     if lots:
-        loaded[tables.TAX_LOTS] = raw_files.read_lots(spark, lots)
+        loaded[tables.TAX_LOTS] = raw_files.read_lots(spark, lots, reading(tables.TAX_LOTS))
     if census_responses:
         loaded[tables.CENSUS_RESPONSES] = raw_files.read_responses(spark, census_responses)
     listings = {
@@ -117,14 +142,14 @@ def ingest(
             loaded[table] = raw_files.read_lines(spark, path)
     for table, path in {tables.CENSUS_INCOME: census_income, tables.CENSUS_AGE: census_age}.items():
         if path:
-            loaded[table] = raw_files.read_census_figures(spark, path, table)
+            loaded[table] = raw_files.read_census_figures(spark, path, table, reading(table))
     if not loaded:
         raise ValueError("name at least one file to ingest")
 
-    counts = [
-        tables.store_table(rows, table.path(data_dir)).agg(
-            F.lit(table.name).alias("table_name"), F.count("*").alias("row_count")
-        )
-        for table, rows in loaded.items()
-    ]
-    return reduce(DataFrame.union, counts)
+    counts = [(table.name, tables.store_table(rows, table.path(data_dir)).count()) for table, rows in loaded.items()]
+    counts += [(name, aside.count) for name, aside in rejects.items() if aside.count]
+    return spark.createDataFrame(counts, "table_name string, row_count bigint")
+
+
+def _ignore(rejects: DataFrame) -> None:
+    """Pass over broken lines, for a command that only looks."""

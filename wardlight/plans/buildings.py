@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardlight.functions.complaints import HEATING, has_heat_in_capitals, is_type
+from wardlight.functions.numbers import finite, parse_number
 from wardlight.functions.places import normalize_address
 from wardlight.operators.buildings import (
     SITE,
@@ -19,12 +20,13 @@ from wardlight.operators.buildings import (
     year_totals,
 )
 from wardlight.operators.column_stats import top_values
+from wardlight.operators.proximity import nearest_join
 from wardlight.operators.statistics import correlation_matrix, histograms, poisson_trends
 from wardlight.plans.lookups import load_gazetteer
 from wardlight.sources.csv_files import store_csv
 from wardlight.sources.listings import gazetteer
 from wardlight.sources.scratch import output_folder
-from wardlight.sources.tables import NEIGHBORHOOD_LINES, REQUESTS, TAX_LOTS
+from wardlight.sources.tables import NEIGHBORHOOD_LINES, PLANE_COLUMNS, REQUESTS, TAX_LOTS
 
 # Earlier years of construction are too few and too often mistyped to chart or to model.
 FIRST_RELIABLE_YEAR = 1880
@@ -73,6 +75,32 @@ def link_complaints_keep_unmatched(spark: SparkSession, data_dir: str) -> DataFr
     )
 
 
+def link_complaints_by_location(spark: SparkSession, data_dir: str, *, radius_feet: float = 100.0) -> DataFrame:
+    """Link each heat complaint to the nearest building in reach, which finds many that addresses lose.
+
+    Of equally near buildings the newest is taken, and then the lowest lot. Complaints without one stay.
+    """
+
+    def placed(table: DataFrame, x: str, y: str) -> DataFrame:
+        return table.withColumns({"x": finite(parse_number(F.col(x))), "y": finite(parse_number(F.col(y)))})
+
+    complaints = placed(REQUESTS.read(spark, data_dir).where(has_heat_in_capitals()), *PLANE_COLUMNS)
+    sites = placed(clean_buildings(spark, data_dir), "x_coord", "y_coord")
+    same_address = normalize_address(F.col("incident_address")) == F.col("site.address")
+    return nearest_join(
+        complaints.select("unique_key", "incident_address", "x", "y"),
+        sites.select("lot_id", "year_built", "address", "x", "y"),
+        radius_feet,
+        ties=[-F.col("year_built"), F.col("lot_id")],
+    ).select(
+        "unique_key",
+        "site.lot_id",
+        "site.year_built",
+        F.col("distance").alias("distance_feet"),
+        F.when(F.col("site").isNotNull(), same_address.eqNullSafe(True)).alias("same_address"),
+    )
+
+
 def building_join_loss(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure what share of the heating complaints is lost when they are linked to buildings."""
     counts = _heating(spark, data_dir).groupBy(*SITE).count()
@@ -93,7 +121,7 @@ def store_building_age_rates(
     """Write heat complaints per building for each year built as one CSV file, and return its rows."""
     complaints = clean_complaints(requests, gazetteer(neighborhood_lines), has_heat_in_capitals())
     path = f"{folder}/complaints_vs_building_age.csv"
-    return store_csv(rates_by_year(complaints, clean_lots(lots)), path, single_file=True)
+    return store_csv(rates_by_year(complaints, clean_lots(lots)), path, single_file=True, order=["year_built"])
 
 
 def complaints_vs_building_age(
@@ -120,7 +148,7 @@ def building_age_by_complaint_type(
     complaints = clean_heat_complaints(spark, data_dir)
     pairs = count_pairs(complaints, building_stock(buildings), "complaint_type")
     path = f"{output_folder(spark, output)}/building_age_by_complaint_type.csv"
-    return store_csv(with_rates(pairs, year_totals(buildings)), path, single_file=True)
+    return store_csv(with_rates(pairs, year_totals(buildings)), path, single_file=True, order=["year_built"])
 
 
 def building_year_histogram(spark: SparkSession, data_dir: str, *, bins: int = 136) -> DataFrame:

@@ -8,7 +8,7 @@ from wardlight.operators import census
 from wardlight.operators.ordering import rank_rows
 from wardlight.sources.census_json import may_mention, parse_responses, with_outcome
 from wardlight.sources.csv_files import store_csv
-from wardlight.sources.scratch import output_folder
+from wardlight.sources.scratch import freeze, output_folder
 from wardlight.sources.tables import CENSUS_RESPONSES
 
 # The census tables of residents by sex and age and of household income, and the latter's column.
@@ -44,26 +44,37 @@ def census_age_table(
     spark: SparkSession, data_dir: str, *, table_id: str = AGE_TABLE, output: str | None = None
 ) -> DataFrame:
     """Store a census table, by default that of sex and age, as CSV with a row per geography."""
-    table = census.wide_table(_answers(spark, data_dir, about=table_id), table_id)
-    return store_csv(table, f"{output_folder(spark, output)}/census_{table_id}")
+    figures, responses = _figures_of(spark, data_dir, table_id), CENSUS_RESPONSES.read(spark, data_dir)
+    return store_wide_table(figures, responses, table_id, output_folder(spark, output))
+
+
+def store_wide_table(figures: DataFrame, responses: DataFrame, table_id: str, folder: str) -> DataFrame:
+    """Write one census table's newest figures, labelled from the responses, to ``census_<table_id>``."""
+    labels = census.labels_of_tables(responses, [table_id])
+    table = census.wide_table(figures.where(F.col("table_id") == table_id), labels)
+    return store_csv(table, f"{folder}/census_{table_id}")
 
 
 def census_income_table(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
     """Store each geography's median household income as CSV, ranked from poorest to richest."""
+    return store_income_table(_figures_of(spark, data_dir, INCOME_TABLE), output_folder(spark, output))
+
+
+def store_income_table(figures: DataFrame, folder: str) -> DataFrame:
+    """Write the ranked median incomes among the newest figures to ``census_income``."""
     income = F.try_element_at("estimate", F.lit(MEDIAN_INCOME_KEY))
-    incomes = _figures_of(spark, data_dir, INCOME_TABLE).select(
+    incomes = figures.where(F.col("table_id") == INCOME_TABLE).select(
         "geoid", "zip_loc_code", income.alias("median_household_income")
     )
-    ranked = rank_rows(incomes, "median_household_income", "income_rank")
-    return store_csv(ranked, f"{output_folder(spark, output)}/census_income")
+    return store_csv(rank_rows(incomes, "median_household_income", "income_rank"), f"{folder}/census_income")
 
 
 def census_zip_sums(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the residents of each ZIP per age band, both sexes together."""
     zips = _figures_of(spark, data_dir, AGE_TABLE).where(F.length("zip_loc_code") == 5)
-    labels = census.column_labels(_answers(spark, data_dir, about=AGE_TABLE))
+    labels = census.labels_of_tables(CENSUS_RESPONSES.read(spark, data_dir), [AGE_TABLE])
     # One table's outline comes from a single response, which bounds the broadcast.
-    outline = labels.where((F.col("table_id") == AGE_TABLE) & F.col("short_name").isNotNull())
+    outline = labels.where(F.col("short_name").isNotNull())
     return (
         census.flatten(zips)
         .join(F.broadcast(outline), "column_key")
@@ -75,13 +86,15 @@ def census_zip_sums(spark: SparkSession, data_dir: str) -> DataFrame:
 def lookup_census_zip(spark: SparkSession, data_dir: str, *, zip_code: str = "00211") -> DataFrame:
     """Look up all that the newest answers say about one ZIP, with readable labels."""
     geoid = ZIP_GEOID_PREFIX + zip_code
-    figures = (
+    figures = freeze(
         census.newest_figures(_answers(spark, data_dir, about=geoid))
         .where(F.col("geoid") == geoid)
         .selectExpr("table_id", "explode(estimate) AS (column_key, estimate)", "error")
         .selectExpr(*_COLUMN, "estimate", "try_element_at(error, column_key) AS margin_of_error")
     )
-    labelled = figures.join(census_labels(spark, data_dir), list(_COLUMN), "left")
+    table_ids = [row.table_id for row in figures.select("table_id").distinct().collect()]
+    labels = census.labels_of_tables(CENSUS_RESPONSES.read(spark, data_dir), table_ids)
+    labelled = figures.join(labels, list(_COLUMN), "left")
     return labelled.select(*_COLUMN, "full_label", "estimate", "margin_of_error")
 
 

@@ -1,5 +1,7 @@
 """Jobs for a first look at the requests: samples, gaps, frequent values and distributions."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,6 +13,9 @@ from wardlight.operators.ordering import first_rows, sample_rows
 from wardlight.operators.statistics import histograms
 from wardlight.sources.tables import REQUESTS, TAX_LOTS, ZIP_COLUMNS
 
+# Keys as someone might ask for them, with a repeat and one that the table lacks.
+EXAMPLE_KEYS = (20040000000, 20040000600, 20040001400, 20040000600, 7)
+
 
 def sample_requests(spark: SparkSession, data_dir: str, *, size: int = 50_000, seed: int = 0) -> DataFrame:
     """Draw a uniform random sample of exactly ``size`` requests."""
@@ -25,6 +30,15 @@ def preview_requests_of_year(
     return first_rows(requests, "unique_key", count)
 
 
+def lookup_requests(spark: SparkSession, data_dir: str, *, keys: Sequence[int] = EXAMPLE_KEYS) -> DataFrame:
+    """Fetch whole requests by their keys, each once and with its number of ``copies``.
+
+    The keys reach the scan, so only the blocks that may hold them are read.
+    """
+    found = REQUESTS.read(spark, data_dir).where(F.col("unique_key").isin(set(keys)))
+    return found.groupBy(found.columns).agg(F.count("*").alias("copies"))
+
+
 def column_null_fractions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report the shape of the request table and the share of nulls in each column."""
     return column_stats.null_fractions(REQUESTS.read(spark, data_dir))

@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from wardlight.functions.numbers import finite, parse_number
 from wardlight.functions.times import parse_time
 from wardlight.operators.boroughs import reduce_requests
-from wardlight.operators.columns import as_text
+from wardlight.operators.column_stats import cast_to_inferred_types, typed_cells
+from wardlight.operators.columns import as_text, field_identity
 from wardlight.operators.extracts import append_by_name, check_same_fields, one_row_per_key, upsert
 from wardlight.operators.partitioning import spread
 from wardlight.operators.profiling import type_mix
@@ -20,8 +21,8 @@ from wardlight.plans.lookups import load_gazetteer
 from wardlight.sources.csv_files import read_stored_csv, store_csv, write_csv
 from wardlight.sources.csv_lines import CsvLines
 from wardlight.sources.files import Location, fingerprint
-from wardlight.sources.scratch import output_folder
-from wardlight.sources.tables import ARCHIVE_LINES, REQUEST_COLUMNS, REQUESTS, declare, store_table
+from wardlight.sources.scratch import freeze, output_folder
+from wardlight.sources.tables import ARCHIVE_LINES, REQUEST_COLUMNS, REQUESTS, ZIP_COLUMNS, declare, store_table
 from wardlight.sources.versions import Version, VersionedFolder
 
 ARCHIVE_ORIGIN = "archive"
@@ -74,7 +75,7 @@ def append_request_extracts(
 
 def combine_extracts(spark: SparkSession, data_dir: str, folder: str) -> Version:
     """The version of ``<folder>/combined`` that holds the present exports, written if need be."""
-    archive = _checked_archive(spark, data_dir)
+    archive = checked_archive(spark, data_dir)
 
     def write(path: str) -> None:
         archive.malformed().write.parquet(f"{path}/malformed")
@@ -98,20 +99,31 @@ def read_combined(spark: SparkSession, version: Version) -> DataFrame:
 def upsert_request_extracts(
     spark: SparkSession, data_dir: str, *, output: str | None = None
 ) -> DataFrame:
-    """Keep one stored row per request: load the archive once, then merge the later export by key.
+    """Keep one stored row per request: load the archive, then merge the later export by key.
 
-    ``origin`` tells whether a row is the archive's, was ``replaced`` or was ``inserted``. Each
-    merge commits a new version of ``requests``, so one that stops leaves the table as it was.
+    ``origin`` tells whether a row is the archive's, was ``replaced`` or was ``inserted``. Each load
+    or merge commits a new version of ``requests``, so one that stops leaves the table as it was.
+    An archive that has changed is loaded again, beneath the rows that later exports have brought.
     """
     table = VersionedFolder(spark, f"{output_folder(spark, output)}/requests")
-    archive = _checked_archive(spark, data_dir)
-    stored = table.latest() or table.commit(ARCHIVE_ORIGIN, lambda path: _load_keyed(archive, path))
+    archive, stored = checked_archive(spark, data_dir), table.latest()
+    archive_print, export_print = (fingerprint(spark, each.path(data_dir)) for each in (ARCHIVE_LINES, REQUESTS))
+
+    def load(path: str) -> None:
+        rows = _keyed_records(archive, path)
+        if stored:
+            merged_before = read_keyed(spark, stored).where(F.col("origin") != ARCHIVE_ORIGIN)
+            rows = upsert(rows, merged_before.drop("origin"), "unique_key")
+        rows.write.parquet(f"{path}/rows")
+
+    is_loaded = stored and stored.label.startswith(f"{archive_print}_")
+    loaded = stored if is_loaded else table.commit(ARCHIVE_ORIGIN, load)
 
     def merge(path: str) -> None:
-        merged = upsert(read_keyed(spark, stored), REQUESTS.read(spark, data_dir), "unique_key")
+        merged = upsert(read_keyed(spark, loaded), REQUESTS.read(spark, data_dir), "unique_key")
         merged.write.parquet(f"{path}/rows")
 
-    return read_keyed(spark, table.ensure(fingerprint(spark, REQUESTS.path(data_dir)), merge))
+    return read_keyed(spark, table.ensure(f"{archive_print}_{export_print}", merge))
 
 
 def read_keyed(spark: SparkSession, version: Version) -> DataFrame:
@@ -157,6 +169,22 @@ def load_typed_requests(spark: SparkSession, data_dir: str, *, output: str | Non
     return store_table(typed, f"{output_folder(spark, output)}/typed_requests")
 
 
+def load_inferred_requests(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
+    """Store all request columns in ``inferred_requests``, each under the type that all its values fit.
+
+    The types depend on the data, so the result lists the stored cells, each in the column for its type.
+    """
+    stored = store_inferred(REQUESTS.read(spark, data_dir), f"{output_folder(spark, output)}/inferred_requests")
+    return typed_cells(stored, "unique_key")
+
+
+def store_inferred(table: DataFrame, path: str) -> DataFrame:
+    """Write any table under its inferred types and return it. ZIP columns stay text, however they are spelled."""
+    zip_fields = set(map(field_identity, ZIP_COLUMNS))
+    zip_columns = [name for name in table.columns if field_identity(name) in zip_fields]
+    return store_table(cast_to_inferred_types(table, zip_columns), path)
+
+
 def _count_filled(columns: Iterable[str]) -> Column:
     return sum(F.col(name).isNotNull().cast("int") for name in columns)
 
@@ -165,7 +193,7 @@ def _archive(spark: SparkSession, data_dir: str) -> CsvLines:
     return CsvLines(ARCHIVE_LINES.read(spark, data_dir), REQUEST_COLUMNS)
 
 
-def _checked_archive(spark: SparkSession, data_dir: str) -> CsvLines:
+def checked_archive(spark: SparkSession, data_dir: str) -> CsvLines:
     """The archive, once its header is known to name the columns that the later export has."""
     archive = _archive(spark, data_dir)
     if archive.header is not None:
@@ -175,13 +203,14 @@ def _checked_archive(spark: SparkSession, data_dir: str) -> CsvLines:
     return archive
 
 
-def _load_keyed(archive: CsvLines, path: str) -> None:
-    """Store the last record of each key, and beside them the lines that could not be loaded."""
-    records = archive.records("line_no", "line_text")
-    # Testing the line, not the field, spares each write the splitting of the other's records.
-    has_key = F.col("line_text").rlike(r'\A("?)\d{1,18}\1,')
-    archive.malformed().write.parquet(f"{path}/malformed")
-    records.where(~has_key).write.parquet(f"{path}/without_key")
-    keyed = records.where(has_key).withColumn("unique_key", F.col("unique_key").cast("bigint"))
-    last = one_row_per_key(keyed, "unique_key", F.desc("line_no")).drop("line_no", "line_text")
-    last.withColumn("origin", F.lit(ARCHIVE_ORIGIN)).write.parquet(f"{path}/rows")
+def _keyed_records(archive: CsvLines, path: str) -> DataFrame:
+    """The last record of each key. Each line is checked once, and those that give none are stored in ``path``."""
+    lines, keep = freeze(archive.checked()), ("line_no", "line_text")
+    # Testing the line, not the field, spares each use the splitting of the other's records.
+    well_formed, has_key = F.col("well_formed"), F.col("line_text").rlike(r'\A("?)\d{1,18}\1,')
+    lines.where(~well_formed).select(*keep).write.parquet(f"{path}/malformed")
+    archive.split(lines.where(well_formed & ~has_key), *keep).write.parquet(f"{path}/without_key")
+    records = archive.split(lines.where(well_formed & has_key), "line_no")
+    keyed = records.withColumn("unique_key", F.col("unique_key").cast("bigint"))
+    last = one_row_per_key(keyed, "unique_key", F.desc("line_no")).drop("line_no")
+    return last.withColumn("origin", F.lit(ARCHIVE_ORIGIN))

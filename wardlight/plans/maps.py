@@ -80,7 +80,7 @@ def density_contour_polygons(
 
 def _maps(spark: SparkSession, data_dir: str, topic: str, surface: Column) -> DataFrame:
     points = located(REQUESTS.read(spark, data_dir).where(mentions(topic)))
-    return with_bands(kernel_density(points.withColumn("surface", surface)))
+    return with_bands(kernel_density(points.withColumn("surface", surface), range(len(PERIODS))))
 
 
 def _yearly_map(spark: SparkSession, data_dir: str, topic: str) -> DataFrame:

@@ -7,10 +7,12 @@ only report, such as :func:`validity_counts`, store no profile and read the tabl
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from wardlight.functions.text import name_at
 from wardlight.operators import ordering, profiling
 from wardlight.operators.city_rules import city_rules
-from wardlight.operators.columns import ALL_COLUMNS, describe_columns, resolve_request
+from wardlight.operators.columns import ALL_COLUMNS, describe_columns, resolve_request, row_texts
 from wardlight.operators.profiling import CellProfile
 from wardlight.operators.reports import (
     REPORTS,
@@ -24,10 +26,12 @@ from wardlight.operators.reports import (
 from wardlight.operators.rules import RuleSet
 from wardlight.plans.extracts import combine_extracts, read_combined
 from wardlight.sources.csv_files import read_stored_csv, store_csv, write_csv
+from wardlight.sources.csv_lines import CsvLines
 from wardlight.sources.files import fingerprint
 from wardlight.sources.listings import state_zips
+from wardlight.sources.raw_files import SetAside
 from wardlight.sources.scratch import output_folder
-from wardlight.sources.tables import REQUESTS, STATE_ZIP_LINES
+from wardlight.sources.tables import ARCHIVE_LINES, REQUESTS, STATE_ZIP_LINES
 from wardlight.sources.versions import VersionedFolder
 
 # A request as someone might type it, with a repeat and two names that the table lacks.
@@ -54,6 +58,7 @@ def store_profile(
     path: str,
     *,
     order_by: str | None = None,
+    by_file: bool = False,
     nulls_vote: bool = True,
     compression: str | None = None,
 ) -> DataFrame:
@@ -64,7 +69,7 @@ def store_profile(
     if not request:
         return describe_columns(table)
     columns = resolve_request(table.columns, request)
-    cells = profiling.profile(table, columns, rules, order_by=order_by, nulls_vote=nulls_vote).cells
+    cells = profiling.profile(table, columns, rules, order_by=order_by, by_file=by_file, nulls_vote=nulls_vote).cells
     write_csv(cells, path, compression=compression)
     return cells
 
@@ -105,6 +110,27 @@ def profile_requested_columns(
     return store_profile(requests, columns, rules, path, order_by="unique_key", compression=compression)
 
 
+def profile_standalone_csv(
+    spark: SparkSession, data_dir: str, *, compression: str | None = None, output: str | None = None
+) -> DataFrame:
+    """Profile the archive with no other input: under its own header, and with ZIP codes not judged.
+
+    Columns of one name are told apart by their ``ordinal``. Broken lines go to ``malformed``.
+    """
+    folder, lines = output_folder(spark, output), ARCHIVE_LINES.read(spark, data_dir)
+    names = [field.column_name for field in sorted(CsvLines(lines, ()).header_fields().collect())]
+    ordinals = [str(ordinal) for ordinal in range(1, len(names) + 1)]
+    export = CsvLines(lines, ordinals)
+    SetAside(f"{folder}/malformed")(export.malformed())
+
+    cells = profiling.profile(export.records("line_no"), ordinals, city_rules(None), order_by="line_no").cells
+    ordinal = F.col("column_name").cast("int")
+    name = name_at(names, ordinal - 1)
+    named = cells.select("id", ordinal.alias("ordinal"), name.alias("column_name"), "value", *profiling.LABELS[1:])
+    write_csv(named, f"{folder}/profile", compression=compression)
+    return named
+
+
 def publish_profile_reports(
     spark: SparkSession, data_dir: str, *, compression: str | None = None, output: str | None = None
 ) -> DataFrame:
@@ -121,14 +147,17 @@ def profile_and_report_extracts(
 
     Each stage commits a version of ``combined``, ``profile`` or ``reports`` that is labelled with
     what it was made from. A later run with the same ``output`` keeps the stages that were finished
-    from the present inputs and does the others anew. Returns the share of each label per column.
+    from the present inputs and does the others anew. Rows are numbered by key and content, so their
+    ids do not depend on how a run split its work. Returns the share of each label per column.
     """
     folder = output_folder(spark, output)
     combined = combine_extracts(spark, data_dir, folder)
 
     def write_profile(path: str) -> None:
         rows = read_combined(spark, combined)
-        labelled = profiling.profile(rows, rows.columns, request_rules(spark, data_dir))
+        # An archive key can recur with other values. A digest of the row then settles the order.
+        order = F.struct(F.col("unique_key").try_cast("bigint"), F.md5(F.to_json(row_texts(rows.columns))))
+        labelled = profiling.profile(rows, rows.columns, request_rules(spark, data_dir), order_by=order)
         write_csv(labelled.cells, f"{path}/cells", compression=compression)
         # With these counts beside the cells, the reports need not read the far larger cells again.
         labelled.counts.write.parquet(f"{path}/counts")
@@ -186,6 +215,11 @@ def validity_counts(spark: SparkSession, data_dir: str, *, nulls_vote: bool = Tr
     return validity_summary(profiling.count_labels(requests, rules, nulls_vote=nulls_vote))
 
 
+def validity_counts_without_nulls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Report validity with null cells left out of the vote on types, so that sparse columns get judged."""
+    return validity_counts(spark, data_dir, nulls_vote=False)
+
+
 def _store_reports(
     profile: CellProfile, folder: str, reports: Mapping[str, Report]
 ) -> dict[str, DataFrame]:

@@ -1,8 +1,8 @@
-"""Jobs that count requests by the parts of their creation time, with all years pooled."""
+"""Jobs that count requests by the parts of their creation time, mostly with all years pooled."""
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wardlight.functions import times
@@ -10,6 +10,7 @@ from wardlight.functions.complaints import GENERAL_NOISE, HEATING, RESIDENTIAL_N
 from wardlight.operators.boroughs import resolved_requests
 from wardlight.operators.column_stats import filled_counts
 from wardlight.plans.lookups import load_gazetteer
+from wardlight.sources.scratch import freeze
 from wardlight.sources.tables import REQUESTS
 
 
@@ -97,6 +98,35 @@ def count_heat_by_month(requests: DataFrame, places: DataFrame) -> DataFrame:
     )
 
 
+def complaint_trends(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Follow every complaint type through every observed month, against the same month a year before.
+
+    Zeros and ``days_observed`` expose the renamed types and partly covered months that pooled counts hide.
+    """
+    created = F.col("created_date")
+    month = (times.year_of(created).alias("year_no"), times.month_of(created).alias("month_no"))
+    dated = _dated(REQUESTS.read(spark, data_dir)).withColumn("day_no", times.day_of(created))
+    counts = freeze(
+        dated.groupBy("complaint_type", *month).agg(
+            F.count("*").alias("complaints"), F.expr("bit_or(shiftleft(1L, day_no)) AS day_bits")
+        )
+    )
+    # Years have four digits, which bounds the list of months.
+    observed = counts.groupBy("year_no", "month_no").agg(F.bit_count(F.bit_or("day_bits")).alias("days_observed"))
+    months = observed.agg(F.collect_list(F.struct("*"))).scalar()
+    types = counts.select("complaint_type").distinct().withColumn("months", months)
+    year_before = Window.partitionBy("complaint_type", "month_no").orderBy("year_no").rangeBetween(-1, -1)
+    return (
+        types.select("complaint_type", F.inline("months"), F.lit(0).alias("complaints"))
+        .unionByName(counts, allowMissingColumns=True)
+        .groupBy("complaint_type", "year_no", "month_no")
+        .agg(F.sum("complaints").alias("complaints"), F.max("days_observed").alias("days_observed"))
+        .withColumn("complaints_per_day", F.col("complaints") / F.col("days_observed"))
+        .withColumn("year_before", F.sum("complaints").over(year_before))
+        .withColumn("yearly_ratio", F.try_divide("complaints", "year_before"))
+    )
+
+
 def _dated(requests: DataFrame) -> DataFrame:
     return requests.where(times.is_time(F.col("created_date")))
 

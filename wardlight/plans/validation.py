@@ -6,6 +6,7 @@ all has null as its ``semantic_type`` and ``is_valid``.
 
 from collections.abc import Sequence
 from datetime import datetime
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,7 +17,9 @@ from wardlight.operators.partitioning import spread
 from wardlight.operators.rules import Rule, RuleSet, label_columns, with_failures
 from wardlight.sources.listings import state_zips
 from wardlight.sources.scratch import output_folder
-from wardlight.sources.tables import REQUESTS, store_table
+from wardlight.sources.tables import REQUESTS
+
+_REASONS = ("failed_columns", "failures")
 
 
 def validate_zips(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -105,8 +108,9 @@ def custom_rule_profile(
 def quarantine_invalid_requests(
     spark: SparkSession, data_dir: str, *, output: str | None = None
 ) -> DataFrame:
-    """Split the requests by their dates, ZIP and coordinates into ``accepted`` and ``quarantine``.
+    """Split the requests by their dates, ZIP and coordinates into accepted and quarantined ones.
 
+    One pass writes both tables, as the folders of ``checked``, which :func:`read_checked` opens.
     Missing values pass. Returns the key and the reasons of every quarantined row.
     """
     dates = RuleSet([city_rules.date_rule()])
@@ -119,11 +123,27 @@ def quarantine_invalid_requests(
         "longitude": coordinates,
     }
     checked = with_failures(spread(REQUESTS.read(spark, data_dir)), checks)
-    reasons = ("failed_columns", "failures")
+    outcome = F.when(F.col("failures") > 0, "quarantined").otherwise("accepted")
     folder = output_folder(spark, output)
-    checked.where("failures = 0").drop(*reasons).write.parquet(f"{folder}/accepted")
-    quarantine = store_table(checked.where("failures > 0"), f"{folder}/quarantine")
-    return quarantine.select("unique_key", *reasons)
+    checked.withColumn("outcome", outcome).write.parquet(f"{folder}/checked", partitionBy="outcome")
+    return read_checked(spark, folder).quarantined.select("unique_key", *_REASONS)
+
+
+class CheckedRequests(NamedTuple):
+    """The ``accepted`` requests, unchanged, and the ``quarantined`` ones with their reasons."""
+
+    accepted: DataFrame
+    quarantined: DataFrame
+
+
+def read_checked(spark: SparkSession, folder: str) -> CheckedRequests:
+    """The two tables that :func:`quarantine_invalid_requests` stored in a folder."""
+    schema = f"{REQUESTS.schema}, failed_columns string, failures int, outcome string"
+    rows = spark.read.schema(schema).parquet(f"{folder}/checked")
+    return CheckedRequests(
+        accepted=rows.where("outcome = 'accepted'").drop("outcome", *_REASONS),
+        quarantined=rows.where("outcome = 'quarantined'").drop("outcome"),
+    )
 
 
 def _validate(spark: SparkSession, data_dir: str, rule: Rule, columns: Sequence[str]) -> DataFrame:

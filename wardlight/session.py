@@ -1,4 +1,8 @@
-"""A Spark session with the settings that suit these jobs. Any other session works too."""
+"""A Spark session with the settings that suit these jobs.
+
+Any other classic session works too. Spark Connect does not, since the jobs use Hadoop's file system
+API and the planner's size estimates.
+"""
 
 import threading
 from collections.abc import Iterator, Mapping

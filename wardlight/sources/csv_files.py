@@ -9,8 +9,10 @@ import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from wardlight.functions.text import quote
 from wardlight.sources.files import Location, OwnFolder
 
 _DIALECT = {
@@ -37,6 +39,17 @@ def read_csv(spark: SparkSession, paths: Sequence[str], *, line_breaks: bool = F
     return reader.csv(list(paths))
 
 
+def read_multiline_csv(spark: SparkSession, paths: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """The records of files whose values may span lines, and the ``line_text`` of those of a wrong width."""
+    schema, damaged = read_csv(spark, paths, line_breaks=True).schema, f"damaged_{uuid.uuid4().hex}"
+    reader = spark.read.options(**_DIALECT, enforceSchema=False, multiLine=True, columnNameOfCorruptRecord=damaged)
+    rows = reader.csv(list(paths), schema=StructType([*schema]).add(damaged, "string"))
+    # Spark counts a record's fields only when all are read, so the test is made to depend on all.
+    reads_all = F.length(F.concat_ws("", *map(quote, schema.names))) >= 0
+    is_whole = F.col(damaged).isNull() & reads_all
+    return rows.where(is_whole).drop(damaged), rows.where(~is_whole).select(F.col(damaged).alias("line_text"))
+
+
 def read_stored_csv(
     spark: SparkSession, path: str, schema: StructType | str, *, keep_empty: bool = True
 ) -> DataFrame:
@@ -62,8 +75,8 @@ def write_csv(
     (writer.partitionBy(split_by) if split_by else writer).csv(path, compression=compression)
 
 
-def write_csv_file(table: DataFrame, path: str, order: Sequence[Column] = ()) -> None:
-    """Write one file with one header line, in the given order or else that of the first column.
+def write_csv_file(table: DataFrame, path: str, order: Sequence[Column | str] = ()) -> None:
+    """Write one file with one header line, sorted if an order is given.
 
     The file appears only when it is complete. One task has to write it, so this is for results
     that a single machine is going to open.
@@ -72,8 +85,8 @@ def write_csv_file(table: DataFrame, path: str, order: Sequence[Column] = ()) ->
     staging = OwnFolder(spark, posixpath.join(posixpath.dirname(path), f"_{uuid.uuid4().hex}"))
     try:
         parts = f"{staging.path}/parts"
-        in_order = table.repartition(1).sortWithinPartitions(*(order or [table[0]]))
-        _writer(in_order, rows_per_part=0).csv(parts)
+        together = table.repartition(1)
+        _writer(together.sortWithinPartitions(*order) if order else together, rows_per_part=0).csv(parts)
         (name,) = (name for name in Location(spark, parts).names() if name.startswith("part-"))
         Location(spark, f"{parts}/{name}").move_to(Location(spark, path))
     finally:
@@ -81,10 +94,16 @@ def write_csv_file(table: DataFrame, path: str, order: Sequence[Column] = ()) ->
 
 
 def store_csv(
-    table: DataFrame, path: str, *, single_file: bool = False, keep_empty: bool = True
+    table: DataFrame, path: str, *, single_file: bool = False, order: Sequence[str] = (), keep_empty: bool = True
 ) -> DataFrame:
-    """Write a table as CSV and return it as stored, so that it is not computed a second time."""
-    (write_csv_file if single_file else write_csv)(table, path)
+    """Write a table as CSV and return it as stored, so that it is not computed a second time.
+
+    A ``single_file`` can be given an ``order``.
+    """
+    if single_file:
+        write_csv_file(table, path, order)
+    else:
+        write_csv(table, path)
     return read_stored_csv(table.sparkSession, path, table.schema, keep_empty=keep_empty)
 
 

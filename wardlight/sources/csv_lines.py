@@ -7,7 +7,7 @@ grammar, so that a damaged record is set aside instead of being loaded with shif
 from collections.abc import Sequence
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardlight.functions.evaluation import once
@@ -24,6 +24,21 @@ class CsvLines:
         self._lines = lines
         self._columns = columns
 
+    @classmethod
+    def of_files(cls, spark: SparkSession, paths: Sequence[str], columns: Sequence[str]) -> "CsvLines":
+        """The lines of files, which have no ``line_no``. All files must start with the same header."""
+        lines = spark.read.text(list(paths)).toDF("line_text")
+        starts = lines.where("_metadata.file_block_start = 0 AND line_text != ''").select(
+            "_metadata.file_path", "line_text", F.monotonically_increasing_id().alias("place")
+        )
+        firsts = starts.groupBy("file_path").agg(F.min_by("line_text", "place").alias("header"))
+        headers = firsts.dropDuplicates(["header"]).take(2)
+        if len(headers) > 1:
+            raise ValueError(f"{headers[1].file_path}: the header does not conform to {headers[0].file_path}")
+        export = cls(lines, columns)
+        export.header = headers[0].header if headers else None
+        return export
+
     @cached_property
     def header(self) -> str | None:
         """The first line; None if there are no lines."""
@@ -42,11 +57,18 @@ class CsvLines:
 
     def records(self, *keep: str) -> DataFrame:
         """The fields of each well-formed line, null where empty, after the kept columns of the line."""
+        return self.split(self._body().where(self._is_well_formed()), *keep)
+
+    def checked(self) -> DataFrame:
+        """The lines that are records or malformed, with the flag ``well_formed``."""
+        return self._body().withColumn("well_formed", self._is_well_formed())
+
+    def split(self, well_formed: DataFrame, *keep: str) -> DataFrame:
+        """The :meth:`records` of lines that are known to be well-formed."""
         closed = F.concat("line_text", F.lit(","))
         fields = F.transform(F.regexp_extract_all(closed, F.lit(rf"\G({_FIELD}),")), _unquote)
-        parsed = self._body().where(self._is_well_formed()).withColumn("fields", once(fields))
         named = (f"get(fields, {i}) AS {quote(name)}" for i, name in enumerate(self._columns))
-        return parsed.selectExpr(*keep, *named)
+        return well_formed.withColumn("fields", once(fields)).selectExpr(*keep, *named)
 
     def malformed(self) -> DataFrame:
         """The unchanged lines that have too few or too many fields, or broken quotes."""
@@ -60,7 +82,8 @@ class CsvLines:
         return self._lines.where(~F.col("line_text").isin("", self.header or ""))
 
     def _is_well_formed(self) -> Column:
-        return F.col("line_text").rlike(rf"\A{_FIELD}(?:,{_FIELD}){{{len(self._columns) - 1}}}+\z")
+        commas = max(len(self._columns) - 1, 0)
+        return F.col("line_text").rlike(rf"\A{_FIELD}(?:,{_FIELD}){{{commas}}}+\z")
 
 
 def _unquote(field: Column) -> Column:

@@ -1,59 +1,133 @@
 """Readers that give downloaded files the shape of the tables in :mod:`wardlight.sources.tables`.
 
-A path that ends in ``.parquet`` is taken to be such a table already.
+Parquet files are taken to be such a table already. Nothing in a CSV file is mended or lost in silence.
 """
 
-from collections.abc import Sequence
+import logging
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
 from wardlight.operators.columns import rename_like, select_ranges
 from wardlight.operators.ordering import number_rows
-from wardlight.sources.csv_files import read_csv
+from wardlight.sources.csv_files import read_csv, read_multiline_csv
+from wardlight.sources.csv_lines import CsvLines
+from wardlight.sources.files import Location, list_files
 from wardlight.sources.tables import LOT_FIELDS, REQUEST_COLUMNS, Table
 
+CSV, PARQUET = "csv", "parquet"
 
-def read_any(spark: SparkSession, *paths: str, line_breaks: bool = False) -> DataFrame:
+# The endings by which Spark knows a compressed text file.
+_COMPRESSED = (".bz2", ".deflate", ".gz", ".lz4", ".snappy", ".zst")
+
+_log = logging.getLogger(__name__)
+
+
+def refuse(rejects: DataFrame) -> None:
+    """Raise if there is any rejected line."""
+    if first := rejects.first():
+        raise ValueError(f"{first.source_file} has a line with {first.reason}: {first.line_text[:200]!r}")
+
+
+@dataclass
+class SetAside:
+    """Adds rejected lines to the Parquet table at ``path``, and counts them."""
+
+    path: str
+    count: int = 0
+
+    def __call__(self, rejects: DataFrame) -> None:
+        if rejects.isEmpty():
+            return
+        written = Observation()
+        counted = rejects.observe(written, F.count("*").alias("lines"))
+        counted.write.parquet(self.path, mode="append" if self.count else "error")
+        self.count += written.get["lines"]
+        _log.warning("Set %d lines aside in %s", written.get["lines"], self.path)
+
+
+@dataclass(frozen=True)
+class Reading:
+    """How files are read.
+
+    :param file_format: ``csv`` or ``parquet``; by default it is told from the files' first bytes
+    :param line_breaks: quoted CSV values may span lines, so that each file is read by one task
+    :param reject: gets ``(source_file, reason, line_text)`` for the lines that give no row
+    """
+
+    file_format: str | None = None
+    line_breaks: bool = False
+    reject: Callable[[DataFrame], None] = refuse
+
+
+def detect_format(spark: SparkSession, *paths: str) -> str:
+    """The format of the first and the last file under each path. Raises unless it is one known format."""
+
+    def format_of(file: str) -> str | None:
+        start = Location(spark, file).first_bytes(4096)
+        if file.endswith(_COMPRESSED) or b"\0" not in start:
+            return CSV
+        return PARQUET if start.startswith(b"PAR1") else None
+
+    ends = (list_files(spark, path).agg(F.min("path"), F.max("path")).first() for path in paths)
+    formats = {format_of(file) for files in ends for file in files if file} or {CSV}
+    if len(formats) > 1 or None in formats:
+        raise ValueError(f"cannot tell whether {', '.join(paths)} is CSV or Parquet; name the file format")
+    return formats.pop()
+
+
+def read_any(spark: SparkSession, *paths: str, reading: Reading = Reading()) -> DataFrame:
     """Parquet tables, or CSV files with equal headers and every column as text, as one table."""
-    if all(map(_is_table, paths)):
+    file_format = reading.file_format or detect_format(spark, *paths)
+    if file_format == PARQUET:
         return spark.read.parquet(*paths)
-    return read_csv(spark, paths, line_breaks=line_breaks)
+    if file_format != CSV:
+        raise ValueError(f"the file format must be {CSV} or {PARQUET}, not {file_format}")
+
+    if reading.line_breaks:
+        records, malformed = read_multiline_csv(spark, paths)
+    else:
+        export = CsvLines.of_files(spark, paths, read_csv(spark, paths).columns)
+        records, malformed = export.records(), export.malformed()
+    reading.reject(_rejects(malformed, "broken quotes or a wrong number of fields", F.col("line_text")))
+    return records
 
 
-def read_requests(spark: SparkSession, *paths: str, line_breaks: bool = False) -> DataFrame:
+def read_requests(spark: SparkSession, *paths: str, reading: Reading = Reading()) -> DataFrame:
     """Request exports, whose columns are found by name without regard to case or punctuation.
 
     In a full export, a column with an unknown name is taken to be the field of its position.
+    A record whose key is no whole number is rejected.
     """
-    export = rename_like(read_any(spark, *paths, line_breaks=line_breaks), REQUEST_COLUMNS)
+    export = rename_like(read_any(spark, *paths, reading=reading), REQUEST_COLUMNS)
     if len(export.columns) == len(REQUEST_COLUMNS):
         pairs = zip(export.columns, REQUEST_COLUMNS, strict=True)
         export = export.toDF(*(name if name in REQUEST_COLUMNS else field for name, field in pairs))
-    return export.withColumn("unique_key", F.col("unique_key").cast("bigint"))
+    return _with_numeric_key(export, "unique_key", reading)
 
 
-def read_lots(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+def read_lots(spark: SparkSession, paths: Sequence[str], reading: Reading = Reading()) -> DataFrame:
     """The tax lots of per-borough CSV files with equal headers, such as ``YearBuilt``.
 
-    Lots are numbered if the files have no ``lot_id``.
+    Lots are numbered by file name and place in the file if the files have no ``lot_id``.
     """
-    lots = read_any(spark, *paths)
+    lots = read_any(spark, *paths, reading=reading)
     if "source_file" not in lots.columns:
         lots = lots.withColumn("source_file", F.col("_metadata.file_name"))
     lots = rename_like(lots, ["lot_id", *LOT_FIELDS])
-    if "lot_id" not in lots.columns:
-        return number_rows(lots.select("source_file", *LOT_FIELDS)).withColumnRenamed("id", "lot_id")
-    return lots.select(F.col("lot_id").cast("bigint"), "source_file", *LOT_FIELDS)
+    if "lot_id" in lots.columns:
+        return _with_numeric_key(lots, "lot_id", reading).select("lot_id", "source_file", *LOT_FIELDS)
+    return number_rows(lots.select("source_file", *LOT_FIELDS), by_file=True).withColumnRenamed("id", "lot_id")
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """One text file as ``(line_no, line_text)``. The numbers ascend, with gaps between splits."""
-    if _is_table(path):
+    """Text files as ``(line_no, line_text)``, numbered from 1 by file name and place in the file."""
+    if detect_format(spark, path) == PARQUET:
         return spark.read.parquet(path)
-    lines = spark.read.text(path)
-    return lines.selectExpr("monotonically_increasing_id() + 1 AS line_no", "value AS line_text")
+    return number_rows(spark.read.text(path), by_file=True).selectExpr("id + 1 AS line_no", "value AS line_text")
 
 
 def read_responses(spark: SparkSession, path: str) -> DataFrame:
@@ -69,10 +143,11 @@ def read_responses(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-def read_census_figures(spark: SparkSession, path: str, table: Table) -> DataFrame:
+def read_census_figures(spark: SparkSession, path: str, table: Table, reading: Reading = Reading()) -> DataFrame:
     """A census CSV whose first columns are, by position, those of ``table``; ``geoid`` is skipped."""
     schema = StructType.fromDDL(table.schema)
-    named = select_ranges(read_any(spark, path).drop("geoid"), (1, len(schema))).toDF(*schema.names)
+    figures = read_any(spark, path, reading=reading).drop("geoid")
+    named = select_ranges(figures, (1, len(schema))).toDF(*schema.names)
     # Counts are often saved as 123.0, which only a double accepts.
     numbers = {
         field.name: F.col(field.name).cast("double").cast(field.dataType)
@@ -82,5 +157,13 @@ def read_census_figures(spark: SparkSession, path: str, table: Table) -> DataFra
     return named.withColumns(numbers)
 
 
-def _is_table(path: str) -> bool:
-    return path.rstrip("/").endswith(".parquet")
+def _with_numeric_key(rows: DataFrame, key: str, reading: Reading) -> DataFrame:
+    number = F.col(key).try_cast("bigint")
+    line = F.to_csv(F.struct("*"), {"escape": '"'})
+    reading.reject(_rejects(rows.where(number.isNull()), f"no whole number as its {key}", line))
+    return rows.withColumn(key, number).where(F.col(key).isNotNull())
+
+
+def _rejects(rows: DataFrame, reason: str, line: Column) -> DataFrame:
+    source = F.col("_metadata.file_path")
+    return rows.select(source.alias("source_file"), F.lit(reason).alias("reason"), line.alias("line_text"))

@@ -17,14 +17,14 @@ _log = logging.getLogger(__name__)
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The session's checkpoint folder. Only a local session may go without naming one."""
+    """The session's checkpoint folder. Only a session within one process may go without naming one."""
     context = spark.sparkContext
     in_use = context.getCheckpointDir()
     folder = spark.conf.get(SETTING, None) or in_use
     if not folder:
-        if not context.master.startswith("local"):
+        if context.master.partition("[")[0] != "local":
             raise RuntimeError(f"set {SETTING} to a folder that all executors can reach")
-        folder = tempfile.mkdtemp(prefix="wardlight-")
+        folder = _passing_folder(spark, tempfile.gettempdir())
     if not in_use:
         context.setCheckpointDir(folder)
     return folder.rstrip("/")
@@ -34,13 +34,18 @@ def output_folder(spark: SparkSession, output: str | None) -> str:
     """The caller's folder, or else a new scratch folder that lasts as long as the application."""
     if output:
         return output.rstrip("/")
-    folder = OwnFolder(spark, f"{shared_folder(spark)}/wardlight-{uuid.uuid4().hex}")
-    folder.remove_at_exit()
-    _log.info("No output folder was named; %s serves until the application ends", folder.path)
-    return folder.path
+    folder = _passing_folder(spark, shared_folder(spark))
+    _log.info("No output folder was named; %s serves until the application ends", folder)
+    return folder
 
 
 def freeze(table: DataFrame) -> DataFrame:
     """Compute a table now and checkpoint it, so that later passes all see the same rows."""
     shared_folder(table.sparkSession)
     return table.checkpoint()
+
+
+def _passing_folder(spark: SparkSession, parent: str) -> str:
+    folder = OwnFolder(spark, f"{parent}/wardlight-{uuid.uuid4().hex}")
+    folder.remove_at_exit()
+    return folder.path

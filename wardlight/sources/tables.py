@@ -36,6 +36,9 @@ LOT_FIELDS = (
     "num_floors",
 )
 
+# A request's easting and northing on the state plane, in feet.
+PLANE_COLUMNS = ("x_coordinate_state_plane", "y_coordinate_state_plane")
+
 # Columns that look like numbers but must stay text, to keep their leading zeros.
 ZIP_COLUMNS = ("incident_zip", "school_zip", "zip_code")
 
@@ -72,7 +75,10 @@ class Table:
         return f"{data_dir}/{self.name}.parquet"
 
     def read(self, spark: SparkSession, data_dir: str) -> DataFrame:
-        """The table under its declared schema."""
+        """The table under its declared schema. A missing column is an error, where Spark would give nulls."""
+        stored = {name.lower() for name in spark.read.parquet(self.path(data_dir)).columns}
+        if missing := [name for name in self.columns if name not in stored]:
+            raise ValueError(f"{self.path(data_dir)} lacks the columns {', '.join(missing)}")
         return spark.read.schema(self.schema).parquet(self.path(data_dir))
 
 
