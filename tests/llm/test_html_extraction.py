@@ -74,3 +74,8 @@ def test_null_empty_long_and_repeated_pages_with_clashing_columns(spark):
     wanted = [STORY_TEXT, "", "", "", STORY_TEXT, STORY_TEXT, "\n".join([FIRST] * 20_000)]
     assert [text for _, text in rows_of(extract_main_text(pages).select("page_id", "text"))] == wanted
     assert extract_main_text(pages.limit(0)).collect() == []
+
+
+def test_a_page_in_another_encoding_does_not_fail(spark):
+    page = spark.sql("SELECT CAST(encode('<p>Café au lait', 'ISO-8859-1') AS STRING) AS html")
+    assert rows_of(extract_main_text(page).select("text")) == [("Caf\ufffd au lait",)]

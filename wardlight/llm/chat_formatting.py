@@ -67,7 +67,7 @@ def render_perspectives(
         turn.isNull().alias("unnumbered"),
         turn.alias("turn"),
         column(speaker_column).cast("string").alias("speaker"),
-        F.coalesce(column(text_column), F.lit("")).alias("content"),
+        F.coalesce(F.make_valid_utf8(column(text_column)), F.lit("")).alias("content"),
     )
     conversation = F.struct(column(id_column).alias("conv_id"))
     messages = turns.select(conversation.alias("conversation"), message.alias("message"))

@@ -16,6 +16,7 @@ from itertools import compress
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from wardlight.llm.columns import column, text_function
 from wardlight.llm.html_lines import TEXT_BLOCKS, Element, Line, read_lines
@@ -42,13 +43,14 @@ def extract_main_text(
 
     A null or empty page, or one of nothing but furniture, gives the empty text. Pages of any length
     are read whole, each on its own, so repeated rows give repeated results. Of two regions with
-    equally much dense text, the earlier is the main one.
+    equally much dense text, the earlier is the main one. Bytes that are no UTF-8 become U+FFFD.
     """
 
     def extract(batch: pa.Array) -> pa.Array:
         return pa.array([main_text(html or "", smoothing) for html in batch.to_pylist()], pa.string())
 
-    return spread(pages).withColumn(text_column, text_function(extract, "string")(column(html_column)))
+    text = text_function(extract, "string")(F.make_valid_utf8(column(html_column)))
+    return spread(pages).withColumn(text_column, text)
 
 
 def main_text(html: str, smoothing: float = 1.0) -> str:

@@ -34,7 +34,7 @@ _BYTES_PER_POSTING = 16
 
 # The least that a document weighs in a block, which bounds the block's matrix of pairs.
 _LEAST_WEIGHT = 256
-_COLUMNS_AT_ONCE = 2048
+_CELLS_AT_ONCE = 1 << 21
 _LINKS = "id bigint, linked_id bigint"
 _PROBED = """
     id bigint, n_shingles bigint, first_id bigint, text string,
@@ -217,9 +217,9 @@ def _intersection_sizes(sets: ShingleSets, left: np.ndarray, right: np.ndarray)
         useful &= np.bincount(code[np.isin(row, side, kind="table")], minlength=len(holders)) > 0
     row, place = row[useful[code]], (np.cumsum(useful) - 1)[code[useful[code]]]
 
-    common = np.zeros((len(left), len(right)), np.int64)
-    for first in range(0, useful.sum(), _COLUMNS_AT_ONCE):
-        chosen = (place >= first) & (place < first + _COLUMNS_AT_ONCE)
+    common, step = np.zeros((len(left), len(right)), np.int64), _CELLS_AT_ONCE // len(sets.sizes)
+    for first in range(0, useful.sum(), step):
+        chosen = (place >= first) & (place < first + step)
         matrix = np.zeros((len(sets.sizes), place[chosen].max() - first + 1), np.float32)
         matrix[row[chosen], place[chosen] - first] = 1
         common += (matrix[left] @ matrix[right].T).astype(np.int64)
