@@ -75,6 +75,14 @@ def test_groups_are_complete_and_cover_every_repeated_window(spark):
     assert covered == {place for place, window in windows.items() if len(places_of(window)) > 1}
 
 
+def test_a_long_passage_is_one_maximal_group_with_all_its_occurrences(spark):
+    passage = " ".join(prose(random.Random(3), 400))
+    rows = [(5, f"A{passage}B"), (3, f"CC{passage}D{passage}"), (None, f"{passage}E")]
+    size = len(passage.encode())
+    found = repeat_groups(frame(spark, rows, TEXTS)).drop("repeat_id")
+    assert rows_of(found) == [(size, 4, 3, *place) for place in [(None, 0), (3, 2), (3, size + 3), (5, 1)]]
+
+
 def test_a_character_that_loses_a_byte_leaves_the_text(spark):
     result = remove_repeated_bytes(frame(spark, [(1, "abcé"), (2, "xabcèy")], TEXTS), 4)
     assert rows_of(result.select("text", "kept_bytes")) == [("abcé", "abcé".encode()), ("xy", b"x\xa8y")]

@@ -6,9 +6,10 @@ suffixes, adds the table of longest common prefixes and each suffix's preceding
 tree of common-prefix intervals with a stack (Abouelhoda, Kurtz and Ohlebusch, 2004). An interval
 whose suffixes do not all follow the same byte is a maximal repeat, and holds all its occurrences.
 
-A suffix ends with its fragment. A long repeat therefore comes as a chain of overlapping groups,
-each maximal within the fragments and complete across the corpus. This keeps the output linear,
-whereas the uncut maximal repeats of many near copies grow with the square of their length.
+A suffix ends with its fragment, so a bucket sees a long repeat as one link of a chain. Links with the
+same occurrences are joined again afterwards. A repeat stays in pieces only where a part of it has
+further occurrences. That keeps the output linear, whereas the uncut maximal repeats of many near
+copies grow with the square of their length.
 """
 
 from collections.abc import Iterator
@@ -18,13 +19,15 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
 from wardlight.llm.arrays import changes, covered, owners, portions, ranges, windows_at
 from wardlight.llm.columns import column
 from wardlight.llm.fragments import Anchored, Bucket, TaskSizes, WindowSearch, spans_by_row, stretches
-from wardlight.llm.shards import Columns, ids_of
+from wardlight.llm.shards import NO_ID, Columns, ids_of
 from wardlight.llm.texts import Texts, eight_bytes, hash_slices
+from wardlight.sources.scratch import freeze
 
 _WINDOWS_AT_ONCE = 1 << 15
 _SUFFIXES_AT_ONCE = 1 << 17
@@ -62,8 +65,9 @@ def repeat_groups(
 ) -> DataFrame:
     """List every occurrence of every repeat group, those within one document included.
 
-    Columns: ``repeat_id`` (a hash of the repeated bytes), ``length``, ``n_occurrences``,
-    ``first_doc_id``, and the occurrence's ``doc_id`` and byte offset ``start``.
+    Columns: the group's ``repeat_id``, ``length``, ``n_occurrences`` and ``first_doc_id``, and the
+    occurrence's ``doc_id`` and byte offset ``start``. Null texts are empty, null ids rank last, and
+    each of several repeated rows is an occurrence.
     """
     group = {"repeat_id": "bigint", "length": "int", "n_occurrences": "bigint", "first_id": "bigint"}
     rows = documents.select(column(id_column).cast("bigint").alias("id"), column(text_column).alias("text"))
@@ -74,8 +78,10 @@ def repeat_groups(
         return matches | {"doc_id": rows["id"].take(row), "start": matches["start"] - bounds[row]}
 
     schema = ", ".join(f"{name} {kind}" for name, kind in group.items()) + ", doc_id bigint, start bigint"
-    found = _search(min_length, group, sizes).run(rows, occurrences, schema)
-    return found.withColumnRenamed("first_id", "first_doc_id")
+    links = freeze(_search(min_length, group, sizes).run(rows, occurrences, schema))
+    first_doc_id = F.nullif("first_id", F.lit(NO_ID)).alias("first_doc_id")
+    joined = links.drop("length").join(_chains(links), "repeat_id")
+    return joined.select("repeat_id", "length", "n_occurrences", first_doc_id, "doc_id", "start")
 
 
 class SuffixArray(NamedTuple):
@@ -203,6 +209,27 @@ def _repeats(bucket: Bucket, chosen: np.ndarray, counts: np.ndarray, min_length:
     }
 
 
+def _chains(links: DataFrame) -> DataFrame:
+    """The first ``repeat_id`` and whole ``length`` of each run of groups that overlap in all their occurrences."""
+    leads = freeze(links.groupBy("repeat_id").agg(F.min("start").alias("lead")))
+    place = F.xxhash64("doc_id", F.col("start") - F.col("lead")).cast("decimal(20, 0)")
+    groups = (
+        links.join(leads, "repeat_id")
+        .groupBy("repeat_id", "lead", (F.col("lead") + F.col("length")).alias("end"))
+        .agg(F.sum(place).alias("pattern"))
+    )
+    # The groups of one pattern lie along one document, which bounds the window.
+    along = Window.partitionBy("pattern").orderBy("lead")
+    reached = F.max("end").over(along.rowsBetween(Window.unboundedPreceding, -1))
+    return freeze(
+        groups.withColumn("gap", F.col("lead") > reached)
+        .withColumn("chain", F.count_if("gap").over(along))
+        .groupBy("pattern", "chain")
+        .agg(F.min_by("repeat_id", "lead").alias("repeat_id"), (F.max("end") - F.min("lead")).alias("length"))
+        .select("repeat_id", "length")
+    )
+
+
 def _cut_later_copies(rows: pa.Table, matches: Columns) -> Columns:
     texts = Texts.of(rows["text"])
     row = np.searchsorted(texts.bounds, matches["start"], side="right") - 1
