@@ -37,6 +37,9 @@ REMARK = "I walked along this wall last year and have to say that it really did
         f'<article>{STORY}<p hidden>{REMARK}</p><p style="display: none">{REMARK}</p>{MENU}<button>Share</button>',
         f'<article>{STORY.replace("<h2>", "<div><a href=shop>Buy a boat today</a></div><h2>")}</article>',
         f'{MENU}<div><div class="post-header"><h1><a href=self>The wall</a></h1></div>{STORY[17:]}</div>',
+        f'<div class="x1">{MENU}</div>{STORY}<div class="x2">All rights reserved by the Gazette.</div>',
+        f"<h1>The wall</h1><div><p>{FIRST}</div><h2>Later</h2><div><p>{SECOND}</div><div><p>The end.</div>",
+        f'<div class="x1"><h1>Gazette</h1></div><div class="x2">{STORY}</div><div class="x3"><p>{REMARK}</div>',
     ],
 )
 def test_the_article_is_kept_whole_and_nothing_else(page):
@@ -54,6 +57,10 @@ def test_references_white_space_and_inline_markup():
     assert main_text(page) == "Fish & chips, £5 <b>: unbelievable value\nCafé\nopen"
 
 
+def test_hostile_markup_is_read_as_a_browser_would():
+    assert main_text(f"<p>a&#{'9' * 10_000};b</p>" + '<a href="x' * 20_000) == "a\ufffdb"
+
+
 def test_smoothing_and_clustering():
     assert smooth(np.full(2, 7.0), 2) == pytest.approx([7, 7])
     assert smooth(np.eye(15)[7], 1)[6:9] == pytest.approx([0.242, 0.399, 0.242], abs=1e-3)

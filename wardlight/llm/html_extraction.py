@@ -5,9 +5,9 @@
 2. The ratios are smoothed with a Gaussian, so that a short line amid prose is lifted and a long
    one amid markup is lowered.
 3. Two-means clustering sets the page's own threshold. The lines above it are its dense lines.
-4. The content region is the element with the most dense text, along with its like-made siblings.
-   Its dense lines are kept, and its sparse ones if they are running text, as headings and short
-   paragraphs are.
+4. Dense lines vote for their container with all their text, and others only with their ratio. The
+   winner and its like-made siblings are the content region. All its running text is kept, headings
+   and short paragraphs too, but not the boxes set into it.
 """
 
 from collections import Counter
@@ -25,11 +25,13 @@ from wardlight.operators.partitioning import spread
 # A line with over this share of its text in links is a link line.
 _LINK_SHARE = 0.6
 
-# Dense text counts so many times over in an article element, and again under the page's headline.
-_MARKED_WEIGHT = 3
+# Text counts so many times over if it is dense, again in an article element, and again under the headline.
+_FAVOUR = 3
 
-# An unnamed sibling of the main region joins it if it has this share of its dense text.
-_SIBLING_SHARE = 0.3
+# The share of the main region's text from which an unnamed sibling, or its boxes together, are content.
+_CONTENT_SHARE = 0.3
+
+# A headline may stand this many lines above its region.
 _HEADLINE_REACH = 3
 
 
@@ -63,12 +65,14 @@ def main_text(html: str, smoothing: float = 1.0) -> str:
     ratios = usable * np.array([max(len(line.text) - line.link_chars, 0) / max(line.tags, 1) for line in lines])
     smoothed = np.log1p(smooth(ratios, smoothing))
     threshold = min(two_means_threshold(smoothed), smoothed[usable].max())
-    dense = list(compress(lines, usable & (smoothed >= threshold)))
+    dense = usable & (smoothed >= threshold)
 
-    headlines = {number for number, line in enumerate(lines) if line.block.tag == "h1" and usable[number]}
-    inside = compress(lines, usable & _content_region(lines, blocks, dense, headlines))
-    prose = {line.block.kind for line in dense}
-    return "\n".join(line.text for line in inside if line.block.tag != "div" or line.block.kind in prose)
+    votes = np.where(dense, [_FAVOUR * len(line.text) for line in lines], ratios)
+    inside = list(compress(lines, usable & _content_region(lines, blocks, usable, votes)))
+    boxed_chars = sum(len(line.text) for line in inside if _is_box(line.block))
+    written_in_boxes = boxed_chars >= _CONTENT_SHARE * sum(len(line.text) for line in inside)
+    prose = {line.block.kind for line in compress(lines, dense) if written_in_boxes}
+    return "\n".join(line.text for line in inside if not _is_box(line.block) or line.block.kind in prose)
 
 
 def smooth(values: np.ndarray, deviation: float) -> np.ndarray:
@@ -118,34 +122,46 @@ def _menus(lines: list[Line], furniture: np.ndarray) -> np.ndarray:
     return linked[1:-1] & (linked[:-2] | linked[2:] | boxed)
 
 
+def _is_box(block: Element) -> bool:
+    return block.tag == "div" and block.size == 1
+
+
 def _containers(lines: list[Line], blocks: list[Element]) -> dict[Element, Element]:
     """For each block, its article, or else the nearest block that is more than a paragraph or a list."""
     containers: dict[Element, Element] = {}
     for block in blocks:
-        is_one_line = block.end_line - block.first_line == 1 and lines[block.first_line].block is block
+        is_one_line = block.size == 1 and lines[block.first_line].block is block
         is_text = block.tag in TEXT_BLOCKS or (is_one_line and block.tag not in ("", "main", "section"))
         containers[block] = block.article or (containers[block.parent.block] if is_text else block)
     return containers
 
 
-def _content_region(lines: list[Line], blocks: list[Element], dense: list[Line], headlines: set[int]) -> np.ndarray:
-    """Which lines lie in the container with the most dense text, in its like, or in the headline above it."""
+def _content_region(lines: list[Line], blocks: list[Element], usable: np.ndarray, votes: np.ndarray) -> np.ndarray:
+    """Which lines lie in the container with most votes, in its like or between them, or in the headline above."""
     containers, weights = _containers(lines, blocks), Counter()
-    for line in dense:
-        weights[containers[line.block]] += len(line.text)
+    for line, vote in compress(zip(lines, votes.tolist()), usable):
+        weights[containers[line.block]] += vote
+    headlines = {number for number, line in enumerate(lines) if line.block.tag == "h1" and usable[number]}
 
     def headline_of(region: Element) -> list[int]:
         near_top = range(region.first_line - _HEADLINE_REACH, min(region.first_line + 2, region.end_line))
-        return list(headlines.intersection(near_top))
+        return sorted(headlines.intersection(near_top))[-1:]
 
-    def standing(region: Element) -> int:
-        return weights[region] * _MARKED_WEIGHT ** ((region.tag == "article") + bool(headline_of(region)))
+    def standing(region: Element) -> float:
+        return weights[region] * _FAVOUR ** ((region.tag == "article") + bool(headline_of(region)))
 
     main = max(weights, key=standing)
-    least_weight = 0 if main.classes or main.tag == "section" else _SIBLING_SHARE * weights[main]
+    least_weight = 0 if main.classes or main.tag == "section" else _CONTENT_SHARE * weights[main]
+    parts = [
+        block
+        for block in blocks
+        if block.parent is main.parent and block.kind == main.kind
+        if weights[block] >= least_weight or block.size == main.size == 1
+    ]
     flags = np.zeros(len(lines), bool)
-    for block in blocks:
-        if block.parent is main.parent and block.kind == main.kind and weights[block] >= least_weight:
-            flags[block.first_line : block.end_line] = True
-            flags[headline_of(block)] = True
+    for part in parts:
+        flags[part.first_line : part.end_line] = True
+    for number in range(parts[0].end_line, parts[-1].first_line):
+        flags[number] |= containers[lines[number].block] is main.parent.block
+    flags[headline_of(parts[0])] = True
     return flags

@@ -46,6 +46,10 @@ _ARTICLE_WORDS = frozenset("article content entry post story".split())
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
+# The parser would raise on a number of thousands of digits, and take quadratic time over a tag that never ends.
+_ENDLESS_REFERENCE = re.compile(r"&#\d{100,};?")
+_TAG_START = re.compile(r"<[A-Za-z/!?]")
+
 
 @dataclass(slots=True, eq=False)
 class Element:
@@ -62,6 +66,11 @@ class Element:
     block: "Element | None" = None
     article: "Element | None" = None
 
+    @property
+    def size(self) -> int:
+        """The number of its lines."""
+        return self.end_line - self.first_line
+
     @property
     def kind(self) -> tuple[str, str]:
         """What the elements that a template made alike have in common."""
@@ -82,7 +91,7 @@ class Line:
 def read_lines(html: str) -> tuple[list[Line], list[Element]]:
     """The visible lines of a page, and its blocks in page order. Broken markup is closed as a browser would."""
     reader = _LineReader()
-    reader.feed(html)
+    reader.feed(_ENDLESS_REFERENCE.sub("\ufffd", html))
     reader.close()
     return reader.lines, reader.blocks
 
@@ -129,7 +138,8 @@ class _LineReader(HTMLParser):
         return self.parse_bogus_comment(start)
 
     def close(self) -> None:
-        super().close()
+        if not _TAG_START.match(self.rawdata):
+            super().close()
         self._close("")
 
     def _enter(self, tag: str, attributes: dict[str, str | None]) -> None:
