@@ -18,11 +18,13 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from wardlight.llm.arrays import equal_pairs, lists_of, owners, ranges, runs, structs_of
+from wardlight.llm.arrays import bounds_of, equal_pairs, lists_of, owners, ranges, runs, structs_of
 from wardlight.llm.columns import column
 from wardlight.llm.shards import NO_ID, SHARD_BYTES, Columns, KeyTotals, Shards, ids_of, pack, table_builder, unpack
 from wardlight.llm.texts import Texts
@@ -30,8 +32,8 @@ from wardlight.llm.texts import Texts
 _BYTES_PER_ANCHOR = 12
 _BUCKETS_PER_SHARD = 2
 _SENT = """
-    shard int, bucket int, piece array<int>, anchor array<int>, content array<binary>,
-    copies array<int>, first_id array<bigint>
+    shard int, bucket int, piece array<int>, anchor array<int>, copies array<int>, first_id array<bigint>,
+    size array<int>, content binary
 """
 
 
@@ -136,8 +138,8 @@ class WindowSearch:
         build = table_builder(schema)
 
         def compare(packed: pa.Table) -> pa.Table:
-            entries = unpack(packed)
-            encoded = entries["content"].combine_chunks().dictionary_encode()
+            entries = unpack(packed.drop_columns("content"))
+            encoded = _decompress(packed["content"], entries["size"].to_numpy()).to_arrow().dictionary_encode()
             which, size = encoded.indices.to_numpy(), len(encoded.dictionary)
             anchors, first_ids = np.zeros(size, np.int32), np.full(size, NO_ID)
             anchors[which] = entries["anchor"].to_numpy()
@@ -177,14 +179,16 @@ class _Pieces:
         pieces, first, copies = np.unique(self._codes, return_index=True, return_counts=True)
         anchors = np.where(self._hot[first], Texts.of(self._distinct).hashes(), self._anchors[first])
         rows = np.searchsorted(self._row_bounds, self._starts[first], side="right") - 1
-        return pack(
+        packed = pack(
             {"shard": shard, "bucket": (anchors % np.uint64(buckets)).astype(np.int32)},
             piece=pieces,
             anchor=(anchors >> np.uint64(32)).astype(np.int32),
-            content=self._distinct,
             copies=copies,
             first_id=ids[rows],
+            size=pc.binary_length(self._distinct),
+            content=self._distinct,
         )
+        return packed | {"content": _compress(packed["content"])}
 
     def located(self, matches: pa.Table) -> Columns:
         """The matches of distinct pieces, repeated for each copy and given their place in the shard."""
@@ -193,6 +197,17 @@ class _Pieces:
         return found | {"start": self._starts[copy] + found["offset"]}
 
 
+def _compress(pieces: pa.ListArray) -> pa.BinaryArray:
+    """Each list of pieces as one Zstandard frame. The shuffle's own codec does little for scraps of text."""
+    compressor = zstandard.ZstdCompressor()
+    return pa.array([compressor.compress(text) for text in pc.binary_join(pieces, b"").to_pylist()], pa.binary())
+
+
+def _decompress(frames: pa.ChunkedArray, sizes: np.ndarray) -> Texts:
+    content = b"".join(map(zstandard.ZstdDecompressor().decompress, frames.to_pylist()))
+    return Texts(np.frombuffer(content, np.uint8), bounds_of(sizes))
+
+
 def stretches(breaks: np.ndarray, row_bounds: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
     """Group the windows that lie within a row, starting anew at each flag: first windows and counts."""
     sizes = np.diff(row_bounds)
