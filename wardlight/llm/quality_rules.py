@@ -1,8 +1,8 @@
 """Quality rules whose thresholds adapt to each language and source.
 
 Every text is measured once. Mergeable quantile sketches then summarise each signal per language and
-source: every task sketches its own rows, and Spark merges the sketches. A document is an outlier if
-a signal lies beyond a fence, far outside its group's quartiles. Unlike a cut at a percentile, a
+source, and are merged further for groups too small to stand alone. A document is an outlier if a
+signal lies beyond a fence, far outside its group's quartiles. Unlike a cut at a percentile, a
 fence rejects nothing from a group that is all clean.
 """
 
@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from wardlight.llm.arrays import codes_of, count_between, covered, row_codes, structs_of, window_starts, windows_at
 from wardlight.llm.columns import column, text_function, unused_name
+from wardlight.llm.quantile_sketches import merge, quantiles, sketch
 from wardlight.llm.texts import WORD, Texts, Words
 from wardlight.operators.partitioning import measured_join, spread
 from wardlight.sources.scratch import freeze
@@ -75,13 +76,13 @@ class Fences:
 
     A fence stands ``reach`` spreads beyond the nearer quartile. A language and source with fewer
     than ``min_documents`` usable documents takes the language's fences, or failing that the corpus's.
-    The sketches err by at most one part in ``accuracy`` of a group's ranks.
+    A quartile is estimated to within ``relative_error`` of its value.
     """
 
     signals: Sequence[Signal] = SIGNALS
     reach: float = 5.0
     min_documents: int = 50
-    accuracy: int = 10_000
+    relative_error: float = 0.01
 
 
 def judge_documents(
@@ -126,25 +127,26 @@ def filter_documents(
 
 def group_fences(measured: DataFrame, fences: Fences = Fences()) -> DataFrame:
     """The thresholds in force for judged rows: ``lang``, ``source`` and a low and high fence per signal."""
-    sketches = F.struct(
-        *(
-            F.percentile_approx(signal.value(), [0.25, 0.75], fences.accuracy).alias(signal.name)
-            for signal in fences.signals
-        )
-    )
-    quartiles = freeze(
-        measured.where(~_base_failed())
-        .rollup("lang", "source")
-        .agg(F.grouping_id().alias("level"), F.count("*").alias("size"), sketches.alias("quartiles"))
-        .withColumn("language", F.struct("lang"))
-    )
-    trusted = F.when(F.col("size") >= fences.min_documents, F.col("quartiles"))
-    groups = quartiles.where("level = 0").select("lang", "source", "language", trusted.alias("own"))
-    languages = quartiles.where("level = 1").select("language", trusted.alias("of_language"))
-    corpus = quartiles.where("level = 3").select("quartiles").scalar()
-    chosen = measured_join(groups, languages, ["language"]).withColumn("own", F.coalesce("own", "of_language", corpus))
-    limits = [_fence(signal, F.col("own")[signal.name], fences.reach) for signal in fences.signals]
-    return chosen.select("lang", "source", F.struct(*limits).alias("fences"))
+    signals = F.posexplode(F.array(*(signal.value() for signal in fences.signals))).alias("signal", "value")
+    values = measured.where(~_base_failed()).select(F.struct("lang").alias("language"), "source", signals)
+    sketches = freeze(sketch(values, ["language", "source", "signal"], fences.relative_error))
+
+    def quartiles(name: str, keys: list[str], least_count: int) -> DataFrame:
+        """The quartiles by signal number, from the sketches merged over all but the keys."""
+        found = quantiles(merge(sketches, [*keys, "signal"]), [*keys, "signal"], [0.25, 0.75])
+        entry = F.struct("signal", F.when(F.col("count") >= least_count, F.col("quantiles")))
+        return found.groupBy(*keys).agg(F.map_from_entries(F.collect_list(entry)).alias(name))
+
+    of_sources = quartiles("of_source", ["language", "source"], fences.min_documents)
+    of_languages = quartiles("of_language", ["language"], fences.min_documents)
+    groups = measured_join(of_sources, of_languages, ["language"])
+    groups = groups.withColumn("of_corpus", quartiles("of_corpus", [], 1).scalar())
+
+    def in_force(number: int) -> Column:
+        return F.coalesce(*(F.col(level)[number] for level in ("of_source", "of_language", "of_corpus")))
+
+    limits = [_fence(signal, in_force(number), fences.reach) for number, signal in enumerate(fences.signals)]
+    return groups.select("language.lang", "source", F.struct(*limits).alias("fences"))
 
 
 def _fence(signal: Signal, quartiles: Column, reach: float) -> Column:
