@@ -5,9 +5,10 @@ them, which spreads every difference over the coordinates, and split the coordin
 In at least one block the pair is then within that block's proportional share of the distance.
 
 So each block is range-joined on its own, over a grid: a vector is at home in one cell, and visits
-the lower-numbered cells that its ball reaches. Candidates are verified by their cosine in double
-precision, and a pair counts only in the first block that finds it. A crowded cell is cut into
-tiles, and a tile reports link counts and a spanning forest, never pairs.
+the lower-numbered cells that its ball reaches. A k-d tree goes on from there within the cell.
+Candidates are verified by their cosine in double precision, and a pair counts only in the first
+block that finds it. A crowded cell is cut into tiles, and a tile reports link counts and a
+spanning forest, never pairs.
 
 The rotated coordinates are rounded to integers, and the budgets widened to match. Distances are
 then exact, so all tasks agree on which block finds a pair first.
@@ -34,7 +35,7 @@ from wardlight.sources.scratch import freeze
 
 # The length of a rounded unit vector. At this size, single precision holds every sum exactly.
 _SCALE = 1000
-_ROWS_AT_ONCE = 64
+_ROWS_AT_ONCE = 128
 _PLACED = "code array<smallint>, cells array<struct<block: int, cell: bigint, left: boolean>>"
 _FOUND = "id bigint, n_links bigint, first_id bigint, linked_id bigint"
 
@@ -67,27 +68,35 @@ class SubspaceJoin:
         threshold links. Other columns are ignored.
         """
         rows = embeddings.select(column(id_column).cast("bigint"), column(vector_column)).toDF("vec_id", "vector")
-        usable = F.coalesce(F.col("vec_id").isNotNull() & _has_direction(F.col("vector")), F.lit(False))
-        points = self._points(rows.where(usable))
-        found = freeze(self._range_join(points))
+        # Copies are known by a 128-bit hash. Rows that can link with nothing have none.
+        usable = F.col("vec_id").isNotNull() & _has_direction(F.col("vector"))
+        halves = [F.lpad(F.hex(F.xxhash64(F.lit(seed), "vector")), 16, "0") for seed in (1, 2)]
+        digest = F.unhex(F.concat(*halves))
+        members = freeze(rows.select("vec_id", F.when(usable, digest).alias("digest")))
+        cells = math.ceil(members.count() / self.cell_rows)
+        points = self._points(rows.where(usable).withColumn("digest", digest), cells)
+        found = freeze(self._range_join(points.drop("digest")))
 
         links = found.groupBy("id").agg(F.sum("n_links").alias("n_links"))
         components = connected_components(found.select("first_id", "linked_id")).toDF("first_id", "component_id")
-        n_links = F.coalesce("n_links", F.lit(0)) + F.col("copies") - 1
-        results = (
-            rows.where(usable)
-            .join(points.select("vector", "id", "first_id", "copies"), "vector")
-            .join(freeze(links), "id", "left")
+        results = freeze(
+            points.join(links, "id", "left")
             .join(components, "first_id", "left")
-            .select("vec_id", n_links.alias("n_links"), F.coalesce("component_id", "first_id").alias("component_id"))
-            .union(rows.where(~usable).select("vec_id", F.lit(0), "vec_id"))
+            .select(
+                "digest",
+                (F.coalesce("n_links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
+                F.coalesce("component_id", "first_id").alias("component_id"),
+            )
         )
-        return results.withColumn("kept", F.col("vec_id").eqNullSafe(F.col("component_id")))
+        unlinked = members.where("digest IS NULL").select("vec_id", F.lit(0), "vec_id")
+        answered = members.join(results, "digest").drop("digest").union(unlinked)
+        return answered.withColumn("kept", F.col("vec_id").eqNullSafe(F.col("component_id")))
 
-    def _points(self, rows: DataFrame) -> DataFrame:
+    def _points(self, rows: DataFrame, cells: int) -> DataFrame:
         """The distinct vectors, each with an ``id``, its rounded rotation and its cells."""
-        cells = math.ceil(rows.count() / self.cell_rows)
-        distinct = rows.groupBy("vector").agg(F.min("vec_id").alias("first_id"), F.count("*").alias("copies"))
+        distinct = rows.groupBy("digest").agg(
+            F.first("vector").alias("vector"), F.min("vec_id").alias("first_id"), F.count("*").alias("copies")
+        )
         schema = StructType([*distinct.schema, *StructType.fromDDL(_PLACED)])
         build = table_builder(schema)
 
@@ -122,12 +131,14 @@ class SubspaceJoin:
         }
 
     def _blocks(self, length: int) -> list[tuple[slice, int]]:
-        """Each block's coordinates, and its share of the squared distance with room for rounding."""
-        blocks = []
-        for axes in np.array_split(np.arange(length), math.ceil(length / self.block_size)):
-            radius = _SCALE * math.sqrt((2 - 2 * self.threshold) * len(axes) / length) + math.sqrt(len(axes))
-            blocks.append((slice(axes[0], axes[-1] + 1), math.ceil(radius**2) + 1))
-        return blocks
+        """Each block's coordinates and budget."""
+        blocks = np.array_split(np.arange(length), math.ceil(length / self.block_size))
+        return [(slice(axes[0], axes[-1] + 1), self._budget(len(axes), length)) for axes in blocks]
+
+    def _budget(self, coordinates: int, length: int) -> int:
+        """The share of the squared distance that falls to so many coordinates, with room for rounding."""
+        radius = _SCALE * math.sqrt((2 - 2 * self.threshold) * coordinates / length) + math.sqrt(coordinates)
+        return math.ceil(radius**2) + 1
 
     def _range_join(self, points: DataFrame) -> DataFrame:
         """Per tile and linked point: the number of rows it links to, and a point of its component."""
@@ -165,20 +176,22 @@ class SubspaceJoin:
     def _links(self, tile: pa.Table) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
         """Some left rows, some right rows and the matrix of the links that this tile is the one to find."""
         ids, home = tile["id"].to_numpy(), tile["home"].to_numpy()
-        codes, (vectors, norms) = _matrix(tile["code"]), _rescaled(_matrix(tile["vector"]))
-        *earlier, (axes, budget) = self._blocks(codes.shape[1])[: tile["block"][0].as_py() + 1]
+        codes, (vectors, norms) = _matrix(tile["code"]).astype(np.float32), _rescaled(_matrix(tile["vector"]))
+        length = codes.shape[1]
+        *earlier, (axes, budget) = self._blocks(length)[: tile["block"][0].as_py() + 1]
         all_left, all_right = (np.flatnonzero(tile[side].to_numpy()) for side in ("left", "right"))
-        targets = _targets(codes[all_right, axes])
-
-        for start in range(0, len(all_left), _ROWS_AT_ONCE):
-            left = all_left[start : start + _ROWS_AT_ONCE]
-            near = _within(codes[left, axes], targets, budget)
-            reached = np.flatnonzero(near.any(axis=0))
-            right = all_right[reached]
-            linked = near[:, reached] & (~home[right] | (ids[left, None] < ids[right]))
+        whole, whole_budget = _targets(codes), self._budget(length, length)
+
+        for near_left, near_right in _range_search(codes[all_left, axes], codes[all_right, axes], budget):
+            # The rounded vectors rule out most candidates at a fraction of the cost of their cosines.
+            left, right = all_left[near_left], all_right[near_right]
+            right = right[_within(codes[left], whole.take(right, axis=0), whole_budget).any(axis=0)]
+            if not len(right):
+                continue
+            linked = ~home[right] | (ids[left, None] < ids[right])
+            linked &= _within(codes[left, axes], _targets(codes[right, axes]), budget)
             linked &= vectors[left] @ vectors[right].T / np.outer(norms[left], norms[right]) >= self.threshold
             if linked.any():
-                right, linked = right[linked.any(axis=0)], linked[:, linked.any(axis=0)]
                 for other_axes, other_budget in earlier:
                     linked &= ~_within(codes[left, other_axes], _targets(codes[right, other_axes]), other_budget)
                 yield left, right, linked
@@ -202,15 +215,32 @@ def _rescaled(vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 def _targets(points: np.ndarray) -> np.ndarray:
     """Points laid out so that ``_within`` can measure their distances with one matrix product."""
-    points = points.astype(np.float32)
-    return np.vstack([2 * points.T, -np.square(points).sum(axis=1), np.ones(len(points), np.float32)])
+    return np.column_stack([2 * points, -np.square(points).sum(axis=1), np.ones(len(points), np.float32)])
 
 
 def _within(points: np.ndarray, targets: np.ndarray, budget: int) -> np.ndarray:
     """Whether the squared distance from each point to each target is within the budget."""
-    points = points.astype(np.float32)
-    slack = np.float32(budget) - np.square(points).sum(axis=1)
-    return np.column_stack([points, np.ones(len(points), np.float32), slack]) @ targets >= 0
+    slack = budget - np.square(points).sum(axis=1)
+    return np.column_stack([points, np.ones(len(points), np.float32), slack]) @ targets.T >= 0
+
+
+def _range_search(left: np.ndarray, right: np.ndarray, budget: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Small sets of neighbouring left rows, each with the right rows that are within the budget of any.
+
+    The left points are halved as in a k-d tree. A half keeps the right points that reach its box.
+    """
+    targets, by_axis = _targets(right), np.ascontiguousarray(right.T)
+    waiting = [(np.arange(len(left)), np.arange(len(right)))] if len(left) else []
+    while waiting:
+        rows, near = waiting.pop()
+        points, others = left[rows], by_axis.take(near, axis=1)
+        others -= np.clip(others, points.min(axis=0)[:, None], points.max(axis=0)[:, None])
+        near = near[np.einsum("ij,ij->j", others, others) <= budget]
+        if len(rows) <= _ROWS_AT_ONCE:
+            yield rows, near[_within(points, targets.take(near, axis=0), budget).any(axis=0)]
+        elif len(near):
+            order = np.argpartition(points[:, points.var(axis=0).argmax()], len(rows) // 2)
+            waiting += [(rows[half], near) for half in np.split(order, [len(rows) // 2])]
 
 
 def _cells_in_reach(points: np.ndarray, budget: int, cells: int, spread: float) -> tuple[np.ndarray, ...]:
