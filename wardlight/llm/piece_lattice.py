@@ -2,7 +2,7 @@
 
 import heapq
 from collections.abc import Iterator
-from itertools import count
+from itertools import count, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -52,6 +52,11 @@ class Vocabulary:
         self.scores[ordinary] = scores
         self.scores = (self.scores / _SCORE_STEP).round() * _SCORE_STEP
 
+        # The pairs of bytes that lie side by side within some piece or character.
+        self._joined = np.zeros((256, 256), bool)
+        self._joined[:, 0x80:0xC0] = True
+        self._joined[tuple(zip(*{pair for spelling in spellings.values() for pair in pairwise(spelling)}))] = True
+
         # State 0 is the root, and branch n leads to state n + 1.
         branches: dict[int, int] = {}
         self._piece_at = np.full(sum(map(len, spellings.values())) + 1, -1, np.int32)
@@ -62,6 +67,10 @@ class Vocabulary:
             self._piece_at[state] = number
         self._branches, self._piece_at = pa.array(list(branches), pa.int64()), self._piece_at[: len(branches) + 1]
 
+    def separable(self, data: np.ndarray) -> np.ndarray:
+        """For each two neighbouring bytes, whether every segmentation parts them."""
+        return ~self._joined.take(data[:-1].astype(np.uint16) << 8 | data[1:])
+
     def matches(self, symbols: np.ndarray, starts: np.ndarray) -> Iterator[tuple[np.ndarray, int, np.ndarray]]:
         """For each length in turn: the starts at which a piece of that length is spelled, and the pieces."""
         states = np.zeros(len(starts), np.int64)

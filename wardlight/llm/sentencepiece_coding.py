@@ -1,9 +1,10 @@
 """Encode texts as their n best SentencePiece segmentations (Kudo, 2018), and decode them again.
 
-No piece reaches across the start of a word, so a text's lattice is the chain of its words' lattices,
-and each distinct word of a batch is solved once. The n best paths of a text can differ from the best
-only in the n - 1 words that lose least by their second-best path. The search visits only those, and
-an alternative is stored as its edits to the best path, which keeps the output near the size of one.
+A text is cut into words wherever no piece can span two bytes, as before a space. Its lattice is
+then the chain of its words' lattices, and each distinct word of a batch is solved once. The n best
+paths of a text can differ from the best only in the n - 1 words that lose least by their second-best
+path. The search visits only those, and an alternative is stored as its edits to the best path, which
+keeps the output near the size of one.
 
 These are the most probable segmentations under the model's scores. For a BPE model they can differ
 from the one that its greedy merges give, though they decode to the same text.
@@ -45,7 +46,6 @@ class PieceCoder:
 
     def __init__(self, model_path: str | None = None):
         self.vocabulary = Vocabulary(model_path or os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_MODEL))
-        self._has_word_bounds = not pc.any(pc.match_substring_regex(self.vocabulary.spellings, "[^ ] ")).as_py()
 
     def encode(self, documents: DataFrame, n_best: int = 4, *, text_column: str = "text") -> DataFrame:
         """Add these columns, which replace any of the same name.
@@ -108,12 +108,12 @@ class PieceCoder:
         return texts.without(prefixes).to_arrow()
 
     def _words(self, texts: Texts) -> tuple[Texts, np.ndarray]:
-        """The words, each with the spaces before it, and the number of each text's first word."""
+        """The words of the texts behind their prefixes, and the number of each text's first word."""
         added = (texts.sizes > 0) * len(self.vocabulary.prefix)
         data = np.insert(texts.data, texts.bounds[:-1][added > 0], ord(" "))
-        bounds, spaces = bounds_of(texts.sizes + added), data == ord(" ")
+        bounds = bounds_of(texts.sizes + added)
         cuts = np.zeros(len(data) + 1, bool)
-        cuts[1:-1] = self._has_word_bounds & (spaces[1:] > spaces[:-1])
+        cuts[1:-1] = self.vocabulary.separable(data)
         cuts[bounds] = True
         words = Texts(data, np.flatnonzero(cuts))
         return words, np.searchsorted(words.bounds, bounds)
