@@ -51,12 +51,13 @@ def profile(
     order_by: Column | str | None = None,
     by_file: bool = False,
     nulls_vote: bool = True,
+    count_now: bool = False,
 ) -> CellProfile:
     """Label the columns, which gives one row of :data:`PROFILE_SCHEMA` per cell.
 
     ``id`` numbers the table's rows from 0, as :func:`number_rows` does. The numbered rows are
-    checkpointed, so the result is the same each time it is used. One pass tallies their cells, which
-    settles both the dominant types and the counts. Using the cells takes one more.
+    checkpointed, so the result is the same each time it is used. One pass over the cells finds the
+    dominant types. With ``count_now`` it also applies the rules, so that the counts need no other.
     """
     if not columns:
         table, by_file = table.limit(0), False
@@ -66,10 +67,13 @@ def profile(
     else:
         key = F.col(quote(order_by)) if isinstance(order_by, str) else order_by
         rows = number_rows(table.select(key.alias("key"), texts), "key", by_file=by_file)
-    judged = _judged(_with_type(rows.select("id", explode_texts("texts")), rules.time_format), rules)
-    tally = freeze(_count(judged, *TALLY_KEYS))
-    type_counts = tally.groupBy("position", "type_no").agg(*(F.sum(name).alias(name) for name in ("cells", "filled")))
-    settled = _with_dominant_type(judged, _winners(type_counts, nulls_vote))
+    typed = _with_type(rows.select("id", explode_texts("texts")), rules.time_format)
+    judged = _judged(typed, rules)
+    tally, type_counts = _count(judged, *TALLY_KEYS), _count_types(typed)
+    if count_now:
+        tally, sums = freeze(tally), [F.sum(name).alias(name) for name in ("cells", "filled")]
+        type_counts = tally.groupBy("position", "type_no").agg(*sums)
+    settled = _with_dominant_type(judged, freeze(_winners(type_counts, nulls_vote)))
     return CellProfile(
         cells=settled.select("id", column_name(columns), "value", *_settled_labels(rules)),
         counts=settle_tally(tally, columns, rules, nulls_vote=nulls_vote),

@@ -157,7 +157,7 @@ def profile_and_report_extracts(
         rows = read_combined(spark, combined)
         # An archive key can recur with other values. A digest of the row then settles the order.
         order = F.struct(F.col("unique_key").try_cast("bigint"), F.md5(F.to_json(row_texts(rows.columns))))
-        labelled = profiling.profile(rows, rows.columns, request_rules(spark, data_dir), order_by=order)
+        labelled = profiling.profile(rows, rows.columns, request_rules(spark, data_dir), order_by=order, count_now=True)
         write_csv(labelled.cells, f"{path}/cells", compression=compression)
         # With these counts beside the cells, the reports need not read the far larger cells again.
         labelled.counts.write.parquet(f"{path}/counts")

@@ -73,6 +73,17 @@ def list_files(spark: SparkSession, *paths: str) -> DataFrame:
     return spark.read.load(list(paths), format="binaryFile", recursiveFileLookup=True).drop("content")
 
 
+def first_file_columns(table: DataFrame) -> set[str]:
+    """The column names in the footer of a Parquet table's first file, which takes no Spark job to read."""
+    spark, files = table.sparkSession, table._jdf.inputFiles()
+    if not len(files):
+        return set()
+    apache, settings = spark._jvm.org.apache, spark._jsparkSession.sessionState().newHadoopConf()
+    parquet, path = apache.parquet.hadoop, apache.hadoop.fs.Path(spark._jvm.java.net.URI(files[0]))
+    with closing(parquet.ParquetFileReader.open(parquet.util.HadoopInputFile.fromPath(path, settings))) as reader:
+        return set(re.findall(r"\[(\w+)[],]", reader.getFileMetaData().getSchema().getColumns().toString()))
+
+
 def literal_path(path: str) -> str:
     """Spell a path so that Spark's readers do not take it for a pattern."""
     return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from wardlight.functions.text import quote
+from wardlight.sources.files import first_file_columns
 
 # The fields of the request export, in its order.
 REQUEST_COLUMNS = tuple(
@@ -76,10 +77,13 @@ class Table:
 
     def read(self, spark: SparkSession, data_dir: str) -> DataFrame:
         """The table under its declared schema. A missing column is an error, where Spark would give nulls."""
-        stored = {name.lower() for name in spark.read.parquet(self.path(data_dir)).columns}
-        if missing := [name for name in self.columns if name not in stored]:
-            raise ValueError(f"{self.path(data_dir)} lacks the columns {', '.join(missing)}")
-        return spark.read.schema(self.schema).parquet(self.path(data_dir))
+        table = spark.read.schema(self.schema).parquet(self.path(data_dir))
+        if not first_file_columns(table).issuperset(table.columns):
+            # A column may still be a partition folder, or be spelled in another case.
+            stored = {name.lower() for name in spark.read.parquet(self.path(data_dir)).columns}
+            if missing := [name for name in table.columns if name not in stored]:
+                raise ValueError(f"{self.path(data_dir)} lacks the columns {', '.join(missing)}")
+        return table
 
 
 _LINES = "line_no bigint, line_text string"
