@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from wardlight.llm.columns import column, unused_name
 from wardlight.llm.texts import WORD
-from wardlight.operators.partitioning import measured_join
+from wardlight.operators.partitioning import measured_join, spread
 from wardlight.sources.scratch import freeze
 
 _CELLS_PER_TASK = 200_000
@@ -140,7 +140,8 @@ def with_mixing_columns(documents: DataFrame, topics: int = 8, *, text_column: s
     """
     words = unused_name(documents, "words")
     hashes = F.transform(words, lambda word: F.when(F.octet_length(word) >= _TOPIC_WORD_BYTES, F.xxhash64(word)))
-    listed = documents.withColumn(words, F.regexp_extract_all(F.nvl(column(text_column), F.lit("")), F.lit(WORD), 0))
+    text = F.coalesce(column(text_column), F.lit(""))
+    listed = spread(documents).withColumn(words, F.regexp_extract_all(text, F.lit(WORD), 0))
     topic = F.pmod(F.array_min(hashes), F.lit(topics)).cast("int")
     return listed.withColumns({"n_tokens": F.size(words).cast("bigint"), "topic": topic}).drop(words)
 
