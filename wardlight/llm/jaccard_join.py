@@ -27,6 +27,7 @@ from wardlight.llm.segment_signatures import ShingleSets, Signatures, paired_cou
 from wardlight.llm.shards import NO_ID, SHARD_BYTES, Columns, KeyTotals, Shards, ids_of, table_builder
 from wardlight.llm.texts import Texts
 from wardlight.llm.tiles import deal_into_tiles
+from wardlight.session import temporary_settings
 from wardlight.sources.scratch import freeze
 
 _BYTES_PER_KEY = 4
@@ -69,7 +70,7 @@ class JaccardJoin:
         other columns are ignored.
         """
         rows = documents.select(column(id_column).cast("bigint").alias("id"), column(text_column).alias("text"))
-        probed = freeze(self._probe(rows))
+        probed = _freeze_and_release(self._probe(rows))
         linked = self._link(_neighbourhoods(probed), probed.select("id", "text").dropna())
         labelled = probed.join(linked.withColumnRenamed("id", "first_id"), "first_id", "left")
         component = F.coalesce("component_id", "first_id")
@@ -90,15 +91,15 @@ class JaccardJoin:
 
     def _probe(self, rows: DataFrame) -> DataFrame:
         """Each row's set size and first copy; for candidates also the text and the roles under each pivot."""
-        shards = Shards(rows, self.shard_bytes)
+        width, ratio, shards = self.shingle_words, self._ratio, Shards(rows, self.shard_bytes)
         counter = KeyTotals(shards.total_bytes / _BYTES_PER_KEY)
         least_prober = KeyTotals(shards.total_bytes / _BYTES_PER_POSTING, np.minimum, NO_ID)
 
         def sign(rows: pa.Table, copies: pa.Table) -> tuple[ShingleSets, pa.ChunkedArray, Signatures]:
-            sets = ShingleSets.hashed(Texts.of(rows["text"]), self.shingle_words)
+            sets = ShingleSets.hashed(Texts.of(rows["text"]), width)
             first_ids = _first_ids(rows, copies, sets.sizes > 0)
             original = pc.equal(first_ids, rows["id"]).fill_null(False).to_numpy()
-            return sets, first_ids, Signatures(sets, original, self._ratio)
+            return sets, first_ids, Signatures(sets, original, ratio)
 
         def announce(rows: pa.Table, copies: pa.Table) -> tuple[np.ndarray, int]:
             *_, signatures = sign(rows, copies)
@@ -139,15 +140,15 @@ class JaccardJoin:
         return connected_components(self._verify(tiles, texts).union(known))
 
     def _verify(self, tiles: DataFrame, texts: DataFrame) -> DataFrame:
-        build = table_builder(_LINKS)
+        width, ratio, build = self.shingle_words, self._ratio, table_builder(_LINKS)
 
         def spanning_links(tile: pa.Table) -> pa.Table:
             tile = tile.sort_by("id")
-            sets = ShingleSets.exact(Texts.of(tile["text"]), self.shingle_words)
+            sets = ShingleSets.exact(Texts.of(tile["text"]), width)
             left, right = (np.flatnonzero(tile[side].to_numpy()) for side in ("left", "right"))
             common = _intersection_sizes(sets, left, right)
             union = sets.sizes[left, None] + sets.sizes[right] - common
-            first, second = np.nonzero(common * self._ratio.denominator >= union * self._ratio.numerator)
+            first, second = np.nonzero(common * ratio.denominator >= union * ratio.numerator)
             ids, labels = ids_of(tile), merge_labels(np.arange(len(tile)), left[first], right[second])
             moved = ids[labels] != ids
             return build({"id": ids[moved], "linked_id": ids[labels[moved]]})
@@ -156,6 +157,14 @@ class JaccardJoin:
         return filled.groupBy("group", "tile").applyInArrow(spanning_links, _LINKS)
 
 
+def _freeze_and_release(table: DataFrame) -> DataFrame:
+    """Checkpoint a table and let Spark free its shuffle files now, rather than at some later garbage collection."""
+    # A query takes note of this setting when its DataFrame is made.
+    with temporary_settings(table.sparkSession, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}):
+        table = table.select("*")
+    return freeze(table)
+
+
 def _later_copies(rows: DataFrame) -> DataFrame:
     """Each ``id`` whose text a smaller one has too, and the least such as ``first_id``."""
     digests = freeze(rows.dropna().select("id", F.unhex(F.sha2("text", 256)).alias("digest")))
