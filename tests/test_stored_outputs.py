@@ -120,6 +120,25 @@ def test_a_stopped_merge_leaves_the_table_and_can_be_run_again(spark, tmp_path,
     assert versions(tmp_path / "out/requests") == [True, True, False, True]
 
 
+def test_a_merge_rewrites_only_the_files_that_hold_its_keys(spark, tmp_path):
+    wanted = {key: "first" for key in range(0, 60, 2)} | {1: "first"}
+    data, output = exports(tmp_path / "data", *wanted.items()), f"{tmp_path}/out"
+    with configured(spark, "spark.sql.files.maxRecordsPerFile", "4"):
+        extracts.upsert_request_extracts(spark, data, output=output)
+
+    for updates, most_written in [({30: "second", 99: "second"}, 5), ({11: "third"}, 1), ({}, 0), ({30: None}, 5)]:
+        shutil.copyfile(REQUESTS.path(exports(tmp_path / "newer", *updates.items())), REQUESTS.path(data))
+        merged = extracts.upsert_request_extracts(spark, data, output=output)
+        wanted |= updates
+        assert rows_of(merged.select("unique_key", "created_date")) == sorted(wanted.items())
+        written = spark.read.parquet(f"{VersionedFolder(spark, f'{output}/requests').latest().path}/rows")
+        assert len(updates) <= written.count() <= most_written
+
+    copy = shutil.copytree(f"{output}/requests", f"{tmp_path}/copy")
+    copied = extracts.read_keyed(spark, VersionedFolder(spark, copy).latest())
+    assert copied.count() == len(wanted) and all(copy in file for file in copied.inputFiles())
+
+
 def test_a_changed_archive_is_merged_beneath_the_later_exports(spark, tmp_path):
     data, output = exports(tmp_path / "data", (2, "new"), (3, "new")), f"{tmp_path}/out"
     extracts.upsert_request_extracts(spark, data, output=output)

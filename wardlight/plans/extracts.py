@@ -21,13 +21,14 @@ from wardlight.plans.lookups import load_gazetteer
 from wardlight.sources.csv_files import read_stored_csv, store_csv, write_csv
 from wardlight.sources.csv_lines import CsvLines
 from wardlight.sources.files import Location, fingerprint
+from wardlight.sources.keyed_files import KeyedFiles
 from wardlight.sources.scratch import freeze, output_folder
 from wardlight.sources.tables import ARCHIVE_LINES, REQUEST_COLUMNS, REQUESTS, ZIP_COLUMNS, declare, store_table
 from wardlight.sources.versions import Version, VersionedFolder
 
 ARCHIVE_ORIGIN = "archive"
 
-_KEYED_SCHEMA = f"{REQUESTS.schema}, origin string"
+_KEYED = KeyedFiles(f"{REQUESTS.schema}, origin string", "unique_key")
 
 _log = logging.getLogger(__name__)
 
@@ -103,6 +104,7 @@ def upsert_request_extracts(
 
     ``origin`` tells whether a row is the archive's, was ``replaced`` or was ``inserted``. Each load
     or merge commits a new version of ``requests``, so one that stops leaves the table as it was.
+    A merge rewrites only the files that hold one of its keys; :func:`read_keyed` finds the others.
     An archive that has changed is loaded again, beneath the rows that later exports have brought.
     """
     table = VersionedFolder(spark, f"{output_folder(spark, output)}/requests")
@@ -114,21 +116,21 @@ def upsert_request_extracts(
         if stored:
             merged_before = read_keyed(spark, stored).where(F.col("origin") != ARCHIVE_ORIGIN)
             rows = upsert(rows, merged_before.drop("origin"), "unique_key")
-        rows.write.parquet(f"{path}/rows")
+        _KEYED.write(rows, path)
 
     is_loaded = stored and stored.label.startswith(f"{archive_print}_")
     loaded = stored if is_loaded else table.commit(ARCHIVE_ORIGIN, load)
 
     def merge(path: str) -> None:
-        merged = upsert(read_keyed(spark, loaded), REQUESTS.read(spark, data_dir), "unique_key")
-        merged.write.parquet(f"{path}/rows")
+        export = REQUESTS.read(spark, data_dir)
+        _KEYED.rewrite(loaded, export, lambda rows: upsert(rows, export, "unique_key"), path)
 
     return read_keyed(spark, table.ensure(f"{archive_print}_{export_print}", merge))
 
 
 def read_keyed(spark: SparkSession, version: Version) -> DataFrame:
     """One version of the table that :func:`upsert_request_extracts` keeps."""
-    return spark.read.schema(_KEYED_SCHEMA).parquet(f"{version.path}/rows")
+    return _KEYED.read(spark, version)
 
 
 def export_reduced_requests(

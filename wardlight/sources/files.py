@@ -28,6 +28,11 @@ class Location:
         with closing(self._store.open(self._path)) as stream:
             return bytes(stream.readNBytes(count))
 
+    def text(self) -> str:
+        """What this file says."""
+        with closing(self._store.open(self._path)) as stream:
+            return bytes(stream.readAllBytes()).decode()
+
     def names(self) -> list[str]:
         """The sorted names in this folder; none if it does not exist."""
         if not self.exists():
