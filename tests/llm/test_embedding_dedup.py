@@ -8,7 +8,7 @@ import pytest
 
 from tests.llm.brute_force import components, cosine_links
 from tests.llm.corpora import with_clashing_columns
-from tests.support import frame, rows_of
+from tests.support import configured, frame, rows_of
 from wardlight.llm.embedding_dedup import SubspaceJoin
 
 VECTORS = "vec_id bigint, embedding array<float>"
@@ -25,13 +25,24 @@ def clusters(length):
     return dict(zip(random.permutation(len(vectors)).tolist(), vectors.astype(np.float32).tolist()))
 
 
-@pytest.mark.parametrize(("length", "join"), [(64, SubspaceJoin()), (13, SubspaceJoin(block_size=3, cell_rows=30))])
-def test_against_all_pairs(spark, length, join):
-    vectors = clusters(length)
-    links = cosine_links(vectors, 0.9)
+def assert_as_all_pairs(spark, join, vectors):
+    links = cosine_links(vectors, join.threshold)
     degrees, least = Counter(chain(*links)), components(vectors, links)
     wanted = sorted((vec_id, degrees[vec_id], least[vec_id], least[vec_id] == vec_id) for vec_id in vectors)
-    assert rows_of(join.components(frame(spark, vectors.items(), VECTORS))) == wanted
+    assert links and rows_of(join.components(frame(spark, vectors.items(), VECTORS))) == wanted
+
+
+@pytest.mark.parametrize(("length", "join"), [(64, SubspaceJoin()), (13, SubspaceJoin(block_size=3, cell_rows=30))])
+def test_against_all_pairs(spark, length, join):
+    assert_as_all_pairs(spark, join, clusters(length))
+
+
+def test_clipped_codes_lose_no_link_and_nothing_needs_a_broadcast(spark):
+    rotation, _ = np.linalg.qr(np.random.default_rng(0).standard_normal((64, 64)))
+    # Once rotated, each of these has one coordinate that is far too large for a byte.
+    along_axes = np.repeat(rotation.T[:20], 10, axis=0) + 0.04 * np.random.default_rng(1).standard_normal((200, 64))
+    with configured(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
+        assert_as_all_pairs(spark, SubspaceJoin(cell_rows=50), dict(enumerate(along_axes.astype(np.float32).tolist())))
 
 
 def test_odd_vectors_ties_repeated_rows_and_clashing_columns(spark):

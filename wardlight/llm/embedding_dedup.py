@@ -6,12 +6,13 @@ In at least one block the pair is then within that block's proportional share of
 
 So each block is range-joined on its own, over a grid: a vector is at home in one cell, and visits
 the lower-numbered cells that its ball reaches. A k-d tree goes on from there within the cell.
-Candidates are verified by their cosine in double precision, and a pair counts only in the first
-block that finds it. A crowded cell is cut into tiles, and a tile reports link counts and a
-spanning forest, never pairs.
+A pair is a candidate only in the first block that finds it. A crowded cell is cut into tiles.
 
-The rotated coordinates are rounded to integers, and the budgets widened to match. Distances are
-then exact, so all tasks agree on which block finds a pair first.
+The range joins see only codes: the rotated coordinates, rounded and clipped to one byte each. The
+budgets are widened for the rounding, and clipping only brings points closer, so no pair is lost.
+Distances between codes are exact, so all tasks agree on which block finds a pair first. A vector
+itself travels only to the tiles where it has a candidate. These verify the cosines in double
+precision, and report link counts and a spanning forest, never pairs.
 """
 
 import math
@@ -30,13 +31,21 @@ from wardlight.llm.arrays import lists_of, structs_of
 from wardlight.llm.columns import column
 from wardlight.llm.components import connected_components, merge_labels
 from wardlight.llm.shards import Columns, table_builder
+from wardlight.llm.texts import Texts
 from wardlight.llm.tiles import deal_into_tiles
 from wardlight.sources.scratch import freeze
 
-# The length of a rounded unit vector. At this size, single precision holds every sum exactly.
-_SCALE = 1000
+# A code's coordinates have this standard deviation, so that a byte holds nearly all of them.
+_CODE_SPREAD = 40
+
+# The greatest norm of a code. Up to it, single precision holds every sum exactly.
+_MAX_CODE_NORM = 1000
 _ROWS_AT_ONCE = 128
-_PLACED = "code array<smallint>, cells array<struct<block: int, cell: bigint, left: boolean>>"
+_PLACED = "code binary, cells array<struct<block: int, cell: bigint, left: boolean>>"
+_SHORTLISTED = """
+    group struct<length: int, block: int, cell: bigint>, tile bigint,
+    id bigint, home boolean, left boolean, right boolean
+"""
 _FOUND = "id bigint, n_links bigint, first_id bigint, linked_id bigint"
 
 
@@ -75,7 +84,7 @@ class SubspaceJoin:
         members = freeze(rows.select("vec_id", F.when(usable, digest).alias("digest")))
         cells = math.ceil(members.count() / self.cell_rows)
         points = self._points(rows.where(usable).withColumn("digest", digest), cells)
-        found = freeze(self._range_join(points.drop("digest")))
+        found = freeze(self._verify(self._range_join(points), points))
 
         links = found.groupBy("id").agg(F.sum("n_links").alias("n_links"))
         components = connected_components(found.select("first_id", "linked_id")).toDF("first_id", "component_id")
@@ -93,7 +102,7 @@ class SubspaceJoin:
         return answered.withColumn("kept", F.col("vec_id").eqNullSafe(F.col("component_id")))
 
     def _points(self, rows: DataFrame, cells: int) -> DataFrame:
-        """The distinct vectors, each with an ``id``, its rounded rotation and its cells."""
+        """The distinct vectors, each with an ``id``, its code and its cells."""
         distinct = rows.groupBy("digest").agg(
             F.first("vector").alias("vector"), F.min("vec_id").alias("first_id"), F.count("*").alias("copies")
         )
@@ -116,17 +125,17 @@ class SubspaceJoin:
         count, length = vectors.shape
         rotation, _ = np.linalg.qr(np.random.default_rng(self.seed).standard_normal((length, length)))
         vectors, norms = _rescaled(vectors)
-        codes = np.rint(vectors / norms[:, None] @ rotation * _SCALE)
+        codes = np.rint(vectors / norms[:, None] @ rotation * _code_norm(length)).clip(-127, 127)
 
-        visits = []
+        visits, spread = [], _code_norm(length) / math.sqrt(length)
         for block, (axes, budget) in enumerate(self._blocks(length)):
-            row, cell, home = _cells_in_reach(codes[:, axes], budget, cells, _SCALE / math.sqrt(length))
+            row, cell, home = _cells_in_reach(codes[:, axes], budget, cells, spread)
             visits.append((row, np.full(len(row), block), cell, home))
         row, block, cell, home = map(np.concatenate, zip(*visits))
         order = np.argsort(row, kind="stable")
         listed = structs_of(block=block[order], cell=cell[order], left=home[order])
         return {
-            "code": lists_of(codes.astype(np.int16).ravel(), np.arange(count + 1) * length),
+            "code": Texts(codes.astype(np.int8).view(np.uint8).ravel(), np.arange(count + 1) * length).to_arrow(),
             "cells": lists_of(listed, np.searchsorted(row[order], np.arange(count + 1))),
         }
 
@@ -137,30 +146,44 @@ class SubspaceJoin:
 
     def _budget(self, coordinates: int, length: int) -> int:
         """The share of the squared distance that falls to so many coordinates, with room for rounding."""
-        radius = _SCALE * math.sqrt((2 - 2 * self.threshold) * coordinates / length) + math.sqrt(coordinates)
-        return math.ceil(radius**2) + 1
+        radius = _code_norm(length) * math.sqrt((2 - 2 * self.threshold) * coordinates / length)
+        return math.ceil((radius + math.sqrt(coordinates)) ** 2) + 1
 
     def _range_join(self, points: DataFrame) -> DataFrame:
-        """Per tile and linked point: the number of rows it links to, and a point of its component."""
-        visits = points.select("id", F.size("code").alias("length"), F.inline("cells"))
-        members = visits.select(
-            F.struct("length", "block", "cell").alias("group"),
+        """The members of each tile that have a candidate in it."""
+        members = points.select("id", "code", F.inline("cells")).select(
+            F.struct(F.length("code").alias("length"), "block", "cell").alias("group"),
             "id",
-            "block",
+            "code",
             F.col("left").alias("home"),
             "left",
             F.lit(True).alias("right"),
             F.lit(1).alias("weight"),
         )
-        tiles = deal_into_tiles(members, 2 * self.cell_rows).join(points.drop("cells"), "id")
-        build = table_builder(_FOUND)
+        build = table_builder(_SHORTLISTED)
+
+        def shortlist(tile: pa.Table) -> pa.Table:
+            listed = np.zeros(len(tile), bool)
+            for left, right, paired in self._candidates(tile):
+                listed[left[paired.any(axis=1)]] = listed[right[paired.any(axis=0)]] = True
+            return build(tile.filter(listed))
+
+        tiles = deal_into_tiles(members, 2 * self.cell_rows)
+        return tiles.groupBy("group", "tile").applyInArrow(shortlist, _SHORTLISTED)
+
+    def _verify(self, shortlisted: DataFrame, points: DataFrame) -> DataFrame:
+        """Per tile and linked point: the number of rows it links to, and a point of its component."""
+        build, tiles = table_builder(_FOUND), shortlisted.join(points.drop("digest", "cells"), "id")
         return tiles.groupBy("group", "tile").applyInArrow(lambda tile: build(self._summarise(tile)), _FOUND)
 
     def _summarise(self, tile: pa.Table) -> Columns:
         tile = tile.sort_by("first_id")
         copies, first_ids = tile["copies"].to_numpy(), tile["first_id"].to_numpy()
+        vectors, norms = _rescaled(_matrix(tile["vector"]))
         n_links, labels = np.zeros(len(tile), np.int64), np.arange(len(tile))
-        for left, right, linked in self._links(tile):
+        for left, right, paired in self._candidates(tile):
+            cosines = vectors[left] @ vectors[right].T / np.outer(norms[left], norms[right])
+            linked = paired & (cosines >= self.threshold)
             n_links[left] += linked @ copies[right]
             n_links[right] += copies[left] @ linked
             first, second = np.nonzero(linked & (labels[left, None] != labels[right]))
@@ -173,28 +196,34 @@ class SubspaceJoin:
             "linked_id": first_ids[labels[rows]],
         }
 
-    def _links(self, tile: pa.Table) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-        """Some left rows, some right rows and the matrix of the links that this tile is the one to find."""
-        ids, home = tile["id"].to_numpy(), tile["home"].to_numpy()
-        codes, (vectors, norms) = _matrix(tile["code"]).astype(np.float32), _rescaled(_matrix(tile["vector"]))
-        length = codes.shape[1]
-        *earlier, (axes, budget) = self._blocks(length)[: tile["block"][0].as_py() + 1]
+    def _candidates(self, tile: pa.Table) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """Some left rows, some right rows and the matrix of the candidates that this tile is the one to find."""
+        ids, home, group = tile["id"].to_numpy(), tile["home"].to_numpy(), tile["group"][0].as_py()
+        length = group["length"]
+        codes = Texts.of(tile["code"]).data.view(np.int8).reshape(-1, length).astype(np.float32)
+        *earlier, (axes, budget) = self._blocks(length)[: group["block"] + 1]
         all_left, all_right = (np.flatnonzero(tile[side].to_numpy()) for side in ("left", "right"))
         whole, whole_budget = _targets(codes), self._budget(length, length)
 
         for near_left, near_right in _range_search(codes[all_left, axes], codes[all_right, axes], budget):
-            # The rounded vectors rule out most candidates at a fraction of the cost of their cosines.
+            # The whole codes rule out most of the pairs that are close in one block.
             left, right = all_left[near_left], all_right[near_right]
-            right = right[_within(codes[left], whole.take(right, axis=0), whole_budget).any(axis=0)]
-            if not len(right):
-                continue
-            linked = ~home[right] | (ids[left, None] < ids[right])
-            linked &= _within(codes[left, axes], _targets(codes[right, axes]), budget)
-            linked &= vectors[left] @ vectors[right].T / np.outer(norms[left], norms[right]) >= self.threshold
-            if linked.any():
-                for other_axes, other_budget in earlier:
-                    linked &= ~_within(codes[left, other_axes], _targets(codes[right, other_axes]), other_budget)
-                yield left, right, linked
+            paired = _within(codes[left], whole.take(right, axis=0), whole_budget)
+            close = paired.any(axis=0)
+            right, paired = right[close], paired[:, close]
+            paired &= ~home[right] | (ids[left, None] < ids[right])
+            paired &= _within(codes[left, axes], _targets(codes[right, axes]), budget)
+            for other_axes, other_budget in earlier:
+                if not paired.any():
+                    break
+                paired &= ~_within(codes[left, other_axes], _targets(codes[right, other_axes]), other_budget)
+            if paired.any():
+                yield left, right, paired
+
+
+def _code_norm(length: int) -> float:
+    """The norm to which a vector of this length is scaled before it is rounded."""
+    return min(_CODE_SPREAD * math.sqrt(length), _MAX_CODE_NORM)
 
 
 def _has_direction(vector: Column) -> Column:

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardlight.sources.scratch import freeze
+from wardlight.operators.partitioning import measured_join
 
 
 def deal_into_tiles(members: DataFrame, side_weight: int) -> DataFrame:
@@ -27,7 +27,7 @@ def deal_into_tiles(members: DataFrame, side_weight: int) -> DataFrame:
         "right": F.col("right") & (tile % columns == own_column),
     }
     return (
-        members.join(freeze(shapes.dropna(subset=["rows", "columns"])), "group")
+        measured_join(members, shapes.dropna(subset=["rows", "columns"]), ["group"], "inner")
         .withColumn("tile", F.explode(F.coalesce(F.array_union(across, down), across, down)))
         .withColumns(sides)
         .drop("rows", "columns", "weight")
