@@ -1,8 +1,9 @@
 """The partition join finds exactly the components that comparing all pairs finds."""
 
 import random
-from collections import defaultdict
+from collections import Counter, defaultdict
 from fractions import Fraction
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -35,9 +36,11 @@ def families(seed):
 def test_against_all_pairs(spark, join):
     rows = families(join.shingle_words)
     sets = {doc_id: shingles_of(text, join.shingle_words) for doc_id, text in rows}
-    least = components(sets, jaccard_links(sets, join.threshold))
+    links = list(jaccard_links(sets, join.threshold))
+    least, degrees = components(sets, links), Counter(chain(*links))
     wanted = sorted((doc_id, len(sets[doc_id]), least[doc_id]) for doc_id in sets)
     assert rows_of(join.components(frame(spark, rows, TEXTS))) == wanted
+    assert rows_of(join.link_counts(frame(spark, rows, TEXTS))) == sorted((doc_id, degrees[doc_id]) for doc_id in sets)
 
 
 @pytest.mark.parametrize(("width", "threshold"), [(1, "0.3"), (1, "0.9"), (2, "0.5"), (3, "0.9"), (5, "0.8"), (2, "1")])
@@ -67,7 +70,10 @@ def test_null_ids_repeated_rows_and_clashing_columns(spark):
     kept = JaccardJoin().deduplicate(table)
     assert kept.columns == table.columns
     assert rows_of(kept.select("doc_id")) == [(None,), (1,), (1,), (3,), (6,)]
+    counted = rows_of(JaccardJoin().link_counts(table))
+    assert counted == [(None, 0), (1, 3), (1, 3), (2, 3), (2, 3), (3, 1), (4, 1), (4, 1), (5, 1), (6, 0)]
 
 
 def test_an_empty_table(spark):
     assert JaccardJoin().components(frame(spark, [], TEXTS)).collect() == []
+    assert JaccardJoin().link_counts(frame(spark, [], TEXTS)).collect() == []

@@ -9,6 +9,9 @@
    bounded size. A block reports only a spanning forest of its links.
 5. Where a neighbourhood needs several blocks, tiles cover the pairs that the blocks left open. They
    skip pairs within its largest component, which for a flood of near copies is nearly all of them.
+
+Counting each document's links can skip nothing, so it covers whole neighbourhoods with tiles. A pair
+counts in the first neighbourhood where it meets, and a tile reports one sum for each text.
 """
 
 from dataclasses import dataclass
@@ -20,13 +23,14 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardlight.llm.arrays import changes, lists_of, owners, structs_of
+from wardlight.llm.arrays import changes, codes_of, lists_of, owners, structs_of
 from wardlight.llm.columns import column, unused_name
 from wardlight.llm.components import connected_components, merge_labels
 from wardlight.llm.segment_signatures import ShingleSets, Signatures, paired_counts
 from wardlight.llm.shards import NO_ID, SHARD_BYTES, Columns, KeyTotals, Shards, ids_of, table_builder
-from wardlight.llm.texts import Texts
+from wardlight.llm.texts import WORD, Texts
 from wardlight.llm.tiles import deal_into_tiles
+from wardlight.operators.partitioning import measured_join
 from wardlight.session import temporary_settings
 from wardlight.sources.scratch import freeze
 
@@ -37,6 +41,7 @@ _BYTES_PER_POSTING = 16
 _LEAST_WEIGHT = 256
 _CELLS_AT_ONCE = 1 << 21
 _LINKS = "id bigint, linked_id bigint"
+_COUNTS = "digest binary, n_links bigint"
 _PROBED = """
     id bigint, n_shingles bigint, first_id bigint, text string,
     roles array<struct<pivot: bigint, left: boolean, right: boolean>>
@@ -69,8 +74,7 @@ class JaccardJoin:
         all. A similarity equal to the threshold links. Texts of any length are compared whole, and
         other columns are ignored.
         """
-        rows = documents.select(column(id_column).cast("bigint").alias("id"), column(text_column).alias("text"))
-        probed = _freeze_and_release(self._probe(rows))
+        probed = _freeze_and_release(self._probe(_rows(documents, id_column, text_column)))
         linked = self._link(_neighbourhoods(probed), probed.select("id", "text").dropna())
         labelled = probed.join(linked.withColumnRenamed("id", "first_id"), "first_id", "left")
         component = F.coalesce("component_id", "first_id")
@@ -85,6 +89,28 @@ class JaccardJoin:
         surplus = components.where("doc_id > component_id").select(F.col("doc_id").alias(surplus_id))
         return documents.join(surplus, column(id_column) == F.col(surplus_id), "left_anti")
 
+    def link_counts(
+        self, documents: DataFrame, *, id_column: str = "doc_id", text_column: str = "text"
+    ) -> DataFrame:
+        """For each row ``doc_id`` and ``n_links``, the number of other rows that it links with directly.
+
+        Null and wordless texts and rows without an id have no links, and repeated rows link with
+        each other. Exact copies are compared once, but the time for a group of near copies grows
+        with the square of its size.
+        """
+        rows = _rows(documents, id_column, text_column)
+        usable = F.col("id").isNotNull() & F.col("text").rlike(WORD)
+        digests = freeze(rows.select("id", F.when(usable, _digest()).alias("digest")))
+        distinct = freeze(digests.dropna().groupBy("digest").agg(F.min("id").alias("id"), F.count("*").alias("copies")))
+        probed = _freeze_and_release(self._probe(rows))
+        texts = probed.select("id", "text", _digest().alias("digest")).dropna().dropDuplicates(["id", "digest"])
+
+        with_others = self._count(_neighbourhoods(probed), texts.join(distinct, ["id", "digest"]))
+        with_copies = distinct.select("digest", F.col("copies") - 1)
+        totals = with_others.union(with_copies).groupBy("digest").agg(F.sum("n_links").alias("n_links"))
+        counted = measured_join(digests, totals.where("n_links > 0"), ["digest"])
+        return counted.select(F.col("id").alias("doc_id"), F.coalesce("n_links", F.lit(0)).alias("n_links"))
+
     @property
     def _ratio(self) -> Fraction:
         return Fraction(self.threshold).limit_denominator(1_000_000)
@@ -140,15 +166,13 @@ class JaccardJoin:
         return connected_components(self._verify(tiles, texts).union(known))
 
     def _verify(self, tiles: DataFrame, texts: DataFrame) -> DataFrame:
+        """Per tile, a spanning forest of its links."""
         width, ratio, build = self.shingle_words, self._ratio, table_builder(_LINKS)
 
         def spanning_links(tile: pa.Table) -> pa.Table:
             tile = tile.sort_by("id")
-            sets = ShingleSets.exact(Texts.of(tile["text"]), width)
-            left, right = (np.flatnonzero(tile[side].to_numpy()) for side in ("left", "right"))
-            common = _intersection_sizes(sets, left, right)
-            union = sets.sizes[left, None] + sets.sizes[right] - common
-            first, second = np.nonzero(common * ratio.denominator >= union * ratio.numerator)
+            left, right, similar = _compare(tile, width, ratio)
+            first, second = np.nonzero(similar)
             ids, labels = ids_of(tile), merge_labels(np.arange(len(tile)), left[first], right[second])
             moved = ids[labels] != ids
             return build({"id": ids[moved], "linked_id": ids[labels[moved]]})
@@ -156,6 +180,41 @@ class JaccardJoin:
         filled = tiles.join(texts, "id").select("group", "tile", "id", "left", "right", "text")
         return filled.groupBy("group", "tile").applyInArrow(spanning_links, _LINKS)
 
+    def _count(self, members: DataFrame, texts: DataFrame) -> DataFrame:
+        """Per tile and distinct text, the ``copies`` of the other texts that it first meets there and links with."""
+        width, ratio, build = self.shingle_words, self._ratio, table_builder(_COUNTS)
+
+        def count(tile: pa.Table) -> pa.Table:
+            tile = tile.sort_by("digest")
+            left, right, similar = _compare(tile, width, ratio)
+            linked, copies = similar & _first_meetings(tile, left, right), tile["copies"].to_numpy()
+            n_links = np.zeros(len(tile), np.int64)
+            n_links[left] += linked @ copies[right]
+            n_links[right] += copies[left] @ linked
+            return build({"digest": tile["digest"], "n_links": n_links}).filter(n_links > 0)
+
+        roles = members.groupBy("id").agg(F.collect_list(F.struct("group", "left", "right")).alias("roles"))
+        two_sided = members.withColumn("two_sided", F.col("left") & F.col("right"))
+        filled = deal_into_tiles(two_sided, self.block_shingles).join(freeze(texts.join(roles, "id")), "id")
+        return filled.groupBy("group", "tile").applyInArrow(count, _COUNTS)
+
+
+def _compare(tile: pa.Table, width: int, ratio: Fraction) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """A tile's left rows, its right rows, and which of their pairs are at least so similar."""
+    sets = ShingleSets.exact(Texts.of(tile["text"]), width)
+    left, right = (np.flatnonzero(tile[side].to_numpy()) for side in ("left", "right"))
+    common = _intersection_sizes(owners(sets.sizes), sets.members, left, right)
+    union = sets.sizes[left, None] + sets.sizes[right] - common
+    return left, right, common * ratio.denominator >= union * ratio.numerator
+
+
+def _rows(documents: DataFrame, id_column: str, text_column: str) -> DataFrame:
+    return documents.select(column(id_column).cast("bigint").alias("id"), column(text_column).alias("text"))
+
+
+def _digest() -> Column:
+    return F.unhex(F.sha2("text", 256))
+
 
 def _freeze_and_release(table: DataFrame) -> DataFrame:
     """Checkpoint a table and let Spark free its shuffle files now, rather than at some later garbage collection."""
@@ -167,7 +226,7 @@ def _freeze_and_release(table: DataFrame) -> DataFrame:
 
 def _later_copies(rows: DataFrame) -> DataFrame:
     """Each ``id`` whose text a smaller one has too, and the least such as ``first_id``."""
-    digests = freeze(rows.dropna().select("id", F.unhex(F.sha2("text", 256)).alias("digest")))
+    digests = freeze(rows.dropna().select("id", _digest().alias("digest")))
     groups = digests.groupBy("digest").agg(F.min("id").alias("first_id"), F.max("id").alias("last_id"))
     repeated = freeze(groups.where("first_id < last_id"))
     return digests.join(repeated, "digest").where("id > first_id").select("id", "first_id")
@@ -217,19 +276,35 @@ def _open_pairs(members: DataFrame, known: DataFrame) -> DataFrame:
     return labelled.join(mains, "group").select("id", "weight", F.inline(halves)).where("left OR right")
 
 
-def _intersection_sizes(sets: ShingleSets, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """The number of shingles that each left set shares with each right one, by products of 0-1 matrices."""
-    row, code = owners(sets.sizes), sets.members
+def _first_meetings(tile: pa.Table, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """Which pairs meet in no lesser neighbourhood. Of a pair that meets both ways round, the first way counts."""
+    group, probes, indexed = pc.list_flatten(tile["roles"]).combine_chunks().flatten()
+    row, code = pc.list_parent_indices(tile["roles"]).to_numpy(), 2 * codes_of(group)
+    lesser = group.to_numpy() < tile["group"][0].as_py()
+    probes, indexed = (lesser & side.to_numpy(zero_copy_only=False) for side in (probes, indexed))
+
+    # Each row has the set of its sides in those neighbourhoods, and a mirror image with the sides swapped.
+    mirror = len(tile)
+    holders = np.concatenate([row[probes], row[indexed], mirror + row[indexed], mirror + row[probes]])
+    sides = np.concatenate([code[probes], code[indexed] + 1, code[indexed], code[probes] + 1])
+    met_before = _intersection_sizes(holders, sides, left, mirror + right) > 0
+    two_sided = tile["two_sided"].to_numpy()
+    return ~met_before & ~(two_sided[left, None] & two_sided[right] & (left[:, None] >= right))
+
+
+def _intersection_sizes(row: np.ndarray, code: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """For sets given as rows and codes, how many codes each left one shares with each right one, by 0-1 matrices."""
     holders = np.bincount(code)
     useful = holders > 1
     for side in (left, right):
         useful &= np.bincount(code[np.isin(row, side, kind="table")], minlength=len(holders)) > 0
     row, place = row[useful[code]], (np.cumsum(useful) - 1)[code[useful[code]]]
 
-    common, step = np.zeros((len(left), len(right)), np.int64), _CELLS_AT_ONCE // len(sets.sizes)
+    sets = 1 + max(rows.max(initial=0) for rows in (row, left, right))
+    common, step = np.zeros((len(left), len(right)), np.int64), _CELLS_AT_ONCE // sets
     for first in range(0, useful.sum(), step):
         chosen = (place >= first) & (place < first + step)
-        matrix = np.zeros((len(sets.sizes), place[chosen].max() - first + 1), np.float32)
+        matrix = np.zeros((sets, place[chosen].max() - first + 1), np.float32)
         matrix[row[chosen], place[chosen] - first] = 1
         common += (matrix[left] @ matrix[right].T).astype(np.int64)
     return common
