@@ -40,6 +40,12 @@ REMARK = "I walked along this wall last year and have to say that it really did
         f'<div class="x1">{MENU}</div>{STORY}<div class="x2">All rights reserved by the Gazette.</div>',
         f"<h1>The wall</h1><div><p>{FIRST}</div><h2>Later</h2><div><p>{SECOND}</div><div><p>The end.</div>",
         f'<div class="x1"><h1>Gazette</h1></div><div class="x2">{STORY}</div><div class="x3"><p>{REMARK}</div>',
+        f'<div class="has-sidebar"><div>{STORY}</div></div><div id="comments">{f"<p>{REMARK}" * 9}</div>',
+        f'<form><div>{MENU}</div><div>{STORY}</div></form><footer>{f"<p>{REMARK}" * 9}</footer>',
+        f"<div><p>{REMARK}</p><button>Accept</button></div><div>{STORY}</div>",
+        f'{MENU}<div class="x1">{STORY}</div>{MENU}<div class="x2">{f"<p>{REMARK}" * 9}</div>',
+        f'<title>The wall</title><div class="x1">{STORY}</div>{MENU}<div class="x2">{f"<p>{REMARK}" * 9}</div>',
+        f'<div class="x1"><h1>Gazette</h1><p>{REMARK}</div>{MENU}<div class="x2">{STORY.replace("h1", "h3")}</div>',
     ],
 )
 def test_the_article_is_kept_whole_and_nothing_else(page):

@@ -5,12 +5,14 @@
 2. The ratios are smoothed with a Gaussian, so that a short line amid prose is lifted and a long
    one amid markup is lowered.
 3. Two-means clustering sets the page's own threshold. The lines above it are its dense lines.
-4. Dense lines vote for their container with all their text, and others only with their ratio. The
-   winner and its like-made siblings are the content region. All its running text is kept, headings
-   and short paragraphs too, but not the boxes set into it.
+4. Dense lines vote for their container with all their text, and others only with their ratio. Votes
+   count more under the headline or the page's title. The winner and its like-made siblings are the
+   content region. All its running text is kept, short paragraphs too, but not the boxes set into it.
 """
 
+from bisect import bisect_left
 from collections import Counter
+from collections.abc import Iterable
 from itertools import compress
 
 import numpy as np
@@ -18,6 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wardlight.llm.arrays import bounds_of
 from wardlight.llm.columns import column, text_function
 from wardlight.llm.html_lines import TEXT_BLOCKS, Element, Line, read_lines
 from wardlight.operators.partitioning import spread
@@ -25,7 +28,7 @@ from wardlight.operators.partitioning import spread
 # A line with over this share of its text in links is a link line.
 _LINK_SHARE = 0.6
 
-# Text counts so many times over if it is dense, again in an article element, and again under the headline.
+# Text counts so many times over if it is dense, and again for each sign that its region is the article.
 _FAVOUR = 3
 
 # The share of the main region's text from which an unnamed sibling, or its boxes together, are content.
@@ -95,22 +98,36 @@ def two_means_threshold(values: np.ndarray) -> float:
 
 
 def _furniture(lines: list[Line], blocks: list[Element]) -> np.ndarray:
-    """Which lines lie in furniture. A marked element that wraps the headline and most of the text is none."""
-    flags = np.zeros(len(lines), bool)
-    before = np.cumsum([0, *(len(line.text) for line in lines)])
+    """Which lines lie in furniture. A marked element that wraps the headline and most of the text is none.
+
+    If the page has no headline or article outside marked elements, the text of other furniture is left
+    out of that comparison, so that long comments cannot turn a short article's wrapper into furniture.
+    """
     landmarks = [block.first_line for block in blocks if block.tag in ("h1", "main")]
     landmarks = landmarks or [block.first_line for block in blocks if block.tag in ("article", "h2")][:1]
-
-    def wraps_page(block: Element) -> bool:
-        return (
-            block.tag not in ("aside", "footer", "header", "nav")
-            and 2 * (before[block.end_line] - before[block.first_line]) > before[-1]
-            and any(block.first_line <= line < block.end_line for line in landmarks)
-        )
-
+    marked = {block for block in blocks if block.furniture}
+    doubtful = {
+        block
+        for block in marked
+        if block.tag not in ("aside", "footer", "header", "nav")
+        if bisect_left(landmarks, block.first_line) < bisect_left(landmarks, block.end_line)
+    }
+    flags = _lines_in(marked, len(lines))
+    if not doubtful:
+        return flags
+
+    sizes = np.array([len(line.text) for line in lines])
+    if all(flags[block.first_line] for block in blocks if block.tag in ("article", "h1", "h2") and block.size):
+        sizes[_lines_in(marked - doubtful, len(lines))] = 0
+    before = bounds_of(sizes)
+    wrappers = {block for block in doubtful if 2 * (before[block.end_line] - before[block.first_line]) > before[-1]}
+    return _lines_in(marked - wrappers, len(lines))
+
+
+def _lines_in(blocks: Iterable[Element], count: int) -> np.ndarray:
+    flags = np.zeros(count, bool)
     for block in blocks:
-        if block.furniture and not wraps_page(block):
-            flags[block.first_line : block.end_line] = True
+        flags[block.first_line : block.end_line] = True
     return flags
 
 
@@ -142,25 +159,30 @@ def _content_region(lines: list[Line], blocks: list[Element], usable: np.ndarray
     for line, vote in compress(zip(lines, votes.tolist()), usable):
         weights[containers[line.block]] += vote
     headlines = {number for number, line in enumerate(lines) if line.block.tag == "h1" and usable[number]}
+    first_unusable = int(np.append(usable, False).argmin())
 
     def headline_of(region: Element) -> list[int]:
         near_top = range(region.first_line - _HEADLINE_REACH, min(region.first_line + 2, region.end_line))
         return sorted(headlines.intersection(near_top))[-1:]
 
     def standing(region: Element) -> float:
-        return weights[region] * _FAVOUR ** ((region.tag == "article") + bool(headline_of(region)))
+        # A headline above all menus may be the site's name, and is likely so if at most a motto follows it.
+        first, is_masthead = region.first_line, region.end_line == first_unusable <= 2
+        signs = (region.tag == "article") + bool(headline_of(region) and not is_masthead)
+        if region.size > 1:
+            signs += (first in headlines and first > first_unusable) + lines[first].is_title
+        return weights[region] * _FAVOUR**signs
 
     main = max(weights, key=standing)
     least_weight = 0 if main.classes or main.tag == "section" else _CONTENT_SHARE * weights[main]
+    top = main.first_line if main.first_line == min(headlines, default=None) else 0
     parts = [
         block
         for block in blocks
-        if block.parent is main.parent and block.kind == main.kind
+        if block.parent is main.parent and block.kind == main.kind and block.first_line >= top
         if weights[block] >= least_weight or block.size == main.size == 1
     ]
-    flags = np.zeros(len(lines), bool)
-    for part in parts:
-        flags[part.first_line : part.end_line] = True
+    flags = _lines_in(parts, len(lines))
     for number in range(parts[0].end_line, parts[-1].first_line):
         flags[number] |= containers[lines[number].block] is main.parent.block
     flags[headline_of(parts[0])] = True

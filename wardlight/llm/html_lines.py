@@ -86,6 +86,8 @@ class Line:
     tags: int
     links: int
     link_chars: int
+    # Whether the text makes up half of the page's title or more.
+    is_title: bool
 
 
 def read_lines(html: str) -> tuple[list[Line], list[Element]]:
@@ -105,6 +107,7 @@ class _LineReader(HTMLParser):
         self.blocks = [self._current]
         self._open: Counter[str] = Counter()
         self._text: list[str] = []
+        self._title = ""
         self._tags = self._links = self._link_chars = 0
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
@@ -132,6 +135,8 @@ class _LineReader(HTMLParser):
             self._text.append(data)
             if self._open["a"]:
                 self._link_chars += len(" ".join(data.split()))
+        elif self._current.tag == "title" and not (self._title or self._open["svg"]):
+            self._title = " ".join(data.split())
 
     def parse_marked_section(self, start: int, report: bool = True) -> int:
         """Skip ``<![...>`` as a browser does. Some Python versions would raise on an unknown keyword."""
@@ -170,7 +175,8 @@ class _LineReader(HTMLParser):
 
     def _end_line(self) -> None:
         if text := " ".join("".join(self._text).split()):
-            self.lines.append(Line(text, self._current.block, self._tags, self._links, self._link_chars))
+            is_title = 2 * len(text) >= len(self._title) and text in self._title
+            self.lines.append(Line(text, self._current.block, self._tags, self._links, self._link_chars, is_title))
             self._tags = self._links = self._link_chars = 0
         self._text.clear()
 
