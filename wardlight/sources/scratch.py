@@ -45,6 +45,19 @@ def freeze(table: DataFrame) -> DataFrame:
     return table.checkpoint()
 
 
+def freeze_measured(table: DataFrame) -> DataFrame:
+    """Like :func:`freeze`, but as a Parquet table, whose true size Spark knows.
+
+    A checkpoint inherits the size estimate of its plan, and a join multiplies those of its sides. A
+    loop that joins checkpoints to each other thus doubles the estimate's digits at every step, until
+    planning never ends. One measured side in each join prevents that.
+    """
+    spark = table.sparkSession
+    path = f"{_passing_folder(spark, shared_folder(spark))}/rows"
+    table.write.parquet(path)
+    return spark.read.schema(table.schema).parquet(path)
+
+
 def _passing_folder(spark: SparkSession, parent: str) -> str:
     folder = OwnFolder(spark, f"{parent}/wardlight-{uuid.uuid4().hex}")
     folder.remove_at_exit()
