@@ -32,3 +32,8 @@ def test_tiles_are_small_and_hold_each_pair_once(spark):
     met = Counter((a.id, b.id) for rows in tiles.values() for a, b in product(rows, rows) if a.left and b.right)
     assert met == Counter((a, b) for a in range(300) for b in range(0, 300, 2) if a % 3)
     assert max(map(len, tiles.values())) < 120
+
+
+def test_a_chain_that_takes_dozens_of_steps_still_ends(spark):
+    chain = spark.range(40_000, numPartitions=2).selectExpr("id", "id + 1 AS linked_id")
+    assert rows_of(connected_components(chain).groupBy("component_id").count()) == [(0, 40_000)]

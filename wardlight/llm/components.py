@@ -6,7 +6,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardlight.sources.scratch import freeze
+from wardlight.sources.scratch import freeze, freeze_measured
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -14,10 +14,10 @@ def connected_components(links: DataFrame) -> DataFrame:
 
     Large-star and small-star steps alternate until every component is a star (Kiveris and others,
     2014), which takes few steps even for long chains. No step adds edges. A hub's edges are only
-    aggregated, or joined to a checkpointed table so that adaptive execution can split them.
+    aggregated, or joined to a stored table so that adaptive execution can split them.
     """
     edges, steps = _edges(links, *map(F.col, links.columns)), cycle([_large_star, _small_star])
-    while (unsettled := freeze(_unsettled_nodes(edges))).count():
+    while not (unsettled := freeze_measured(_unsettled_nodes(edges))).isEmpty():
         edges = next(steps)(edges, unsettled)
     return edges.toDF("id", "component_id")
 
