@@ -71,3 +71,12 @@ def test_nulls_long_texts_repeated_rows_and_clashing_columns(spark):
 
 def test_an_empty_table(spark):
     assert BALANCED_MIXTURE.sample(with_mixing_columns(frame(spark, [], DOCUMENTS))).collect() == []
+
+
+def test_cells_too_many_for_one_task_get_the_same_rates(spark):
+    rows = [(n, f"host{n % 41}", ["en", "en", "de", None][n % 4], 10 + n % 7) for n in range(500)]
+    table = frame(spark, rows, "doc_id bigint, source string, lang string, n_tokens bigint")
+    targets = {"source": Tempered(0.5), "lang": {"en": 2, "de": 2, None: 1}}
+    mixtures = [Mixture(targets, tolerance=-1, max_sweeps=12, cells_per_task=cells) for cells in (1000, 10)]
+    together, apart = (dict(each.rates(table).select("cell", "rate").collect()) for each in mixtures)
+    assert len(together) == 123 and apart == pytest.approx(together)

@@ -3,13 +3,13 @@
 Tokens are summed per cell, a combination of source, language, topic or whatever else has a target.
 Raking scales the cells' rates to meet one dimension's shares after another, until the rates settle.
 Each document is then drawn at its cell's rate. Everything is a DataFrame operation, only the cell
-totals take part in the fitting, and the texts are not shuffled.
+totals take part in the fitting, and the texts are not shuffled. Cells that are too many for one task,
+as when every web host is a source, are never gathered by language or topic.
 """
 
 import logging
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -17,15 +17,17 @@ from pyspark.sql import functions as F
 from wardlight.llm.columns import column, unused_name
 from wardlight.llm.texts import WORD
 from wardlight.operators.partitioning import measured_join, spread
-from wardlight.sources.scratch import freeze
+from wardlight.sources.scratch import freeze, freeze_measured
 
-_CELLS_PER_TASK = 200_000
 _SWEEPS_PER_CHECKPOINT = 4
 _NOTABLE_MISS = 0.01
 _TOPIC_WORD_BYTES = 6
 
 _log = logging.getLogger(__name__)
 
+# Gives each cell its ``marginal``: the sum of an amount over the cells that share its value in a dimension.
+_AddMarginal = Callable[[DataFrame, str, Column], DataFrame]
+
 
 @dataclass(frozen=True)
 class Tempered:
@@ -41,7 +43,8 @@ class Mixture:
     ``targets`` maps column names to ``Tempered`` or to a weight per value. Weights are scaled to sum
     to one over the values that occur, and a value without a weight is not drawn. A document is drawn
     at a rate of ``max_epochs`` at most, so by default never twice. Where that or empty cells put a
-    target out of reach, the last fit is used and a warning is logged.
+    target out of reach, the last fit is used and a warning is logged. Up to ``cells_per_task`` cells
+    are raked within one task, which saves shuffles and gives the same rates.
     """
 
     targets: Mapping[str, Tempered | Mapping[object, float]]
@@ -50,6 +53,7 @@ class Mixture:
     seed: int = 0
     tolerance: float = 1e-4
     max_sweeps: int = 60
+    cells_per_task: int = 200_000
 
     def __post_init__(self):
         listed = [target for target in self.targets.values() if isinstance(target, Mapping)]
@@ -78,16 +82,15 @@ class Mixture:
         """Each ``cell``, as a struct of the targets' columns, with its ``tokens`` and calibrated ``rate``."""
         tokens = F.sum(F.greatest(column(tokens_column), F.lit(0))).alias("tokens")
         cells = freeze(documents.groupBy(self._cell()).agg(tokens).where("tokens > 0"))
-        tasks = cells.count() // _CELLS_PER_TASK + 1
-        cells = self._with_goals(cells.coalesce(tasks)).withColumn("weight", F.lit(float(self.token_share)))
+        add_marginal = _marginal_by_window if cells.count() <= self.cells_per_task else _marginal_by_join
+        cells = self._with_goals(cells, add_marginal).withColumn("weight", F.lit(float(self.token_share)))
 
         for _ in range(0, self.max_sweeps, _SWEEPS_PER_CHECKPOINT):
-            steps = list(enumerate(self.targets)) * _SWEEPS_PER_CHECKPOINT
-            cells = freeze(reduce(self._rake, steps, cells.withColumn("before", self._rate()))).coalesce(tasks)
+            cells = freeze(self._rake(cells.withColumn("before", self._rate()), add_marginal))
             moved = cells.agg(F.max(F.abs(self._rate() - F.col("before")))).first()[0] or 0
             if moved <= self.tolerance * self.token_share:
                 break
-        self._report_misses(cells)
+        self._report_misses(cells, add_marginal)
         return cells.select("cell", "tokens", self._rate().alias("rate"))
 
     def _cell(self) -> Column:
@@ -96,33 +99,34 @@ class Mixture:
     def _rate(self) -> Column:
         return F.least("weight", F.lit(float(self.max_epochs)))
 
-    def _with_goals(self, cells: DataFrame) -> DataFrame:
+    def _with_goals(self, cells: DataFrame, add_marginal: _AddMarginal) -> DataFrame:
         """Add ``goals``: for each dimension, the tokens wanted of the cell's value in it."""
-        tokens = F.col("tokens")
-        present = [_marginal(name, tokens) for name in self.targets]
-        weights = [_weight(name, target) for name, target in self.targets.items()]
-        weighted = cells.withColumns({"goals": F.array(*weights), "present": F.array(*present)})
+        tokens, weighted = F.col("tokens"), cells
+        for n, (name, target) in enumerate(self.targets.items()):
+            figures = {f"weight{n}": _weight(name, target), f"present{n}": F.col("marginal")}
+            weighted = add_marginal(weighted, name, tokens).withColumns(figures)
+        weights = [F.col(f"weight{n}") for n in range(len(self.targets))]
 
         # Each cell adds its part of a value's weight, so that the value counts once.
-        sums = [F.sum(F.col("goals")[n] * tokens / F.col("present")[n]) for n in range(len(weights))]
+        sums = [F.sum(weight * tokens / F.col(f"present{n}")) for n, weight in enumerate(weights)]
         total, *scales = (figure or 0 for figure in weighted.agg(F.sum(tokens), *sums).first())
-        goals = [F.col("goals")[n] * (scale and self.token_share * total / scale) for n, scale in enumerate(scales)]
-        return weighted.withColumn("goals", F.array(*goals)).drop("present")
-
-    def _correction(self, number: int, name: str) -> Column:
-        """The factor by which the cell's value in one dimension is short of its goal; null if it has no tokens."""
-        return F.try_divide(F.col("goals")[number], _marginal(name, F.col("tokens") * self._rate()))
-
-    def _rake(self, cells: DataFrame, dimension: tuple[int, str]) -> DataFrame:
-        # A weight keeps growing while its goal is out of reach. The ceiling only keeps it finite.
-        raked = F.col("weight") * F.coalesce(self._correction(*dimension), F.lit(0.0))
-        return cells.withColumn("weight", F.least(raked, F.lit(1e12)))
-
-    def _report_misses(self, cells: DataFrame) -> None:
+        goals = [weight * (scale and self.token_share * total / scale) for weight, scale in zip(weights, scales)]
+        return weighted.select(*cells.columns, F.array(*goals).alias("goals"))
+
+    def _rake(self, cells: DataFrame, add_marginal: _AddMarginal) -> DataFrame:
+        """Meet the goals of one dimension after another, several times over."""
+        for number, name in list(enumerate(self.targets)) * _SWEEPS_PER_CHECKPOINT:
+            # A weight keeps growing while its goal is out of reach. The ceiling only keeps it finite.
+            raked = F.least(F.col("weight") * F.coalesce(_correction(number), F.lit(0.0)), F.lit(1e12))
+            cells = add_marginal(cells, name, F.col("tokens") * self._rate()).withColumn("weight", raked)
+        return cells
+
+    def _report_misses(self, cells: DataFrame, add_marginal: _AddMarginal) -> None:
         drawn = F.col("tokens") * self._rate()
-        gaps = [drawn * F.abs(self._correction(*dimension) - 1) for dimension in enumerate(self.targets)]
-        shares = [F.try_divide(F.sum(F.col("gaps")[n]), F.sum(drawn)) for n in range(len(gaps))]
-        for name, share in zip(self.targets, cells.withColumn("gaps", F.array(*gaps)).agg(*shares).first()):
+        for n, name in enumerate(self.targets):
+            cells = add_marginal(cells, name, drawn).withColumn(f"gap{n}", drawn * F.abs(_correction(n) - 1))
+        shares = [F.try_divide(F.sum(f"gap{n}"), F.sum(drawn)) for n in range(len(self.targets))]
+        for name, share in zip(self.targets, cells.agg(*shares).first()):
             if share and share > _NOTABLE_MISS:
                 _log.warning("The target for %s is out of reach, by %.1f%% of the sample", name, 100 * share)
 
@@ -146,15 +150,26 @@ def with_mixing_columns(documents: DataFrame, topics: int = 8, *, text_column: s
     return listed.withColumns({"n_tokens": F.size(words).cast("bigint"), "topic": topic}).drop(words)
 
 
-def _marginal(name: str, amount: Column) -> Column:
-    """The sum of an amount over the cells that share this one's value in a dimension."""
-    return F.sum(amount).over(Window.partitionBy(F.col("cell")[name]))
+def _marginal_by_window(cells: DataFrame, name: str, amount: Column) -> DataFrame:
+    return cells.coalesce(1).withColumn("marginal", F.sum(amount).over(Window.partitionBy(F.col("cell")[name])))
+
+
+def _marginal_by_join(cells: DataFrame, name: str, amount: Column) -> DataFrame:
+    # Within a struct, null is a key like any other.
+    keyed = freeze_measured(cells.drop("marginal").withColumn("value", F.struct(F.col("cell")[name])))
+    sums = keyed.groupBy("value").agg(F.sum(amount).alias("marginal"))
+    return measured_join(keyed, sums, ["value"]).drop("value")
+
+
+def _correction(number: int) -> Column:
+    """The factor by which the marginal of a dimension is short of its goal; null if it has no tokens."""
+    return F.try_divide(F.col("goals")[number], "marginal")
 
 
 def _weight(name: str, target: Tempered | Mapping[object, float]) -> Column:
     """The weight of the cell's value in a dimension, before the weights are scaled to sum to one."""
     if isinstance(target, Tempered):
-        return F.pow(_marginal(name, F.col("tokens")), F.lit(float(target.exponent)))
+        return F.pow("marginal", F.lit(float(target.exponent)))
     value = F.col("cell")[name]
     pairs = [F.lit(part) for key, weight in target.items() if key is not None for part in (key, float(weight))]
     listed = F.try_element_at(F.create_map(*pairs), value) if pairs else F.lit(None)
