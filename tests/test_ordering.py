@@ -6,7 +6,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import frame, rows_of
+from tests.support import configured, frame, rows_of
 from wardlight.operators.ordering import first_rows, number_rows, rank_rows, sample_rows
 from wardlight.plans.exploration import sample_requests
 from wardlight.sources.tables import REQUESTS
@@ -20,6 +20,14 @@ def test_a_key_with_half_of_the_rows_is_numbered_by_several_tasks(spark):
     assert sizes.agg(F.max("count")).first()[0] < 10_000
 
 
+def test_many_rows_from_few_splits_are_sorted_in_short_ranges(spark):
+    rows = 400_000 * spark.sparkContext.defaultParallelism
+    with configured(spark, "spark.sql.shuffle.partitions", "1000"):
+        numbered = number_rows(spark.range(rows, numPartitions=2).toDF("key"), "key")
+    sizes = [count for _, count in numbered.where("id = key").groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == rows and max(sizes) < 300_000
+
+
 def test_without_an_order_rows_are_numbered_as_stored(spark):
     table = spark.range(100, numPartitions=7).toDF("n").where("n < 10 OR n >= 60")
     assert rows_of(number_rows(table)) == list(enumerate([*range(10), *range(60, 100)]))

@@ -1,6 +1,8 @@
 """What jobs write, and how they behave when run again or after a stop."""
 
+import gzip
 import shutil
+import time
 from collections import Counter
 from pathlib import Path
 from unittest.mock import Mock
@@ -13,11 +15,12 @@ from wardlight.plans import extracts, profiles
 from wardlight.plans.buildings import complaints_vs_building_age
 from wardlight.plans.lookups import load_zip_domain
 from wardlight.plans.validation import quarantine_invalid_requests, read_checked
-from wardlight.sources.scratch import output_folder, shared_folder
+from wardlight.sources.scratch import freeze_compact, output_folder, shared_folder
 from wardlight.sources.tables import REQUEST_COLUMNS, REQUESTS
 from wardlight.sources.versions import VersionedFolder
 
 HEADER = (1, ",".join(REQUEST_COLUMNS))
+PROFILE_HEADER = "id,column_name,value,base_type,semantic_type,is_valid"
 
 
 class Stopped(Exception):
@@ -67,6 +70,22 @@ def test_scratch_folders_lie_in_the_shared_folder(spark):
     assert output_folder(spark, None) != output_folder(spark, None)
 
 
+def test_a_compact_copy_leaves_no_shuffle_files_behind(spark):
+    folders = spark.sparkContext._jsc.sc().env().blockManager().diskBlockManager().localDirsString()
+
+    def shuffle_files():
+        return {file for folder in folders for file in Path(folder).glob("*/shuffle_*.data")}
+
+    before = shuffle_files()
+    stored = freeze_compact(spark.range(1000).repartition(4))
+    deadline = time.monotonic() + 10
+    while shuffle_files() - before and time.monotonic() < deadline:
+        time.sleep(0.1)
+    assert not shuffle_files() - before
+    assert rows_of(stored) == [(n,) for n in range(1000)]
+    assert all(file.endswith(".zstd.parquet") for file in stored.inputFiles())
+
+
 def test_a_cluster_must_name_its_shared_folder():
     cluster = Mock(**{"conf.get.return_value": None})
     cluster.sparkContext = Mock(master="yarn", **{"getCheckpointDir.return_value": None})
@@ -216,6 +235,17 @@ def test_the_stored_profile_holds_every_cell_unchanged(spark, awkward_data, tmp_
     assert_same_rows(stored, expected("profile_all_columns", awkward_data))
 
 
+def gzipped_headers(folder):
+    return {gzip.decompress(part.read_bytes()).decode().split("\n")[0] for part in folder.glob("part-*")}
+
+
+@pytest.mark.parametrize("job", [profiles.profile_all_columns, profiles.profile_requested_columns])
+def test_a_profile_is_compressed_unless_asked_otherwise(spark, tmp_path, job):
+    cells = job(spark, exports(tmp_path / "data", (2, "new")), output=str(tmp_path))
+    assert gzipped_headers(tmp_path / "profile") == {PROFILE_HEADER}
+    assert rows_of(profiles.read_profile(spark, f"{tmp_path}/profile")) == rows_of(cells)
+
+
 def test_accepted_and_quarantined_rows_make_up_the_table(spark, small_data, tmp_path):
     quarantine_invalid_requests(spark, small_data, output=str(tmp_path))
     checked = read_checked(spark, str(tmp_path))

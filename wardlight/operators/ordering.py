@@ -1,13 +1,13 @@
 """Number, rank, preview and sample rows without bringing the table into one task."""
 
 import math
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from wardlight.operators.partitioning import task_count
+from wardlight.operators.partitioning import sort_task_count, task_count
 from wardlight.sources.scratch import freeze
 
 # The share of the keys from which the bounds of the sorted ranges are taken.
@@ -17,11 +17,18 @@ _BOUNDS_SAMPLE = 0.01
 _SHORTFALL_EXPONENT = 60
 
 
-def number_rows(table: DataFrame, order_by: Column | str | None = None, *, by_file: bool = False) -> DataFrame:
+def number_rows(
+    table: DataFrame,
+    order_by: Column | str | None = None,
+    *,
+    by_file: bool = False,
+    store: Callable[[DataFrame], DataFrame] = freeze,
+) -> DataFrame:
     """Put a dense ``id``, counted from 0, before the columns; in stored order where ``order_by`` leaves it open.
 
     The stored order is that of the table's partitions, which for files depends on how Spark splits
     them. For rows that come straight from files, ``by_file`` goes by file name and place instead.
+    ``store`` keeps the ordered rows, so that each has the same id in every later pass.
     """
     if by_file:
         split = F.struct("_metadata.file_path", "_metadata.file_block_start")
@@ -31,7 +38,7 @@ def number_rows(table: DataFrame, order_by: Column | str | None = None, *, by_fi
         key = F.col(order_by) if isinstance(order_by, str) else order_by
         table = _sort_in_ranges(table, F.struct(key.alias("key"), split.alias("split")))
         split = F.spark_partition_id()
-    return _count_off(table, split).selectExpr("_index AS id", "*").drop("_index", "_part")
+    return _count_off(table, split, store).selectExpr("_index AS id", "*").drop("_index", "_part")
 
 
 def rows_with_ids(
@@ -71,7 +78,8 @@ def _sort_in_ranges(table: DataFrame, place: Column) -> DataFrame:
     places are sampled, one bound per range is collected, and each row finds its range by bisection.
     """
     sample = freeze(table.select(place.alias("place")).sample(_BOUNDS_SAMPLE, seed=0))
-    ranges = sample.repartitionByRange(task_count(table), "place").groupBy(F.spark_partition_id())
+    tasks = sort_task_count(table, sample.count() / _BOUNDS_SAMPLE)
+    ranges = sample.repartitionByRange(tasks, "place").groupBy(F.spark_partition_id())
     firsts = [first for _, first in sorted(ranges.agg(F.to_json(F.min("place"))).collect())]
     bounds = F.sort_array(F.from_json(F.lit(f"[{','.join(firsts[1:])}]"), ArrayType(sample.schema[0].dataType)))
 
@@ -88,13 +96,13 @@ def _sort_in_ranges(table: DataFrame, place: Column) -> DataFrame:
     )
 
 
-def _count_off(table: DataFrame, split: Column) -> DataFrame:
+def _count_off(table: DataFrame, split: Column, store: Callable[[DataFrame], DataFrame] = freeze) -> DataFrame:
     """Add ``_index``, a row's position when the splits are put in order, and its split's hash, ``_part``.
 
-    The rows are checkpointed, so that the sizes of the splits stay true if an executor is lost.
+    The rows are stored, so that the sizes of the splits stay true if an executor is lost.
     Only these sizes, one row per split, are summed in one task and broadcast.
     """
-    rows = freeze(table.withColumns({"_split": split, "_index": F.monotonically_increasing_id()}))
+    rows = store(table.withColumns({"_split": split, "_index": F.monotonically_increasing_id()}))
     sizes = rows.groupBy("_split").agg(F.count("*").alias("size"), F.min("_index").alias("first"))
     shift = F.sum("size").over(Window.orderBy("_split")) - F.col("size") - F.col("first")
     shifts = sizes.select(F.xxhash64("_split").alias("_part"), shift.alias("_shift"))

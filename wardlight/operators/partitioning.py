@@ -1,5 +1,6 @@
 """Keep tasks evenly loaded, whatever the size of the tables and however skewed their keys."""
 
+import math
 import sys
 from collections.abc import Sequence
 
@@ -16,6 +17,9 @@ _SALTED_KEYS = 1000
 # Slices are hashed to partitions. With this many for each, a key reaches nearly all of them.
 _SLICES_PER_PARTITION = 4
 
+# So many rows of a kilobyte are sorted in a task's memory, without a second copy on its disk.
+_ROWS_PER_SORT = 150_000
+
 
 def file_count(table: DataFrame) -> int:
     """The number of files that the table reads, without fetching their names."""
@@ -37,6 +41,11 @@ def task_count(table: DataFrame) -> int:
     return max(_cores(table), min(split_count(table), _settings(table).numShufflePartitions()))
 
 
+def sort_task_count(table: DataFrame, rows: float) -> int:
+    """The :func:`task_count` for sorting about so many rows, of which a small file can hold millions."""
+    return max(task_count(table), min(math.ceil(rows / _ROWS_PER_SORT), _settings(table).numShufflePartitions()))
+
+
 def spread(table: DataFrame, source: DataFrame | None = None) -> DataFrame:
     """Deal out the rows of a few small files to all cores, ahead of costly work on each row.
 

@@ -20,7 +20,7 @@ from wardlight.operators.columns import column_name, explode_texts, row_texts, t
 from wardlight.operators.ordering import number_rows
 from wardlight.operators.partitioning import spread
 from wardlight.operators.rules import NOT_JUDGED, RuleSet
-from wardlight.sources.scratch import freeze
+from wardlight.sources.scratch import freeze, freeze_compact
 
 UNKNOWN = "unknown"
 LABELS = ("column_name", "base_type", "semantic_type", "is_valid")
@@ -56,17 +56,17 @@ def profile(
     """Label the columns, which gives one row of :data:`PROFILE_SCHEMA` per cell.
 
     ``id`` numbers the table's rows from 0, as :func:`number_rows` does. The numbered rows are
-    checkpointed, so the result is the same each time it is used. One pass over the cells finds the
+    stored, so the result is the same each time it is used. One pass over the cells finds the
     dominant types. With ``count_now`` it also applies the rules, so that the counts need no other.
     """
     if not columns:
         table, by_file = table.limit(0), False
     texts = row_texts(columns).alias("texts")
     if order_by is None:
-        rows = spread(number_rows(table.select(texts), by_file=by_file), source=table)
+        rows = spread(number_rows(table.select(texts), by_file=by_file, store=_store_texts), source=table)
     else:
         key = F.col(quote(order_by)) if isinstance(order_by, str) else order_by
-        rows = number_rows(table.select(key.alias("key"), texts), "key", by_file=by_file)
+        rows = number_rows(table.select(key.alias("key"), texts), "key", by_file=by_file, store=_store_texts)
     typed = _with_type(rows.select("id", explode_texts("texts")), rules.time_format)
     judged = _judged(typed, rules)
     tally, type_counts = _count(judged, *TALLY_KEYS), _count_types(typed)
@@ -176,6 +176,11 @@ def type_mix(table: DataFrame) -> DataFrame:
     )
 
 
+def _store_texts(rows: DataFrame) -> DataFrame:
+    """Keep the ordered rows without their sort key, which has done its work."""
+    return freeze_compact(rows.drop("key"))
+
+
 def _with_type(cells: DataFrame, time_format: str = EXPORT_FORMAT) -> DataFrame:
     return cells.withColumn("type_no", detect_type(F.col("value"), time_format))
 

@@ -17,6 +17,7 @@ from wardlight.plans.buildings import store_building_age_rates
 from wardlight.plans.extracts import store_inferred
 from wardlight.plans.profiles import publish_reports, store_profile
 from wardlight.sources import raw_files, tables
+from wardlight.sources.csv_files import GZIP
 from wardlight.sources.listings import zip_domain
 from wardlight.sources.raw_files import Reading, SetAside
 
@@ -32,7 +33,7 @@ def profile(
     nulls_vote: bool = True,
     file_format: str | None = None,
     line_breaks: bool = False,
-    compression: str | None = None,
+    compression: str | None = GZIP,
     output: str | None = None,
 ) -> DataFrame:
     """Profile columns, or ``:all``, of any header CSV or Parquet table; list them if none are named.

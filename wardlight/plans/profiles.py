@@ -1,7 +1,8 @@
 """Jobs that profile the cells of a table and report on its quality.
 
-A stored profile has a line for every cell, so give a large one a ``compression``. The jobs that
-only report, such as :func:`validity_counts`, store no profile and read the table just once.
+A stored profile has a line for every cell, so the jobs gzip it unless given another ``compression``,
+or ``none``. The jobs that only report, such as :func:`validity_counts`, store no profile and read
+the table just once.
 """
 
 from collections.abc import Mapping, Sequence
@@ -25,7 +26,7 @@ from wardlight.operators.reports import (
 )
 from wardlight.operators.rules import RuleSet
 from wardlight.plans.extracts import combine_extracts, read_combined
-from wardlight.sources.csv_files import read_stored_csv, store_csv, write_csv
+from wardlight.sources.csv_files import GZIP, read_stored_csv, store_csv, write_csv
 from wardlight.sources.csv_lines import CsvLines
 from wardlight.sources.files import fingerprint
 from wardlight.sources.listings import state_zips
@@ -88,7 +89,7 @@ def publish_reports(
 
 
 def profile_all_columns(
-    spark: SparkSession, data_dir: str, *, compression: str | None = None, output: str | None = None
+    spark: SparkSession, data_dir: str, *, compression: str | None = GZIP, output: str | None = None
 ) -> DataFrame:
     """Label every cell of the requests, and store the labels as the CSV folder ``profile``."""
     return profile_requested_columns(
@@ -101,7 +102,7 @@ def profile_requested_columns(
     data_dir: str,
     *,
     columns: Sequence[str] = EXAMPLE_REQUEST,
-    compression: str | None = None,
+    compression: str | None = GZIP,
     output: str | None = None,
 ) -> DataFrame:
     """Profile only the named columns of the requests, with a warning for each unknown name."""
@@ -111,7 +112,7 @@ def profile_requested_columns(
 
 
 def profile_standalone_csv(
-    spark: SparkSession, data_dir: str, *, compression: str | None = None, output: str | None = None
+    spark: SparkSession, data_dir: str, *, compression: str | None = GZIP, output: str | None = None
 ) -> DataFrame:
     """Profile the archive with no other input: under its own header, and with ZIP codes not judged.
 

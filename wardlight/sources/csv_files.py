@@ -15,6 +15,9 @@ from pyspark.sql.types import StructType
 from wardlight.functions.text import quote
 from wardlight.sources.files import Location, OwnFolder
 
+# The compression of outputs that would be many times larger than their source. Most CSV tools open it.
+GZIP = "gzip"
+
 _DIALECT = {
     "header": True,
     "escape": '"',

@@ -9,10 +9,16 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from wardlight.session import temporary_settings
 from wardlight.sources.files import OwnFolder
 
 SETTING = "spark.checkpoint.dir"
 
+_COMPACT = {
+    "spark.sql.parquet.compression.codec": "zstd",
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+}
+
 _log = logging.getLogger(__name__)
 
 
@@ -58,6 +64,15 @@ def freeze_measured(table: DataFrame) -> DataFrame:
     return spark.read.schema(table.schema).parquet(path)
 
 
+def freeze_compact(table: DataFrame) -> DataFrame:
+    """Like :func:`freeze`, for wide rows, whose checkpoint would take several times the room of their source.
+
+    The rows are kept as compressed Parquet, and Spark frees the shuffle files behind them at once.
+    """
+    with temporary_settings(table.sparkSession, _COMPACT):
+        return freeze_measured(table)
+
+
 def _passing_folder(spark: SparkSession, parent: str) -> str:
     folder = OwnFolder(spark, f"{parent}/wardlight-{uuid.uuid4().hex}")
     folder.remove_at_exit()
