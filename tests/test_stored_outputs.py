@@ -246,6 +246,13 @@ def test_a_profile_is_compressed_unless_asked_otherwise(spark, tmp_path, job):
     assert rows_of(profiles.read_profile(spark, f"{tmp_path}/profile")) == rows_of(cells)
 
 
+def test_the_quality_run_compresses_the_combined_rows_and_the_profile(spark, tmp_path):
+    profiles.profile_and_report_extracts(spark, exports(tmp_path / "data", (2, "new")), output=str(tmp_path))
+    assert gzipped_headers(next(tmp_path.glob("combined/*/rows"))) == {",".join(REQUEST_COLUMNS)}
+    assert gzipped_headers(next(tmp_path.glob("profile/*/cells"))) == {PROFILE_HEADER}
+    assert stored_cells(spark, tmp_path).count() == 3 * len(REQUEST_COLUMNS)
+
+
 def test_accepted_and_quarantined_rows_make_up_the_table(spark, small_data, tmp_path):
     quarantine_invalid_requests(spark, small_data, output=str(tmp_path))
     checked = read_checked(spark, str(tmp_path))

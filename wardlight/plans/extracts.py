@@ -18,7 +18,7 @@ from wardlight.operators.extracts import append_by_name, check_same_fields, one_
 from wardlight.operators.partitioning import spread
 from wardlight.operators.profiling import type_mix
 from wardlight.plans.lookups import load_gazetteer
-from wardlight.sources.csv_files import read_stored_csv, store_csv, write_csv
+from wardlight.sources.csv_files import GZIP, read_stored_csv, store_csv, write_csv
 from wardlight.sources.csv_lines import CsvLines
 from wardlight.sources.files import Location, fingerprint
 from wardlight.sources.keyed_files import KeyedFiles
@@ -64,17 +64,17 @@ def compare_extract_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def append_request_extracts(
-    spark: SparkSession, data_dir: str, *, output: str | None = None
+    spark: SparkSession, data_dir: str, *, compression: str | None = GZIP, output: str | None = None
 ) -> DataFrame:
     """Check that both exports have the same fields, and store all their rows as one CSV data set.
 
     A second run keeps the stored data set, or writes a new version of it if an export has changed.
     """
-    version = combine_extracts(spark, data_dir, output_folder(spark, output))
+    version = combine_extracts(spark, data_dir, output_folder(spark, output), compression)
     return read_combined(spark, version)
 
 
-def combine_extracts(spark: SparkSession, data_dir: str, folder: str) -> Version:
+def combine_extracts(spark: SparkSession, data_dir: str, folder: str, compression: str | None = GZIP) -> Version:
     """The version of ``<folder>/combined`` that holds the present exports, written if need be."""
     archive = checked_archive(spark, data_dir)
 
@@ -83,7 +83,7 @@ def combine_extracts(spark: SparkSession, data_dir: str, folder: str) -> Version
         later = as_text(spread(REQUESTS.read(spark, data_dir)))
         combined = append_by_name(archive.records(), later)
         written = Observation()
-        write_csv(combined.observe(written, F.count("*").alias("rows")), f"{path}/rows")
+        write_csv(combined.observe(written, F.count("*").alias("rows")), f"{path}/rows", compression=compression)
         row_count = written.get["rows"]
         Location(spark, f"{path}/row_count.txt").make_file(f"{row_count}\n")
         _log.info("Wrote %d rows to %s", row_count, path)

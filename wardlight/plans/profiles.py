@@ -142,7 +142,7 @@ def publish_profile_reports(
 
 
 def profile_and_report_extracts(
-    spark: SparkSession, data_dir: str, *, compression: str | None = None, output: str | None = None
+    spark: SparkSession, data_dir: str, *, compression: str | None = GZIP, output: str | None = None
 ) -> DataFrame:
     """The whole quality run: combine both exports, profile every cell and publish the reports.
 
@@ -152,7 +152,7 @@ def profile_and_report_extracts(
     ids do not depend on how a run split its work. Returns the share of each label per column.
     """
     folder = output_folder(spark, output)
-    combined = combine_extracts(spark, data_dir, folder)
+    combined = combine_extracts(spark, data_dir, folder, compression)
 
     def write_profile(path: str) -> None:
         rows = read_combined(spark, combined)
