@@ -253,6 +253,14 @@ def test_the_quality_run_compresses_the_combined_rows_and_the_profile(spark, tmp
     assert stored_cells(spark, tmp_path).count() == 3 * len(REQUEST_COLUMNS)
 
 
+def test_plain_reports_are_published_from_a_compressed_profile(spark, tmp_path):
+    data = exports(tmp_path / "data", (2, 'a,"b"\nc'), (3, None))
+    figures = profiles.publish_profile_reports(spark, data, output=str(tmp_path))
+    assert gzipped_headers(tmp_path / "profile") == {PROFILE_HEADER}
+    assert {part.suffix for part in tmp_path.glob("reports/*/part-*")} == {".csv"}
+    assert_same_rows(figures, expected("publish_profile_reports", data))
+
+
 def test_accepted_and_quarantined_rows_make_up_the_table(spark, small_data, tmp_path):
     quarantine_invalid_requests(spark, small_data, output=str(tmp_path))
     checked = read_checked(spark, str(tmp_path))
