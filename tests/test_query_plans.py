@@ -101,6 +101,12 @@ def test_an_upsert_checks_each_archive_line_once(spark, small_data):
     assert sum(text.count("{51}") for text in run(spark, small_data, "upsert_request_extracts")) == 1
 
 
+def test_an_upsert_broadcasts_no_keys_and_shuffles_the_merged_rows_once(spark, awkward_data):
+    plans = run(spark, awkward_data, "upsert_request_extracts")
+    assert not any("BroadcastExchange" in text for text in plans)
+    assert plans[-1].count("rangepartitioning") == 1
+
+
 def test_tables_of_names_are_folded_into_constants(spark, small_data):
     assert "from_json" not in plan(spark, small_data, "value_semantic_types")
 

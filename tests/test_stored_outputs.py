@@ -10,7 +10,7 @@ from unittest.mock import Mock
 import pytest
 
 from tests.support import assert_same_rows, configured, expected, frame, rows_of, write_data
-from wardlight.operators.extracts import FieldMismatch, append_by_name
+from wardlight.operators.extracts import FieldMismatch, append_by_name, upsert
 from wardlight.plans import extracts, profiles
 from wardlight.plans.buildings import complaints_vs_building_age
 from wardlight.plans.lookups import load_zip_domain
@@ -116,6 +116,24 @@ def test_tables_with_different_columns_are_appended_by_name(spark):
     assert rows_of(append_by_name(one, other, one)) == [(1, 2, None), (1, 2, None), (4, None, 3)]
 
 
+@pytest.mark.parametrize("copies", [1, 3, 1500])
+def test_an_upsert_counts_copies_once_and_gives_its_rows_in_key_order(spark, copies):
+    before = [(None, "archive"), (1, "archive"), (2, "archive"), (3, "inserted"), (4, "replaced")]
+    stored = frame(spark, [(key, "old", origin) for key, origin in before], "key int, text string, origin string")
+    later = [(key, "new") for key in (None, 0, 2, 3) * copies + (4, 5)]
+    merged = upsert(stored, frame(spark, later, "key int, text string"), "key")
+    assert list(map(tuple, merged.collect())) == [
+        (None, "old", "archive"),
+        (None, "new", "inserted"),
+        (0, "new", "inserted"),
+        (1, "old", "archive"),
+        (2, "new", "replaced"),
+        (3, "new", "inserted"),
+        (4, "new", "replaced"),
+        (5, "new", "inserted"),
+    ]
+
+
 def test_a_stopped_merge_leaves_the_table_and_can_be_run_again(spark, tmp_path, monkeypatch):
     data, output = exports(tmp_path / "data", (2, None), (3, "new"), (3, "new")), f"{tmp_path}/out"
 

@@ -12,6 +12,10 @@ from wardlight.operators.columns import field_identity
 INSERTED = "inserted"
 REPLACED = "replaced"
 
+# A key with no more copies than this, or outside so many most frequent keys, overloads no task.
+_HOT_COPIES = 1000
+_HOT_KEYS = 1000
+
 
 class FieldMismatch(ValueError):
     """Two exports do not have the same fields."""
@@ -47,9 +51,28 @@ def upsert(stored: DataFrame, updates: DataFrame, key: str) -> DataFrame:
 
     Updates with one key must be copies. ``stored`` has their columns and then ``origin``, which
     becomes ``inserted`` or ``replaced``. An inserted row stays so, which makes a repeat harmless.
+    A null key replaces nothing.
+
+    Both sides meet in a single shuffle, so the result comes in sorted ranges of keys.
     """
-    origins = stored.select(key, "origin")
-    fresh = one_row_per_key(updates, key, F.col(key)).join(origins, key, "left")
-    origin = F.when(F.col("origin") != INSERTED, REPLACED).otherwise(INSERTED)
-    untouched = stored.join(updates.select(key).distinct(), key, "left_anti")
-    return untouched.unionByName(fresh.withColumn("origin", origin))
+    fresh = _thin_copies(updates, key).withColumns({"origin": F.lit(INSERTED), "_fresh": F.lit(True)})
+    rows = stored.withColumn("_fresh", F.lit(False)).unionByName(fresh).repartitionByRange(key)
+    stored_first = Window.partitionBy(key).orderBy("_fresh")
+    whole_key = stored_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    is_fresh, has_key = F.col("_fresh"), F.col(key).isNotNull()
+    is_copy = F.lag("_fresh", default=False).over(stored_first)
+    is_outdated = has_key & F.max("_fresh").over(whole_key)
+    replaces = is_fresh & has_key & (F.lag("origin").over(stored_first) != INSERTED)
+    verdicts = {
+        "origin": F.when(replaces, REPLACED).otherwise(F.col("origin")),
+        "_dropped": F.when(is_fresh, is_copy).otherwise(is_outdated),
+    }
+    return rows.withColumns(verdicts).where("NOT _dropped").drop("_fresh", "_dropped")
+
+
+def _thin_copies(updates: DataFrame, key: str) -> DataFrame:
+    """Leave one row of each hot key and of the null key. Doing so for all keys would sort each whole split."""
+    counts = updates.where(F.col(key).isNotNull()).groupBy(key).agg(F.count("*").alias("_copies"))
+    hot = counts.where(F.col("_copies") > _HOT_COPIES).orderBy(F.desc("_copies")).take(_HOT_KEYS)
+    is_hot = F.col(key).isNull() | F.col(key).isin([value for value, _ in hot])
+    return updates.where(~is_hot).unionByName(one_row_per_key(updates.where(is_hot), key, F.col(key)))

@@ -116,7 +116,7 @@ def upsert_request_extracts(
         if stored:
             merged_before = read_keyed(spark, stored).where(F.col("origin") != ARCHIVE_ORIGIN)
             rows = upsert(rows, merged_before.drop("origin"), "unique_key")
-        _KEYED.write(rows, path)
+        _KEYED.write(rows, path, ranged=bool(stored))
 
     is_loaded = stored and stored.label.startswith(f"{archive_print}_")
     loaded = stored if is_loaded else table.commit(ARCHIVE_ORIGIN, load)

@@ -29,24 +29,28 @@ class KeyedFiles:
         """All rows of a version."""
         return self._scan(spark, version, _files(spark, version))
 
-    def write(self, rows: DataFrame, path: str, carried: Sequence[str] = ()) -> None:
-        """Fill the folder of a new version."""
-        rows.repartitionByRange(self.key).sortWithinPartitions(self.key).write.parquet(f"{path}/rows")
+    def write(self, rows: DataFrame, path: str, carried: Sequence[str] = (), *, ranged: bool = False) -> None:
+        """Fill the folder of a new version. Rows that are already ``ranged`` by key are not shuffled again."""
+        ranges = rows if ranged else rows.repartitionByRange(self.key)
+        ranges.sortWithinPartitions(self.key).write.parquet(f"{path}/rows")
         Location(rows.sparkSession, f"{path}/{CARRIED_FILES}").make_file("\n".join(carried))
 
     def rewrite(self, version: Version, keys: DataFrame, change: Callable[[DataFrame], DataFrame], path: str) -> None:
         """Fill a new version's folder with what ``change`` makes of the files that hold any of the keys.
 
         The other files are carried over. The search reads only the key column, and of that only the
-        row groups between the least and the greatest of the keys.
+        row groups between the least and the greatest of the keys. ``change`` must give its rows in
+        ranges of keys, which become the new files.
         """
         spark, keys = keys.sparkSession, keys.select(self.key)
         files, (low, high) = _files(spark, version), keys.agg(F.min(self.key), F.max(self.key)).first()
         stored = self._scan(spark, version, files).select(self.key, "_metadata.file_name")
-        found = stored.where(F.col(self.key).between(low, high)).join(keys.distinct(), self.key, "left_semi")
+        # Spark takes one column of a wide, compressed table for tiny, and would broadcast millions of keys.
+        wanted = keys.distinct().hint("merge")
+        found = stored.where(F.col(self.key).between(low, high)).join(wanted, self.key, "left_semi")
         touched = {name for name, in found.select("file_name").distinct().collect()}
         rows = self._scan(spark, version, [file for file in files if basename(file) in touched])
-        self.write(change(rows), path, [file for file in files if basename(file) not in touched])
+        self.write(change(rows), path, [file for file in files if basename(file) not in touched], ranged=True)
 
     def _scan(self, spark: SparkSession, version: Version, files: Sequence[str]) -> DataFrame:
         paths = [literal_path(f"{dirname(version.path)}/{file}") for file in files]
