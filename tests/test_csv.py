@@ -53,6 +53,14 @@ def test_a_single_file_has_one_header_and_suits_other_tools(spark, tmp_path, val
     assert [path.name for path in tmp_path.glob("[!.]*")] == ["one.csv"]
 
 
+def test_wide_rows_are_cut_into_parts_that_several_tasks_can_read(spark, tmp_path):
+    table = spark.range(200_000, numPartitions=1).selectExpr("id", *(f"'x' AS c{n}" for n in range(51)))
+    stored = store_csv(table, f"{tmp_path}/out")
+    sizes = [len(part.read_text().splitlines()) - 1 for part in tmp_path.glob("out/part-*")]
+    assert sum(sizes) == stored.select("id").distinct().count() == 200_000
+    assert max(sizes) < 100_000
+
+
 def test_writers_leave_what_they_find(spark, tmp_path):
     (tmp_path / "taken").write_text("mine")
     with pytest.raises(AnalysisException):

@@ -4,6 +4,7 @@ Values are read back with their padding, quotes, line breaks and leading zeros.
 replaces what it finds; each fails if its path exists.
 """
 
+import math
 import posixpath
 import uuid
 from collections.abc import Sequence
@@ -28,8 +29,8 @@ _DIALECT = {
 }
 _LINE_END = "\n"
 
-# A part is read back by a single task, so none may grow large.
-_ROWS_PER_PART = 2_000_000
+# A part is read back by a single task, so none may grow large, however wide its rows.
+_CELLS_PER_PART = 4_000_000
 
 
 def read_csv(spark: SparkSession, paths: Sequence[str], *, line_breaks: bool = False) -> DataFrame:
@@ -74,7 +75,7 @@ def write_csv(
 
     ``split_by`` gives each value of that column a subfolder.
     """
-    writer = _writer(table, _ROWS_PER_PART)
+    writer = _writer(table, math.ceil(_CELLS_PER_PART / len(table.columns)))
     (writer.partitionBy(split_by) if split_by else writer).csv(path, compression=compression)
 
 
