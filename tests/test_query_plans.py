@@ -97,6 +97,11 @@ def test_jobs_with_several_uses_of_the_requests_scan_them_once(spark, small_data
     assert len(scanned_columns(run(spark, small_data, name), "service_requests")) == 1
 
 
+def test_the_quarantine_writes_its_two_tables_without_sorting_the_rows(spark, awkward_data):
+    (write,) = (text for text in run(spark, awkward_data, "quarantine_invalid_requests") if "WriteFiles" in text)
+    assert not re.search(r"\bSort\b", write)
+
+
 def test_an_upsert_checks_each_archive_line_once(spark, small_data):
     assert sum(text.count("{51}") for text in run(spark, small_data, "upsert_request_extracts")) == 1
 

@@ -15,12 +15,16 @@ from wardlight.city import BOROUGHS, PERIOD_END, PERIOD_START
 from wardlight.operators import city_rules
 from wardlight.operators.partitioning import spread
 from wardlight.operators.rules import Rule, RuleSet, label_columns, with_failures
+from wardlight.session import temporary_settings
 from wardlight.sources.listings import state_zips
 from wardlight.sources.scratch import output_folder
 from wardlight.sources.tables import REQUESTS
 
 _REASONS = ("failed_columns", "failures")
 
+# Spark sorts all rows of a task by their folder, unless it may keep more files open than there are folders.
+_UNSORTED_WRITE = {"spark.sql.maxConcurrentOutputFileWriters": "3"}
+
 
 def validate_zips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check the ZIP columns against the state's list of ZIP codes."""
@@ -125,7 +129,8 @@ def quarantine_invalid_requests(
     checked = with_failures(spread(REQUESTS.read(spark, data_dir)), checks)
     outcome = F.when(F.col("failures") > 0, "quarantined").otherwise("accepted")
     folder = output_folder(spark, output)
-    checked.withColumn("outcome", outcome).write.parquet(f"{folder}/checked", partitionBy="outcome")
+    with temporary_settings(spark, _UNSORTED_WRITE):
+        checked.withColumn("outcome", outcome).write.parquet(f"{folder}/checked", partitionBy="outcome")
     return read_checked(spark, folder).quarantined.select("unique_key", *_REASONS)
 
 
