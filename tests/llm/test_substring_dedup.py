@@ -2,7 +2,7 @@
 
 import numpy as np
 import pytest
-from hypothesis import given, settings
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
 
 from tests.llm.brute_force import without_repeated_words
@@ -25,6 +25,7 @@ def test_against_counting_every_window(spark, window, sizes):
 
 @settings(deadline=None, max_examples=300)
 @given(st.lists(st.integers(0, 2), min_size=1, max_size=40), FEW_LETTERS, FEW_LETTERS)
+@example([1, 2, 1, 0, 0, 1, 0, 1], [2], [])
 def test_an_anchor_does_not_depend_on_what_surrounds_its_window(window, before, after):
     alone = anchor_symbols(mix(np.array(window)), len(window))
     names, starts = anchor_symbols(mix(np.array(before + window + after)), len(window))

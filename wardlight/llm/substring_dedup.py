@@ -107,12 +107,12 @@ def _name_runs(symbols: Symbols, words: np.ndarray, level: int) -> tuple[Symbols
     name[made] = _new_names(name[made], (tails[made] - heads[made]).astype(np.uint64), 2 * level)
 
     # A run ends where its neighbour differs. Mostly the next word alone proves that; if it does
-    # not, the run depends on all that decided the neighbour.
-    lower, higher = _neighbouring_spans(low, high, len(words))
+    # not, the run depends on all that decided that one symbol, though not on the rest of its run.
+    lower, higher = _neighbouring_spans(symbols.low, symbols.high, len(words))
     clear_before = words.take(start - 1) != words.take(end - 1)
     clear_after = words.take(end, mode="clip") != words.take(start)
-    low = np.where(clear_before, np.minimum(low, start - 1), lower)
-    high = np.where(clear_after, np.maximum(high, end + 1), higher)
+    low = np.where(clear_before, np.minimum(low, start - 1), lower.take(heads))
+    high = np.where(clear_after, np.maximum(high, end + 1), higher.take(tails))
     return Symbols(name, start, end, low, high), made
 
 
